@@ -52,7 +52,8 @@ def _k_means(profiles: DataFrame, groups: int) -> DataFrame:
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
     for seed in range(_MAX_ATTEMPTS):
-        model = KMeans(k=groups, predictionCol="group", maxIter=200, tol=1e-3, seed=seed).fit(points)
+        k_means = KMeans(k=groups, predictionCol="group", maxIter=200, tol=1e-3, seed=seed)
+        model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             return model.transform(points)
     raise RuntimeError(f"k-means found no {groups} non-empty groups in {_MAX_ATTEMPTS} attempts.")

@@ -35,12 +35,14 @@ def score_suspect_ticks(
 ) -> DataFrame:
     """Score each tick with a ticker, time and price whose return is missing or within range.
 
-    ``score`` is its worse gap as a multiple of its ticker's normal one, and ``reason`` whether that
-    is the gap of its ``price`` or its ``return``. A tick ``is_suspect`` above ``threshold``, and
+    ``score`` is its worse gap as a multiple of its ticker's normal one, and ``reason`` whether its
+    ``price`` or its ``return`` is to blame. A tick ``is_suspect`` above ``threshold``, and
     ``suspect_rank`` orders those from 1, the worst first.
     """
     gaps = materialize(_gaps(ticks, prices))
-    normal = {claim: F.percentile_approx(f"{claim}_gap", _NORMAL_QUANTILE, 1000) for claim in _CLAIMS}
+    normal = {
+        claim: F.percentile_approx(f"{claim}_gap", _NORMAL_QUANTILE, 1000) for claim in _CLAIMS
+    }
     overall = dict(zip(_CLAIMS, gaps.agg(*map(F.zeroifnull, normal.values())).first()))
 
     def normal_gap(claim: str) -> Column:
@@ -48,13 +50,17 @@ def score_suspect_ticks(
         pooled = count * F.zeroifnull(normal[claim]) + _PRIOR_TICKS * overall[claim]
         return F.greatest(pooled / (count + _PRIOR_TICKS), F.lit(_MIN_NORMAL_GAP))
 
-    profiled = with_group_totals(gaps, ["ticker"], **{f"normal_{c}": normal_gap(c) for c in _CLAIMS})
-    by_price, by_return = (F.zeroifnull(f"{c}_gap") / F.col(f"normal_{c}") for c in _CLAIMS)
+    profiles = {f"normal_{claim}": normal_gap(claim) for claim in _CLAIMS}
+    profiled = with_group_totals(gaps, ["ticker"], **profiles)
+    by_price = F.zeroifnull("price_gap") / F.col("normal_price")
+    by_return = F.zeroifnull("return_gap") / F.col("normal_return")
     score = F.greatest(by_price, by_return)
+    # A wrong price also spoils the close that the return implies, so it takes the blame.
+    blames_price = (by_price > threshold) | (by_price >= by_return)
     scored = profiled.select(
         *("row_id", "ticker", "timestamp", "price", "daily_return", "expected_price"),
         score.alias("score"),
-        F.when(by_return > by_price, "return").otherwise("price").alias("reason"),
+        F.when(blames_price, "price").otherwise("return").alias("reason"),
         (score > threshold).alias("is_suspect"),
     )
     suspects = Panel.of(materialize(scored.where("is_suspect")), [], [-F.col("score"), "row_id"])
@@ -73,7 +79,8 @@ def _gaps(ticks: DataFrame, prices: DataFrame) -> DataFrame:
     passed = typed.dropna(subset=["timestamp", "price"]).where(
         (F.trim("ticker") != "") & (is_plausible() | F.col("daily_return").isNull())
     )
-    witnessed = with_previous_close(passed.withColumn("day", F.col("timestamp").cast("date")), prices)
+    dated = passed.withColumn("day", F.col("timestamp").cast("date"))
+    witnessed = with_previous_close(dated, prices)
     price, implied_close = F.col("price"), F.col("price") / (1 + F.col("daily_return"))
 
     def neighbourhood(series: WindowSpec) -> dict[str, Column]:
@@ -90,8 +97,8 @@ def _gaps(ticks: DataFrame, prices: DataFrame) -> DataFrame:
     return rows.select(
         *("row_id", "ticker", "timestamp", "price", "daily_return"),
         F.coalesce(near_price, stored_close).alias("expected_price"),
-        F.least(_gap(price, near_price), _gap(price, stored_close)).alias("price_gap"),
-        F.least(_gap(implied_close, near_close), _gap(implied_close, stored_close)).alias("return_gap"),
+        _gap(price, near_price, stored_close).alias("price_gap"),
+        _gap(implied_close, near_close, stored_close).alias("return_gap"),
     )
 
 
@@ -99,6 +106,7 @@ def _middle(sorted_values: str) -> Column:
     return F.get(sorted_values, F.shiftright(F.size(sorted_values), 1))
 
 
-def _gap(value: Column, witness: Column) -> Column:
-    """The difference as a share of the two numbers' mean size, from 0 to 2."""
-    return F.try_divide(2 * F.abs(value - witness), F.abs(value) + F.abs(witness))
+def _gap(value: Column, *witnesses: Column) -> Column:
+    """The difference from the nearest witness, as a share of the two numbers' mean size."""
+    gaps = [F.try_divide(2 * F.abs(value - seen), F.abs(value) + F.abs(seen)) for seen in witnesses]
+    return F.least(*gaps)

@@ -1,4 +1,4 @@
-"""Forecast the volatility of the next week from that of several past horizons (after Corsi, 2009)."""
+"""Forecast next week's volatility from that of several past horizons (after Corsi, 2009)."""
 
 from __future__ import annotations
 

@@ -63,7 +63,7 @@ def with_previous_close(ticks: DataFrame, prices: DataFrame) -> DataFrame:
             F.bool_or("is_asked").alias("is_asked"),
         )
     )
-    calendar = Window.partitionBy(*SERIES_KEY).orderBy("day")
+    calendar = Window.partitionBy("ticker", "type").orderBy("day")
     earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
     answers = days.select(
         *keys,
@@ -74,7 +74,9 @@ def with_previous_close(ticks: DataFrame, prices: DataFrame) -> DataFrame:
     return lookup(ticks, reusable(answers.where("is_asked").drop("is_asked")), keys)
 
 
-def reconcile_tick_returns(ticks: DataFrame, prices: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def reconcile_tick_returns(
+    ticks: DataFrame, prices: DataFrame, tolerance: float = 0.01
+) -> DataFrame:
     """Compare each dated tick's reported return with the one implied by the previous close."""
     dated = ticks.withColumn("day", parse_tick_time("timestamp").cast("date"))
     implied = relative_change(finite("price"), "prev_close")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clamp
 from closebook.operators.joins import lookup, stack, with_group_totals
-from closebook.operators.kernels import MOMENTS, PairFilter, tile_moments
+from closebook.operators.kernels import MEANS, MOMENTS, PairFilter, tile_moments
 from closebook.operators.panel import Panel
 from closebook.runtime import materialize
 from closebook.schemas import COMMODITY, INDEX, PRICE_KEY, SERIES_KEY
@@ -28,9 +28,7 @@ MIN_SHARED_DAYS = 20
 RANKING_PLACES = 9
 
 PAIR_KEY = ("type", "ticker_a", "ticker_b")
-_MOMENTS_SCHEMA = "type string, scope bigint, ticker_a string, ticker_b string, " + ", ".join(
-    f"{name} double" for name in MOMENTS
-)
+_TILE_PAIR = "type string, scope bigint, ticker_a string, ticker_b string"
 
 
 @dataclass(frozen=True)
@@ -54,28 +52,30 @@ class PackedSeries:
     has_one_period: bool
 
 
-def pack_series(returns: DataFrame, tile: TileSize = TileSize()) -> PackedSeries:
+def pack_series(returns: Panel, tile: TileSize = TileSize()) -> PackedSeries:
     """Pack the non-null returns. The most widely shared timestamps make up the first period."""
-    returns = returns.select(*PRICE_KEY, F.col("daily_return").alias("value"))
-    extents = returns.groupBy("type").agg(
+    extents = returns.source.groupBy("type").agg(
         F.approx_count_distinct("ticker").alias("series"),
         F.approx_count_distinct("timestamp").alias("times"),
     )
     n_series, n_times = extents.agg(F.max("series"), F.max("times")).fillna(0).first()
+    values = returns.rows.select(*PRICE_KEY, F.col("daily_return").alias("value"))
     has_value = F.col("value").isNotNull()
     cells = F.collect_list(F.when(has_value, F.struct("timestamp", "value"))).alias("cells")
     if n_times <= tile.times:
-        rows = returns.groupBy(*SERIES_KEY).agg(cells)
-        return PackedSeries(rows.withColumns({"period": F.lit(0), "is_whole": F.lit(True)}), n_series, True)
+        whole = {"period": F.lit(0), "is_whole": F.lit(True)}
+        rows = values.groupBy("ticker", "type").agg(cells).withColumns(whole)
+        return PackedSeries(rows, n_series, has_one_period=True)
 
-    returns = materialize(returns)
-    usage = materialize(returns.where(has_value).groupBy("timestamp").count())
+    values = materialize(values)
+    usage = materialize(values.where(has_value).groupBy("timestamp").count())
     ranked = Panel.of(usage, [], [-F.col("count"), "timestamp"]).numbered("rank").rows
     periods = ranked.select("timestamp", F.floor((F.col("rank") - 1) / tile.times).alias("period"))
-    placeholders = returns.select(*SERIES_KEY, F.lit(0).alias("period")).distinct()
-    dated = stack([lookup(returns.where(has_value), periods, ["timestamp"]), placeholders])
-    rows = materialize(dated.groupBy(*SERIES_KEY, "period").agg(cells))
-    return PackedSeries(with_group_totals(rows, SERIES_KEY, is_whole=F.count("*") == 1), n_series, False)
+    placeholders = values.select(*SERIES_KEY, F.lit(0).alias("period")).distinct()
+    dated = stack([lookup(values.where(has_value), periods, ["timestamp"]), placeholders])
+    parts = materialize(dated.groupBy("ticker", "type", "period").agg(cells))
+    rows = with_group_totals(parts, SERIES_KEY, is_whole=F.count("*") == 1)
+    return PackedSeries(rows, n_series, has_one_period=False)
 
 
 def pair_correlations(
@@ -90,7 +90,7 @@ def pair_correlations(
     return in_ticker_order(correlate_tiles(tiles, packed.has_one_period, wanted))
 
 
-def correlation_matrix(returns: DataFrame, tile: TileSize = TileSize()) -> DataFrame:
+def correlation_matrix(returns: Panel, tile: TileSize = TileSize()) -> DataFrame:
     """Every cell of each asset class's matrix; null where a side is constant on the shared days.
 
     Only one triangle is computed, so the matrix is exactly symmetric.
@@ -98,19 +98,23 @@ def correlation_matrix(returns: DataFrame, tile: TileSize = TileSize()) -> DataF
     a, b = F.col("ticker_a"), F.col("ticker_b")
     mirrored = F.struct(b.alias("ticker_a"), a.alias("ticker_b"))
     cells = F.inline(F.array_distinct(F.array(F.struct(a, b), mirrored)))
-    correlation = F.when((a == b) & F.col("correlation").isNotNull(), 1.0).otherwise(F.col("correlation"))
-    triangle = pair_correlations(pack_series(returns, tile), tile=tile)
-    return triangle.withColumn("correlation", correlation).select("type", cells, "n_shared", "correlation")
+    exact_diagonal = F.when(a == b, F.signum("correlation")).otherwise(F.col("correlation"))
+    return (
+        pair_correlations(pack_series(returns, tile), tile=tile)
+        .withColumn("correlation", exact_diagonal)
+        .select("type", cells, "n_shared", "correlation")
+    )
 
 
 def cross_asset_peers(
-    returns: DataFrame, count: int = 3, min_shared: int = MIN_SHARED_DAYS, tile: TileSize = TileSize()
+    returns: Panel, count: int = 3, min_shared: int = MIN_SHARED_DAYS, tile: TileSize = TileSize()
 ) -> DataFrame:
     """For each index, the ``count`` commodities with the largest absolute correlation to it."""
-    packed = pack_series(returns.where(F.col("type").isin(INDEX, COMMODITY)), tile)
+    packed = pack_series(returns, tile)
+    series = packed.rows.where(F.col("type").isin(INDEX, COMMODITY))
     blocks = F.lit(_block_count(packed, tile))
     is_index, own, other = F.col("type") == INDEX, _block(blocks), F.col("other_block")
-    tiles = packed.rows.withColumn("other_block", _each_block(blocks)).withColumns(
+    tiles = series.withColumn("other_block", _each_block(blocks)).withColumns(
         {
             "scope": F.lit(0).cast("bigint"),
             "tile": F.when(is_index, own * blocks + other).otherwise(other * blocks + own),
@@ -148,13 +152,15 @@ def assign_tiles(series: DataFrame, blocks: Column) -> DataFrame:
 
 def correlate_tiles(tiles: DataFrame, has_one_period: bool, wanted: PairFilter | None) -> DataFrame:
     """Correlate the two sides of each tile of packed series, within its ``type`` and ``scope``."""
+    unneeded = MEANS if has_one_period else ()
+    figures = [f"{name} double" for name in (*MOMENTS, *MEANS) if name not in unneeded]
 
     def multiply(tile: pa.Table) -> pa.Table:
-        return tile_moments(tile, wanted)
+        return tile_moments(tile, wanted).drop_columns(unneeded)
 
     tile_key = ["type", "scope", "tile", "period"]
     members = tiles.select(*tile_key, "ticker", "cells", "is_whole", "is_a", "is_b")
-    moments = members.groupBy(*tile_key).applyInArrow(multiply, _MOMENTS_SCHEMA)
+    moments = members.groupBy(*tile_key).applyInArrow(multiply, ", ".join([_TILE_PAIR, *figures]))
     if not has_one_period:
         moments = _pool_periods(moments)
     correlation = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))
@@ -178,13 +184,13 @@ def in_ticker_order(pairs: DataFrame) -> DataFrame:
 def _pool_periods(moments: DataFrame) -> DataFrame:
     """Combine a pair's moments from all periods, adding the spread between the periods' means.
 
-    Means are measured from the lowest of them, which keeps a constant side at exactly 0.
+    Means are measured from the lowest of their bases, which keeps a constant side at exactly 0.
     """
     pair, count = Window.partitionBy(*PAIR_KEY, "scope"), F.col("n_shared")
-    offsets = {
-        name: F.zeroifnull(F.col(name) - F.min(F.when(count > 0, F.col(name))).over(pair))
-        for name in ("mean_a", "mean_b")
-    }
+
+    def mean(side: str) -> Column:
+        base = F.when(count > 0, F.col(f"base_{side}"))
+        return F.zeroifnull(base - F.min(base).over(pair)) + F.col(f"offset_{side}")
 
     def pooled(name: str, x: Column, y: Column) -> Column:
         drift = F.sum(count * x) * F.sum(count * y) / F.greatest(F.sum(count), F.lit(1))
@@ -192,7 +198,7 @@ def _pool_periods(moments: DataFrame) -> DataFrame:
 
     a, b = F.col("mean_a"), F.col("mean_b")
     return (
-        moments.withColumns(offsets)
+        moments.withColumns({"mean_a": mean("a"), "mean_b": mean("b")})
         .groupBy(*PAIR_KEY, "scope")
         .agg(
             F.sum(count).alias("n_shared"),

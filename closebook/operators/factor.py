@@ -19,14 +19,14 @@ from closebook.operators.joins import stack
 from closebook.operators.kernels import add_gram_rows, partial_gram
 from closebook.operators.panel import Panel
 from closebook.operators.returns import standardized
-from closebook.runtime import in_parallel, materialize
-from closebook.schemas import SERIES_KEY
+from closebook.runtime import in_parallel, materialize, no_rows
 
 logger = logging.getLogger(__name__)
 
 # The longest side for a Gram matrix, which then takes 128 MB: sixteen years of trading days.
 MAX_GRAM_SIZE = 4096
 
+_LOADINGS = "type string, ticker string, loading double, explained_share double"
 _MAX_ITERATIONS = 200
 _CONVERGED = 1e-9
 
@@ -48,9 +48,8 @@ def market_factor_loadings(
         share = F.lit(explained / variance).alias("explained_share")
         return loadings.select(F.lit(asset_class).alias("type"), "ticker", "loading", share)
 
-    unknown = F.lit(None).cast("double")
-    no_rows = cells.limit(0).select(*SERIES_KEY, unknown.alias("loading"), unknown.alias("explained_share"))
-    return stack([no_rows, *in_parallel(cells.sparkSession, loadings_of, totals)])
+    nothing = no_rows(cells.sparkSession, _LOADINGS)
+    return stack([nothing, *in_parallel(cells.sparkSession, loadings_of, totals)])
 
 
 def _by_gram(cells: DataFrame, max_size: int) -> tuple[DataFrame, float] | None:

@@ -31,7 +31,9 @@ class _Step(NamedTuple):
     roots: DataFrame
 
 
-def spanning_forest(edges: DataFrame, order: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
+def spanning_forest(
+    edges: DataFrame, order: Sequence[str], task_edges: int = TASK_EDGES
+) -> DataFrame:
     """The edges whose ends, ``ticker_a`` and ``ticker_b``, no earlier edges connect.
 
     ``order`` names the columns that sort the edges, ascending and without ties.
@@ -39,7 +41,9 @@ def spanning_forest(edges: DataFrame, order: Sequence[str], task_edges: int = TA
     return stack(step.edges.select(*edges.columns) for step in _contract(edges, order, task_edges))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES
+) -> DataFrame:
     """Each ticker's ``cluster_ticker``, the first one it is connected to, and ``cluster_size``."""
     ends = ["ticker_a", "ticker_b"]
     labelled = nodes.select(*SERIES_KEY, F.col("ticker").alias("component"))
@@ -81,7 +85,8 @@ def _merge_with_cheapest(edges: DataFrame, order: Sequence[str]) -> _Step:
     chosen = picks.groupBy(*edges.columns).agg(F.collect_list("node").alias("nodes"))
     neighbour = F.when(node == F.col("source"), F.col("target")).otherwise(F.col("source"))
     parent = F.when(F.size("nodes") == 2, F.array_min("nodes")).otherwise(neighbour)
-    pointers = chosen.withColumn("node", F.explode("nodes")).select("type", node, parent.alias("root"))
+    pickers = chosen.withColumn("node", F.explode("nodes"))
+    pointers = pickers.select("type", node, parent.alias("root"))
     return _Step(chosen, _follow_pointers(pointers))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,9 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MOMENTS = ("n_shared", "mean_a", "mean_b", "squares_a", "squares_b", "products")
+MOMENTS = ("n_shared", "squares_a", "squares_b", "products")
+# A mean is kept as one of the series' own values plus an offset, so that it loses no digits.
+MEANS = ("base_a", "base_b", "offset_a", "offset_b")
 
 # A sum of squares that cancels to less than this share of its raw size is computed again.
 _CANCELLATION = 1e-4
@@ -35,12 +36,12 @@ class PairFilter(NamedTuple):
 
 
 def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
-    """The moments, over shared timestamps, of a tile's pairs of series."""
+    """The ``MOMENTS`` and ``MEANS``, over shared timestamps, of a tile's pairs of series."""
     tile = tile.sort_by("ticker")
     cells = tile["cells"].combine_chunks()
-    times, day = np.unique(cells.flatten().field("timestamp").to_numpy(), return_inverse=True)
-    matrix = np.full((max(len(times), 1), len(tile)), np.nan)
-    matrix[day, pc.list_parent_indices(cells)] = cells.flatten().field("value")
+    times = cells.flatten().field("timestamp").dictionary_encode()
+    matrix = np.full((max(len(times.dictionary), 1), len(tile)), np.nan, order="F")
+    matrix[times.indices, pc.list_parent_indices(cells)] = cells.flatten().field("value")
 
     side_a, side_b = np.flatnonzero(tile["is_a"]), np.flatnonzero(tile["is_b"])
     moments = _masked_moments(matrix[:, side_a], matrix[:, side_b])
@@ -54,24 +55,25 @@ def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
 
     rows, cols = np.nonzero(keep)
     first = tile.select(["type", "scope", "ticker"]).take(side_a[rows])
-    pairs = [*first.columns, tile["ticker"].take(side_b[cols]), *moments[:, rows, cols]]
-    return pa.table(pairs, names=["type", "scope", "ticker_a", "ticker_b", *MOMENTS])
+    pairs = [*first.columns, tile["ticker"].take(side_b[cols]), *(each[keep] for each in moments)]
+    return pa.table(pairs, names=["type", "scope", "ticker_a", "ticker_b", *MOMENTS, *MEANS])
 
 
-def _masked_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``MOMENTS`` of every column of ``a`` with every column of ``b``, by six matrix products."""
-    (has_a, shift_a, x), (has_b, shift_b, y) = _shifted(a), _shifted(b)
+def _masked_moments(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
+    """The figures of every column of ``a`` with every column of ``b``, by six matrix products."""
+    (has_a, base_a, x), (has_b, base_b, y) = _shifted(a), _shifted(b)
     count = has_a.T @ has_b
     sum_a, raw_a = x.T @ has_b, (x * x).T @ has_b
     sum_b, raw_b = has_a.T @ y, has_a.T @ (y * y)
-    mean_a, mean_b = sum_a / np.maximum(count, 1), sum_b / np.maximum(count, 1)
-    squares_a, squares_b = raw_a - sum_a * mean_a, raw_b - sum_b * mean_b
-    means = (mean_a + shift_a[:, None], mean_b + shift_b)
-    moments = np.stack([count, *means, squares_a, squares_b, x.T @ y - sum_a * mean_b])
+    offset_a, offset_b = sum_a / np.maximum(count, 1), sum_b / np.maximum(count, 1)
+    squares_a, squares_b = raw_a - sum_a * offset_a, raw_b - sum_b * offset_b
+    products, bases = x.T @ y - sum_a * offset_b, np.meshgrid(base_a, base_b, indexing="ij")
+    moments = [count, squares_a, squares_b, products, *bases, offset_a, offset_b]
 
     cancelled = (squares_a < _CANCELLATION * raw_a) | (squares_b < _CANCELLATION * raw_b)
     for row in np.flatnonzero(cancelled.any(axis=1)):
-        moments[:, row, cancelled[row]] = _two_pass_moments(a[:, [row]], b[:, cancelled[row]])
+        for moment, exact in zip(moments, _two_pass_moments(a[:, [row]], b[:, cancelled[row]])):
+            moment[row, cancelled[row]] = exact
     return moments
 
 
@@ -83,8 +85,8 @@ def _shifted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return present.astype(float), shift, np.where(present, values - shift, 0.0)
 
 
-def _two_pass_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``MOMENTS`` of one column with several. A constant side gets exactly 0 as its squares."""
+def _two_pass_moments(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
+    """The figures of one column with several. A constant side gets exactly 0 as its squares."""
     shared = ~np.isnan(a) & ~np.isnan(b)
     count = shared.sum(axis=0)
     sides = np.where(shared, np.stack(np.broadcast_arrays(a, b)), np.nan)
@@ -92,11 +94,11 @@ def _two_pass_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     offset = np.nanmean(sides - lowest, axis=1, keepdims=True)
     x, y = np.nan_to_num(sides - lowest - offset)
     sums = [(x * x).sum(axis=0), (y * y).sum(axis=0), (x * y).sum(axis=0)]
-    return np.stack([count, *(lowest + offset)[:, 0], *sums])
+    return [count, *sums, *lowest[:, 0], *offset[:, 0]]
 
 
-def _qualifies(moments: np.ndarray, is_final: np.ndarray, wanted: PairFilter) -> np.ndarray:
-    count, _, _, squares_a, squares_b, products = moments
+def _qualifies(moments: list[np.ndarray], is_final: np.ndarray, wanted: PairFilter) -> np.ndarray:
+    count, squares_a, squares_b, products, *_ = moments
     keep = is_final & (count >= wanted.min_shared) & (squares_a > 0) & (squares_b > 0)
     correlation = products / np.sqrt(np.where(keep, squares_a * squares_b, np.inf))
     keep &= correlation >= wanted.min_correlation - _SLACK
@@ -156,14 +158,19 @@ def thin_edges(
     batches: Iterable[pa.RecordBatch], order: Sequence[str], chunk_edges: int
 ) -> Iterator[pa.RecordBatch]:
     """Reduce each chunk of a stream of edges to its own minimum spanning forest."""
-    chunk: list[pa.RecordBatch] = []
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            chunk.append(batch)
-        if sum(map(len, chunk)) >= (1 if batch is None else chunk_edges):
-            forest = local_forest(pa.Table.from_batches(chunk), order)
-            yield from forest.drop_columns("root").to_batches()
-            chunk = []
+    for chunk in _chunks(batches, chunk_edges):
+        yield from local_forest(chunk, order).drop_columns("root").to_batches()
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    pending: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
 
 
 def partial_gram(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -172,7 +179,8 @@ def partial_gram(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
     for batch in batches:
         entries = batch["entries"].flatten()
         vectors = np.zeros((len(batch), size))
-        vectors[pc.list_parent_indices(batch["entries"]), entries.field("slot")] = entries.field("z")
+        owner = pc.list_parent_indices(batch["entries"])
+        vectors[owner, entries.field("slot")] = entries.field("z")
         gram += vectors.T @ vectors
     yield pa.record_batch({"slot": np.arange(size), "products": pa.array(list(gram))})
 

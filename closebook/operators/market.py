@@ -24,7 +24,7 @@ def monthly_performance(series: Panel) -> DataFrame:
         .agg(F.count("*").alias("n_closes"), F.max_by("close", "timestamp").alias("last_close"))
     )
     # One row per month is left, so the calendar bounds this window.
-    calendar = Window.partitionBy(*SERIES_KEY).orderBy("month")
+    calendar = Window.partitionBy("ticker", "type").orderBy("month")
     follows_on = F.add_months(F.lag("month").over(calendar), 1) == F.col("month")
     change = F.when(follows_on, relative_change("last_close", F.lag("last_close").over(calendar)))
     returns = reusable(months.withColumn("month_return", change))
@@ -47,7 +47,7 @@ def top_movers(returns: DataFrame, count: int = 5) -> DataFrame:
     Spark keeps just ``count`` rows per side in each mapper before it shuffles.
     """
     side = F.when(F.col("daily_return") > 0, "gainer").otherwise("loser")
-    by_move = Window.partitionBy("type", "timestamp", "side").orderBy(F.desc("move"), "ticker")
+    by_move = Window.partitionBy("timestamp", "type", "side").orderBy(F.desc("move"), "ticker")
     return (
         returns.where(F.col("daily_return") != 0)
         .withColumns({"side": side, "move": F.abs("daily_return")})

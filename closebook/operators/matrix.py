@@ -28,18 +28,18 @@ def series_positions(rows: DataFrame) -> DataFrame:
     return Panel.of(series, ["type"], ["ticker"]).numbered("position").rows
 
 
-def returns_wide(returns: DataFrame, segment_width: int = SEGMENT_WIDTH) -> WideReturns:
+def returns_wide(returns: Panel, segment_width: int = SEGMENT_WIDTH) -> WideReturns:
     """One array of ``returns`` per asset class and timestamp, with null in every gap.
 
     An array holds what would be far too many columns for a pivot. It is sorted and filled in
     bounded segments, which are only strung together at the end. A repeated key is an error.
     """
-    labels = materialize(series_positions(returns))
+    labels = materialize(series_positions(returns.source))
     widths = labels.groupBy("type").agg(F.max("position").alias("width"))
     offset = F.col("position") - 1
     cell = F.struct(offset.alias("start"), F.array("daily_return").alias("values"))
     segments = (
-        lookup(returns, labels, SERIES_KEY, "inner")
+        lookup(returns.rows, labels, SERIES_KEY, "inner")
         .groupBy("type", "timestamp", F.floor(offset / segment_width))
         .agg(F.sort_array(F.collect_list(cell)).alias("runs"), F.count("daily_return").alias("n"))
     )
@@ -50,8 +50,12 @@ def returns_wide(returns: DataFrame, segment_width: int = SEGMENT_WIDTH) -> Wide
     )
     end = F.struct(F.col("width").alias("start"), F.array().cast("array<double>").alias("values"))
     row = _joined_runs(F.col("runs"), F.lit(0))
-    matrix = lookup(days, reusable(widths), ["type"]).withColumn("runs", F.array_append("runs", end))
-    return WideReturns(matrix.select("type", "timestamp", row.alias("returns"), "n_returns"), labels)
+    matrix = (
+        lookup(days, reusable(widths), ["type"])
+        .withColumn("runs", F.array_append("runs", end))
+        .select("type", "timestamp", row.alias("returns"), "n_returns")
+    )
+    return WideReturns(matrix, labels)
 
 
 def _joined_runs(runs: Column, origin: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import ColumnOrName, computed_once
+from closebook.functions.columns import computed_once
 from closebook.functions.numeric import finite
 from closebook.functions.temporal import format_timestamp, parse_tick_time
 from closebook.operators.catalog import classify_assets
@@ -28,31 +28,35 @@ _STRICT_JSON_WITH_NAN = {"allowSingleQuotes": "false", "allowNonNumericNumbers":
 
 
 def encode_closes(quotes: DataFrame) -> DataFrame:
-    """One unkeyed message per quote, on the topic of its asset class."""
-    timestamp = format_timestamp("timestamp").alias("timestamp")
+    """One unkeyed message per quote on the topic of its asset class, beside the fields it holds."""
     is_index = F.col("type") == INDEX
-    index_value = _json(timestamp, "country", "name", "ticker", "price")
-    commodity_value = _json(timestamp, "name", "ticker", "price")
-    return quotes.select(
+    without_country = [name for name in CLOSE_FIELDS if name != "country"]
+    value = F.when(is_index, _json(CLOSE_FIELDS)).otherwise(_json(without_country))
+    return quotes.withColumn("timestamp", format_timestamp("timestamp")).select(
         F.when(is_index, INDEX_TOPIC).otherwise(COMMODITY_TOPIC).alias("topic"),
         F.lit(None).cast("string").alias("msg_key"),
-        F.when(is_index, index_value).otherwise(commodity_value).alias("msg_value"),
+        value.alias("msg_value"),
+        *CLOSE_FIELDS,
     )
 
 
 def encode_ticks(marks: DataFrame, catalog: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
-    """One message per mark, keyed ``type|ticker`` so that a ticker's ticks stay in order."""
-    value = _json(
+    """One message per mark, beside the fields it holds.
+
+    Its key is ``type|ticker``, so that a broker keeps the ticks of a ticker in order.
+    """
+    ticks = classify_assets(marks, catalog).select(
         format_timestamp("timestamp").alias("timestamp"),
         "ticker",
         F.bround("price", PRICE_PLACES).alias("price"),
         F.bround("daily_return", RETURN_PLACES).alias("daily_return"),
         F.col("asset_type").alias("type"),
     )
-    return classify_assets(marks, catalog).select(
+    return ticks.select(
         F.lit(topic).alias("topic"),
-        F.concat_ws("|", "asset_type", "ticker").alias("msg_key"),
-        value.alias("msg_value"),
+        F.concat_ws("|", "type", "ticker").alias("msg_key"),
+        _json(TICK_FIELDS).alias("msg_value"),
+        *TICK_FIELDS,
     )
 
 
@@ -65,7 +69,8 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = TICK_FIELDS) ->
     # from_json stops reading after the first value, so it would accept text after the object.
     # The value is therefore parsed inside an array that must end with a marker made for it.
     checksum = F.hash("msg_value")
-    marked = F.concat(F.lit("["), "msg_value", F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]"))
+    ending = F.concat(F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]"))
+    marked = F.concat(F.lit("["), "msg_value", ending)
     # Declared as a string, a field would also take the text of a number or a nested object.
     kinds = [f"{name}: {'double' if name in NUMBER_FIELDS else 'variant'}" for name in fields]
     schema = f"array<struct<{', '.join(kinds)}, _end: int>>"
@@ -99,5 +104,5 @@ def priced_ticks(messages: DataFrame, *other_fields: str) -> DataFrame:
     return ticks.dropna(subset=["ticker", "timestamp", "price"])
 
 
-def _json(*fields: ColumnOrName) -> Column:
+def _json(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

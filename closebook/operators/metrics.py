@@ -70,7 +70,7 @@ def return_baselines(prices: DataFrame, frame: int = MONTH_ROWS) -> DataFrame:
 
     Only the newest prices of a series are shuffled: Spark applies the rank limit in each mapper.
     """
-    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("timestamp"))
+    newest_first = Window.partitionBy("ticker", "type").orderBy(F.desc("timestamp"))
     ranked = prices.select(
         *SERIES_KEY, "timestamp", "price", F.row_number().over(newest_first).alias("age")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -9,24 +10,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import ColumnOrName, columns
-from closebook.operators.joins import lookup, with_group_totals
-from closebook.operators.slicing import IS_COPY, IS_CUT, SLICE, SeriesLengths, Slicer
+from closebook.operators.joins import lookup
+from closebook.operators.slicing import IS_COPY, IS_CUT, SLICE, Overlap, SeriesLengths, Slicer
+from closebook.runtime import materialize
 from closebook.schemas import SERIES_KEY
 
+# Slices overlap by at least this much, which lets several windows in a row share one shuffle.
+USUAL_OVERLAP = Overlap(preceding=40, following=2)
+NO_OVERLAP = Overlap(0, 0)
+
 
 @dataclass(frozen=True)
 class Panel:
     """Rows that form one series per value of ``keys``, each in ascending ``order``.
 
     A plain Spark window puts a whole series in one task. A panel measures its series once. If all
-    fit, its operations are plain windows that share a single shuffle and sort. If some are too
-    long, those are cut into slices that run in parallel, with the same results.
+    fit, its operations are plain windows. If some are too long, those are cut into slices that run
+    in parallel, with the same results. Either way, consecutive operations share a shuffle and sort.
     """
 
-    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column, ...]
-    slicer: Slicer
+    _frame: DataFrame
+    _slicer: Slicer
+    # Once the frame is in slices: the part of their overlap in which every column is still right.
+    _overlap: Overlap | None = None
 
     @classmethod
     def of(
@@ -35,31 +43,61 @@ class Panel:
         keys: Sequence[str] = SERIES_KEY,
         order: Sequence[ColumnOrName] = ("timestamp",),
     ) -> Panel:
-        """View ``rows`` as series. ``order`` sorts nulls first and should leave no ties."""
+        """View ``rows`` as series. ``order`` sorts nulls first; tied rows come in any order."""
         keys, order = tuple(keys), tuple(columns(order))
-        return cls(rows, keys, order, Slicer(rows, keys, order, SeriesLengths(rows, keys)))
+        return cls(keys, order, rows, Slicer(rows, keys, order, SeriesLengths(rows, keys)))
+
+    @property
+    def rows(self) -> DataFrame:
+        if self._overlap is None:
+            return self._frame
+        return self._frame.where(~F.col(IS_COPY)).drop(SLICE, IS_CUT, IS_COPY)
+
+    @property
+    def source(self) -> DataFrame:
+        """The rows the panel started from. They show its keys and times without any window."""
+        return self._slicer.lengths.rows
 
     @property
     def longest(self) -> int:
         """An upper bound on the number of rows in any one series."""
-        return self.slicer.lengths.longest
+        return self._slicer.lengths.longest
+
+    def with_rows(self, rows: DataFrame) -> Panel:
+        """The same series as read back from a table, without measuring them again."""
+        return replace(self, _frame=rows, _overlap=None)
 
     def with_columns(self, **values: Column) -> Panel:
         """Add or replace columns other than those of the keys and the order."""
-        return replace(self, rows=self.rows.withColumns(values))
+        return replace(self, _frame=self._frame.withColumns(values))
 
     def with_lookup(self, table: DataFrame, keys: Sequence[str]) -> Panel:
         """Add the columns of a table that has at most one row per value of ``keys``."""
-        return replace(self, rows=lookup(self.rows, table, keys))
+        return replace(self, _frame=lookup(self._frame, table, keys))
+
+    def drop(self, *names: str) -> Panel:
+        return replace(self, _frame=self._frame.drop(*names))
 
     def where(self, condition: Column) -> Panel:
         """Drop rows. Later windows count only the rows that are left."""
-        rows = self.rows.where(condition)
-        slicer = Slicer(rows, self.keys, self.order, self.slicer.lengths)
-        return replace(self, rows=rows, slicer=slicer)
-
-    def drop(self, *names: str) -> Panel:
-        return replace(self, rows=self.rows.drop(*names))
+        is_sliced = self._overlap is not None
+        kept = replace(
+            self, _frame=self._frame.where(condition), _overlap=NO_OVERLAP if is_sliced else None
+        )
+        sampled = kept._cut_rows if is_sliced else kept.rows
+        return replace(kept, _slicer=Slicer(sampled, self.keys, self.order, self._slicer.lengths))
+
+    def first_of_ties(self, *tiebreak: ColumnOrName) -> Panel:
+        """Of the rows at one position of a series, keep the first by ``tiebreak``."""
+        if self._slicer.is_needed and self._slicer.has_crowded_position():
+            # Spark applies this rank limit in each mapper, before the copies could meet.
+            copies = Window.partitionBy(*columns(self.keys), *self.order).orderBy(*tiebreak)
+            ranked = self.rows.withColumn("_copy", F.row_number().over(copies))
+            return self.with_rows(ranked.where(F.col("_copy") == 1).drop("_copy"))
+        panel, position = self._reaching(NO_OVERLAP), self._slicer.position
+        previous = F.lag(position).over(panel._window.orderBy(*self.order, *tiebreak))
+        marked = panel._frame.withColumn("_is_first", ~position.eqNullSafe(previous))
+        return replace(panel, _frame=marked.where("_is_first").drop("_is_first"))
 
     def rolling(
         self,
@@ -72,11 +110,12 @@ class Panel:
 
         They may look at most ``preceding`` rows back and ``following`` rows ahead.
         """
-        if not self.slicer.is_needed:
-            return self.with_columns(**derive(self._window()))
-        sliced = self.slicer.cut_with_overlap(self.rows, preceding, following)
-        derived = sliced.withColumns(dict(derive(self._window(SLICE))))
-        return replace(self, rows=derived.where(~F.col(IS_COPY)).drop(SLICE, IS_COPY))
+        panel = self._reaching(Overlap(preceding, following))
+        derived, had = panel.with_columns(**derive(panel._window)), panel._overlap
+        if had is None:
+            return derived
+        left = Overlap(had.preceding - preceding, had.following - following)
+        return replace(derived, _overlap=left)
 
     def with_previous(self, name: str, value: ColumnOrName) -> Panel:
         """Add ``value`` of the row before, null on the first row of a series."""
@@ -100,10 +139,19 @@ class Panel:
 
     def with_totals(self, **aggregates: Column) -> Panel:
         """Add aggregates of each row's whole series."""
-        if self.slicer.is_needed:
-            return replace(self, rows=with_group_totals(self.rows, self.keys, **aggregates))
-        whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self.with_columns(**{name: total.over(whole) for name, total in aggregates.items()})
+        panel = self._without_copies()
+        whole = panel._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        panel = panel.with_columns(**{name: each.over(whole) for name, each in aggregates.items()})
+        if panel._overlap is None:
+            return panel
+
+        all_totals = F.struct(*(each.alias(name) for name, each in aggregates.items()))
+        totals = panel._cut_rows.groupBy(*columns(self.keys)).agg(all_totals.alias("_totals"))
+        chosen = {
+            name: F.when(F.col(IS_CUT), F.col("_totals")[name]).otherwise(F.col(name))
+            for name in aggregates
+        }
+        return panel._with_slice_facts(totals, self.keys).with_columns(**chosen).drop("_totals")
 
     def _running(
         self,
@@ -113,29 +161,54 @@ class Panel:
         combine: Callable[[Column, Column], Column],
     ) -> Panel:
         """A prefix scan: run within each slice, then combine with the total of earlier slices."""
-        if not self.slicer.is_needed:
-            so_far = self._window().rowsBetween(Window.unboundedPreceding, 0)
-            return self.with_columns(**{name: aggregate(value).over(so_far)})
+        panel = self._without_copies()
+        so_far = panel._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        scanned = panel.with_columns(**{name: aggregate(value).over(so_far)})
+        if panel._overlap is None:
+            return scanned
 
         keys = columns(self.keys)
-        sliced = self.slicer.cut(self.rows)
-        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        slices = Window.partitionBy(*keys).orderBy(SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            sliced.where(IS_CUT)
-            .groupBy(*keys, SLICE)
+            panel._cut_rows.groupBy(*keys, SLICE)
             .agg(aggregate(value).alias("_total"))
             .select(*keys, SLICE, aggregate("_total").over(earlier).alias("_carried"))
         )
-        so_far = self._window(SLICE).rowsBetween(Window.unboundedPreceding, 0)
-        rows = (
-            lookup(sliced, carried, [*self.keys, SLICE], bounded=True)
-            .withColumn(name, aggregate(value).over(so_far))
-            .withColumn(name, combine(F.col("_carried"), F.col(name)))
+        return (
+            scanned._with_slice_facts(carried, [*self.keys, SLICE])
+            .with_columns(**{name: combine(F.col("_carried"), F.col(name))})
+            .drop("_carried")
         )
-        return replace(self, rows=rows.drop(SLICE, IS_CUT, "_carried"))
 
-    def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*columns([*self.keys, *within])).orderBy(*self.order)
+    def _reaching(self, reach: Overlap) -> Panel:
+        """This panel, cut anew if it has long series and its slices do not overlap that far."""
+        is_enough = self._overlap is not None and all(map(operator.ge, self._overlap, reach))
+        if is_enough or not self._slicer.is_needed:
+            return self
+        overlap = Overlap(*map(max, reach, USUAL_OVERLAP))
+        return replace(self, _frame=self._slicer.cut(self.rows, overlap), _overlap=overlap)
+
+    def _without_copies(self) -> Panel:
+        panel = self._reaching(NO_OVERLAP)
+        if panel._overlap is None:
+            return panel
+        return replace(panel, _frame=panel._frame.where(~F.col(IS_COPY)), _overlap=NO_OVERLAP)
+
+    def _with_slice_facts(self, facts: DataFrame, keys: Sequence[str]) -> Panel:
+        """Broadcast a table that has at most one row per slice."""
+        return replace(self, _frame=lookup(self._frame, materialize(facts), keys, bounded=True))
+
+    @property
+    def _cut_rows(self) -> DataFrame:
+        """The rows of the long series. Spark drops all others before it shuffles."""
+        return self._frame.where(F.col(IS_CUT) & ~F.col(IS_COPY))
+
+    @property
+    def _window(self) -> WindowSpec:
+        # Spark sorts fastest when the first key tells rows apart, and the last key is the finest.
+        within = [] if self._overlap is None else [SLICE, IS_CUT]
+        return Window.partitionBy(*columns([*self.keys[::-1], *within])).orderBy(*self.order)
 
 
 def last_rows(series: WindowSpec, count: int) -> WindowSpec:

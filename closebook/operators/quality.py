@@ -106,7 +106,9 @@ def not_null_proportion(
     return groups.where(is_out_of_range(F.col("not_null_proportion"), at_least, at_most))
 
 
-def relationships(children: DataFrame, name: str, parents: DataFrame, parent_name: str) -> DataFrame:
+def relationships(
+    children: DataFrame, name: str, parents: DataFrame, parent_name: str
+) -> DataFrame:
     """The children whose non-null key no parent has. Filter either side first to narrow it."""
     known = parents.select(column(parent_name).alias("_parent"))
     keyed = children.where(column(name).isNotNull())

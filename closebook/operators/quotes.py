@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.columns import computed_once
 from closebook.functions.numeric import finite
 from closebook.functions.temporal import parse_quote_time
 from closebook.schemas import COMMODITY, INDEX, PRICE_KEY
@@ -21,7 +22,7 @@ def ingest_index_quotes(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def ingest_commodity_quotes(histories: DataFrame, catalog: DataFrame) -> DataFrame:
     """One quote per row of the commodity histories, with name and ``status``."""
-    timestamp = parse_quote_time("quote_time").alias("timestamp")
+    timestamp = computed_once(parse_quote_time("quote_time")).alias("timestamp")
     rows = histories.select("fetch_id", timestamp, "ticker", "close")
     return _reviewed(rows, catalog, COMMODITY, country=F.lit(None).cast("string"))
 
@@ -45,11 +46,13 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
 
 def _best_quotes(quotes: DataFrame, rank: Column) -> DataFrame:
     best = F.min(F.struct(rank.alias("rank"), "price", "fetch_id", "name", "country"))
-    chosen = quotes.groupBy(*PRICE_KEY).agg(best.alias("best"))
+    chosen = quotes.groupBy("ticker", "timestamp", "type").agg(best.alias("best"))
     return chosen.select(*PRICE_KEY, "best.*").select(*QUOTE_COLUMNS)
 
 
-def _reviewed(quotes: DataFrame, catalog: DataFrame, asset_class: str, country: Column) -> DataFrame:
+def _reviewed(
+    quotes: DataFrame, catalog: DataFrame, asset_class: str, country: Column
+) -> DataFrame:
     """Look the quotes up in the catalog and give the first reason, if any, to refuse each."""
     listed = catalog.where(F.col("type") == asset_class).select(
         "ticker", "name", country.alias("country"), F.lit(True).alias("is_listed")

@@ -35,7 +35,9 @@ def table_diff(
     return counted.where(side.isNotNull()).select(side.alias("which_diff"), *columns(a.columns))
 
 
-def frequency_diff(a: DataFrame, name: str, b: DataFrame, name_in_b: str | None = None) -> DataFrame:
+def frequency_diff(
+    a: DataFrame, name: str, b: DataFrame, name_in_b: str | None = None
+) -> DataFrame:
     """The pairs of a value and its ``num_rows`` that only one side has."""
 
     def frequencies(rows: DataFrame, source: str) -> DataFrame:

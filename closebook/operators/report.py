@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.text import format_fixed, format_percent
 from closebook.operators.catalog import attach_names
-from closebook.operators.joins import with_group_totals
+from closebook.operators.joins import lookup, with_group_totals
 from closebook.operators.matrix import series_positions
 from closebook.operators.panel import Panel
 from closebook.operators.risk import latest_risk
@@ -32,10 +32,16 @@ DISPLAY_HEADERS = {
 }
 
 
-def trailing_days(rows: DataFrame, days: int, by: Sequence[str] = ()) -> DataFrame:
-    """The rows at most ``days`` calendar days before the newest timestamp of their group."""
-    dated = with_group_totals(rows, by, _newest=F.max("timestamp"))
-    return dated.where(F.col("timestamp") >= F.col("_newest") - timedelta(days)).drop("_newest")
+def trailing_days(
+    rows: DataFrame, days: int, by: Sequence[str] = (), dated: DataFrame | None = None
+) -> DataFrame:
+    """The rows at most ``days`` calendar days before the newest timestamp of their group.
+
+    That timestamp is looked for in ``dated`` if given, which may be cheaper to scan than ``rows``.
+    """
+    groups = (rows if dated is None else dated).groupBy(*by)
+    compared = lookup(rows, reusable(groups.agg(F.max("timestamp").alias("_newest"))), by)
+    return compared.where(F.col("timestamp") >= F.col("_newest") - timedelta(days)).drop("_newest")
 
 
 def latest_snapshot(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -43,13 +49,18 @@ def latest_snapshot(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return trailing_days(rows, 0, by)
 
 
-def daily_scorecard(returns: Panel, sharpe: DataFrame, catalog: DataFrame) -> DataFrame:
+def daily_scorecard(
+    returns: Panel, catalog: DataFrame, sharpe: DataFrame | None = None
+) -> DataFrame:
     """Return, Sharpe ratio, z-score and volatility percentile on each asset class's newest day.
 
     A series needs a z-score on that day, and so a full frame of returns that are not all equal.
+    Sharpe ratios are taken from ``sharpe`` if they have been published already.
     """
     newest = latest_snapshot(materialize(latest_risk(returns)), by=["type"])
-    scored = newest.where(F.col("z_score").isNotNull()).join(sharpe, list(SERIES_KEY))
+    scored = newest.where(F.col("z_score").isNotNull())
+    if sharpe is not None:
+        scored = scored.drop("sharpe_ratio").join(sharpe, list(SERIES_KEY))
     return attach_names(scored, catalog).select(*SERIES_KEY, "name", *SCORECARD_MEASURES)
 
 
@@ -95,12 +106,13 @@ def heatmap_cells(matrix: DataFrame, series: DataFrame, catalog: DataFrame) -> D
     return matrix.select("type", *sides, "correlation")
 
 
-def normalized_trend(averages: DataFrame, catalog: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+def normalized_trend(averages: Panel, catalog: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """The last ``days`` of each ``rolling_avg``, scaled from 0 to 1 per asset class and label.
 
     Tickers without a name are left out, and those that share one are scaled together.
     """
-    recent = trailing_days(averages.select(*PRICE_KEY, "rolling_avg"), days, by=["type"])
+    rows = averages.rows.select(*PRICE_KEY, "rolling_avg")
+    recent = trailing_days(rows, days, by=["type"], dated=averages.source)
     labelled = attach_names(recent, catalog).withColumnRenamed("name", "label")
     ranged = with_group_totals(
         materialize(labelled.where(F.col("label").isNotNull())),

@@ -36,14 +36,13 @@ def staged_returns(prices: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Panel
     return price_returns(prices, keys).with_columns(daily_return=filled)
 
 
-def tick_series(ticks: DataFrame, stored_order: Sequence[str] = ("row_id",)) -> Panel:
-    """Stored ticks as one series per ticker, by their timestamp text and then as stored."""
-    return Panel.of(ticks, ["ticker"], [*nulls_last("timestamp"), *stored_order])
-
-
 def tick_returns(ticks: DataFrame, stored_order: Sequence[str] = ("row_id",)) -> Panel:
-    """Ticks with the sender's ``daily_return`` replaced by the change from the tick before."""
-    return _with_price_change(tick_series(ticks, stored_order)).drop("prev_price")
+    """Ticks with the sender's ``daily_return`` replaced by the change from the tick before.
+
+    A ticker's ticks are ordered by their timestamp text, and then as they were stored.
+    """
+    series = Panel.of(ticks, ["ticker"], [*nulls_last("timestamp"), *stored_order])
+    return _with_price_change(series).drop("prev_price")
 
 
 def history_series(
@@ -56,13 +55,8 @@ def history_series(
     Rows without a ticker or timestamp are dropped, and the first one stored wins a repeated day.
     """
     placed = history.where(F.col("ticker").isNotNull() & F.col("timestamp").isNotNull())
-    return (
-        Panel.of(placed, keys, ["timestamp", *stored_order])
-        .with_previous("_previous_time", "timestamp")
-        .where(~F.col("timestamp").eqNullSafe(F.col("_previous_time")))
-        .drop("_previous_time")
-        .with_columns(close=finite("close"))
-    )
+    series = Panel.of(placed, keys).first_of_ties(*stored_order)
+    return series.with_columns(close=finite("close"))
 
 
 def close_returns(series: Panel) -> Panel:

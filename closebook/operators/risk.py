@@ -12,7 +12,7 @@ from closebook.functions.numeric import relative_change
 from closebook.operators.joins import lookup
 from closebook.operators.metrics import WEEK_ROWS
 from closebook.operators.panel import Panel, last_rows
-from closebook.runtime import reusable
+from closebook.runtime import materialize, reusable
 from closebook.schemas import SERIES_KEY
 
 ANALYTICS_COLUMNS = ("close", "daily_return", "rolling_avg", "rolling_volatility", "drawdown")
@@ -41,7 +41,7 @@ def with_rolling_average(series: Panel, size: int = WEEK_ROWS) -> Panel:
 
 
 def with_volatility(returns: Panel, size: int = WEEK_ROWS) -> Panel:
-    """Add the ``rolling_volatility`` of the last ``size`` returns and the ``z_score`` among them."""
+    """Add the ``rolling_volatility`` of the last ``size`` returns, and the newest's ``z_score``."""
 
     def spread(window: WindowSpec) -> dict[str, Column]:
         frame = last_rows(window, size)
@@ -69,16 +69,15 @@ def price_analytics(returns: Panel, size: int = WEEK_ROWS) -> DataFrame:
 
 def sharpe_ratios(returns: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Mean over sample deviation of each series' returns; no risk-free rate, not annualised."""
-    ratio = F.try_divide(F.avg("daily_return"), F.stddev_samp("daily_return"))
     return (
         returns.where(F.col("daily_return").isNotNull())
         .groupBy(*keys)
-        .agg(F.count("*").alias("n_returns"), ratio.alias("sharpe_ratio"))
+        .agg(F.count("*").alias("n_returns"), _sharpe_ratio())
     )
 
 
 def latest_risk(returns: Panel, size: int = WEEK_ROWS) -> DataFrame:
-    """One row per series, as of its own last day.
+    """One row per series with its ``sharpe_ratio``, and its risk as of its own last day.
 
     Besides that day's ``timestamp``, ``daily_return`` and ``z_score``, it has ``last_volatility``
     and its percentile among the series' ``n_values`` volatilities, ties taking their mean rank.
@@ -97,6 +96,7 @@ def latest_risk(returns: Panel, size: int = WEEK_ROWS) -> DataFrame:
         F.max("timestamp").alias("timestamp"),
         F.max_by("daily_return", "timestamp").alias("daily_return"),
         F.max_by("z_score", "timestamp").alias("z_score"),
+        _sharpe_ratio(),
     )
 
 
@@ -152,17 +152,20 @@ def decayed_volatility(returns: Panel, decay: float = 0.94) -> DataFrame:
     place = earlier_rows % block_rows + 1
     fade_to_block_end = F.pow(decay, block_rows - place)
     share = F.when(earlier_rows == 0, 1.0).otherwise(1 - decay)
-    terms = numbered.withColumns(
-        {
-            "_block": F.floor(earlier_rows / block_rows),
-            "_term": share * F.col("daily_return") ** 2 * fade_to_block_end,
-        }
+    terms = numbered.select(
+        *returns.keys,
+        "timestamp",
+        "daily_return",
+        "_number",
+        F.floor(earlier_rows / block_rows).alias("_block"),
+        (share * F.col("daily_return") ** 2 * fade_to_block_end).alias("_term"),
     )
 
-    block = Window.partitionBy(*returns.keys, "_block").orderBy("_number")
+    block = Window.partitionBy(*reversed(returns.keys), "_block").orderBy("_number")
     so_far = block.rowsBetween(Window.unboundedPreceding, 0)
     variance = F.sum("_term").over(so_far) / fade_to_block_end
     if returns.longest > block_rows:
+        terms = materialize(terms)
         inherited = _inherited_variance(terms, returns.keys, decay**block_rows)
         terms = lookup(terms, reusable(inherited), [*returns.keys, "_block"])
         variance += F.zeroifnull("_inherited") * F.pow(decay, place)
@@ -171,6 +174,10 @@ def decayed_volatility(returns: Panel, decay: float = 0.94) -> DataFrame:
     )
 
 
+def _sharpe_ratio() -> Column:
+    return F.try_divide(F.avg("daily_return"), F.stddev_samp("daily_return")).alias("sharpe_ratio")
+
+
 def _inherited_variance(terms: DataFrame, keys: Sequence[str], block_fade: float) -> DataFrame:
     """The variance just before each block.
 

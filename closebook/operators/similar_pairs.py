@@ -29,6 +29,7 @@ from closebook.operators.correlation import (
 )
 from closebook.operators.joins import with_group_totals
 from closebook.operators.kernels import PairFilter, hash_cells
+from closebook.operators.panel import Panel
 from closebook.runtime import materialize
 from closebook.schemas import SERIES_KEY
 
@@ -38,6 +39,7 @@ SKETCH_SLOTS = 2048
 # Hashing pays only if a series meets far fewer others through all tables than there are.
 _MIN_CELLS = 16
 _TRIALS = 20_000
+_MEMBERS_SCHEMA = "type string, ticker string, scope bigint"
 
 
 class Hashing(NamedTuple):
@@ -49,7 +51,7 @@ class Hashing(NamedTuple):
 
 
 def approx_correlated_pairs(
-    returns: DataFrame,
+    returns: Panel,
     min_correlation: float = 0.8,
     min_shared: int = 60,
     miss_rate: float = 0.02,
@@ -74,7 +76,7 @@ def approx_correlated_pairs(
         return pair_correlations(packed, wanted, tile)
 
     hash_sketches = partial(hash_cells, slots=SKETCH_SLOTS, **hashing._asdict())
-    members = _sketches(packed).mapInArrow(hash_sketches, "type string, ticker string, scope bigint")
+    members = _sketches(packed).mapInArrow(hash_sketches, _MEMBERS_SCHEMA)
     # A crowded cell is cut into several blocks, like a whole asset class in the exact search.
     sized = with_group_totals(
         materialize(members), ["type", "scope"], blocks=F.ceil(F.count("*") / tile.series)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,20 +25,28 @@ IS_CUT = "_is_cut"
 IS_COPY = "_is_copy"
 
 SLICE_ROWS_SETTING = "spark.closebook.sliceRows"
+SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 50_000
 LANDMARKS_PER_SLICE = 400
 
 
+class Overlap(NamedTuple):
+    """How many rows a slice can see before its first row and after its last."""
+
+    preceding: int
+    following: int
+
+
 class SeriesLengths:
     """How long the series of a table are. Measured on demand, by one scan of the key columns."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
+        self.rows = rows
         self._keys = keys
 
     @cached_property
     def _total_and_longest(self) -> tuple[int, int]:
-        lengths = self._rows.groupBy(*columns(self._keys)).agg(F.count("*").alias("_length"))
+        lengths = self.rows.groupBy(*columns(self._keys)).agg(F.count("*").alias("_length"))
         total, longest = lengths.agg(F.sum("_length"), F.max("_length")).first()
         return total or 0, longest or 0
 
@@ -49,22 +58,23 @@ class SeriesLengths:
     def slice_rows(self) -> int | None:
         """The number of rows to aim for in a slice, or None if no series needs cutting.
 
-        Unless ``spark.closebook.sliceRows`` says otherwise, a slice is half an average shuffle
-        partition. The number of cuts is then bounded by twice the number of shuffle partitions.
+        Cutting starts when a series outgrows an average shuffle partition, and a slice is a
+        quarter of one. The number of cuts thus follows the number of partitions, not the data.
+        ``spark.closebook.sliceRows`` sets the size directly.
         """
-        conf = self._rows.sparkSession.conf
+        conf = self.rows.sparkSession.conf
         if configured := conf.get(SLICE_ROWS_SETTING, None):
             size = int(configured)
-        elif reads_little(self._rows):
+        elif reads_little(self.rows):
             return None
         else:
-            partitions = int(conf.get("spark.sql.shuffle.partitions"))
-            size = max(MIN_SLICE_ROWS, self._total_and_longest[0] // (2 * partitions))
-        return size if self.longest > 2 * size else None
+            slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+            size = max(MIN_SLICE_ROWS, self._total_and_longest[0] // slices)
+        return size if self.longest > SLICES_PER_PARTITION * size else None
 
 
 class Slicer:
-    """Assigns slices to the rows it was built on, also after columns have been added to them."""
+    """Finds cuts in ``rows``. They hold for any table that has a row at each of their positions."""
 
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], lengths: SeriesLengths
@@ -78,13 +88,20 @@ class Slicer:
     def is_needed(self) -> bool:
         return self.lengths.slice_rows is not None
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``SLICE``, rising with its order, and whether its series ``IS_CUT``."""
-        located = self._locate(rows, preceding=0, following=0)
-        return located.withColumn(IS_CUT, F.col("_cuts").isNotNull()).drop("_cuts", "_position")
+    @property
+    def position(self) -> Column:
+        """Where a row stands in its series, as one comparable value."""
+        return F.struct(*(key.alias(f"key_{number}") for number, key in enumerate(self._order)))
+
+    def has_crowded_position(self) -> bool:
+        """Whether more than a slice of rows share one position, so that no cut can part them."""
+        return not self._landmarks.where(F.col("_rows") > self._landmarks_per_slice).isEmpty()
 
-    def cut_with_overlap(self, rows: DataFrame, preceding: int, following: int) -> DataFrame:
-        """Add each row's ``SLICE``, and repeat rows near a cut across it, marked ``IS_COPY``."""
+    def cut(self, rows: DataFrame, overlap: Overlap) -> DataFrame:
+        """Add each row's ``SLICE``, rising with its position, and whether its series ``IS_CUT``.
+
+        Rows near a cut are repeated in the slice across it, where they are marked ``IS_COPY``.
+        """
         home, position = F.col("_home"), F.col("_position")
         slices = F.array(
             home,
@@ -92,34 +109,34 @@ class Slicer:
             F.when(position < F.get("_cuts", home - 1)["overlap_until"], home - 1),
         )
         return (
-            self._locate(rows, preceding, following)
-            .withColumnRenamed(SLICE, "_home")
+            self._locate(rows, overlap)
             .withColumn(SLICE, F.explode(slices))
             .where(F.col(SLICE).isNotNull())
-            .withColumn(IS_COPY, F.col(SLICE) != home)
+            .withColumns({IS_CUT: F.col("_cuts").isNotNull(), IS_COPY: F.col(SLICE) != home})
             .drop("_home", "_cuts", "_position")
         )
 
-    def _locate(self, rows: DataFrame, preceding: int, following: int) -> DataFrame:
+    def _locate(self, rows: DataFrame, overlap: Overlap) -> DataFrame:
         """Count the cuts at or before each row, by a binary search unrolled for code generation."""
-        located = lookup(rows, self._cuts(preceding, following), self._keys, bounded=True)
-        located = located.withColumns({"_position": self._position, SLICE: F.lit(0)})
+        located = lookup(rows, self._cuts(overlap), self._keys, bounded=True)
+        located = located.withColumns({"_position": self.position, "_home": F.lit(0)})
+        home = F.col("_home")
         expected_cuts = math.ceil(self.lengths.longest / self.lengths.slice_rows)
         for bit in range(expected_cuts.bit_length(), -1, -1):
             step = 1 << bit
-            passed = F.get("_cuts", F.col(SLICE) + (step - 1))["start"] <= F.col("_position")
-            located = located.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
+            is_passed = F.get("_cuts", home + (step - 1))["start"] <= F.col("_position")
+            located = located.withColumn("_home", home + F.when(is_passed, step).otherwise(0))
         return located
 
-    def _cuts(self, preceding: int, following: int) -> DataFrame:
+    def _cuts(self, overlap: Overlap) -> DataFrame:
         """One row per long series, holding its cuts in order."""
-        stride = max(min(LANDMARKS_PER_SLICE, self.lengths.slice_rows), preceding, following)
+        stride = max(self._landmarks_per_slice, *overlap)
         keys = columns(self._keys)
         series = Window.partitionBy(*keys).orderBy("_position")
         cut = F.struct(
             F.col("_position").alias("start"),
-            F.lag("_position", preceding).over(series).alias("overlap_from"),
-            F.lead("_position", following).over(series).alias("overlap_until"),
+            F.lag("_position", overlap.preceding).over(series).alias("overlap_from"),
+            F.lead("_position", overlap.following).over(series).alias("overlap_until"),
         )
         index = F.col("_index")
         return (
@@ -129,13 +146,14 @@ class Slicer:
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
 
+    @property
+    def _landmarks_per_slice(self) -> int:
+        return min(LANDMARKS_PER_SLICE, self.lengths.slice_rows)
+
     @cached_property
     def _landmarks(self) -> DataFrame:
         """The sample, stored so that every reader of the rows sees the same cuts."""
-        fraction = min(1.0, LANDMARKS_PER_SLICE / self.lengths.slice_rows)
-        positions = self._rows.select(*columns(self._keys), self._position.alias("_position"))
-        return materialize(positions.sample(fraction, seed=0).distinct())
-
-    @property
-    def _position(self) -> Column:
-        return F.struct(*(key.alias(f"key_{number}") for number, key in enumerate(self._order)))
+        fraction = self._landmarks_per_slice / self.lengths.slice_rows
+        sample = self._rows.sample(fraction, seed=0)
+        positions = sample.groupBy(*columns(self._keys), self.position.alias("_position"))
+        return materialize(positions.agg(F.count("*").alias("_rows")))

@@ -14,18 +14,19 @@ from closebook.operators.correlation import (
 )
 from closebook.operators.graph import connected_components, spanning_forest
 from closebook.operators.kernels import PairFilter
+from closebook.operators.panel import Panel
 from closebook.schemas import SERIES_KEY
 
 
 def correlation_clusters(
-    returns: DataFrame, min_correlation: float = 0.6, min_shared: int = MIN_SHARED_DAYS
+    returns: Panel, min_correlation: float = 0.6, min_shared: int = MIN_SHARED_DAYS
 ) -> DataFrame:
     """Group series that chains of strong correlations connect. One without any stands alone."""
     links = pair_correlations(pack_series(returns), PairFilter(min_shared, min_correlation))
-    return connected_components(returns.select(*SERIES_KEY).distinct(), links)
+    return connected_components(returns.source.select(*SERIES_KEY).distinct(), links)
 
 
-def correlation_spanning_tree(returns: DataFrame, min_shared: int = MIN_SHARED_DAYS) -> DataFrame:
+def correlation_spanning_tree(returns: Panel, min_shared: int = MIN_SHARED_DAYS) -> DataFrame:
     """The maximum spanning forest of each asset class's correlations; ties go by the tickers."""
     pairs = pair_correlations(pack_series(returns), PairFilter(min_shared))
     cost = -F.round("correlation", RANKING_PLACES)

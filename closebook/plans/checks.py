@@ -26,7 +26,7 @@ def store_outcome(name: str, rows: DataFrame, path: str, weight: str | None = No
     counter = Observation()
     total = F.zeroifnull(F.sum(weight or F.lit(1))).alias("failures")
     stored = write_snapshot(rows.observe(counter, total), path)
-    failures = counter.get["failures"]
+    failures = counter.get.get("failures", 0)
     logger.log(logging.WARNING if failures else logging.INFO, "%s: %d failures", name, failures)
     return CheckOutcome(stored, failures)
 

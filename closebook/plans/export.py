@@ -43,7 +43,9 @@ class AnalyticsExport:
 
     @property
     def correlations(self) -> CsvExport:
-        schema = "type string, ticker_a string, ticker_b string, n_shared bigint, correlation double"
+        schema = (
+            "type string, ticker_a string, ticker_b string, n_shared bigint, correlation double"
+        )
         return CsvExport(self.spark, f"{self.path}/correlation_matrix", schema)
 
 
@@ -63,7 +65,7 @@ def export_price_analytics(history: DataFrame, export: AnalyticsExport) -> None:
         export.spark,
         lambda: export.analytics.write(analytics, order=["ticker", "timestamp"]),
         lambda: export.sharpe_ratios.write(sharpe_ratios(analytics), order=["ticker"]),
-        lambda: export.correlations.write(correlation_matrix(analytics)),
+        lambda: export.correlations.write(correlation_matrix(Panel.of(analytics))),
     )
 
 
@@ -73,7 +75,7 @@ def build_daily_report(export: AnalyticsExport, catalog: DataFrame, path: str) -
     analytics = materialize(export.analytics.read().drop("close", "rolling_volatility", "drawdown"))
 
     def scorecard() -> DataFrame:
-        scores = daily_scorecard(Panel.of(analytics), export.sharpe_ratios.read(), catalog)
+        scores = daily_scorecard(Panel.of(analytics), catalog, export.sharpe_ratios.read())
         ranked = ranked_movers(scores).orderBy("type", "position")
         return write_snapshot(ranked, f"{path}/scorecard")
 
@@ -82,6 +84,6 @@ def build_daily_report(export: AnalyticsExport, catalog: DataFrame, path: str) -
         return write_snapshot(cells, f"{path}/heatmap_cells")
 
     def trend() -> DataFrame:
-        return write_snapshot(normalized_trend(analytics, catalog), f"{path}/trend")
+        return write_snapshot(normalized_trend(Panel.of(analytics), catalog), f"{path}/trend")
 
     return DailyReport(*run_all(export.spark, scorecard, heatmaps, trend))

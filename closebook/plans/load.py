@@ -7,17 +7,17 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numeric import finite
 from closebook.functions.temporal import timestamp_literal
 from closebook.operators.joins import stack
-from closebook.operators.messages import encode_closes
 from closebook.operators.quotes import first_quotes, newest_quotes
+from closebook.plans.publish import publish_raw_prices
 from closebook.runtime import cached, materialize
 from closebook.schemas import ASSET_CLASSES, PRICE_KEY
-from closebook.sources.channels import Channel, try_send
+from closebook.sources.channels import Channel
 from closebook.sources.warehouse import Warehouse, of_class
 
 logger = logging.getLogger(__name__)
@@ -49,23 +49,30 @@ def load_prices(
     does not fail the load. Running it again, also after a stop, adds only what is still absent.
     """
     warehouse.recover()
-    load_id = new_load_id("load")
+    load_id, timestamp = new_load_id("load"), F.col("timestamp")
+    end = as_of + timedelta(days=1)
 
-    def due_quotes(asset_class: str) -> DataFrame:
+    def first_day(asset_class: str) -> date:
         is_long = backfill or warehouse.prices(asset_class).read().isEmpty()
-        days = BACKFILL_LOOKBACK_DAYS if is_long else DAILY_LOOKBACK_DAYS
-        return of_class(quotes, asset_class).where(_within_days(as_of, days))
+        return end - timedelta(days=BACKFILL_LOOKBACK_DAYS if is_long else DAILY_LOOKBACK_DAYS)
 
-    with cached(stack(warehouse.for_each_class(due_quotes).values())) as fetched:
+    starts = warehouse.for_each_class(first_day)
+    due = stack(
+        of_class(quotes, name).where(timestamp >= timestamp_literal(start))
+        for name, start in starts.items()
+    )
+    with cached(due.where(timestamp < timestamp_literal(end))) as fetched:
         counts = dict(fetched.groupBy("type").count().collect())
         n_fetched = {warehouse.prices(name).name: counts.get(name, 0) for name in ASSET_CLASSES}
         logger.info("Fetched rows per table: %s", n_fetched)
 
-        winners = as_prices(first_quotes(fetched), load_id)
-        warehouse.for_each_class(
-            lambda name: warehouse.prices(name).insert_absent(of_class(winners, name))
-        )
-        was_published = channel is not None and try_send(channel, encode_closes(fetched))
+        def store(asset_class: str) -> None:
+            winners = as_prices(first_quotes(of_class(fetched, asset_class)), load_id)
+            months = F.col("month").between(starts[asset_class].replace(day=1), as_of)
+            warehouse.prices(asset_class).insert_absent(winners, months)
+
+        warehouse.for_each_class(store)
+        was_published = channel is not None and publish_raw_prices(fetched, channel).was_sent
     return LoadResult(load_id, n_fetched, was_published)
 
 
@@ -89,20 +96,13 @@ def apply_price_revisions(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
 
 def as_prices(quotes: DataFrame, loaded_by: str) -> DataFrame:
     """Quotes as rows for the price tables, recording who loads them and from which download."""
-    return quotes.withColumn("loaded_by", F.lit(loaded_by)).withColumnRenamed("fetch_id", "source_id")
+    return quotes.withColumns({"loaded_by": F.lit(loaded_by), "source_id": F.col("fetch_id")})
 
 
 def new_load_id(kind: str) -> str:
     return f"{kind}-{uuid4().hex}"
 
 
-def _within_days(as_of: date, days: int) -> Column:
-    end = as_of + timedelta(days=1)
-    start = end - timedelta(days=days)
-    timestamp = F.col("timestamp")
-    return (timestamp >= timestamp_literal(start)) & (timestamp < timestamp_literal(end))
-
-
 def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The offered rows that differ from what is stored. Updated rows keep their stored labels."""
     labels = [name for name in ("name", "country") if name in stored.columns]

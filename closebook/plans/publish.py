@@ -3,27 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from closebook.operators.messages import TICK_TOPIC, encode_closes, encode_ticks
 from closebook.operators.report import latest_snapshot
+from closebook.runtime import materialize
 from closebook.sources.channels import Channel, try_send
 from closebook.sources.csv_files import parse_price_lines, read_lines
 
 
-def publish_raw_prices(quotes: DataFrame, channel: Channel) -> bool:
-    """Send every quote on its asset class's topic. False means the channel was unavailable."""
-    return try_send(channel, encode_closes(quotes))
+class Publication(NamedTuple):
+    messages: DataFrame
+    was_sent: bool
+
+
+def publish_raw_prices(quotes: DataFrame, channel: Channel) -> Publication:
+    """Send every quote on its asset class's topic. An unavailable channel is only reported."""
+    messages = encode_closes(quotes)
+    return Publication(messages, try_send(channel, messages))
 
 
 def publish_latest_ticks(
     files: Sequence[str] | DataFrame, catalog: DataFrame, channel: Channel, topic: str = TICK_TOPIC
-) -> None:
-    """Send the records at the newest timestamp of some price CSV files as keyed ticks.
+) -> DataFrame:
+    """Send the records at the newest timestamp of some price CSV files; return the messages.
 
     ``files`` are paths, folders or globs, or else a table of the files' numbered lines.
     """
     lines = files if isinstance(files, DataFrame) else read_lines(catalog.sparkSession, files)
     newest = latest_snapshot(parse_price_lines(lines).where("is_record"))
-    channel.send(encode_ticks(newest, catalog, topic))
+    messages = materialize(encode_ticks(newest, catalog, topic))
+    channel.send(messages)
+    return messages

@@ -42,16 +42,17 @@ def refresh_warehouse(warehouse: Warehouse, prices: DataFrame | None = None) ->
     warehouse.recover()
     stored = warehouse.stored_prices() if prices is None else prices
 
-    def build_returns(asset_class: str) -> None:
-        returns = staged_returns(of_class(stored, asset_class), keys=["ticker"])
-        warehouse.returns(asset_class).overwrite(returns.rows)
+    def build_returns(asset_class: str) -> Panel:
+        table = warehouse.returns(asset_class)
+        staged = staged_returns(of_class(stored, asset_class), keys=["ticker"])
+        table.overwrite(staged.rows)
+        return staged.with_rows(table.read())
 
     def build_metrics(asset_class: str) -> None:
-        returns = Panel.of(warehouse.returns(asset_class).read(), keys=["ticker"])
-        warehouse.metrics(asset_class).overwrite(rolling_metrics(returns))
+        warehouse.metrics(asset_class).overwrite(rolling_metrics(returns[asset_class]))
 
     logger.info("Refreshing the warehouse at %s", warehouse.path)
-    warehouse.for_each_class(build_returns)
+    returns = warehouse.for_each_class(build_returns)
     warehouse.for_each_class(build_metrics)
     return check_warehouse(warehouse)
 

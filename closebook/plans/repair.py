@@ -25,12 +25,13 @@ def repair_metrics(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     last: until then, a run that follows a stop finds the same rows to repair.
     """
     warehouse.recover()
-    winners = materialize(as_prices(first_quotes(quotes), new_load_id("repair")))
+    load_id = new_load_id("repair")
 
     def repair(asset_class: str) -> DataFrame:
-        prices, offered = warehouse.prices(asset_class), of_class(winners, asset_class)
+        prices = warehouse.prices(asset_class)
         returns, metrics = warehouse.returns(asset_class), warehouse.metrics(asset_class)
-        added = materialize(prices.without(offered, prices.near(offered)))
+        offered = as_prices(first_quotes(of_class(quotes, asset_class)), load_id)
+        added = materialize(prices.without(offered, prices.read()))
         repaired = materialize(_affected_rows(prices, added).withColumn("type", F.lit(asset_class)))
 
         def replace_metrics(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def _affected_rows(prices: Table, added: DataFrame) -> DataFrame:
         return {"is_affected": F.bool_or("is_new").over(last_rows(series, MONTH_ROWS + 1))}
 
     series = with_metrics(staged_returns(surroundings.unionByName(new), keys=["ticker"]))
-    return series.rolling(reach, preceding=MONTH_ROWS).rows.where("is_affected").drop("is_affected")
+    affected = series.rolling(reach, preceding=MONTH_ROWS).rows.where("is_affected")
+    return affected.drop("is_affected", "name", "loaded_by", "source_id")
 
 
 def _stored_within_reach(prices: Table, added: DataFrame) -> DataFrame:

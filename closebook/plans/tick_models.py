@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from closebook.operators.check_suite import Check, quality_report
 from closebook.operators.metrics import TICK_METRIC_COLUMNS, tick_metrics
-from closebook.operators.returns import tick_returns, tick_series
+from closebook.operators.returns import tick_returns
 from closebook.plans.checks import write_report
 from closebook.sources.table import write_snapshot
 
@@ -33,10 +33,11 @@ def rebuild_tick_models(
 
     ``stored_order`` names the columns that identify a tick and order those with one timestamp.
     """
-    changes = tick_returns(ticks, stored_order).rows.select(*stored_order, *TICK_RETURN_COLUMNS)
+    series = tick_returns(ticks, stored_order)
+    changes = series.rows.select(*stored_order, *TICK_RETURN_COLUMNS)
     returns = write_snapshot(changes, f"{path}/tick_returns")
 
-    measured = tick_metrics(tick_series(returns, stored_order))
+    measured = tick_metrics(series.with_rows(returns))
     columns = [*stored_order, "ticker", "timestamp", *TICK_METRIC_COLUMNS]
     metrics = write_snapshot(measured.select(*columns), f"{path}/tick_metrics")
 

@@ -29,7 +29,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ticks whose reported return is beyond 50 percent either way."""
     ticks = Dataset(spark, data_dir).table("raw_prices")
-    return quality.accepted_range(ticks, "daily_return", -MAX_PLAUSIBLE_RETURN, MAX_PLAUSIBLE_RETURN)
+    return quality.accepted_range(
+        ticks, "daily_return", low=-MAX_PLAUSIBLE_RETURN, high=MAX_PLAUSIBLE_RETURN
+    )
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,8 @@ def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commodities and months whose stored prices are not as many as the days downloaded."""
     data, month = Dataset(spark, data_dir), month_of("timestamp")
     stored = data.table("raw_commodity_prices").withColumn("month", month)
-    downloaded = _downloaded_closes(data).drop("price").dropna().distinct().withColumn("month", month)
+    days = _downloaded_closes(data).select("ticker", "timestamp").dropna().distinct()
+    downloaded = days.withColumn("month", month)
     groups = reconcile.equal_rowcount(stored, downloaded, by=["ticker", "month"])
     return _reported("equal_rowcount", groups, weight="diff_count")
 
@@ -127,7 +130,8 @@ def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fewer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers that do not have fewer daily index prices than stored ticks."""
     data = Dataset(spark, data_dir)
-    groups = reconcile.fewer_rows(data.table("raw_index_prices"), data.table("raw_prices"), ["ticker"])
+    closes, ticks = data.table("raw_index_prices"), data.table("raw_prices")
+    groups = reconcile.fewer_rows(closes, ticks, by=["ticker"])
     return _reported("fewer_rows", groups, weight="row_count_delta")
 
 

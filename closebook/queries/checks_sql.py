@@ -123,8 +123,9 @@ SELECT 'b_minus_a', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
 """
 
 TABLE_DIFF = f"""
-WITH a AS (SELECT timestamp, ticker, round({finite("price")}, 2) AS price FROM raw_commodity_prices),
-     b AS (SELECT {QUOTE_TIME}, ticker, round({finite("close")}, 2) FROM commodity_quotes)
+WITH
+a AS (SELECT timestamp, ticker, round({finite("price")}, 2) AS price FROM raw_commodity_prices),
+b AS (SELECT {QUOTE_TIME}, ticker, round({finite("close")}, 2) FROM commodity_quotes)
 {_EITHER_SIDE_ONLY}
 """
 

@@ -15,39 +15,39 @@ from closebook.sources.dataset import Dataset
 
 def returns_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns as a date by ticker matrix. :func:`returns_wide_labels` names its columns."""
-    return matrix.returns_wide(history_returns(Dataset(spark, data_dir)).rows).matrix
+    return matrix.returns_wide(history_returns(Dataset(spark, data_dir))).matrix
 
 
 def returns_wide_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker at each position of an asset class's arrays in :func:`returns_wide`."""
-    return matrix.series_positions(history_returns(Dataset(spark, data_dir)).rows)
+    return matrix.series_positions(history_returns(Dataset(spark, data_dir)).source)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair within an asset class, on the dates that both have."""
-    return correlation.correlation_matrix(history_returns(Dataset(spark, data_dir)).rows)
+    return correlation.correlation_matrix(history_returns(Dataset(spark, data_dir)))
 
 
 def cross_asset_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each index, the three commodities whose returns are most strongly tied to its own."""
-    return correlation.cross_asset_peers(plausible_history_returns(Dataset(spark, data_dir)).rows)
+    return correlation.cross_asset_peers(plausible_history_returns(Dataset(spark, data_dir)))
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of stored instruments that correlate by 0.8 or more over at least 60 days."""
+    """Nearly all pairs of stored instruments that correlate by 0.8 or more over 6 60+ days."""
     returns = plausible_stored_returns(Dataset(spark, data_dir))
-    return similar_pairs.approx_correlated_pairs(returns.rows)
+    return similar_pairs.approx_correlated_pairs(returns)
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocs of instruments connected through chains of correlations of 0.6 or more."""
-    return structure.correlation_clusters(plausible_history_returns(Dataset(spark, data_dir)).rows)
+    return structure.correlation_clusters(plausible_history_returns(Dataset(spark, data_dir)))
 
 
 def correlation_spanning_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree of each asset class's strongest links, readable when a heatmap no longer is."""
     returns = plausible_history_returns(Dataset(spark, data_dir))
-    return structure.correlation_spanning_tree(returns.rows)
+    return structure.correlation_spanning_tree(returns)
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:

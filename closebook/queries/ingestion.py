@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators import quotes
-from closebook.operators.messages import CLOSE_FIELDS, TICK_FIELDS, decode_messages
 from closebook.plans import load, publish
-from closebook.queries.inputs import AS_OF_DATE, landed_quotes, working_copy
-from closebook.runtime import scratch_dir
+from closebook.queries.inputs import AS_OF_DATE, working_copy
+from closebook.runtime import scratch_dir, widened
 from closebook.schemas import PRICE_KEY
 from closebook.sources.channels import FolderChannel
 from closebook.sources.csv_files import parse_price_lines
@@ -32,7 +31,7 @@ def ingest_commodity_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The desk's CSV files as one typed table, marking the lines that are no records."""
-    return parse_price_lines(Dataset(spark, data_dir).table("price_file_lines"))
+    return parse_price_lines(widened(Dataset(spark, data_dir).table("price_file_lines")))
 
 
 def load_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,34 +41,32 @@ def load_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with which a backfill fills the holes of the last 90 days."""
-    return _prices_after_load(Dataset(spark, data_dir), backfill=True).where("is_new").drop("is_new")
+    prices = _prices_after_load(Dataset(spark, data_dir), backfill=True)
+    return prices.where("is_new").drop("is_new")
 
 
 def apply_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates made by upserting the newest downloads into the price tables."""
     data = Dataset(spark, data_dir)
-    return load.apply_price_revisions(working_copy(data), landed_quotes(data))
+    return load.apply_price_revisions(working_copy(data), data.landed_quotes())
 
 
 def publish_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One message per accepted quote, as read back from the channel, with its decoded fields."""
-    channel = _new_channel(spark)
-    publish.publish_raw_prices(landed_quotes(Dataset(spark, data_dir)), channel)
-    sent = decode_messages(channel.read(spark), CLOSE_FIELDS)
-    return sent.select("topic", "msg_key", "msg_value", *CLOSE_FIELDS)
+    """The messages sent for all accepted quotes, stored before or not, with their fields."""
+    fetched = Dataset(spark, data_dir).landed_quotes()
+    return publish.publish_raw_prices(fetched, _new_channel(spark)).messages
 
 
 def publish_latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest marks of the price files as keyed ticks, as read back from the channel."""
-    data, channel = Dataset(spark, data_dir), _new_channel(spark)
-    publish.publish_latest_ticks(data.table("price_file_lines"), data.table("instruments"), channel)
-    sent = decode_messages(channel.read(spark), TICK_FIELDS)
-    return sent.select("topic", "msg_key", "msg_value", *TICK_FIELDS)
+    """The keyed ticks sent for the newest marks of the price files, with their fields."""
+    data = Dataset(spark, data_dir)
+    lines = widened(data.table("price_file_lines"))
+    return publish.publish_latest_ticks(lines, data.table("instruments"), _new_channel(spark))
 
 
 def _prices_after_load(data: Dataset, backfill: bool) -> DataFrame:
     warehouse, channel = working_copy(data), _new_channel(data.spark)
-    result = load.load_prices(warehouse, landed_quotes(data), AS_OF_DATE, backfill, channel)
+    result = load.load_prices(warehouse, data.landed_quotes(), AS_OF_DATE, backfill, channel)
     is_new = (F.col("loaded_by") == result.load_id).alias("is_new")
     return warehouse.stored_prices().select(*PRICE_KEY, "name", "country", "price", is_new)
 

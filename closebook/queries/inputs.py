@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
-
 from closebook.operators.panel import Panel
-from closebook.operators.quotes import accepted_quotes
 from closebook.operators.returns import (
     blank_implausible,
     close_returns,
@@ -36,13 +33,6 @@ def plausible_stored_returns(data: Dataset) -> Panel:
     return blank_implausible(price_returns(data.stored_prices()))
 
 
-def landed_quotes(data: Dataset) -> DataFrame:
-    """The accepted quotes of all index and commodity downloads."""
-    return accepted_quotes(
-        data.table("index_quotes"), data.table("commodity_quotes"), data.table("instruments")
-    )
-
-
 def empty_warehouse(data: Dataset) -> Warehouse:
     return Warehouse(data.spark, scratch_dir(data.spark, "warehouse"))
 

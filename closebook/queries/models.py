@@ -9,7 +9,7 @@ from closebook.operators import metrics, returns
 from closebook.plans import refresh
 from closebook.plans.repair import repair_metrics
 from closebook.plans.tick_models import TICK_RETURN_COLUMNS, rebuild_tick_models
-from closebook.queries.inputs import AS_OF_DATE, empty_warehouse, landed_quotes, working_copy
+from closebook.queries.inputs import AS_OF_DATE, empty_warehouse, working_copy
 from closebook.runtime import scratch_dir
 from closebook.schemas import PRICE_KEY, SERIES_KEY
 from closebook.sources.dataset import Dataset
@@ -19,7 +19,9 @@ from closebook.sources.warehouse import of_class
 def staged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored price with the price before it and the day's return."""
     rows = returns.staged_returns(Dataset(spark, data_dir).stored_prices()).rows
-    return rows.select("type", "country", "ticker", "timestamp", "price", "prev_price", "daily_return")
+    return rows.select(
+        "type", "country", "ticker", "timestamp", "price", "prev_price", "daily_return"
+    )
 
 
 def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' newest price and metrics after a first run into an empty warehouse."""
     data = Dataset(spark, data_dir)
     warehouse = empty_warehouse(data)
-    refresh.bootstrap_warehouse(warehouse, landed_quotes(data), AS_OF_DATE)
+    refresh.bootstrap_warehouse(warehouse, data.landed_quotes(), AS_OF_DATE)
     newest = (
         warehouse.stored_returns()
         .groupBy(*SERIES_KEY)
@@ -61,7 +63,8 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     measures = ("rolling_avg_mo", "rolling_volatility_mo", "sharpe_mo")
-    return newest.join(warehouse.stored_metrics().select(*PRICE_KEY, *measures), list(PRICE_KEY), "left")
+    measured = warehouse.stored_metrics().select(*PRICE_KEY, *measures)
+    return newest.join(measured, list(PRICE_KEY), "left")
 
 
 def repair_metrics_after_late_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +77,6 @@ def repair_metrics_after_late_prices(spark: SparkSession, data_dir: str) -> Data
         warehouse.metrics(asset_class).overwrite(metrics.rolling_metrics(staged))
 
     warehouse.for_each_class(build_metrics)
-    return repair_metrics(warehouse, landed_quotes(data)).select(
+    return repair_metrics(warehouse, data.landed_quotes()).select(
         *PRICE_KEY, "is_new", "daily_return", "rolling_avg_mo", "rolling_volatility_mo"
     )

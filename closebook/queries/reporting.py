@@ -26,11 +26,12 @@ def build_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.build_daily_report(_exported(data), data.table("instruments"), path).scorecard
 
 
-def format_scorecard(spark: SparkSession, data_dir: str, display_headers: bool = False) -> DataFrame:
+def format_scorecard(
+    spark: SparkSession, data_dir: str, display_headers: bool = False
+) -> DataFrame:
     """The newest day's scorecard as display text, optionally under the headers that readers see."""
     data = Dataset(spark, data_dir)
-    returns = history_returns(data)
-    scores = report.daily_scorecard(returns, risk.sharpe_ratios(returns.rows), data.table("instruments"))
+    scores = report.daily_scorecard(history_returns(data), data.table("instruments"))
     formatted = report.format_scorecard(scores)
     return report.with_display_headers(formatted) if display_headers else formatted
 
@@ -38,15 +39,15 @@ def format_scorecard(spark: SparkSession, data_dir: str, display_headers: bool =
 def correlation_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the correlation heatmaps, with positions and display names on both axes."""
     data = Dataset(spark, data_dir)
-    returns = history_returns(data).rows
-    return report.heatmap_cells(correlation_matrix(returns), returns, data.table("instruments"))
+    returns, catalog = history_returns(data), data.table("instruments")
+    return report.heatmap_cells(correlation_matrix(returns), returns.source, catalog)
 
 
 def normalized_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 30 days of each 7-day average close, scaled from 0 to 1 per display name."""
     data = Dataset(spark, data_dir)
     averages = risk.with_rolling_average(history_series(data.table("price_history")))
-    return report.normalized_trend(averages.rows, data.table("instruments"))
+    return report.normalized_trend(averages, data.table("instruments"))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,13 +25,15 @@ def consume_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_on_quiet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics after streamed ticks have entered the price tables and the feed has gone quiet."""
+    """The metrics once streamed ticks have entered the price tables and the feed is quiet."""
     data = Dataset(spark, data_dir)
-    warehouse = working_copy(data)
-    if not loading.refresh_on_quiet(data.stream("tick_messages"), data.table("instruments"), warehouse):
-        metrics = rolling_metrics(staged_returns(warehouse.stored_prices()))
-    else:
+    warehouse, catalog = working_copy(data), data.table("instruments")
+    n_refreshes = loading.refresh_on_quiet(data.stream("tick_messages"), catalog, warehouse)
+    if n_refreshes:
         metrics = warehouse.stored_metrics()
+    else:
+        # An empty log causes no refresh, so the working copy has no metrics tables to read.
+        metrics = rolling_metrics(staged_returns(warehouse.stored_prices()))
     return metrics.select(*PRICE_KEY, "daily_return", "rolling_avg_mo", "rolling_volatility_mo")
 
 

@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.sources.files import Location, WorkFolder
 
@@ -58,6 +59,11 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
+    return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space and return them as read from there.
 
@@ -78,10 +84,16 @@ def reads_little(rows: DataFrame) -> bool:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to scan again and whose size Spark can judge."""
+    """``rows`` in a form that is cheap to scan again and whose size Spark knows."""
     return rows if reads_little(rows) else materialize(rows)
 
 
+def widened(rows: DataFrame) -> DataFrame:
+    """Spread a freshly scanned input over all cores if it has too few partitions to occupy them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 4 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Their lineage stays, so lost blocks are rebuilt."""

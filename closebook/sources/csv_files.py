@@ -1,4 +1,4 @@
-"""CSV in and out: exports with a declared schema, and price files that each have their own header."""
+"""CSV in and out: exports with a declared schema, and price files with headers of their own."""
 
 from __future__ import annotations
 
@@ -87,27 +87,20 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return unquote(F.get("fields", F.col(f"{name}_at") - 1))
 
-    parsed = F.struct(
-        parse_tick_time(field("timestamp")).alias("timestamp"),
-        field("ticker").alias("ticker"),
-        parse_number(field("price")).alias("price"),
-        parse_number(field("daily_return")).alias("daily_return"),
-    )
-    fits = (
-        (F.size("fields") <= F.col("width"))
-        & (F.col("parsed.ticker") != "")
-        & F.col("parsed.timestamp").isNotNull()
-    )
+    fits = (F.size("fields") <= F.col("width")) & (field("ticker") != "")
+    is_record = F.col("timestamp").isNotNull()
     return (
         lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
         .join(reusable(headers), "file_name", "left")
         .withColumn("fields", computed_once(csv_fields("line")))
-        .withColumn("parsed", parsed)
-        .withColumn("is_record", fits.eqNullSafe(True))
+        .withColumn("timestamp", computed_once(F.when(fits, parse_tick_time(field("timestamp")))))
         .select(
             "file_name",
             "line_no",
-            "is_record",
-            *(F.when(F.col("is_record"), F.col("parsed")[name]).alias(name) for name in PRICE_FIELDS),
+            is_record.alias("is_record"),
+            "timestamp",
+            F.when(is_record, field("ticker")).alias("ticker"),
+            F.when(is_record, parse_number(field("price"))).alias("price"),
+            F.when(is_record, parse_number(field("daily_return"))).alias("daily_return"),
         )
     )

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators.joins import stack_classes
+from closebook.operators.quotes import accepted_quotes
 from closebook.schemas import ASSET_CLASSES, TABLES
+from closebook.sources.catalog import starter_catalog
 from closebook.sources.files import Location
 
 _SUFFIX = ".parquet"
@@ -33,6 +35,16 @@ class Dataset:
         # The file source refuses the path of a single file, but accepts a glob that matches it.
         return reader.parquet(f"{self.path}/{{{name}{_SUFFIX}}}")
 
+    def catalog(self) -> DataFrame:
+        """The ``instruments`` table, or the starter catalog if the data set has none."""
+        has_own = Location(self.spark, f"{self.path}/instruments{_SUFFIX}").exists()
+        return self.table("instruments") if has_own else starter_catalog(self.spark)
+
+    def landed_quotes(self) -> DataFrame:
+        """The accepted quotes of all index and commodity downloads."""
+        downloads, histories = self.table("index_quotes"), self.table("commodity_quotes")
+        return accepted_quotes(downloads, histories, self.catalog())
+
     def stored_prices(self) -> DataFrame:
         """The stored daily closes of both asset classes, told apart by ``type``."""
         return stack_classes({name: self.table(f"raw_{name}_prices") for name in ASSET_CLASSES})

@@ -8,12 +8,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.runtime import cached
+from closebook.runtime import cached, no_rows
 from closebook.sources.files import Location, WorkFolder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -27,15 +28,23 @@ def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column of dates or integers, and the SQL that derives it from a row's key."""
+    """A partition column of dates or integers, and the SQL that derives it from a row's key.
+
+    A task normally writes its rows where they are, one file per partition. Partitions that are
+    ``narrow`` would get many tiny files that way, so their rows are first shuffled together.
+    """
 
     name: str
     type: str
     expression: str
+    narrow: bool = False
 
 
 BY_MONTH = Partitioning("month", "date", "trunc(cast(timestamp AS date), 'month')")
-BY_DAY = Partitioning("day", "date", "cast(timestamp AS date)")
+
+
+def by_day(name: str) -> Partitioning:
+    return Partitioning("day", "date", f"cast({name} AS date)", narrow=True)
 
 
 def by_hash(name: str, buckets: int) -> Partitioning:
@@ -62,7 +71,7 @@ class Table:
         """Where a stream that maintains the table keeps its progress. The two belong together."""
         return f"{self.folder}/_checkpoints/{self.name}"
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
@@ -77,34 +86,57 @@ class Table:
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The rows, or those of the partitions that meet a condition. A missing table has none."""
         if not self.exists():
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         rows = self._read_files(self.path)
         return (rows if partitions is None else rows.where(partitions)).drop(self.partitioning.name)
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions that ``rows`` would fall into."""
+        return self.read(self._is_among(self._partitions_of(rows)))
+
+    def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """``rows`` less those whose key is among ``others``."""
+        return rows.join(others, list(self.key), "left_anti")
+
     def overwrite(self, rows: DataFrame) -> None:
-        self._write(self._laid_out(rows), self.path, "overwrite")
+        self.recover()
+        self._write(self._placed(rows), self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self._laid_out(rows), self.path, "append")
+        self._write(self._placed(rows), self.path, "append")
+
+    def insert_absent(self, rows: DataFrame, partitions: Column | None = None) -> None:
+        """Append the rows, unique on the key, whose key is not stored. Stored rows never change.
 
-    def insert_absent(self, rows: DataFrame) -> None:
-        """Append the rows, unique on the key, whose key is not stored. Stored rows never change."""
+        If all rows are known to lie in some ``partitions``, only those are read.
+        """
         self.recover()
-        with cached(rows):
-            self.append(self.without(rows, self.near(rows)))
+        self.append(self.without(rows, self.read(partitions)))
 
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` would fall into."""
-        return self.read(self._is_among(self._partitions_of(rows)))
+    def offer(self, rows: DataFrame, displaces: Column) -> None:
+        """As :meth:`insert_absent`, but a row also replaces a stored one that it ``displaces``.
+
+        That condition sees the stored row as ``stored``. Only where it holds is anything rewritten.
+        """
+        self.recover()
+        if not self.exists():
+            self.append(rows)
+            return
+        is_absent = F.col("stored").isNull()
+        with cached(rows):
+            rivals = self.near(rows).select(*self.key, F.struct("*").alias("stored"))
+            winning = rows.join(rivals, list(self.key), "left").where(is_absent | displaces)
+            with cached(winning.select(*self.columns, is_absent.alias("is_absent"))) as winners:
+                replacements = winners.where("NOT is_absent")
+                n_replacements = replacements.count()
+                self.append(winners.where("is_absent"))
+                if n_replacements:
+                    self.upsert(replacements)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows, unique on the key, in place of any stored rows with their keys."""
         self.merge(rows, lambda stored, new: self.without(stored, new).unionByName(new))
 
-    def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        """``rows`` less those whose key is among ``others``."""
-        return rows.join(others, list(self.key), "left_anti")
-
     def merge(
         self,
         rows: DataFrame,
@@ -118,19 +150,14 @@ class Table:
         If it is not, as when it adds up counts, pass a ``batch_id``: a repeat is then skipped.
         """
         self.recover()
-        if batch_id is not None and self._last_batch.read_text() == str(batch_id):
-            return
-        with cached(rows.select(*self.columns)) as new:
-            partitions = self._partitions_of(new)
-            if not partitions:
-                return
-            combined = combine(self.read(self._is_among(partitions)), new)
-            present = Location(self.spark, self.path).child_names()
-            replaced = set(map(self._folder_name, partitions)).intersection(present)
-            if replaced or batch_id is not None:
-                self._replace(combined, replaced, batch_id)
-            else:
-                self.append(combined)
+        rows = rows.select(*self.columns)
+        if batch_id is None and not self.exists():
+            self.append(combine(self.read(), rows))
+        elif batch_id is None or self._last_batch.read_text() != str(batch_id):
+            with cached(rows):
+                if partitions := self._partitions_of(rows):
+                    combined = combine(self.read(self._is_among(partitions)), rows)
+                    self._replace(partitions, combined, batch_id)
 
     def recover(self) -> None:
         """Finish any merge that was stopped while it was replacing partitions."""
@@ -140,11 +167,11 @@ class Table:
             if (staged / "READY").exists() and not (staged / "DONE").exists():
                 self._publish(staged)
 
-    def _replace(self, rows: DataFrame, replaced: set[str], batch_id: int | None) -> None:
+    def _replace(self, partitions: list, rows: DataFrame, batch_id: int | None) -> None:
         staged = WorkFolder(self._staging / "merges", "merge")
         files = staged / "rows"
-        self._write(self._laid_out(rows), files.path, "append")
-        emptied = sorted(replaced.difference(files.child_names()))
+        self._write(self._placed(rows), files.path, "append")
+        emptied = sorted(set(map(self._folder_name, partitions)) - set(files.child_names()))
         (staged / "plan").write_text(json.dumps({"batch_id": batch_id, "emptied": emptied}))
         (staged / "READY").write_text()
         self._publish(staged)
@@ -152,8 +179,7 @@ class Table:
 
     def _publish(self, staged: Location) -> None:
         plan = json.loads((staged / "plan").read_text())
-        rows = self._sorted(self._read_files((staged / "rows").path))
-        self._write(rows, self.path, "overwrite", overwrite_mode="dynamic")
+        self._write(self._read_files((staged / "rows").path), self.path, "overwrite", "dynamic")
         for folder_name in plan["emptied"]:
             self._write_no_rows(folder_name, "overwrite")
         if plan["batch_id"] is not None:
@@ -180,25 +206,20 @@ class Table:
     def _folder_name(self, value: object) -> str:
         return f"{self.partitioning.name}={_NULL_PARTITION if value is None else value}"
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files; Spark splits a large one over several tasks."""
-        partition = F.expr(self.partitioning.expression).alias(self.partitioning.name)
-        placed = rows.select(*self.columns, partition)
-        return self._sorted(placed.hint("rebalance", self.partitioning.name))
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.partitioning.name, *self.key)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        name = self.partitioning.name
+        placed = rows.select(*self.columns, F.expr(self.partitioning.expression).alias(name))
+        # Unlike a repartition, a rebalance splits a partition that is too large for one task.
+        return placed.hint("rebalance", name) if self.partitioning.narrow else placed
 
     def _read_files(self, path: str) -> DataFrame:
         schema = f"{self.schema}, {self.partitioning.name} {self.partitioning.type}"
         return self.spark.read.schema(schema).parquet(path)
 
-    def _write(self, rows: DataFrame, path: str, mode: str, overwrite_mode: str = "static") -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+    def _write(self, rows: DataFrame, path: str, mode: str, overwrite: str = "static") -> None:
+        ordered = rows.sortWithinPartitions(self.partitioning.name, *self.key)
+        writer = ordered.write.mode(mode).option("partitionOverwriteMode", overwrite)
         writer.partitionBy(self.partitioning.name).parquet(path)
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
     def _write_no_rows(self, folder_name: str, mode: str) -> None:
-        self._no_rows().write.mode(mode).parquet(f"{self.path}/{folder_name}")
+        no_rows(self.spark, self.schema).write.mode(mode).parquet(f"{self.path}/{folder_name}")

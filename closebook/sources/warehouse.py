@@ -72,13 +72,7 @@ class Warehouse:
         imported = prices.withColumns(
             {"loaded_by": F.lit("import"), "source_id": F.lit(None).cast("bigint")}
         )
-
-        def take_over(asset_class: str) -> None:
-            table = self.prices(asset_class)
-            write = table.insert_absent if table.exists() else table.append
-            write(of_class(imported, asset_class))
-
-        self.for_each_class(take_over)
+        self.for_each_class(lambda name: self.prices(name).insert_absent(of_class(imported, name)))
 
     def for_each_class(self, action: Callable[[str], Result]) -> dict[str, Result]:
         """Run ``action`` for both asset classes at once; their tables are independent."""
@@ -89,5 +83,9 @@ class Warehouse:
 
 
 def of_class(rows: DataFrame, asset_class: str) -> DataFrame:
-    """The rows of one asset class. On stacked tables, Spark skips the other class's scan."""
-    return rows.where(F.col("type") == asset_class)
+    """The rows of one asset class.
+
+    On stacked tables Spark skips the other class's scan. As a constant, ``type`` also drops out of
+    later groupings, which can then share their shuffle with a join on ticker and timestamp.
+    """
+    return rows.where(F.col("type") == asset_class).withColumn("type", F.lit(asset_class))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators.messages import TICK_FIELDS, decode_messages
-from closebook.runtime import cached
+from closebook.runtime import cached, no_rows, widened
 from closebook.sources.files import Location
 from closebook.streaming.runner import RunMode, run_batches
 
@@ -46,9 +46,11 @@ class TickStore:
     def store_batch(self, messages: DataFrame, batch_id: int) -> None:
         is_object = F.col("is_object")
         rejected_value = F.when(~is_object, F.col("msg_value"))
-        decoded = decode_messages(messages.select("msg_id", "topic", "arrived_at", "msg_value"))
+        received = widened(messages).select("msg_id", "topic", "arrived_at", "msg_value")
+        decoded = decode_messages(received)
         with cached(decoded.withColumn("msg_value", rejected_value)) as batch:
-            self._write("raw_prices", batch_id, _as_stored(batch.where(is_object), "stream", "msg_id"))
+            ticks = _as_stored(batch.where(is_object), "stream", "msg_id")
+            self._write("raw_prices", batch_id, ticks)
             rejects = batch.where(~is_object).drop("is_object", *TICK_FIELDS)
             self._write("rejected_messages", batch_id, rejects)
 
@@ -58,7 +60,7 @@ class TickStore:
     def _read(self, table: str, schema: str) -> DataFrame:
         path = f"{self.path}/{table}"
         if not Location(self.spark, path).exists():
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(f"{schema}, batch string").parquet(path).drop("batch")
 
 
@@ -71,4 +73,5 @@ def consume_ticks(messages: DataFrame, store: TickStore, mode: RunMode | None =
 
 
 def _as_stored(ticks: DataFrame, origin: str, source_id: str) -> DataFrame:
-    return ticks.select(F.lit(origin).alias("origin"), F.col(source_id).alias("source_id"), *TICK_FIELDS)
+    identified = ticks.withColumns({"origin": F.lit(origin), "source_id": F.col(source_id)})
+    return identified.select(*STORED_ORDER, *TICK_FIELDS)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from closebook.operators.bursts import QUIET_SECONDS, arrival_bursts
 from closebook.operators.messages import priced_ticks
 from closebook.operators.quotes import accepted_quotes, first_quotes
-from closebook.operators.reshape import deduplicate
 from closebook.plans.load import as_prices
 from closebook.plans.refresh import refresh_warehouse
-from closebook.runtime import cached
+from closebook.runtime import cached, widened
 from closebook.schemas import ASSET_CLASSES, PRICE_KEY
 from closebook.sources.files import Location
 from closebook.sources.warehouse import Warehouse, of_class
@@ -38,7 +37,7 @@ def load_landed_quotes(
     """
 
     def on_batch(quotes: DataFrame, batch_id: int) -> None:
-        _store(warehouse, as_prices(first_quotes(quotes), QUOTE_STREAM), QUOTE_STREAM)
+        _store(warehouse, as_prices(first_quotes(quotes), QUOTE_STREAM))
 
     quotes = accepted_quotes(downloads, histories, catalog)
     run_batches(quotes, f"{warehouse.path}/_checkpoints/{QUOTE_STREAM}", on_batch, mode)
@@ -59,7 +58,12 @@ def refresh_on_quiet(
     checkpoint = f"{warehouse.path}/_checkpoints/{TICK_STREAM}"
     job = _QuietRefresh(warehouse, catalog, f"{checkpoint}_progress.json", quiet_seconds)
     run_batches(
-        messages, checkpoint, job.on_batch, mode, on_silence=job.refresh_if_due, quiet_seconds=quiet_seconds
+        messages,
+        checkpoint,
+        job.on_batch,
+        mode,
+        on_silence=job.refresh_if_due,
+        quiet_seconds=quiet_seconds,
     )
     return job.n_refreshes
 
@@ -90,10 +94,11 @@ class _QuietRefresh:
         if batch_id == self._progress.refreshed_batch:
             return
         bursts = arrival_bursts(messages, [], self._quiet_seconds)
-        count, first, last = bursts.agg(F.count("*"), F.min("first_arrival"), F.max("last_arrival")).first()
+        summary = bursts.agg(F.count("*"), F.min("first_arrival"), F.max("last_arrival"))
+        count, first, last = summary.first()
         if not count:
             return
-        _store(self._warehouse, _first_ticks(messages, self._catalog), TICK_STREAM)
+        _store(self._warehouse, _first_ticks(widened(messages), self._catalog))
 
         heard = datetime.fromisoformat(self._progress.last_arrival or first.isoformat())
         is_repeat = batch_id == self._progress.received_batch
@@ -127,17 +132,14 @@ def _first_ticks(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _store(warehouse: Warehouse, prices: DataFrame, stream: str) -> None:
-    """Merge a stream's prices so that the result is the same in any order of batches.
+def _store(warehouse: Warehouse, prices: DataFrame) -> None:
+    """Store a stream's prices so that the result is the same in any order of batches.
 
     Rows that something else stored always stay. Among the stream's own, the lowest source wins.
     """
-    precedence = [F.col("loaded_by").eqNullSafe(stream), "source_id", "price"]
-
-    def keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return deduplicate(stored.unionByName(new), ["ticker", "timestamp"], precedence)
-
+    comes_first = F.struct("source_id", "price") < F.struct("stored.source_id", "stored.price")
+    displaces = (F.col("stored.loaded_by") == F.col("loaded_by")) & comes_first
     with cached(prices):
         warehouse.for_each_class(
-            lambda name: warehouse.prices(name).merge(of_class(prices, name), keep_first)
+            lambda name: warehouse.prices(name).offer(of_class(prices, name), displaces)
         )

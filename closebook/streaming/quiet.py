@@ -40,12 +40,19 @@ def signal_quiet_periods(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         bursts = arrival_bursts(batch, ["topic"], quiet_seconds)
-        table.merge(bursts.withColumn("quiet_at", F.lit(None).cast("timestamp_ntz")), extend, batch_id)
+        unsignalled = bursts.withColumn("quiet_at", F.lit(None).cast("timestamp_ntz"))
+        table.merge(unsignalled, extend, batch_id)
 
     def on_silence() -> None:
-        table.upsert(table.read().where(F.col("quiet_at").isNull()).withColumn("quiet_at", quiet_at))
+        lasting = table.read().where(F.col("quiet_at").isNull())
+        table.upsert(lasting.withColumn("quiet_at", quiet_at))
 
     run_batches(
-        messages, table.checkpoint, on_batch, mode, on_silence=on_silence, quiet_seconds=quiet_seconds
+        messages,
+        table.checkpoint,
+        on_batch,
+        mode,
+        on_silence=on_silence,
+        quiet_seconds=quiet_seconds,
     )
     return table

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from closebook.functions.numeric import relative_change
 from closebook.operators.messages import decode_messages, priced_ticks
 from closebook.operators.metrics import return_baselines
-from closebook.runtime import materialize
+from closebook.runtime import materialize, widened
 from closebook.schemas import SERIES_KEY
-from closebook.sources.table import BY_DAY, Partitioning, Table, by_hash
+from closebook.sources.table import Table, by_day, by_hash
 from closebook.streaming.runner import RunMode, run_batches, run_writer
 
 BAR_COLUMNS = ("ticker", "bar_date", "open", "high", "low", "close", "n_ticks")
@@ -33,15 +33,16 @@ _BARS = (
 
 def keep_unique_ticks(messages: DataFrame, path: str, mode: RunMode | None = None) -> Table:
     """Keep the first message of each ticker and timestamp, however long after it a repeat comes."""
-    key = ("ticker", "timestamp")
-    table = Table(messages.sparkSession, path, "unique_ticks", _UNIQUE_TICKS, key, BY_DAY)
-
-    def keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
-        rivals = stored.unionByName(new).groupBy(*key)
-        return rivals.agg(F.min("msg_id").alias("msg_id"), F.min_by("price", "msg_id").alias("price"))
+    key, days = ("ticker", "timestamp"), by_day("timestamp")
+    table = Table(messages.sparkSession, path, "unique_ticks", _UNIQUE_TICKS, key, days)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(priced_ticks(batch), keep_first)
+        first_ticks = (
+            priced_ticks(widened(batch))
+            .groupBy(*key)
+            .agg(F.min("msg_id").alias("msg_id"), F.min_by("price", "msg_id").alias("price"))
+        )
+        table.offer(first_ticks, displaces=F.col("msg_id") < F.col("stored.msg_id"))
 
     run_batches(messages, table.checkpoint, on_batch, mode)
     return table
@@ -80,8 +81,8 @@ def keep_daily_bars(messages: DataFrame, path: str, mode: RunMode | None = None)
 
     A bar remembers the ticks it was ``opened_by`` and ``closed_by``, so that bars can be merged.
     """
-    key, by_date = ("ticker", "bar_date"), Partitioning("day", "date", "bar_date")
-    table = Table(messages.sparkSession, path, "daily_bars", _BARS, key, by_date)
+    key, days = ("ticker", "bar_date"), by_day("bar_date")
+    table = Table(messages.sparkSession, path, "daily_bars", _BARS, key, days)
 
     def merged(bars: DataFrame) -> DataFrame:
         return bars.groupBy(*key).agg(
@@ -95,7 +96,7 @@ def keep_daily_bars(messages: DataFrame, path: str, mode: RunMode | None = None)
         )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        single_ticks = priced_ticks(batch).select(
+        single_ticks = priced_ticks(widened(batch)).select(
             "ticker",
             F.col("timestamp").cast("date").alias("bar_date"),
             *(F.col("price").alias(name) for name in ("open", "high", "low", "close")),
@@ -125,8 +126,9 @@ def raise_return_alerts(
     alerts = (
         decode_messages(messages, ["type", "ticker", "daily_return"])
         .join(baselines, list(SERIES_KEY))
-        .where(F.abs(z_score) > deviations)
-        .select("msg_id", *SERIES_KEY, F.col("daily_return").alias("sent_return"), z_score.alias("z_score"))
+        .withColumns({"sent_return": F.col("daily_return"), "z_score": z_score})
+        .where(F.abs("z_score") > deviations)
+        .select("msg_id", *SERIES_KEY, "sent_return", "z_score")
     )
     table = f"{path}/return_alerts"
     writer = alerts.writeStream.format("parquet").option("path", table)

@@ -1,8 +1,11 @@
+import itertools
 import os
 
 import pytest
 
 from closebook.runtime import build_session
+from tests.awkward_data import write_awkward_dataset, write_dataset
+from tests.support import Stopped
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +46,41 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_dataset(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_dataset(folder, {}, files=1)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, data_root, awkward_dir):
+    return awkward_dir if request.param == "awkward" else f"{data_root}/sf0.01"
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make a method raise ``Stopped`` on one call, before or after its work, as a crash would."""
+
+    def arrange(owner, name, call=1, after=False):
+        original, calls = getattr(owner, name), itertools.count(1)
+
+        def stopping(*args, **kwargs):
+            if next(calls) != call:
+                return original(*args, **kwargs)
+            if after:
+                original(*args, **kwargs)
+            raise Stopped("stopped for the test")
+
+        monkeypatch.setattr(owner, name, stopping)
+
+    return arrange

@@ -38,6 +38,10 @@ _SPARK_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for the crash of a job."""
+
+
 def all_queries():
     """Every query function of the library, by name."""
     modules = [importlib.import_module(f"closebook.queries.{name}") for name in QUERY_MODULES]

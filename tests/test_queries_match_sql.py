@@ -2,13 +2,33 @@
 
 import pytest
 
+from closebook.operators.slicing import SLICE_ROWS_SETTING
 from tests.support import all_queries, assert_matches_sql, sql_of
 
-STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if sql_of(query)]
+
+
+def compare(spark, name, data_dir):
+    query = QUERIES[name]
+    return assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    expected = assert_matches_sql(STATED[name](spark, data_dir), data_dir, sql_of(STATED[name]))
-    assert expected, "two empty results prove nothing"
+def test_on_the_sample_data(spark, data_root, name):
+    assert compare(spark, name, f"{data_root}/sf0.01"), "two empty results prove nothing"
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_data_with_series_cut_and_no_broadcasts(spark, configure, awkward_dir, name):
+    configure({SLICE_ROWS_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert compare(spark, name, awkward_dir), "two empty results prove nothing"
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    rows = QUERIES[name](spark, empty_dir).collect()
+    if name == "refresh_warehouse":
+        assert [row.failures for row in rows] == [0] * 22
+    else:
+        assert rows == []
