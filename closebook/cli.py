@@ -10,9 +10,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators.messages import TICK_TOPIC
-from closebook.plans.export import AnalyticsExport, build_daily_report, export_price_analytics
+from closebook.plans.export import (
+    AnalyticsExport,
+    build_daily_report,
+    export_price_analytics,
+    export_returns_matrix,
+)
 from closebook.plans.load import apply_price_revisions, load_prices
 from closebook.plans.publish import publish_latest_ticks, publish_raw_prices
 from closebook.plans.refresh import bootstrap_warehouse, refresh_warehouse
@@ -44,7 +50,7 @@ _OPTIONS = {
     "files": {"help": "price CSV files, folders or globs", "nargs": "+"},
     "channel": {"help": f"{KAFKA_PREFIX}HOST:PORT, or a folder that stands in for a broker"},
     "topic": {"help": "topic of the ticks (default: %(default)s)", "default": TICK_TOPIC},
-    "as-of": {"help": "last day to load (default: today)", "type": date.fromisoformat},
+    "as-of": {"help": "the present day (default: today)", "type": date.fromisoformat},
     "backfill": {"help": "load 90 days instead of 3", "action": "store_true"},
     "follow": {"help": "keep running when the input has run out", "action": "store_true"},
 }
@@ -52,8 +58,8 @@ _OPTIONS = {
 
 def bootstrap(spark: SparkSession, args: Namespace) -> int:
     """Create the warehouse, load 90 days of quotes, build the models and check them."""
-    warehouse, as_of = Warehouse(spark, args.warehouse), args.as_of or date.today()
-    return _status(bootstrap_warehouse(warehouse, _quotes(spark, args), as_of, _channel(args)))
+    warehouse, quotes = Warehouse(spark, args.warehouse), _quotes(spark, args)
+    return _status(bootstrap_warehouse(warehouse, quotes, _as_of(args), _channel(args)))
 
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
@@ -67,8 +73,8 @@ def import_tables(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Add the last days' closes to the price tables, and publish them."""
-    warehouse, as_of = Warehouse(spark, args.warehouse), args.as_of or date.today()
-    load_prices(warehouse, _quotes(spark, args), as_of, args.backfill, _channel(args))
+    warehouse, quotes = Warehouse(spark, args.warehouse), _quotes(spark, args)
+    load_prices(warehouse, quotes, _as_of(args), args.backfill, _channel(args))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> int:
@@ -88,12 +94,23 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     logger.info("Recomputed %d rows", repaired.count())
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Gather the small files that loads and streams have added to one month of the price tables."""
+    warehouse, month = Warehouse(spark, args.warehouse), _as_of(args).replace(day=1)
+    warehouse.for_each_class(lambda name: warehouse.prices(name).compact(F.col("month") == month))
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export analytics, Sharpe ratios and correlations of the price history as CSV."""
     history = Dataset(spark, args.data).table("price_history")
     export_price_analytics(history, AnalyticsExport(spark, args.exports))
 
 
+def matrix(spark: SparkSession, args: Namespace) -> None:
+    """Write the price history's returns as a date by ticker matrix, with its column labels."""
+    export_returns_matrix(Dataset(spark, args.data).table("price_history"), args.out)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Build the daily report's tables from the CSV exports."""
     build_daily_report(AnalyticsExport(spark, args.exports), _catalog(spark, args), args.out)
@@ -175,7 +192,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh, ["warehouse"])
     add(revise, ["data", "warehouse"])
     add(repair, ["data", "warehouse"])
+    add(compact, ["warehouse"], ["as-of"])
     add(export, ["data", "exports"])
+    add(matrix, ["data", "out"])
     add(report, ["exports", "out"], ["data"])
     add(publish_closes, ["data", "channel"])
     add(publish_ticks, ["files", "channel"], ["data", "topic"])
@@ -197,6 +216,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
+def _as_of(args: Namespace) -> date:
+    return args.as_of or date.today()
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     return Dataset(spark, args.data).catalog() if args.data else starter_catalog(spark)
 

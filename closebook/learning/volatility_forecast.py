@@ -1,4 +1,4 @@
-"""Forecast next week's volatility from that of several past horizons (after Corsi, 2009)."""
+"""Forecast next week's volatility from that of the last week and month (after Corsi, 2009)."""
 
 from __future__ import annotations
 
@@ -15,12 +15,10 @@ from closebook.operators.panel import Panel, last_rows
 from closebook.operators.risk import over_full_frame
 from closebook.runtime import materialize
 
-QUARTER_ROWS = 60
-
 # With fewer examples a fit is less trustworthy than repeating the recent volatility.
 MIN_TRAINING_ROWS = 100
 
-_FEATURES = ("recent", "monthly", "weekly_move", "monthly_move", "quarterly_move")
+_FEATURES = ("recent", "weekly_move", "monthly_move")
 
 
 def forecast_volatility(returns: Panel, cutoff: date) -> DataFrame:
@@ -31,9 +29,9 @@ def forecast_volatility(returns: Panel, cutoff: date) -> DataFrame:
     cutoff, and each forecast uses nothing after its own row.
     """
     known = returns.where(F.col("daily_return").isNotNull())
-    measured = known.rolling(_measures, preceding=QUARTER_ROWS - 1, following=WEEK_ROWS).rows
+    measured = known.rolling(_measures, preceding=MONTH_ROWS - 1, following=WEEK_ROWS).rows
     examples = materialize(
-        measured.where(F.col("monthly").isNotNull()).select(
+        measured.where("has_full_month").select(
             *returns.keys, "timestamp", "actual", "known_at", *_FEATURES
         )
     ).withColumn("features", array_to_vector(F.array(*_FEATURES)))
@@ -56,10 +54,9 @@ def _measures(series: WindowSpec) -> dict[str, Column]:
     mean_move = F.avg(F.abs("daily_return"))
     return {
         "recent": F.stddev_samp("daily_return").over(week),
-        "monthly": over_full_frame(F.stddev_samp, "daily_return", month, MONTH_ROWS),
         "weekly_move": mean_move.over(week),
         "monthly_move": mean_move.over(month),
-        "quarterly_move": mean_move.over(last_rows(series, QUARTER_ROWS)),
+        "has_full_month": F.lag("timestamp", MONTH_ROWS - 1).over(series).isNotNull(),
         "actual": over_full_frame(F.stddev_samp, "daily_return", next_week, WEEK_ROWS),
         "known_at": F.lead("timestamp", WEEK_ROWS).over(series),
     }

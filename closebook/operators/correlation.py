@@ -9,7 +9,7 @@ pairs that the caller does not want never leave it.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +28,7 @@ MIN_SHARED_DAYS = 20
 RANKING_PLACES = 9
 
 PAIR_KEY = ("type", "ticker_a", "ticker_b")
+_MIN_BLOCK_SERIES = 64
 _TILE_PAIR = "type string, scope bigint, ticker_a string, ticker_b string"
 
 
@@ -51,6 +52,12 @@ class PackedSeries:
     n_series: int
     has_one_period: bool
 
+    def able_to_pass(self, wanted: PairFilter) -> PackedSeries:
+        """Without the series that are plainly too short or too constant to be in a wanted pair."""
+        is_long_enough = F.size("cells") >= wanted.min_shared
+        varies = F.array_min("cells.value") < F.array_max("cells.value")
+        return replace(self, rows=self.rows.where((is_long_enough & varies) | ~F.col("is_whole")))
+
 
 def pack_series(returns: Panel, tile: TileSize = TileSize()) -> PackedSeries:
     """Pack the non-null returns. The most widely shared timestamps make up the first period."""
@@ -85,8 +92,9 @@ def pair_correlations(
 
     Without a filter these are all pairs, each series with itself included.
     """
+    series = (packed.able_to_pass(wanted) if wanted else packed).rows
     blocks = F.lit(_block_count(packed, tile))
-    tiles = assign_tiles(packed.rows.withColumn("scope", F.lit(0).cast("bigint")), blocks)
+    tiles = assign_tiles(series.withColumn("scope", F.lit(0).cast("bigint")), blocks)
     return in_ticker_order(correlate_tiles(tiles, packed.has_one_period, wanted))
 
 
@@ -210,7 +218,10 @@ def _pool_periods(moments: DataFrame) -> DataFrame:
 
 
 def _block_count(packed: PackedSeries, tile: TileSize) -> int:
-    return max(1, math.ceil(packed.n_series / tile.series))
+    """Enough blocks to bound a tile, and more while there are fewer tiles than cores."""
+    cores = packed.rows.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(math.isqrt(2 * cores), packed.n_series // _MIN_BLOCK_SERIES)
+    return max(1, math.ceil(packed.n_series / tile.series), to_fill_cores)
 
 
 def _block(blocks: Column) -> Column:

@@ -8,15 +8,15 @@ the vector is found by power iteration, with every step a join.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import stack
-from closebook.operators.kernels import add_gram_rows, partial_gram
+from closebook.operators.kernels import add_gram_rows, leading_eigenpair, partial_gram
 from closebook.operators.panel import Panel
 from closebook.operators.returns import standardized
 from closebook.runtime import in_parallel, materialize, no_rows
@@ -64,25 +64,25 @@ def _by_gram(cells: DataFrame, max_size: int) -> tuple[DataFrame, float] | None:
     if size > max_size:
         return None
 
-    def along_short_side(name: str, values: np.ndarray) -> DataFrame:
+    def along_short_side(name: str, values: Sequence[float]) -> DataFrame:
         return spark.createDataFrame(labels[short].append_column(name, pa.array(values)))
 
     gram_schema = "slot bigint, products array<double>"
-    gram = (
-        cells.join(F.broadcast(along_short_side("slot", np.arange(size))), short)
+    leading = (
+        cells.join(F.broadcast(along_short_side("slot", range(size))), short)
         .groupBy(long)
         .agg(F.collect_list(F.struct("slot", "z")).alias("entries"))
         .mapInArrow(partial(partial_gram, size=size), gram_schema)
         .groupBy("slot")
         .applyInArrow(add_gram_rows, gram_schema)
-        .toArrow()
-        .sort_by("slot")
+        .groupBy()
+        .applyInArrow(leading_eigenpair, "value double, vector array<double>")
+        .first()
     )
-    values, vectors = np.linalg.eigh(np.stack(gram["products"].to_numpy()))
-    weights = along_short_side("weight", vectors[:, -1])
+    weights = along_short_side("weight", leading.vector)
     if short == "timestamp":
         weights = materialize(_multiply(cells, F.broadcast(weights), "timestamp", "ticker"))
-    return _unit_vector(weights)[0].withColumnRenamed("weight", "loading"), float(values[-1])
+    return _unit_vector(weights)[0].withColumnRenamed("weight", "loading"), leading.value
 
 
 def _by_power_iteration(cells: DataFrame) -> tuple[DataFrame, float]:

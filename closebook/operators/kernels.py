@@ -189,3 +189,9 @@ def add_gram_rows(parts: pa.Table) -> pa.Table:
     """Add up the partitions' versions of one row of a Gram matrix."""
     values = pc.list_flatten(parts["products"]).to_numpy().reshape(len(parts), -1)
     return pa.table({"slot": parts["slot"][:1], "products": pa.array([values.sum(axis=0)])})
+
+
+def leading_eigenpair(gram: pa.Table) -> pa.Table:
+    """The largest eigenvalue of a Gram matrix, given as one record per row, and its vector."""
+    values, vectors = np.linalg.eigh(np.stack(gram.sort_by("slot")["products"].to_numpy()))
+    return pa.table({"value": values[-1:], "vector": [vectors[:, -1].tolist()]})

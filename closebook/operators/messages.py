@@ -26,6 +26,16 @@ RETURN_PLACES = 6
 
 _STRICT_JSON_WITH_NAN = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# The publisher's layout: all tick fields in their order, without nulls or escapes.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_PLAIN_MEMBERS = ", ?+".join(
+    f'"{name}": ?+{_PLAIN_NUMBER if name in NUMBER_FIELDS else _PLAIN_TEXT}' for name in TICK_FIELDS
+)
+_PLAIN_TICK = rf"\A\{{{_PLAIN_MEMBERS}\}}\z"
+# Which piece holds each field's value, once such a tick is split at its quotes.
+_PLAIN_PIECES = {"timestamp": 3, "ticker": 7, "price": 10, "daily_return": 12, "type": 15}
+
 
 def encode_closes(quotes: DataFrame) -> DataFrame:
     """One unkeyed message per quote on the topic of its asset class, beside the fields it holds."""
@@ -61,37 +71,29 @@ def encode_ticks(marks: DataFrame, catalog: DataFrame, topic: str = TICK_TOPIC)
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = TICK_FIELDS) -> DataFrame:
-    """Add the named top-level fields of ``msg_value``, and whether it ``is_object``.
+    """Add the named tick fields of ``msg_value``, and whether it ``is_object``.
 
     A field is null if it is missing or has the wrong JSON type, without spoiling the others. All
     are null unless the value is exactly one complete JSON object, in which a bare NaN is allowed.
-    """
-    # from_json stops reading after the first value, so it would accept text after the object.
-    # The value is therefore parsed inside an array that must end with a marker made for it.
-    checksum = F.hash("msg_value")
-    ending = F.concat(F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]"))
-    marked = F.concat(F.lit("["), "msg_value", ending)
-    # Declared as a string, a field would also take the text of a number or a nested object.
-    kinds = [f"{name}: {'double' if name in NUMBER_FIELDS else 'variant'}" for name in fields]
-    schema = f"array<struct<{', '.join(kinds)}, _end: int>>"
 
-    content, marker = F.get("_parsed", 0), F.get("_parsed", 1)
-    is_object = (F.size("_parsed") == 2) & content.isNotNull() & (marker["_end"] == checksum)
+    A tick in the publisher's own layout is just split at its quotes, at about half the cost of
+    parsing it. Every other value goes through the JSON parser.
+    """
+    value, is_plain = F.col("msg_value"), F.col("_is_plain")
+    parsed = F.when(~is_plain & _is_one_object(value), _parse(value, fields))
 
     def field(name: str) -> Column:
-        value = content[name]
-        if name in NUMBER_FIELDS:
-            return F.when(F.col("is_object"), finite(value))
-        is_text = F.schema_of_variant(value) == "STRING"
-        return F.when(F.col("is_object") & is_text, value.cast("string"))
+        from_pieces = F.when(is_plain, _plain_field(F.col("_pieces"), name))
+        return from_pieces.otherwise(_parsed_field(F.col("_parsed"), name))
 
     return (
-        messages.withColumn(
-            "_parsed", computed_once(F.from_json(marked, schema, _STRICT_JSON_WITH_NAN))
-        )
-        .withColumn("is_object", is_object.eqNullSafe(True))
+        messages.withColumn("_is_plain", computed_once(value.rlike(_PLAIN_TICK).eqNullSafe(True)))
+        .withColumn("_parsed", computed_once(parsed))
+        .withColumn("_pieces", computed_once(F.when(is_plain, F.split(value, '"'))))
+        .withColumn("is_object", is_plain | F.col("_parsed").isNotNull())
         .withColumns({name: field(name) for name in fields})
-        .drop("_parsed")
+        .withColumns({name: finite(name) for name in fields if name in NUMBER_FIELDS})
+        .drop("_is_plain", "_parsed", "_pieces")
     )
 
 
@@ -106,3 +108,37 @@ def priced_ticks(messages: DataFrame, *other_fields: str) -> DataFrame:
 
 def _json(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _plain_field(pieces: Column, name: str) -> Column:
+    piece = F.get(pieces, _PLAIN_PIECES[name])
+    return F.btrim(piece, F.lit(":, ")).cast("double") if name in NUMBER_FIELDS else piece
+
+
+def _is_one_object(value: Column) -> Column:
+    """Whether a value parses as the first element of an array that ends in a marker made for it.
+
+    Reading the fields cannot tell: ``from_json`` ignores text after an object, and skips over some
+    syntax errors in the fields that it is asked for.
+    """
+    marker = F.hash(value)
+    marked = F.concat(F.lit("["), value, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
+    parsed = F.from_json(marked, "array<struct<_end: int>>", _STRICT_JSON_WITH_NAN)
+
+    def is_as_marked(items: Column) -> Column:
+        ends_there = (F.size(items) == 2) & (F.get(items, 1)["_end"] == marker)
+        return ends_there.eqNullSafe(True) & F.get(items, 0).isNotNull()
+
+    return F.exists(F.array(parsed), is_as_marked)
+
+
+def _parse(value: Column, fields: Sequence[str]) -> Column:
+    # Declared as a string, a field would also take the text of a number or a nested object.
+    kinds = [f"{name} {'double' if name in NUMBER_FIELDS else 'variant'}" for name in fields]
+    return F.from_json(value, ", ".join(kinds), _STRICT_JSON_WITH_NAN)
+
+
+def _parsed_field(parsed: Column, name: str) -> Column:
+    if name in NUMBER_FIELDS:
+        return parsed[name]
+    return F.when(F.schema_of_variant(parsed[name]) == "STRING", parsed[name].cast("string"))

@@ -125,9 +125,9 @@ class Panel:
         """Add ``value`` of the row after, null on the last row of a series."""
         return self.rolling(lambda series: {name: F.lead(value).over(series)}, following=1)
 
-    def running_max(self, name: str, value: Column) -> Panel:
-        """Add the highest non-null value of the series so far, this row included."""
-        return self._running(name, value, F.max, F.greatest)
+    def running_max(self, name: str, value: Column, inclusive: bool = True) -> Panel:
+        """Add the highest non-null value of the series so far, by default with this row."""
+        return self._running(name, value, F.max, F.greatest, inclusive)
 
     def running_sum(self, name: str, value: Column) -> Panel:
         """Add the sum of the non-null values of the series so far, this row included."""
@@ -159,10 +159,11 @@ class Panel:
         value: Column,
         aggregate: Callable[[ColumnOrName], Column],
         combine: Callable[[Column, Column], Column],
+        inclusive: bool = True,
     ) -> Panel:
         """A prefix scan: run within each slice, then combine with the total of earlier slices."""
         panel = self._without_copies()
-        so_far = panel._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = panel._window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         scanned = panel.with_columns(**{name: aggregate(value).over(so_far)})
         if panel._overlap is None:
             return scanned

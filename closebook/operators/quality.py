@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.columns import column, columns, nan_as_null, nulls_last
 from closebook.functions.temporal import timestamp_literal
+from closebook.operators.joins import lookup
 from closebook.operators.panel import Panel
 
 # How the end of a range must compare with the start of the next, by what is said about gaps.
@@ -110,9 +111,8 @@ def relationships(
     children: DataFrame, name: str, parents: DataFrame, parent_name: str
 ) -> DataFrame:
     """The children whose non-null key no parent has. Filter either side first to narrow it."""
-    known = parents.select(column(parent_name).alias("_parent"))
-    keyed = children.where(column(name).isNotNull())
-    return keyed.join(known, column(name) == F.col("_parent"), "left_anti")
+    known = parents.select(column(parent_name).alias(name)).distinct()
+    return lookup(children.where(column(name).isNotNull()), known, [name], "left_anti")
 
 
 def recency(

@@ -103,26 +103,24 @@ def latest_risk(returns: Panel, size: int = WEEK_ROWS) -> DataFrame:
 def drawdown_episodes(series: Panel) -> DataFrame:
     """One row per fall below a running peak, over the positive closes of each series.
 
-    The newest row with the highest close so far is the peak of every row under water, so that
-    peak identifies the episode. ``recovered_at`` is null if the series ends under water.
+    A row's peak is the newest earlier row with the highest close. All rows under water share one
+    with the row that recovers, so it identifies the episode. ``recovered_at`` is null without one.
     """
-    peaked = (
-        series.where(F.col("close") > 0)
-        .with_next("_next_time", "timestamp")
-        .running_max("_peak", F.struct("close", "timestamp"))
-    )
+    positive = series.where(F.col("close") > 0)
+    peaked = positive.running_max("_peak", F.struct("close", "timestamp"), inclusive=False)
+    is_under_water = F.col("close") < F.col("_peak.close")
     episodes = (
-        peaked.rows.where(F.col("close") < F.col("_peak.close"))
-        .groupBy(
-            *series.keys,
+        peaked.rows.groupBy(
+            *reversed(series.keys),
             F.col("_peak.timestamp").alias("peak_at"),
             F.col("_peak.close").alias("peak_close"),
         )
         .agg(
             F.min(F.struct("close", "timestamp")).alias("trough"),
-            F.count("*").alias("n_rows"),
-            F.max_by("_next_time", "timestamp").alias("recovered_at"),
+            F.count_if(is_under_water).alias("n_rows"),
+            F.max(F.when(~is_under_water, F.col("timestamp"))).alias("recovered_at"),
         )
+        .where(F.col("n_rows") > 0)
     )
     return episodes.select(
         *series.keys,

@@ -33,7 +33,7 @@ from closebook.operators.panel import Panel
 from closebook.runtime import materialize
 from closebook.schemas import SERIES_KEY
 
-CELL_SERIES = 128
+CELL_SERIES = 256
 SKETCH_SLOTS = 2048
 
 # Hashing pays only if a series meets far fewer others through all tables than there are.
@@ -70,7 +70,8 @@ def approx_correlated_pairs(
     if cells < _MIN_CELLS:
         return pair_correlations(packed, wanted, tile)
 
-    packed = replace(packed, rows=materialize(packed.rows))
+    # Frozen series have no direction, and would all crowd into one cell of every table.
+    packed = replace(packed, rows=materialize(packed.able_to_pass(wanted).rows))
     hashing = plan_hashing(cells, min_correlation * _calendar_overlap(packed), miss_rate)
     if hashing.tables >= cells:
         return pair_correlations(packed, wanted, tile)

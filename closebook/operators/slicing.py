@@ -110,9 +110,10 @@ class Slicer:
         )
         return (
             self._locate(rows, overlap)
+            .withColumn(IS_CUT, F.col("_cuts").isNotNull())
             .withColumn(SLICE, F.explode(slices))
             .where(F.col(SLICE).isNotNull())
-            .withColumns({IS_CUT: F.col("_cuts").isNotNull(), IS_COPY: F.col(SLICE) != home})
+            .withColumn(IS_COPY, F.col(SLICE) != home)
             .drop("_home", "_cuts", "_position")
         )
 

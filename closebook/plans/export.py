@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators.correlation import correlation_matrix
+from closebook.operators.matrix import WideReturns, returns_wide
 from closebook.operators.panel import Panel
 from closebook.operators.report import (
     daily_scorecard,
@@ -69,6 +70,15 @@ def export_price_analytics(history: DataFrame, export: AnalyticsExport) -> None:
     )
 
 
+def export_returns_matrix(history: DataFrame, path: str) -> WideReturns:
+    """Replace the date by ticker matrix of returns under ``path``, and its column labels."""
+    wide = returns_wide(close_returns(history_series(history)))
+    return WideReturns(
+        matrix=write_snapshot(wide.matrix, f"{path}/returns_matrix"),
+        labels=write_snapshot(wide.labels, f"{path}/returns_matrix_labels"),
+    )
+
+
 def build_daily_report(export: AnalyticsExport, catalog: DataFrame, path: str) -> DailyReport:
     """Replace the ranked scorecard and the heatmap and trend tables under ``path``."""
     # The analytics feed all three tables, so their CSV is parsed just once.

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators import correlation, factor, matrix, similar_pairs, structure
+from closebook.plans.export import export_returns_matrix
 from closebook.queries.inputs import (
     history_returns,
     plausible_history_returns,
     plausible_stored_returns,
 )
+from closebook.runtime import scratch_dir
 from closebook.sources.dataset import Dataset
 
 
 def returns_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily returns as a date by ticker matrix. :func:`returns_wide_labels` names its columns."""
-    return matrix.returns_wide(history_returns(Dataset(spark, data_dir))).matrix
+    """Daily returns as a date by ticker matrix, written beside a table of its column labels."""
+    history = Dataset(spark, data_dir).table("price_history")
+    return export_returns_matrix(history, scratch_dir(spark, "matrix")).matrix
 
 
 def returns_wide_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def cross_asset_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of stored instruments that correlate by 0.8 or more over 6 60+ days."""
+    """Nearly all pairs of stored instruments that correlate by at least 0.8 on 60 shared days."""
     returns = plausible_stored_returns(Dataset(spark, data_dir))
     return similar_pairs.approx_correlated_pairs(returns)
 

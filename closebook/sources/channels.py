@@ -16,12 +16,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.sources.files import Location
+from closebook.sources.files import Location, stream_files
 
 logger = logging.getLogger(__name__)
 
 _FOLDER_SCHEMA = "topic string, key binary, value binary, msg_id bigint, arrived_at timestamp_ntz"
 _MAX_KAFKA_PARTITIONS = 10_000
+_BATCH_MESSAGES_PER_CORE = 5_000_000
 
 
 class Channel(Protocol):
@@ -42,7 +43,13 @@ class KafkaChannel:
 
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """A new checkpoint starts at the latest offsets, unless ``startingOffsets`` is set."""
-        reader = spark.readStream.format("kafka").option("subscribe", ",".join(topics))
+        cores = spark.sparkContext.defaultParallelism
+        # minPartitions lets several tasks read the broker partition that holds a hot key.
+        reader = spark.readStream.format("kafka").options(
+            subscribe=",".join(topics),
+            minPartitions=cores,
+            maxOffsetsPerTrigger=_BATCH_MESSAGES_PER_CORE * cores,
+        )
         return from_kafka_records(reader.options(**self._options).load(), topics)
 
     @property
@@ -72,7 +79,7 @@ class FolderChannel:
         return _from_wire(spark.read.schema(_FOLDER_SCHEMA).parquet(self.path))
 
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        records = spark.readStream.schema(_FOLDER_SCHEMA).parquet(self.path)
+        records = stream_files(spark, self.path, _FOLDER_SCHEMA)
         return _from_wire(records.where(F.col("topic").isin(*topics)))
 
 

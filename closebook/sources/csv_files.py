@@ -17,8 +17,6 @@ from closebook.runtime import reusable
 
 PRICE_FIELDS = ("timestamp", "ticker", "price", "daily_return")
 
-_BYTE_ORDER_MARK = "\ufeff"
-
 # Standard CSV: quotes are doubled, and white space belongs to its field.
 _DIALECT = {
     "header": "true",
@@ -77,7 +75,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     A line ``is_record`` if it has no more fields than the header, a ticker and a valid timestamp.
     Other lines stay, with null fields. Numbers that are absent or not finite are null.
     """
-    names = F.transform(csv_fields(F.ltrim("line", F.lit(_BYTE_ORDER_MARK))), unquote)
+    names = F.transform(csv_fields("line"), unquote)
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name",
         F.size(names).alias("width"),

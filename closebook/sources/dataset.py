@@ -11,7 +11,7 @@ from closebook.operators.joins import stack_classes
 from closebook.operators.quotes import accepted_quotes
 from closebook.schemas import ASSET_CLASSES, TABLES
 from closebook.sources.catalog import starter_catalog
-from closebook.sources.files import Location
+from closebook.sources.files import Location, stream_files
 
 _SUFFIX = ".parquet"
 
@@ -29,11 +29,9 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has now and that land in it later."""
-        reader = self.spark.readStream.schema(TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but accepts a glob that matches it.
-        return reader.parquet(f"{self.path}/{{{name}{_SUFFIX}}}")
+        glob = f"{self.path}/{{{name}{_SUFFIX}}}"
+        return stream_files(self.spark, glob, TABLES[name], files_per_batch)
 
     def catalog(self) -> DataFrame:
         """The ``instruments`` table, or the starter catalog if the data set has none."""

@@ -1,10 +1,25 @@
-"""Folder and marker-file access through Hadoop, so that paths may be local, HDFS or cloud."""
+"""Files and folders through Hadoop and Spark, so that paths may be local, HDFS or cloud."""
 
 from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A backlog is worked off in micro-batches of this much input per core, so a stop loses little work.
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that are at a path, or land there later, as a stream."""
+    if files_per_batch:
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    # By default, Spark would skip a file that lands with a modification time over a week old.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(path)
 
 
 class Location:

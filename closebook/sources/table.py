@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,7 +81,7 @@ class Table:
     def create(self) -> None:
         """Create the table with its columns and no rows, unless it exists."""
         if not self.exists():
-            self._write_no_rows(self._folder_name(None), "append")
+            self._write_no_rows(f"{self.partitioning.name}={_NULL_PARTITION}", "append")
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The rows, or those of the partitions that meet a condition. A missing table has none."""
@@ -159,6 +159,14 @@ class Table:
                     combined = combine(self.read(self._is_among(partitions)), rows)
                     self._replace(partitions, combined, batch_id)
 
+    def compact(self, partitions: Column | None = None) -> None:
+        """Rewrite partitions into few files, after many small appends."""
+        self.recover()
+        rows = self.read(partitions)
+        if folders := self._partitions_of(rows):
+            gathering = replace(self, partitioning=replace(self.partitioning, narrow=True))
+            gathering._replace(folders, rows, batch_id=None)
+
     def recover(self) -> None:
         """Finish any merge that was stopped while it was replacing partitions."""
         merges = self._staging / "merges"
@@ -167,11 +175,11 @@ class Table:
             if (staged / "READY").exists() and not (staged / "DONE").exists():
                 self._publish(staged)
 
-    def _replace(self, partitions: list, rows: DataFrame, batch_id: int | None) -> None:
+    def _replace(self, partitions: list[str], rows: DataFrame, batch_id: int | None) -> None:
         staged = WorkFolder(self._staging / "merges", "merge")
         files = staged / "rows"
         self._write(self._placed(rows), files.path, "append")
-        emptied = sorted(set(map(self._folder_name, partitions)) - set(files.child_names()))
+        emptied = sorted(set(partitions) - set(files.child_names()))
         (staged / "plan").write_text(json.dumps({"batch_id": batch_id, "emptied": emptied}))
         (staged / "READY").write_text()
         self._publish(staged)
@@ -194,17 +202,17 @@ class Table:
     def _last_batch(self) -> Location:
         return self._staging / "last_batch"
 
-    def _partitions_of(self, rows: DataFrame) -> list:
-        """The distinct partition values: no more than the table will have folders."""
-        values = rows.select(F.expr(self.partitioning.expression)).distinct()
-        return [value for (value,) in values.collect()]
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The folders that the rows belong in: no more than the table will have."""
+        folders = rows.select(self._folder_of(F.expr(self.partitioning.expression))).distinct()
+        return [folder for (folder,) in folders.collect()]
 
-    def _is_among(self, partitions: list) -> Column:
-        value = F.col(self.partitioning.name)
-        return value.isin(partitions) | (value.isNull() & F.lit(None in partitions))
+    def _is_among(self, partitions: list[str]) -> Column:
+        return self._folder_of(F.col(self.partitioning.name)).isin(partitions)
 
-    def _folder_name(self, value: object) -> str:
-        return f"{self.partitioning.name}={_NULL_PARTITION if value is None else value}"
+    def _folder_of(self, value: Column) -> Column:
+        text = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
+        return F.concat(F.lit(f"{self.partitioning.name}="), text)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         name = self.partitioning.name

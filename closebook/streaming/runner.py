@@ -25,7 +25,7 @@ class RunMode:
     """
 
     follow: bool = False
-    trigger_seconds: float = 1.0
+    trigger_seconds: float = 5.0
     stop: threading.Event = field(default_factory=threading.Event)
 
 

@@ -45,12 +45,16 @@ def test_from_landed_quotes_to_the_report(spark, awkward_dir, tmp_path, caplog):
         sizes.append(stored.stored_prices().count())
     assert 0 < sizes[0] < sizes[1] < sizes[2] < sizes[3] == sizes[4]
 
+    assert run(f"compact {warehouse} --as-of 2025-06-27") == 0
+    assert stored.stored_prices().count() == sizes[-1]
     assert run(f"refresh {warehouse}") == 1
     assert "stg_index_returns: accepted_range on daily_return has" in caplog.text
 
     assert run(f"export {data} --exports {tmp_path}/csv") == 0
     assert run(f"report {data} --exports {tmp_path}/csv --out {tmp_path}/report") == 0
-    assert not spark.read.parquet(f"{tmp_path}/report/scorecard").isEmpty()
+    assert run(f"matrix {data} --out {tmp_path}/report") == 0
+    for name in ("scorecard", "returns_matrix", "returns_matrix_labels"):
+        assert not spark.read.parquet(f"{tmp_path}/report/{name}").isEmpty()
 
 
 def test_a_job_needs_its_paths(capsys):

@@ -1,6 +1,9 @@
+import json
+import math
+import random
 from datetime import UTC, datetime
 
-from closebook.operators.messages import TICK_FIELDS, decode_messages
+from closebook.operators.messages import NUMBER_FIELDS, TICK_FIELDS, decode_messages
 from closebook.sources.channels import FolderChannel, from_kafka_records
 from tests.support import values
 
@@ -48,6 +51,37 @@ def test_a_field_of_the_wrong_type_spoils_no_other(spark):
     assert decode(spark, cases) == [(True, fields) for fields in cases.values()]
 
 
+def decode_in_python(text):
+    try:
+        body = json.loads(text, parse_int=float)
+    except ValueError:
+        return False, {}
+    if not isinstance(body, dict):
+        return False, {}
+
+    def is_usable(name, value):
+        if name in NUMBER_FIELDS:
+            return isinstance(value, float) and math.isfinite(value)
+        return name in TICK_FIELDS and isinstance(value, str)
+
+    return True, {name: value for name, value in body.items() if is_usable(name, value)}
+
+
+def test_decoding_agrees_with_python_on_corrupted_ticks(spark):
+    # Made up for the test: ticks in the publisher's layout, with up to two characters changed.
+    generator, texts = random.Random(9), []
+    tick = dict(zip(TICK_FIELDS, ["2025-06-27 10:00:00", "^A", 120.5, -1.5e-07, "index"]))
+    for _ in range(20_000):
+        text = json.dumps(tick, separators=generator.choice([(",", ":"), (", ", ": ")]))
+        for _ in range(generator.randrange(3)):
+            place = generator.randrange(len(text) + 1)
+            inserted = generator.choice(["", *'"\\{}[],: \t\n0019.eE+-é'])
+            text = text[:place] + inserted + text[place + generator.randrange(2) :]
+        texts.append(text)
+    decoded = dict(zip(texts, decode(spark, texts)))
+    assert [text for text in texts if decoded[text] != decode_in_python(text)] == []
+
+
 def test_later_sends_to_a_folder_get_higher_ids(spark, tmp_path):
     channel = FolderChannel(f"{tmp_path}/messages")
     for text in ("first", "zweite ä"):

@@ -1,6 +1,7 @@
 """A table's writes can be repeated, and a merge that was stopped can be finished."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -82,6 +83,21 @@ def test_upserting_touches_only_the_partitions_of_its_rows(table, rows):
     assert not list(Path(table.folder).glob("_staging/*/merges/*"))
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(table, rows):
+    table.append(rows(("c", JANUARY, 4), ("c", FEBRUARY, 5)))
+    before = table.read().collect()
+    table.compact(F.col("month") == "2025-01-01")
+    assert_rows(table.read(), before)
+    assert [len(files(table, month)) for month in ("2025-01-01", "2025-02-01")] == [1, 2]
+
+
+def test_partitions_may_lie_at_the_ends_of_the_calendar(table, rows):
+    for n in (1, 2):
+        table.upsert(rows(("a", datetime(1, 1, 2), n), ("a", datetime(9999, 12, 30), n)))
+    far_off = table.read().select(F.year("timestamp").alias("year"), "n").where("year != 2025")
+    assert_rows(far_off, [(1, 2), (9999, 2)])
+
+
 def test_a_merge_can_empty_a_partition(table, rows):
     table.merge(rows(("a", FEBRUARY, 0)), table.without)
     assert_rows(table.read(), STORED[:2])
