@@ -49,7 +49,8 @@ _OPTIONS = {
     "out": {"help": "folder to write the job's tables into"},
     "files": {"help": "price CSV files, folders or globs", "nargs": "+"},
     "channel": {"help": f"{KAFKA_PREFIX}HOST:PORT, or a folder that stands in for a broker"},
-    "topic": {"help": "topic of the ticks (default: %(default)s)", "default": TICK_TOPIC},
+    "topic": {"help": "topic to send on (default: %(default)s)", "default": TICK_TOPIC},
+    "topics": {"help": f"topics to read (default: {TICK_TOPIC})", "nargs": "+"},
     "as-of": {"help": "the present day (default: today)", "type": date.fromisoformat},
     "backfill": {"help": "load 90 days instead of 3", "action": "store_true"},
     "follow": {"help": "keep running when the input has run out", "action": "store_true"},
@@ -102,13 +103,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export analytics, Sharpe ratios and correlations of the price history as CSV."""
-    history = Dataset(spark, args.data).table("price_history")
-    export_price_analytics(history, AnalyticsExport(spark, args.exports))
+    export_price_analytics(_history(spark, args), AnalyticsExport(spark, args.exports))
 
 
 def matrix(spark: SparkSession, args: Namespace) -> None:
     """Write the price history's returns as a date by ticker matrix, with its column labels."""
-    export_returns_matrix(Dataset(spark, args.data).table("price_history"), args.out)
+    export_returns_matrix(_history(spark, args), args.out)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -179,32 +179,38 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closebook", description="Market-price jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(job: Job, required: Sequence[str], optional: Sequence[str] = ()) -> None:
+    def add(
+        job: Job, required: Sequence[str], optional: Sequence[str] = (), one_of: Sequence[str] = ()
+    ) -> None:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in (*required, *optional):
             command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
+        if one_of:
+            choice = command.add_mutually_exclusive_group(required=True)
+            for option in one_of:
+                choice.add_argument(f"--{option}", **_OPTIONS[option])
 
     add(bootstrap, ["data", "warehouse"], ["as-of", "channel"])
-    add(import_tables, ["data"], ["warehouse", "ticks"])
+    add(import_tables, ["data"], one_of=["warehouse", "ticks"])
     add(load, ["data", "warehouse"], ["as-of", "backfill", "channel"])
     add(refresh, ["warehouse"])
     add(revise, ["data", "warehouse"])
     add(repair, ["data", "warehouse"])
     add(compact, ["warehouse"], ["as-of"])
-    add(export, ["data", "exports"])
-    add(matrix, ["data", "out"])
+    add(export, ["exports"], one_of=["data", "warehouse"])
+    add(matrix, ["out"], one_of=["data", "warehouse"])
     add(report, ["exports", "out"], ["data"])
     add(publish_closes, ["data", "channel"])
     add(publish_ticks, ["files", "channel"], ["data", "topic"])
-    add(consume, ["channel", "ticks"], ["topic", "follow"])
+    add(consume, ["channel", "ticks"], ["topics", "follow"])
     add(tick_models, ["ticks"])
-    add(refresh_on_quiet, ["channel", "warehouse"], ["data", "topic", "follow"])
+    add(refresh_on_quiet, ["channel", "warehouse"], ["data", "topics", "follow"])
     add(stream_quotes, ["data", "warehouse"], ["follow"])
     for view in (quiet_periods, unique_ticks, latest_prices, daily_bars):
-        add(view, ["channel", "out"], ["topic", "follow"])
-    add(alerts, ["channel", "warehouse", "out"], ["topic", "follow"])
+        add(view, ["channel", "out"], ["topics", "follow"])
+    add(alerts, ["channel", "warehouse", "out"], ["topics", "follow"])
     return parser
 
 
@@ -228,6 +234,12 @@ def _quotes(spark: SparkSession, args: Namespace) -> DataFrame:
     return Dataset(spark, args.data).landed_quotes()
 
 
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.warehouse:
+        return Warehouse(spark, args.warehouse).price_history()
+    return Dataset(spark, args.data).table("price_history")
+
+
 def _channel(args: Namespace) -> Channel | None:
     if not args.channel:
         return None
@@ -237,7 +249,7 @@ def _channel(args: Namespace) -> Channel | None:
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _channel(args).stream(spark, [args.topic])
+    return _channel(args).stream(spark, args.topics or [TICK_TOPIC])
 
 
 def _run_mode(args: Namespace) -> RunMode:

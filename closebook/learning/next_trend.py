@@ -20,18 +20,20 @@ from closebook.runtime import materialize
 PRIOR_STRENGTH = 50
 MIN_PROBABILITY = 1e-3
 
-_FEATURES = ("move", "weekly_drift", "monthly_drift", "up_share", "flat_share")
+_FEATURES = ("move", "weekly_drift", "habit", "up_share", "flat_share")
 
 
 def predict_next_trend(returns: Panel, cutoff: date) -> DataFrame:
     """For each return from ``cutoff`` on: its ``trend``, ``probability_up`` and true ``next_up``.
 
     The starting point is how often each trend was followed by a rise. A regularised logistic model
-    corrects it by the size of the move and the last weeks' drift. Both learn only from pairs of
-    returns before the cutoff, and each prediction uses nothing after its own row.
+    corrects it by the size of the move, the recent drift, and the series' own habit of continuing
+    or reversing. Both learn only from pairs of returns before the cutoff, and each prediction uses
+    nothing after its own row.
     """
     known = returns.where(F.col("daily_return").isNotNull())
-    measured = known.rolling(_measures, preceding=MONTH_ROWS - 1, following=1).rows
+    paired = known.with_previous("previous_return", "daily_return")
+    measured = paired.rolling(_measures, preceding=MONTH_ROWS - 1, following=1).rows
     trend = trend_label("daily_return").alias("trend")
     examples = materialize(
         measured.select(*returns.keys, "timestamp", trend, "next_up", "known_at", *_FEATURES)
@@ -69,6 +71,7 @@ def _measures(series: WindowSpec) -> dict[str, Column]:
     week, month = last_rows(series, WEEK_ROWS), last_rows(series, MONTH_ROWS)
     daily_return = F.col("daily_return")
     typical_move = F.sqrt(F.avg(daily_return * daily_return).over(month))
+    went_on = F.signum(daily_return * F.col("previous_return"))
 
     def scaled(value: Column) -> Column:
         return F.zeroifnull(F.try_divide(value, typical_move))
@@ -76,7 +79,7 @@ def _measures(series: WindowSpec) -> dict[str, Column]:
     return {
         "move": scaled(daily_return),
         "weekly_drift": scaled(F.avg(daily_return).over(week)),
-        "monthly_drift": scaled(F.avg(daily_return).over(month)),
+        "habit": F.signum(daily_return) * F.zeroifnull(F.avg(went_on).over(month)),
         "up_share": F.avg((daily_return > 0).cast("double")).over(month),
         "flat_share": F.avg((daily_return == 0).cast("double")).over(week),
         "next_up": F.lead(daily_return > 0).over(series),

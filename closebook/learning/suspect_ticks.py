@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.functions.numeric import finite
+from closebook.functions.numeric import finite, relative_change
 from closebook.functions.temporal import parse_tick_time
 from closebook.operators.audit import with_previous_close
 from closebook.operators.joins import with_group_totals
 from closebook.operators.panel import Panel
-from closebook.operators.returns import is_plausible
+from closebook.operators.returns import MAX_PLAUSIBLE_RETURN, is_plausible
 from closebook.runtime import materialize, reusable
 
 NEIGHBOURS = 3
@@ -28,6 +28,8 @@ _MIN_NORMAL_GAP = 1e-3
 _PRIOR_TICKS = 10
 
 _CLAIMS = ("price", "return")
+_TICK_COLUMNS = ("row_id", "ticker", "timestamp", "price", "daily_return")
+_MONDAY = 0
 
 
 def score_suspect_ticks(
@@ -58,7 +60,8 @@ def score_suspect_ticks(
     # A wrong price also spoils the close that the return implies, so it takes the blame.
     blames_price = (by_price > threshold) | (by_price >= by_return)
     scored = profiled.select(
-        *("row_id", "ticker", "timestamp", "price", "daily_return", "expected_price"),
+        *_TICK_COLUMNS,
+        "expected_price",
         score.alias("score"),
         F.when(blames_price, "price").otherwise("return").alias("reason"),
         (score > threshold).alias("is_suspect"),
@@ -82,28 +85,38 @@ def _gaps(ticks: DataFrame, prices: DataFrame) -> DataFrame:
     dated = passed.withColumn("day", F.col("timestamp").cast("date"))
     witnessed = with_previous_close(dated, prices)
     price, implied_close = F.col("price"), F.col("price") / (1 + F.col("daily_return"))
+    claims = F.collect_list(F.struct("day", "price", implied_close.alias("close")))
 
     def neighbourhood(series: WindowSpec) -> dict[str, Column]:
-        sides = (series.rowsBetween(-NEIGHBOURS, -1), series.rowsBetween(1, NEIGHBOURS))
-        return {
-            name: F.sort_array(F.concat(*(F.collect_list(value).over(side) for side in sides)))
-            for name, value in (("near_prices", price), ("near_closes", implied_close))
-        }
+        before, after = series.rowsBetween(-NEIGHBOURS, -1), series.rowsBetween(1, NEIGHBOURS)
+        return {"near": F.concat(claims.over(before), claims.over(after))}
+
+    def names_same_close(other: Column) -> Column:
+        return (other["day"] == F.col("day")) & other["close"].isNotNull()
 
     series = Panel.of(reusable(witnessed), ["ticker"], ["timestamp", "row_id"])
     rows = series.rolling(neighbourhood, preceding=NEIGHBOURS, following=NEIGHBOURS).rows
-    stored_close = F.col("prev_close")
-    near_price, near_close = _middle("near_prices"), _middle("near_closes")
+    near_price = _middle(F.col("near.price"))
+    near_close = _middle(F.filter("near", names_same_close)["close"])
+    stored_close = _credible_close(near_price)
     return rows.select(
-        *("row_id", "ticker", "timestamp", "price", "daily_return"),
+        *_TICK_COLUMNS,
         F.coalesce(near_price, stored_close).alias("expected_price"),
         _gap(price, near_price, stored_close).alias("price_gap"),
         _gap(implied_close, near_close, stored_close).alias("return_gap"),
     )
 
 
-def _middle(sorted_values: str) -> Column:
-    return F.get(sorted_values, F.shiftright(F.size(sorted_values), 1))
+def _credible_close(near_price: Column) -> Column:
+    """The stored close, unless a hole has left it stale or it is itself far from the ticks."""
+    days_since_trading = F.when(F.weekday("day") == _MONDAY, 3).otherwise(1)
+    is_current = F.datediff("day", "close_timestamp") <= days_since_trading
+    move = F.zeroifnull(relative_change("prev_close", near_price))
+    return F.when(is_current & (F.abs(move) <= MAX_PLAUSIBLE_RETURN), F.col("prev_close"))
+
+
+def _middle(values: Column) -> Column:
+    return F.get(F.sort_array(values), F.floor(F.size(values) / 2).cast("int"))
 
 
 def _gap(value: Column, *witnesses: Column) -> Column:

@@ -28,6 +28,7 @@ MIN_SHARED_DAYS = 20
 RANKING_PLACES = 9
 
 PAIR_KEY = ("type", "ticker_a", "ticker_b")
+
 _MIN_BLOCK_SERIES = 64
 _TILE_PAIR = "type string, scope bigint, ticker_a string, ticker_b string"
 
@@ -159,7 +160,10 @@ def assign_tiles(series: DataFrame, blocks: Column) -> DataFrame:
 
 
 def correlate_tiles(tiles: DataFrame, has_one_period: bool, wanted: PairFilter | None) -> DataFrame:
-    """Correlate the two sides of each tile of packed series, within its ``type`` and ``scope``."""
+    """Correlate the two sides of each tile of packed series.
+
+    A ``scope`` is a set of series that are compared: a whole asset class, or one hash cell of it.
+    """
     unneeded = MEANS if has_one_period else ()
     figures = [f"{name} double" for name in (*MOMENTS, *MEANS) if name not in unneeded]
 

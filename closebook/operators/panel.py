@@ -60,7 +60,7 @@ class Panel:
 
     @property
     def longest(self) -> int:
-        """An upper bound on the number of rows in any one series."""
+        """An upper bound on the number of rows in any one series. It takes a scan to count them."""
         return self._slicer.lengths.longest
 
     def with_rows(self, rows: DataFrame) -> Panel:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import computed_once
+from closebook.functions.columns import column, computed_once
 from closebook.functions.numeric import finite
 from closebook.functions.temporal import parse_quote_time
 from closebook.schemas import COMMODITY, INDEX, PRICE_KEY
@@ -14,6 +14,19 @@ ACCEPTED = "accepted"
 QUOTE_COLUMNS = (*PRICE_KEY, "name", "country", "price", "fetch_id")
 
 
+def as_index_download(closes: DataFrame, fetch_id: int) -> DataFrame:
+    """A provider's table of ``timestamp`` and one column per ticker, as a landed download."""
+    cells = [
+        F.struct(F.lit(ticker).alias("ticker"), column(ticker).try_cast("double").alias("close"))
+        for ticker in closes.drop("timestamp").columns
+    ]
+    return closes.select(
+        F.lit(fetch_id).cast("bigint").alias("fetch_id"),
+        F.col("timestamp").try_cast("timestamp_ntz"),
+        F.array(*cells).alias("closes"),
+    )
+
+
 def ingest_index_quotes(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """One quote per cell of the wide index downloads, with country, name and ``status``."""
     cells = downloads.select("fetch_id", "timestamp", F.inline("closes"))

@@ -37,40 +37,49 @@ class Overlap(NamedTuple):
     following: int
 
 
+class SliceSize(NamedTuple):
+    """The rows to aim for in a slice, and about how many slices the longest series then has."""
+
+    rows: int
+    most_slices: int
+
+
 class SeriesLengths:
-    """How long the series of a table are. Measured on demand, by one scan of the key columns."""
+    """How long the series of a table are. Measured on demand, by a scan of the key columns."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = rows
         self._keys = keys
 
     @cached_property
-    def _total_and_longest(self) -> tuple[int, int]:
-        lengths = self.rows.groupBy(*columns(self._keys)).agg(F.count("*").alias("_length"))
-        total, longest = lengths.agg(F.sum("_length"), F.max("_length")).first()
-        return total or 0, longest or 0
-
-    @property
     def longest(self) -> int:
-        return self._total_and_longest[1]
+        return self._total_and_longest(self.rows)[1]
 
     @cached_property
-    def slice_rows(self) -> int | None:
-        """The number of rows to aim for in a slice, or None if no series needs cutting.
+    def slice_size(self) -> SliceSize | None:
+        """How to cut, or None if no series needs it. Only a sample of the keys is shuffled.
 
         Cutting starts when a series outgrows an average shuffle partition, and a slice is a
         quarter of one. The number of cuts thus follows the number of partitions, not the data.
         ``spark.closebook.sliceRows`` sets the size directly.
         """
         conf = self.rows.sparkSession.conf
-        if configured := conf.get(SLICE_ROWS_SETTING, None):
-            size = int(configured)
-        elif reads_little(self.rows):
+        configured = int(conf.get(SLICE_ROWS_SETTING, "0"))
+        if not configured and reads_little(self.rows):
+            return None
+        fraction = min(1.0, LANDMARKS_PER_SLICE / (configured or MIN_SLICE_ROWS))
+        sampled = self._total_and_longest(self.rows.sample(fraction, seed=0))
+        total, longest = (count / fraction for count in sampled)
+        slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+        size = configured or max(MIN_SLICE_ROWS, int(total / slices))
+        if longest <= SLICES_PER_PARTITION * size:
             return None
-        else:
-            slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-            size = max(MIN_SLICE_ROWS, self._total_and_longest[0] // slices)
-        return size if self.longest > SLICES_PER_PARTITION * size else None
+        return SliceSize(size, math.ceil(longest / size))
+
+    def _total_and_longest(self, rows: DataFrame) -> tuple[int, int]:
+        lengths = rows.groupBy(*columns(self._keys)).agg(F.count("*").alias("_length"))
+        total, longest = lengths.agg(F.sum("_length"), F.max("_length")).first()
+        return total or 0, longest or 0
 
 
 class Slicer:
@@ -86,7 +95,7 @@ class Slicer:
 
     @property
     def is_needed(self) -> bool:
-        return self.lengths.slice_rows is not None
+        return self.lengths.slice_size is not None
 
     @property
     def position(self) -> Column:
@@ -122,8 +131,7 @@ class Slicer:
         located = lookup(rows, self._cuts(overlap), self._keys, bounded=True)
         located = located.withColumns({"_position": self.position, "_home": F.lit(0)})
         home = F.col("_home")
-        expected_cuts = math.ceil(self.lengths.longest / self.lengths.slice_rows)
-        for bit in range(expected_cuts.bit_length(), -1, -1):
+        for bit in range(self.lengths.slice_size.most_slices.bit_length(), -1, -1):
             step = 1 << bit
             is_passed = F.get("_cuts", home + (step - 1))["start"] <= F.col("_position")
             located = located.withColumn("_home", home + F.when(is_passed, step).otherwise(0))
@@ -149,12 +157,12 @@ class Slicer:
 
     @property
     def _landmarks_per_slice(self) -> int:
-        return min(LANDMARKS_PER_SLICE, self.lengths.slice_rows)
+        return min(LANDMARKS_PER_SLICE, self.lengths.slice_size.rows)
 
     @cached_property
     def _landmarks(self) -> DataFrame:
         """The sample, stored so that every reader of the rows sees the same cuts."""
-        fraction = self._landmarks_per_slice / self.lengths.slice_rows
+        fraction = self._landmarks_per_slice / self.lengths.slice_size.rows
         sample = self._rows.sample(fraction, seed=0)
         positions = sample.groupBy(*columns(self._keys), self.position.alias("_position"))
         return materialize(positions.agg(F.count("*").alias("_rows")))

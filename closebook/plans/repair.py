@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.temporal import month_of
 from closebook.operators.joins import lookup, stack
-from closebook.operators.metrics import MONTH_ROWS, with_metrics
+from closebook.operators.metrics import MONTH_ROWS, rolling_metrics, with_metrics
 from closebook.operators.panel import last_rows
 from closebook.operators.quotes import first_quotes
 from closebook.operators.returns import staged_returns
@@ -23,6 +23,9 @@ def repair_metrics(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     An added price changes its own return and the next, and so the metrics of its own row and the
     20 after it. Those rows are returned, with ``is_new`` on the added ones. The prices are stored
     last: until then, a run that follows a stop finds the same rows to repair.
+
+    A metrics table that is missing is first built from the stored prices. A returns table is
+    repaired only if there is one.
     """
     warehouse.recover()
     load_id = new_load_id("repair")
@@ -30,6 +33,9 @@ def repair_metrics(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     def repair(asset_class: str) -> DataFrame:
         prices = warehouse.prices(asset_class)
         returns, metrics = warehouse.returns(asset_class), warehouse.metrics(asset_class)
+        if not metrics.is_built():
+            metrics.overwrite(rolling_metrics(staged_returns(prices.read(), keys=["ticker"])))
+
         offered = as_prices(first_quotes(of_class(quotes, asset_class)), load_id)
         added = materialize(prices.without(offered, prices.read()))
         repaired = materialize(_affected_rows(prices, added).withColumn("type", F.lit(asset_class)))
@@ -38,7 +44,7 @@ def repair_metrics(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
             with_mean = new.where(F.col("rolling_avg_mo").isNotNull())
             return metrics.without(stored, new).unionByName(with_mean)
 
-        if returns.exists():
+        if returns.is_built():
             returns.upsert(repaired)
         metrics.merge(repaired, replace_metrics)
         prices.append(added)

@@ -13,7 +13,6 @@ from closebook.queries.inputs import AS_OF_DATE, empty_warehouse, working_copy
 from closebook.runtime import scratch_dir
 from closebook.schemas import PRICE_KEY, SERIES_KEY
 from closebook.sources.dataset import Dataset
-from closebook.sources.warehouse import of_class
 
 
 def staged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +69,6 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_metrics_after_late_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric rows that are recomputed when all landed quotes are added to the stored prices."""
     data = Dataset(spark, data_dir)
-    warehouse = working_copy(data)
-
-    def build_metrics(asset_class: str) -> None:
-        staged = returns.staged_returns(of_class(data.stored_prices(), asset_class))
-        warehouse.metrics(asset_class).overwrite(metrics.rolling_metrics(staged))
-
-    warehouse.for_each_class(build_metrics)
-    return repair_metrics(warehouse, data.landed_quotes()).select(
+    return repair_metrics(working_copy(data), data.landed_quotes()).select(
         *PRICE_KEY, "is_new", "daily_return", "rolling_avg_mo", "rolling_volatility_mo"
     )

@@ -48,7 +48,7 @@ def by_day(name: str) -> Partitioning:
 
 
 def by_hash(name: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", "int", f"pmod(hash({name}), {buckets})")
+    return Partitioning("bucket", "int", f"pmod(hash({name}), {buckets})", narrow=True)
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,10 @@ class Table:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
+    def is_built(self) -> bool:
+        """Whether a write has run to its end. An overwrite that was stopped leaves this false."""
+        return (Location(self.spark, self.path) / "_SUCCESS").exists()
+
     def create(self) -> None:
         """Create the table with its columns and no rows, unless it exists."""
         if not self.exists():

@@ -49,8 +49,15 @@ class Warehouse:
 
     def stored_prices(self) -> DataFrame:
         """The prices of both asset classes, told apart by ``type``."""
+        if not any(self.prices(name).exists() for name in ASSET_CLASSES):
+            raise FileNotFoundError(f"There are no price tables in {self.path}.")
         return stack_classes({name: self.prices(name).read() for name in ASSET_CLASSES})
 
+    def price_history(self) -> DataFrame:
+        """The prices as the analytics read them. No day is repeated, so ``row_id`` has no work."""
+        closes = self.stored_prices().withColumnRenamed("price", "close")
+        return closes.select(F.lit(0).alias("row_id"), "type", "timestamp", "ticker", "close")
+
     def stored_returns(self) -> DataFrame:
         return stack(self.returns(name).read() for name in ASSET_CLASSES)
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.operators.bursts import QUIET_SECONDS, arrival_bursts
@@ -39,6 +39,7 @@ def load_landed_quotes(
     def on_batch(quotes: DataFrame, batch_id: int) -> None:
         _store(warehouse, as_prices(first_quotes(quotes), QUOTE_STREAM))
 
+    warehouse.create()
     quotes = accepted_quotes(downloads, histories, catalog)
     run_batches(quotes, f"{warehouse.path}/_checkpoints/{QUOTE_STREAM}", on_batch, mode)
 
@@ -93,19 +94,22 @@ class _QuietRefresh:
     def on_batch(self, messages: DataFrame, batch_id: int) -> None:
         if batch_id == self._progress.refreshed_batch:
             return
-        bursts = arrival_bursts(messages, [], self._quiet_seconds)
-        summary = bursts.agg(F.count("*"), F.min("first_arrival"), F.max("last_arrival"))
-        count, first, last = summary.first()
-        if not count:
+        days = self._arrivals_per_day(messages)
+        if not days:
             return
         _store(self._warehouse, _first_ticks(widened(messages), self._catalog))
 
-        heard = datetime.fromisoformat(self._progress.last_arrival or first.isoformat())
+        has_paused, heard = False, self._progress.last_arrival
+        newest = datetime.fromisoformat(heard) if heard else days[0].first_arrival
+        for day in days:
+            silence = (day.first_arrival - newest).total_seconds()
+            has_paused |= day.n_bursts > 1 or silence > self._quiet_seconds
+            newest = max(newest, day.last_arrival)
+        # A repeated batch can no longer tell whether a pause came before it.
         is_repeat = batch_id == self._progress.received_batch
-        self._progress.received_batch = batch_id
-        self._progress.last_arrival = max(heard, last).isoformat()
+        self._progress.received_batch, self._progress.last_arrival = batch_id, newest.isoformat()
         self._save()
-        if is_repeat or count > 1 or first - heard > timedelta(seconds=self._quiet_seconds):
+        if has_paused or is_repeat:
             self.refresh_if_due()
 
     def refresh_if_due(self) -> None:
@@ -116,6 +120,17 @@ class _QuietRefresh:
             self._progress.last_arrival = None
             self._save()
 
+    def _arrivals_per_day(self, messages: DataFrame) -> list[Row]:
+        """A summary of each day of a batch, in order and over all topics together."""
+        dated = messages.withColumn("day", F.col("arrived_at").cast("date"))
+        days = arrival_bursts(dated, ["day"], self._quiet_seconds).groupBy("day")
+        summaries = days.agg(
+            F.count("*").alias("n_bursts"),
+            F.min("first_arrival").alias("first_arrival"),
+            F.max("last_arrival").alias("last_arrival"),
+        )
+        return sorted(summaries.collect())
+
     def _save(self) -> None:
         self._file.write_text(json.dumps(asdict(self._progress)))
 

@@ -15,6 +15,9 @@ from closebook.operators.bursts import QUIET_SECONDS
 _POLL_SECONDS = 0.2
 _STOP_GRACE_SECONDS = 60
 
+# Without this, a small batch that is cached would write one file per shuffle partition.
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class RunMode:
@@ -48,6 +51,8 @@ def run_batches(
     timer = _SilenceTimer(quiet_seconds, on_silence or (lambda: None))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch has a session of its own, so this does not change the caller's.
+        batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, "true")
         with timer.busy:
             on_batch(batch, batch_id)
             timer.rearm()

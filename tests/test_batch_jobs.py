@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.operators.metrics import rolling_metrics
+from closebook.operators.quotes import as_index_download, ingest_index_quotes
 from closebook.operators.returns import staged_returns
 from closebook.plans import export, load, publish, refresh, repair
 from closebook.plans.checks import store_outcome
@@ -23,6 +24,7 @@ from closebook.queries import (
     reporting_sql,
 )
 from closebook.queries.inputs import AS_OF_DATE, empty_warehouse, working_copy
+from closebook.sources.catalog import starter_catalog
 from closebook.sources.channels import FolderChannel
 from closebook.sources.dataset import Dataset
 from closebook.sources.table import Table
@@ -70,6 +72,20 @@ def test_each_table_gets_its_own_lookback_and_all_of_it_is_published(spark, data
     )
 
 
+def test_a_download_with_a_column_per_ticker_can_be_ingested(spark):
+    schema = "timestamp string, `STX40.JO` double, `^FTSE` double, new int"
+    closes = spark.createDataFrame([("2025-01-06", 1.5, None, 2)], schema)
+    quotes = ingest_index_quotes(as_index_download(closes, fetch_id=1), starter_catalog(spark))
+    assert_rows(
+        quotes.select("timestamp", "ticker", "country", "price", "status"),
+        [
+            (day(0), "STX40.JO", "South Africa", 1.5, "accepted"),
+            (day(0), "^FTSE", "UK", None, "no_close"),
+            (day(0), "new", None, 2.0, "unlisted"),
+        ],
+    )
+
+
 def test_a_load_finishes_without_its_channel(spark, data, tmp_path, caplog):
     (tmp_path / "file").touch()
     warehouse, unusable = empty_warehouse(data), FolderChannel(f"{tmp_path}/file/messages")

@@ -50,13 +50,18 @@ def test_from_landed_quotes_to_the_report(spark, awkward_dir, tmp_path, caplog):
     assert run(f"refresh {warehouse}") == 1
     assert "stg_index_returns: accepted_range on daily_return has" in caplog.text
 
-    assert run(f"export {data} --exports {tmp_path}/csv") == 0
+    assert run(f"export {warehouse} --exports {tmp_path}/csv") == 0
     assert run(f"report {data} --exports {tmp_path}/csv --out {tmp_path}/report") == 0
     assert run(f"matrix {data} --out {tmp_path}/report") == 0
     for name in ("scorecard", "returns_matrix", "returns_matrix_labels"):
         assert not spark.read.parquet(f"{tmp_path}/report/{name}").isEmpty()
 
 
+def test_a_mistyped_warehouse_does_not_pass_its_checks(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run(f"refresh --warehouse {tmp_path}/mistyped")
+
+
 def test_a_job_needs_its_paths(capsys):
     with pytest.raises(SystemExit):
         run("refresh")

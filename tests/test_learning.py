@@ -150,6 +150,13 @@ def test_planted_bad_prints_rank_first(spark):
     assert set(values(scored, "row_id")) == set(range(400)) - {360}
 
 
+def test_a_wrong_stored_close_does_not_condemn_a_days_only_tick(spark):
+    ticks = [(n, str(day(n)), "A", 100.0, 0.0, "index") for n in range(1, 40)]
+    closes = history(spark, {"A": [100, 1000] + [100] * 38}).withColumnRenamed("close", "price")
+    scored = score_suspect_ticks(table(spark, "raw_prices", ticks), closes)
+    assert not any(values(scored, "is_suspect"))
+
+
 def test_few_ticks_of_the_data_are_suspect(spark, data_dir):
     frame = learned.score_suspect_ticks(spark, data_dir).toPandas()
     assert frame.row_id.is_unique and np.isfinite(frame.score).all()

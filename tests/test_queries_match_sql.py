@@ -1,33 +1,56 @@
 """Each query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from closebook.operators.slicing import SLICE_ROWS_SETTING
-from tests.support import all_queries, assert_matches_sql, sql_of
+from tests.support import all_queries, assert_rows, run_sql, sql_of
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
+# Makes small data take the paths of large data: series are cut, and joins are shuffled.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-def compare(spark, name, data_dir):
-    query = QUERIES[name]
-    return assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
 
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir, empty_dir):
+    return {"sample": f"{data_root}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_data(spark, data_root, name):
-    assert compare(spark, name, f"{data_root}/sf0.01"), "two empty results prove nothing"
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The columns and rows of each selected case. One leaves most cores idle, so several run."""
+    strained = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        strained.conf.set(key, value)
+
+    def run(name, data):
+        rows = QUERIES[name](strained if data == "awkward" else spark, folders[data])
+        return rows.dtypes, rows.collect()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_series_cut_and_no_broadcasts(spark, configure, awkward_dir, name):
-    configure({SLICE_ROWS_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
-    assert compare(spark, name, awkward_dir), "two empty results prove nothing"
+def test_a_query_matches_its_sql(results, folders, name, data):
+    dtypes, rows = results[name, data].result()
+    expected_dtypes, expected = run_sql(folders[data], sql_of(QUERIES[name]))
+    assert expected, "two empty results prove nothing"
+    assert dtypes == expected_dtypes
+    assert_rows(rows, expected)
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
+def test_empty_tables_give_no_rows_and_no_failures(results, name, data):
+    _, rows = results[name, data].result()
     if name == "refresh_warehouse":
         assert [row.failures for row in rows] == [0] * 22
     else:
