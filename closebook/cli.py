@@ -59,8 +59,8 @@ _OPTIONS = {
 
 def bootstrap(spark: SparkSession, args: Namespace) -> int:
     """Create the warehouse, load 90 days of quotes, build the models and check them."""
-    warehouse, quotes = Warehouse(spark, args.warehouse), _quotes(spark, args)
-    return _status(bootstrap_warehouse(warehouse, quotes, _as_of(args), _channel(args)))
+    warehouse, fetch = Warehouse(spark, args.warehouse), Dataset(spark, args.data).landed_quotes
+    return _status(bootstrap_warehouse(warehouse, fetch, _as_of(args), _channel(args)))
 
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
@@ -74,8 +74,8 @@ def import_tables(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Add the last days' closes to the price tables, and publish them."""
-    warehouse, quotes = Warehouse(spark, args.warehouse), _quotes(spark, args)
-    load_prices(warehouse, quotes, _as_of(args), args.backfill, _channel(args))
+    warehouse, fetch = Warehouse(spark, args.warehouse), Dataset(spark, args.data).landed_quotes
+    load_prices(warehouse, fetch, _as_of(args), args.backfill, _channel(args))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> int:

@@ -129,6 +129,7 @@ def _is_one_object(value: Column) -> Column:
         ends_there = (F.size(items) == 2) & (F.get(items, 1)["_end"] == marker)
         return ends_there.eqNullSafe(True) & F.get(items, 0).isNotNull()
 
+    # Passing the result to a lambda lets it be used three times but parsed once.
     return F.exists(F.array(parsed), is_as_marked)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from uuid import uuid4
@@ -25,6 +26,9 @@ logger = logging.getLogger(__name__)
 DAILY_LOOKBACK_DAYS = 3
 BACKFILL_LOOKBACK_DAYS = 90
 
+# Gives the accepted quotes from a day on, as Dataset.landed_quotes does.
+Fetch = Callable[[date], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -37,7 +41,7 @@ class LoadResult:
 
 def load_prices(
     warehouse: Warehouse,
-    quotes: DataFrame,
+    fetch: Fetch,
     as_of: date,
     backfill: bool = False,
     channel: Channel | None = None,
@@ -49,7 +53,7 @@ def load_prices(
     does not fail the load. Running it again, also after a stop, adds only what is still absent.
     """
     warehouse.recover()
-    load_id, timestamp = new_load_id("load"), F.col("timestamp")
+    load_id = new_load_id("load")
     end = as_of + timedelta(days=1)
 
     def first_day(asset_class: str) -> date:
@@ -57,11 +61,8 @@ def load_prices(
         return end - timedelta(days=BACKFILL_LOOKBACK_DAYS if is_long else DAILY_LOOKBACK_DAYS)
 
     starts = warehouse.for_each_class(first_day)
-    due = stack(
-        of_class(quotes, name).where(timestamp >= timestamp_literal(start))
-        for name, start in starts.items()
-    )
-    with cached(due.where(timestamp < timestamp_literal(end))) as fetched:
+    due = stack(of_class(fetch(start), name) for name, start in starts.items())
+    with cached(due.where(F.col("timestamp") < timestamp_literal(end))) as fetched:
         counts = dict(fetched.groupBy("type").count().collect())
         n_fetched = {warehouse.prices(name).name: counts.get(name, 0) for name in ASSET_CLASSES}
         logger.info("Fetched rows per table: %s", n_fetched)

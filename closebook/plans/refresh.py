@@ -12,7 +12,7 @@ from closebook.operators.metrics import rolling_metrics
 from closebook.operators.panel import Panel
 from closebook.operators.returns import MAX_PLAUSIBLE_RETURN, staged_returns
 from closebook.plans.checks import write_report
-from closebook.plans.load import load_prices
+from closebook.plans.load import Fetch, load_prices
 from closebook.schemas import ASSET_CLASSES
 from closebook.sources.channels import Channel
 from closebook.sources.warehouse import Warehouse, of_class
@@ -68,12 +68,12 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
 
 
 def bootstrap_warehouse(
-    warehouse: Warehouse, quotes: DataFrame, as_of: date, channel: Channel | None = None
+    warehouse: Warehouse, fetch: Fetch, as_of: date, channel: Channel | None = None
 ) -> DataFrame:
     """The first run: create the price tables if missing, load 90 days, refresh and check.
 
     The load is a backfill, so that a run which finds half-filled tables still completes them.
     """
     warehouse.create()
-    load_prices(warehouse, quotes, as_of, backfill=True, channel=channel)
+    load_prices(warehouse, fetch, as_of, backfill=True, channel=channel)
     return refresh_warehouse(warehouse)

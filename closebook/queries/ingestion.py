@@ -66,7 +66,7 @@ def publish_latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prices_after_load(data: Dataset, backfill: bool) -> DataFrame:
     warehouse, channel = working_copy(data), _new_channel(data.spark)
-    result = load.load_prices(warehouse, data.landed_quotes(), AS_OF_DATE, backfill, channel)
+    result = load.load_prices(warehouse, data.landed_quotes, AS_OF_DATE, backfill, channel)
     is_new = (F.col("loaded_by") == result.load_id).alias("is_new")
     return warehouse.stored_prices().select(*PRICE_KEY, "name", "country", "price", is_new)
 

@@ -50,7 +50,7 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' newest price and metrics after a first run into an empty warehouse."""
     data = Dataset(spark, data_dir)
     warehouse = empty_warehouse(data)
-    refresh.bootstrap_warehouse(warehouse, data.landed_quotes(), AS_OF_DATE)
+    refresh.bootstrap_warehouse(warehouse, data.landed_quotes, AS_OF_DATE)
     newest = (
         warehouse.stored_returns()
         .groupBy(*SERIES_KEY)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closebook.functions.temporal import timestamp_literal
 from closebook.operators.joins import stack_classes
 from closebook.operators.quotes import accepted_quotes
 from closebook.schemas import ASSET_CLASSES, TABLES
@@ -38,9 +41,13 @@ class Dataset:
         has_own = Location(self.spark, f"{self.path}/instruments{_SUFFIX}").exists()
         return self.table("instruments") if has_own else starter_catalog(self.spark)
 
-    def landed_quotes(self) -> DataFrame:
-        """The accepted quotes of all index and commodity downloads."""
+    def landed_quotes(self, since: date | None = None) -> DataFrame:
+        """The accepted quotes of all index and commodity downloads, or those from a day on."""
         downloads, histories = self.table("index_quotes"), self.table("commodity_quotes")
+        if since:
+            downloads = downloads.where(F.col("timestamp") >= timestamp_literal(since))
+            # Valid times sort as text, and only a filter on the text lets Parquet skip old data.
+            histories = histories.where(F.col("quote_time") >= since.isoformat())
         return accepted_quotes(downloads, histories, self.catalog())
 
     def stored_prices(self) -> DataFrame:

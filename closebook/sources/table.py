@@ -96,7 +96,7 @@ class Table:
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` would fall into."""
-        return self.read(self._is_among(self._partitions_of(rows)))
+        return self._read_partitions(self._partitions_of(rows))
 
     def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """``rows`` less those whose key is among ``others``."""
@@ -160,7 +160,7 @@ class Table:
         elif batch_id is None or self._last_batch.read_text() != str(batch_id):
             with cached(rows):
                 if partitions := self._partitions_of(rows):
-                    combined = combine(self.read(self._is_among(partitions)), rows)
+                    combined = combine(self._read_partitions(partitions), rows)
                     self._replace(partitions, combined, batch_id)
 
     def compact(self, partitions: Column | None = None) -> None:
@@ -208,15 +208,17 @@ class Table:
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The folders that the rows belong in: no more than the table will have."""
-        folders = rows.select(self._folder_of(F.expr(self.partitioning.expression))).distinct()
-        return [folder for (folder,) in folders.collect()]
-
-    def _is_among(self, partitions: list[str]) -> Column:
-        return self._folder_of(F.col(self.partitioning.name)).isin(partitions)
-
-    def _folder_of(self, value: Column) -> Column:
-        text = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
-        return F.concat(F.lit(f"{self.partitioning.name}="), text)
+        values = rows.select(F.expr(self.partitioning.expression).alias("value")).distinct()
+        texts = values.select(F.col("value").cast("string")).fillna(_NULL_PARTITION)
+        return [f"{self.partitioning.name}={text}" for (text,) in texts.collect()]
+
+    def _read_partitions(self, folders: list[str]) -> DataFrame:
+        """Read by path, which spares each micro-batch a listing of all the table's files."""
+        table = Location(self.spark, self.path)
+        paths = [f"{self.path}/{name}" for name in folders if (table / name).exists()]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         name = self.partitioning.name

@@ -46,6 +46,10 @@ def quotes_on(spark, days, asset_class="index", name="Name", price=None):
     return spark.createDataFrame(rows, QUOTES)
 
 
+def fetching(quotes):
+    return lambda since: quotes.where(F.col("timestamp").cast("date") >= since)
+
+
 def prices_of(warehouse):
     return warehouse.stored_prices().drop("loaded_by", "source_id").collect()
 
@@ -61,7 +65,7 @@ def test_each_table_gets_its_own_lookback_and_all_of_it_is_published(spark, data
     warehouse.import_prices(quotes_on(spark, [99], price=1.0))
     quotes = quotes_on(spark, range(110)).union(quotes_on(spark, range(110), "commodity"))
 
-    result = load.load_prices(warehouse, quotes, day(100).date(), channel=channel)
+    result = load.load_prices(warehouse, fetching(quotes), day(100).date(), channel=channel)
     assert result.n_fetched == {"raw_index_prices": 3, "raw_commodity_prices": 90}
     assert result.was_published
     sent = channel.read(spark).groupBy("topic").count()
@@ -89,21 +93,22 @@ def test_a_download_with_a_column_per_ticker_can_be_ingested(spark):
 def test_a_load_finishes_without_its_channel(spark, data, tmp_path, caplog):
     (tmp_path / "file").touch()
     warehouse, unusable = empty_warehouse(data), FolderChannel(f"{tmp_path}/file/messages")
-    result = load.load_prices(warehouse, quotes_on(spark, [0]), day(0).date(), channel=unusable)
+    fetch = fetching(quotes_on(spark, [0]))
+    result = load.load_prices(warehouse, fetch, day(0).date(), channel=unusable)
     assert not result.was_published and "Could not publish" in caplog.text
     assert warehouse.stored_prices().count() == 1
 
 
 def test_a_stopped_bootstrap_ends_in_the_same_tables(data, stop_once):
-    quotes, whole, stopped = data.landed_quotes(), empty_warehouse(data), empty_warehouse(data)
-    report = refresh.bootstrap_warehouse(whole, quotes, AS_OF_DATE)
+    fetch, whole, stopped = data.landed_quotes, empty_warehouse(data), empty_warehouse(data)
+    report = refresh.bootstrap_warehouse(whole, fetch, AS_OF_DATE)
 
     stopped.create()
-    load.load_prices(stopped, quotes.where(F.dayofmonth("timestamp") < 9), AS_OF_DATE)
+    load.load_prices(stopped, fetching(fetch().where(F.dayofmonth("timestamp") < 9)), AS_OF_DATE)
     stop_once(Table, "overwrite", call=3)
     with pytest.raises(Stopped):
-        refresh.bootstrap_warehouse(stopped, quotes, AS_OF_DATE)
-    assert_rows(refresh.bootstrap_warehouse(stopped, quotes, AS_OF_DATE), report)
+        refresh.bootstrap_warehouse(stopped, fetch, AS_OF_DATE)
+    assert_rows(refresh.bootstrap_warehouse(stopped, fetch, AS_OF_DATE), report)
     assert_rows(prices_of(stopped), prices_of(whole))
     assert_models_are_current(stopped)
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small data would never show in the results."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from closebook import runtime
 from closebook.operators.catalog import classify_assets
 from closebook.operators.joins import with_group_totals
+from closebook.sources.dataset import Dataset
 from tests.support import all_queries, final_plan
 
 QUERIES = all_queries()
@@ -49,6 +51,12 @@ def test_scans_read_only_what_they_need(plan_of):
     assert "PushedFilters: [Or(LessThan(daily_return,-0.5)" in plan_of("check_accepted_range")
 
 
+def test_the_lookback_of_a_load_reaches_both_scans(spark, data_root):
+    plan = final_plan(Dataset(spark, f"{data_root}/sf0.001").landed_quotes(date(2025, 6, 25)))
+    assert "GreaterThanOrEqual(timestamp,2025-06-25" in plan
+    assert "GreaterThanOrEqual(quote_time,2025-06-25" in plan
+
+
 @pytest.mark.parametrize("join", ["catalog", "group totals"])
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, configure, join):
     configure(
