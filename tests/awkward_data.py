@@ -10,13 +10,10 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from closebook.schemas import TABLES
-from tests.support import INF, NAN
+from tests.support import INF, NAN, to_arrow
 
 HOT = "^HOT"
 INDICES = [HOT, "^A", "^a", "^A ", "X.Y", 'q,"r"', "two\nlines", "", "é", "\U0001f4c8", "～"]
@@ -59,12 +56,10 @@ def write_dataset(folder, tables, files=3):
 
 
 def write_part(folder, name, part, rows):
-    schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
-    records = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     # A stream may be watching, so the file gets its visible name only once it is complete.
-    pq.write_table(records, path / ".landing")
+    pq.write_table(to_arrow(rows, TABLES[name]), path / ".landing")
     (path / ".landing").rename(path / f"part-{part}.parquet")
 
 

@@ -15,8 +15,6 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # No test runs long enough to repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -7,6 +7,9 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from closebook.schemas import TABLES
 
@@ -97,9 +100,19 @@ def day(number, **time_of_day):
     return datetime(2025, 1, 6) + timedelta(days=number, **time_of_day)
 
 
+def to_arrow(rows, schema):
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def rows_of(spark, rows, schema):
+    """Rows held in the JVM. From a list, every scan of them would go through Python workers."""
+    return spark.createDataFrame(to_arrow(rows, schema), StructType.fromDDL(schema))
+
+
 def table(spark, name, rows):
     """Rows in the schema of one of the input tables."""
-    return spark.createDataFrame(rows, TABLES[name])
+    return rows_of(spark, rows, TABLES[name])
 
 
 def history(spark, closes, asset_class="index"):

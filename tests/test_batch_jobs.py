@@ -28,7 +28,7 @@ from closebook.sources.catalog import starter_catalog
 from closebook.sources.channels import FolderChannel
 from closebook.sources.dataset import Dataset
 from closebook.sources.table import Table
-from tests.support import Stopped, assert_matches_sql, assert_rows, day, run_sql, values
+from tests.support import Stopped, assert_matches_sql, assert_rows, day, rows_of, run_sql, values
 
 QUOTES = (
     "type string, ticker string, timestamp timestamp_ntz, name string, country string, "
@@ -43,7 +43,7 @@ def data(spark, awkward_dir):
 
 def quotes_on(spark, days, asset_class="index", name="Name", price=None):
     rows = [(asset_class, "A", day(n), name, None, price or 100.0 + n % 7, 1) for n in days]
-    return spark.createDataFrame(rows, QUOTES)
+    return rows_of(spark, rows, QUOTES)
 
 
 def fetching(quotes):
@@ -78,7 +78,7 @@ def test_each_table_gets_its_own_lookback_and_all_of_it_is_published(spark, data
 
 def test_a_download_with_a_column_per_ticker_can_be_ingested(spark):
     schema = "timestamp string, `STX40.JO` double, `^FTSE` double, new int"
-    closes = spark.createDataFrame([("2025-01-06", 1.5, None, 2)], schema)
+    closes = rows_of(spark, [("2025-01-06", 1.5, None, 2)], schema)
     quotes = ingest_index_quotes(as_index_download(closes, fetch_id=1), starter_catalog(spark))
     assert_rows(
         quotes.select("timestamp", "ticker", "country", "price", "status"),
@@ -232,7 +232,7 @@ def test_ticks_are_published_from_files_read_in_pieces(spark, data, configure, t
 
 
 def test_failures_are_the_rows_of_a_check_or_the_sum_of_their_weights(spark, tmp_path, caplog):
-    rows = spark.createDataFrame([(2,), (None,), (5,)], "weight bigint")
+    rows = rows_of(spark, [(2,), (None,), (5,)], "weight bigint")
     assert store_outcome("sizes", rows, f"{tmp_path}/check").failures == 3
     assert store_outcome("sizes", rows.limit(0), f"{tmp_path}/check").failures == 0
     assert store_outcome("sizes", rows, f"{tmp_path}/check", "weight").failures == 7

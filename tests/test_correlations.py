@@ -15,7 +15,7 @@ from closebook.operators.similar_pairs import approx_correlated_pairs, plan_hash
 from closebook.queries import correlations
 from closebook.queries.correlations_sql import ALL_CORRELATED_PAIRS
 from closebook.queries.inputs_sql import HISTORY
-from tests.support import assert_rows, day, run_sql
+from tests.support import assert_rows, day, rows_of, run_sql
 
 TILINGS = [TileSize(), TileSize(series=4), TileSize(series=4, times=16)]
 EDGES = "type string, ticker_a string, ticker_b string, cost int"
@@ -30,7 +30,7 @@ def panel_of(spark, **classes):
         for number, value in enumerate(series)
     ]
     schema = "type string, ticker string, timestamp timestamp_ntz, daily_return double"
-    return Panel.of(spark.createDataFrame(rows, schema))
+    return Panel.of(rows_of(spark, rows, schema))
 
 
 def ragged_returns(tickers, days, seed=0):
@@ -143,13 +143,13 @@ def test_forest_and_components_with_and_without_distributed_steps(spark, task_ed
     edges = chain + [("commodity", a, b, generator.randrange(4)) for a, b in pairs]
     forest, trees = kruskal(sorted(edges, key=lambda edge: (edge[3], *edge[1:3])))
 
-    rows = spark.createDataFrame(edges, EDGES)
+    rows = rows_of(spark, edges, EDGES)
     assert_rows(graph.spanning_forest(rows, ["cost", "ticker_a", "ticker_b"], task_edges), forest)
 
     nodes = list(itertools.product(["index", "commodity"], names))
     members = {node: trees.get(node, {node}) for node in nodes}
     components = graph.connected_components(
-        spark.createDataFrame(nodes, "type string, ticker string"), rows, task_edges
+        rows_of(spark, nodes, "type string, ticker string"), rows, task_edges
     )
     assert_rows(components, [(*node, min(tree)[1], len(tree)) for node, tree in members.items()])
 

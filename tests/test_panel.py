@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closebook.functions.columns import nulls_last
 from closebook.operators.panel import Panel
 from closebook.operators.slicing import SLICE_ROWS_SETTING
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, rows_of
 
 SCHEMA = "key string, at bigint, value bigint"
 
@@ -32,7 +32,7 @@ def skewed_rows():
 
 
 def panel_of(spark, rows, keys=("key",)):
-    return Panel.of(spark.createDataFrame(rows, SCHEMA), keys, ["at"])
+    return Panel.of(rows_of(spark, rows, SCHEMA), keys, ["at"])
 
 
 def brute_force(rows, derive):
@@ -110,7 +110,7 @@ def test_first_of_ties(spark, either_way, copies):
 
 def test_nulls_can_be_ordered_last(spark, either_way):
     rows = [("a", value if value < 100 else None, value) for value in range(300)]
-    panel = Panel.of(spark.createDataFrame(rows, SCHEMA), ["key"], [*nulls_last("at"), "value"])
+    panel = Panel.of(rows_of(spark, rows, SCHEMA), ["key"], [*nulls_last("at"), "value"])
     following = panel.with_next("after", "value").rows.select("value", "after")
     assert_rows(following, [(value, value + 1 if value < 299 else None) for value in range(300)])
 

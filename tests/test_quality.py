@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from closebook.operators import quality, reconcile
 from closebook.operators.check_suite import Check, quality_report
-from tests.support import INF, NAN, assert_rows, day, values
+from tests.support import INF, NAN, assert_rows, day, rows_of, values
 
 
 @pytest.fixture
 def numbers(spark):
-    return lambda *given: spark.createDataFrame([(value,) for value in given], "x double")
+    return lambda *given: rows_of(spark, [(value,) for value in given], "x double")
 
 
 def test_ranges_may_be_open_exclusive_or_bounded_by_a_column(numbers):
@@ -38,13 +38,13 @@ def test_proportions_have_two_inclusive_bounds(numbers):
 
 
 def test_spaces_count_as_empty_only_when_trimmed(spark):
-    rows = spark.createDataFrame([("",), (" ",), ("\t",), (None,)], "`a.b` string")
+    rows = rows_of(spark, [("",), (" ",), ("\t",), (None,)], "`a.b` string")
     assert values(quality.not_empty_string(rows, "a.b"), "a.b") == ["", " "]
     assert values(quality.not_empty_string(rows, "a.b", trim_spaces=False), "a.b") == [""]
 
 
 def test_recency_can_ignore_the_time_of_day(spark):
-    rows = spark.createDataFrame([(day(0, hours=9),)], "at timestamp_ntz")
+    rows = rows_of(spark, [(day(0, hours=9),)], "at timestamp_ntz")
     as_of = day(1, hours=17)
     assert_rows(quality.recency(rows, "at", as_of, 1), [(day(0, hours=9), day(0, hours=17))])
     assert quality.recency(rows, "at", as_of, 1, ignore_time_of_day=True).isEmpty()
@@ -53,7 +53,7 @@ def test_recency_can_ignore_the_time_of_day(spark):
 
 
 def test_sequences_of_numbers_and_times(spark):
-    rows = spark.createDataFrame([(n, day(n)) for n in (6, 0, 2, 8)], "n int, at timestamp_ntz")
+    rows = rows_of(spark, [(n, day(n)) for n in (6, 0, 2, 8)], "n int, at timestamp_ntz")
     assert values(quality.sequential_values(rows, "n", step=2), "n") == [6]
     assert values(quality.sequential_values(rows, "at", step=48, unit="hour"), "n") == [6]
 
@@ -68,7 +68,7 @@ def test_sequences_of_numbers_and_times(spark):
     ],
 )
 def test_range_rules(spark, options, failing):
-    rows = spark.createDataFrame([(0, 2), (2, 4), (5, 5)], "low int, high int")
+    rows = rows_of(spark, [(0, 2), (2, 4), (5, 5)], "low int, high int")
     assert values(quality.exclusive_ranges(rows, "low", "high", **options), "low") == failing
 
 
@@ -92,8 +92,8 @@ def test_a_suite_counts_rows_or_distinct_values_against_thresholds(numbers):
 
 
 def test_table_diff_options(spark):
-    a = spark.createDataFrame([(None, 1.00001, "a")] * 2, "id int, x double, note string")
-    b = spark.createDataFrame([("b", 1.00002, None)], "note string, X double, id int")
+    a = rows_of(spark, [(None, 1.00001, "a")] * 2, "id int, x double, note string")
+    b = rows_of(spark, [("b", 1.00002, None)], "note string, X double, id int")
     assert reconcile.table_diff(a, b, exclude=["NOTE"], places=4).isEmpty()
     assert_rows(
         reconcile.table_diff(a, b, compare=["x"], places=8),

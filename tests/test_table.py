@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.sources.table import Table
-from tests.support import Stopped, assert_rows, day
+from tests.support import Stopped, assert_rows, day, rows_of
 
 SCHEMA = "ticker string, timestamp timestamp_ntz, n bigint"
 JANUARY, FEBRUARY, MARCH = day(0), day(30), day(60)
@@ -18,7 +18,7 @@ STORED = [("b", JANUARY, 1), ("a", JANUARY, 2), ("a", FEBRUARY, 3)]
 
 @pytest.fixture
 def rows(spark):
-    return lambda *given: spark.createDataFrame(given, SCHEMA).coalesce(1)
+    return lambda *given: rows_of(spark, given, SCHEMA).coalesce(1)
 
 
 @pytest.fixture

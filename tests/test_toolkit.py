@@ -11,13 +11,13 @@ from closebook.operators import enrich, reshape, spines
 from closebook.queries import toolkit
 from closebook.queries.toolkit_sql import EXACT_FEED_CARDINALITY
 from closebook.sources.dataset import Dataset, catalog_tables_like
-from tests.support import assert_rows, run_sql, values
+from tests.support import assert_rows, rows_of, run_sql, values
 
 
 @pytest.fixture
 def shirts(spark):
     rows = [("S", "red", 1), ("S", "red", 1), ("S", "50% blue's", 3), ("M", "red", 4)]
-    return spark.createDataFrame(rows, "size string, colour string, stock int")
+    return rows_of(spark, rows, "size string, colour string, stock int")
 
 
 def test_pivots_count_by_default_and_can_aggregate_anything(shirts):
@@ -34,7 +34,7 @@ def test_pivots_count_by_default_and_can_aggregate_anything(shirts):
 
 
 def test_unpivoting_to_text_keeps_nulls(spark):
-    rows = spark.createDataFrame([(1, True, None, 0)], "id int, ok boolean, `a.b` date, junk int")
+    rows = rows_of(spark, [(1, True, None, 0)], "id int, ok boolean, `a.b` date, junk int")
     long = reshape.unpivot_columns(rows, keep=["id"], remove=["JUNK"], field_name="field")
     assert long.columns == ["id", "field", "value"]
     assert_rows(long, [(1, "ok", "true"), (1, "a.b", None)])
@@ -42,8 +42,8 @@ def test_unpivoting_to_text_keeps_nulls(spark):
 
 def test_stacked_columns_take_the_first_type_seen(spark):
     tables = {
-        "old": spark.createDataFrame([(1, "pi"), (0, "")], "id int, number string"),
-        "new": spark.createDataFrame([(7, 2, "red")], "NUMBER int, id int, colour string"),
+        "old": rows_of(spark, [(1, "pi"), (0, "")], "id int, number string"),
+        "new": rows_of(spark, [(7, 2, "red")], "NUMBER int, id int, colour string"),
     }
     stacked = reshape.union_tables(tables, where="id > 0")
     assert stacked.columns == ["source_relation", "id", "number", "colour"]
@@ -56,7 +56,7 @@ def test_stacked_columns_take_the_first_type_seen(spark):
 
 
 def test_deduplicating_puts_nulls_last_and_keeps_null_keys(spark):
-    rows = spark.createDataFrame([(None, None), (None, 2), ("a", None)], "key string, version int")
+    rows = rows_of(spark, [(None, None), (None, 2), ("a", None)], "key string, version int")
     assert_rows(reshape.deduplicate(rows, ["key"], ["version"]), [(None, 2), ("a", None)])
 
 
@@ -66,7 +66,7 @@ def test_all_values_can_be_ranked_by_any_aggregate(shirts):
 
 
 def test_surrogate_keys_can_read_null_as_empty(spark):
-    rows = spark.createDataFrame([(None,), ("",)], "text string")
+    rows = rows_of(spark, [(None,), ("",)], "text string")
     keyed = enrich.add_surrogate_key(rows, ["text"], "key", nulls_as_empty=True)
     assert len(set(values(keyed, "key"))) == 1
 
