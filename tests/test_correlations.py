@@ -122,6 +122,14 @@ def test_hashing_finds_nearly_all_strong_pairs_and_nothing_else(spark, tile):
     assert_rows(rows, [("index", a, b, *pearson(frame[a], frame[b])) for a, b in pairs])
 
 
+@pytest.mark.parametrize("moving", [0, 2])
+def test_hashing_copes_with_a_crowd_of_frozen_series(spark, moving):
+    frame = pd.DataFrame(np.zeros((70, 200))).add_prefix("T")
+    frame.iloc[:, :moving] += np.sin(np.arange(70))[:, None] * np.ones(moving)
+    found = approx_correlated_pairs(panel_of(spark, index=frame), cell_series=8)
+    assert_rows(found, [("index", "T0", "T1", 70, 1.0)] if moving else [])
+
+
 def test_hashing_work_grows_far_slower_than_the_number_of_pairs():
     small, large = (plan_hashing(cells, cosine=0.75, miss_rate=0.02) for cells in (1e2, 1e5))
     assert large.width**large.levels >= 1e5

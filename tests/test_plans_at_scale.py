@@ -1,13 +1,17 @@
 """Properties of the physical plans that small data would never show in the results."""
 
 import re
+import subprocess
+import sys
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from closebook import runtime
+from closebook.operators import kernels
 from closebook.operators.catalog import classify_assets
 from closebook.operators.joins import with_group_totals
 from closebook.sources.dataset import Dataset
@@ -78,6 +82,12 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     assert "skew=true" in final_plan(joined)
 
 
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    load = "import pickle, sys; sys.modules['closebook'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([kernels.tile_moments, kernels.thin_edges, kernels.PairFilter(1)])
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     rows = runtime.materialize(spark.range(3))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
