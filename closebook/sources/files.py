@@ -38,6 +38,14 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The full, escaped address, spelled as Spark spells that of a file it reads."""
+        return self._fs.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -70,7 +78,7 @@ class WorkFolder(Location):
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
