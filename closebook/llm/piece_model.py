@@ -15,13 +15,12 @@ import string
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 
-from closebook.llm.tasks import Memo, decode_utf8, ship_with_tasks
+from closebook.llm.tasks import decode_utf8, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -33,6 +32,7 @@ _BPE = 2
 
 _NO_PIECE = -1
 _LONGEST_REMEMBERED = 64
+_MOST_REMEMBERED = 500_000
 
 
 class Piece(NamedTuple):
@@ -65,20 +65,21 @@ class PieceModel:
         self.byte_ids = {
             self.surfaces[i][0]: i for i, piece in enumerate(self.pieces) if piece.kind == _BYTE
         }
+        # What has been worked out so far: by piece, by piece and the one before it, and by word.
+        self.stages: dict[int, list[_Stage]] = {}
+        self.may_follow: list[dict[int, bool]] = [{} for _ in self.pieces]
+        self.words: dict[str, bytes] = {}
         self.automaton = ahocorasick.Automaton()
         for text, i in ids.items():
-            may_follow = Memo(partial(self._are_compatible, right=i), capacity=1000)
-            self.automaton.add_word(text, (i, len(text), may_follow))
+            self.automaton.add_word(text, (i, len(text), self.may_follow[i]))
         self.automaton.make_automaton()
         self.word_pattern = _word_pattern(ids)
-        self.stages = Memo(self._merge_stages, capacity=len(self.pieces))
-        self.words = Memo(self._encode_word, capacity=500_000)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin or end ids. An empty text has none."""
         words = self.word_pattern.findall(self.prefix + text.replace(" ", SPACE) if text else "")
-        known, encode = self.words, self._encode_word
-        packed = [known[w] if len(w) <= _LONGEST_REMEMBERED else encode(w) for w in words]
+        known, encode = self.words.get, self._encode_word
+        packed = [known(word) or encode(word) for word in words]
         return np.frombuffer(b"".join(packed), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -102,7 +103,15 @@ class PieceModel:
                 end -= sizes[piece]
                 ids.append(piece)
         ids.reverse()
-        return ids.tobytes()
+        return self._remember(word, ids.tobytes())
+
+    def _remember(self, word: str, packed_ids: bytes) -> bytes:
+        if len(self.words) >= _MOST_REMEMBERED:
+            for known in (self.words, *self.may_follow):
+                known.clear()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self.words[word] = packed_ids
+        return packed_ids
 
     def _prefix_table(self, word: str) -> list[int]:
         """The last piece of the prefix of each length, unless it ends in an unknown character."""
@@ -110,7 +119,11 @@ class PieceModel:
         for at, match in self.automaton.iter(word):
             if at > settled:
                 piece, size, may_follow = match
-                if may_follow[last_pieces[at + 1 - size]]:
+                before = last_pieces[at + 1 - size]
+                fits = may_follow.get(before)
+                if fits is None:
+                    fits = may_follow[before] = self._are_compatible(before, piece)
+                if fits:
                     last_pieces[at + 1], settled = piece, at
         return last_pieces
 
@@ -119,9 +132,9 @@ class PieceModel:
 
         Of merges with the same score the leftmost comes first.
         """
-        if left == _NO_PIECE or not self.stages[right]:
-            return bool(self.stages[right])
-        lefts, rights = iter(self.stages[left]), iter(self.stages[right])
+        if left == _NO_PIECE or not self._stages_of(right):
+            return bool(self._stages_of(right))
+        lefts, rights = iter(self._stages_of(left)), iter(self._stages_of(right))
         before, after = next(lefts), next(rights)
         while True:
             across = self.scores.get(before.last + after.first, -math.inf)
@@ -134,6 +147,11 @@ class PieceModel:
             else:
                 after = next(rights)
 
+    def _stages_of(self, piece: int) -> list[_Stage]:
+        if piece not in self.stages:
+            self.stages[piece] = self._merge_stages(piece)
+        return self.stages[piece]
+
     def _merge_stages(self, piece: int) -> list[_Stage]:
         """How merging builds a piece from its characters. Empty if it never does."""
         symbols, stages = list(self.pieces[piece].text), []

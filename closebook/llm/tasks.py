@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -61,18 +61,3 @@ def decode_utf8(data: bytes) -> str:
         return data.decode()
     except UnicodeDecodeError:
         return _ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
-
-
-class Memo(dict):
-    """The results of a function by argument. It starts afresh when it holds ``capacity``."""
-
-    def __init__(self, function: Callable[[Any], Any], capacity: int):
-        super().__init__()
-        self.function = function
-        self.capacity = capacity
-
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= self.capacity:
-            self.clear()
-        result = self[key] = self.function(key)
-        return result
