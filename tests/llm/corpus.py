@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+
 from tests.support import rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -45,3 +47,11 @@ def documents(spark, texts):
 def in_id_order(rows):
     """The collected rows by their first column, with null first."""
     return sorted(rows.collect(), key=lambda row: (row[0] is not None, row[0]))
+
+
+def run_corpus_sql(folder, statement):
+    """The rows that DuckDB gives over a folder's documents and pages."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "pages"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        return connection.sql(statement).fetchall()

@@ -63,13 +63,14 @@ def test_literal_leaks_equal_those_of_comparing_every_pair(spark):
 
 def test_an_instruction_that_all_items_share_pairs_no_document_with_them(spark):
     texts = [f"{prose(0, 12)} {prose(seed, 60)}".lower() for seed in range(1, 30)]
-    seeds = decontamination._seeds(decontamination._item_windows(benchmark(spark, texts), LeakRule()))
+    items = decontamination._item_windows(benchmark(spark, texts), LeakRule())
+    seeds = decontamination._seeds(items)
     assert max(row["count"] for row in seeds.groupBy("key").count().collect()) == 1
 
 
 def test_only_the_leaking_rows_are_dropped(spark):
     clean = document_rows([*ODD_TEXTS, prose(3), "a very short item"])
-    leaking = [(None, ITEM, None, None, None), *document_rows([prose(4, 60_000) + " " + ITEM, ITEM])]
+    leaking = [(None, ITEM, None, None, None), *document_rows([f"{prose(4, 60_000)} {ITEM}", ITEM])]
     docs = rows_of(spark, (clean + leaking) * 2, DOCUMENTS)
     items = [(None, ITEM), (1, None), (1, ""), (2, "a very short item")] * 2
     listed = rows_of(spark, items, "item_id bigint, text string")

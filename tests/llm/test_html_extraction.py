@@ -93,7 +93,7 @@ def test_very_deep_and_very_wide_pages_keep_all_their_text():
 
 
 TAGS = "div p li td tr table h1 a svg section article nav header main br span script".split()
-SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<", "<![x", "<!--", "&#", "a", " "]
+SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<![x", "<!--", "&#", *"<a "]
 
 
 @settings(max_examples=300, deadline=None)

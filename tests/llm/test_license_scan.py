@@ -75,7 +75,7 @@ def test_a_text_full_of_notices_is_scanned_to_its_end(spark):
     assert [one.start for one in found.detections] == list(range(0, 90_000, 3))
 
 
-@settings(max_examples=1500, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(max_examples=1500, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.sampled_from(SIGNATURES), st.data())
 def test_every_match_has_the_keywords_of_its_signature(signature, data):
     words = set(data.draw(st.from_regex(signature.pattern, fullmatch=True)).split(" "))

@@ -32,9 +32,8 @@ def test_counts_equal_a_plain_count(spark):
     noisy = ["".join(chance.choices(pieces, k=size)) for size in range(0, 400, 7)]
     borderline = [f"{prose(1, 15)} {prose(2, rest)} {prose(1, 15)}" for rest in (69, 70)]
     texts = [*ODD_TEXTS, *noisy, *borderline, "a " * 8, "a " * 9, prose(3, 40_000) * 2]
-    found = judge_quality(documents(spark, texts)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
-    )
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = judge_quality(documents(spark, texts)).select("doc_id", *counts, "base_failed")
     assert_rows(found, [(i, *plain_counts(text)) for i, text in enumerate(texts)])
 
 
@@ -57,7 +56,7 @@ def test_thresholds_follow_the_group_and_reject_only_junk(spark):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     numbers = np.append(np.random.default_rng(0).lognormal(0, 3, 3000), np.zeros(500))
-    rows = rows_of(spark, [(i % 7, x) for i, x in enumerate(numbers.tolist())], "part int, x double")
+    rows = rows_of(spark, [(i % 7, float(x)) for i, x in enumerate(numbers)], "part int, x double")
     merged = sketches.merge(sketches.sketch(rows, ["part"], F.col("x")), [])
     assert_rows(merged, sketches.sketch(rows, [], F.col("x")))
     found = sketches.quantiles(merged, [], low=0.1, middle=0.5, top=1.0).first()

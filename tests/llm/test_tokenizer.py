@@ -39,7 +39,7 @@ def test_any_text_is_encoded_as_by_the_library(model, library, text):
 def test_every_piece_and_long_runs_are_encoded_as_by_the_library(model, library):
     chance = random.Random(0)
     pieces = [piece.text for piece in model.pieces]
-    texts = [piece + chance.choice(pieces).lstrip("▁") + chance.choice(pieces) for piece in pieces]
+    texts = [own + chance.choice(pieces).lstrip("▁") + chance.choice(pieces) for own in pieces]
     texts += [f"{mark * size}{end}" for mark in " =a-" for size in range(70) for end in ("", "the")]
     assert [model.encode(text).tolist() for text in texts] == library.encode(texts)
 

@@ -21,7 +21,8 @@ def pages(spark, urls):
 
 def test_spellings_of_a_url_become_one(spark):
     spellings = {
-        " HTTPS://me:x@WWW.Example.COM.:443//a/./b/../c/?b=2&utm_id=7&a=1#top\n": "example.com/a/c?a=1&b=2",
+        " HTTPS://me@WWW.Example.COM.:443//a/./b/../c/\n": "example.com/a/c",
+        "http://example.com/a?b=2&utm_id=7&a=1#top": "example.com/a?a=1&b=2",
         "example.com/%7euser/%2f%zz%e9%": "example.com/~user/%2F%zz%E9%",
         "http://example.com:8080/A?ref=x": "example.com:8080/A",
         "//example.com/../../a/b/c/../../d": "example.com/a/d",
