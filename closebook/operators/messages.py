@@ -11,6 +11,7 @@ from closebook.functions.columns import computed_once
 from closebook.functions.numeric import finite
 from closebook.functions.temporal import format_timestamp, parse_tick_time
 from closebook.operators.catalog import classify_assets
+from closebook.operators.strict_json import parse_object
 from closebook.schemas import INDEX
 
 TICK_TOPIC = "daily.raw"
@@ -24,8 +25,6 @@ NUMBER_FIELDS = ("price", "daily_return")
 PRICE_PLACES = 2
 RETURN_PLACES = 6
 
-_STRICT_JSON_WITH_NAN = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-
 # The publisher's layout: all tick fields in their order, without nulls or escapes.
 _PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
@@ -36,6 +35,14 @@ _PLAIN_TICK = rf"\A\{{{_PLAIN_MEMBERS}\}}\z"
 # Which piece holds each field's value, once such a tick is split at its quotes.
 _PLAIN_PIECES = {"timestamp": 3, "ticker": 7, "price": 10, "daily_return": 12, "type": 15}
 
+# A valid object that Spark's parser reads faithfully: nothing nested, and nothing near its limits.
+_GAP = r"[ \t\r\n]*+"
+_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d{0,99}+)(?:\.\d{1,99}+)?+(?:[eE][+-]?+\d{1,4}+)?+"
+_MEMBER = f"{_TEXT}{_GAP}:{_GAP}(?:{_TEXT}|{_NUMBER}|null|true|false|NaN){_GAP}"
+_FLAT_OBJECT = rf"\A{_GAP}\{{{_GAP}(?:{_MEMBER}(?:,{_GAP}{_MEMBER})*+)?+\}}{_GAP}\z"
+_FLAT_BYTES = 40_000
+
 
 def encode_closes(quotes: DataFrame) -> DataFrame:
     """One unkeyed message per quote on the topic of its asset class, beside the fields it holds."""
@@ -77,23 +84,30 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = TICK_FIELDS) ->
     are null unless the value is exactly one complete JSON object, in which a bare NaN is allowed.
 
     A tick in the publisher's own layout is just split at its quotes, at about half the cost of
-    parsing it. Every other value goes through the JSON parser.
+    parsing it. Other flat objects go through Spark's JSON parser. Only what is left, being nested,
+    huge or broken, is handed to a strict parser in Python.
     """
-    value, is_plain = F.col("msg_value"), F.col("_is_plain")
-    parsed = F.when(~is_plain & _is_one_object(value), _parse(value, fields))
+    value, layout = F.col("msg_value"), F.col("_layout")
+    is_flat = (F.octet_length(value) <= _FLAT_BYTES) & value.rlike(_FLAT_OBJECT)
+    sorting = F.when(value.rlike(_PLAIN_TICK), "plain").when(is_flat, "flat").otherwise("other")
+    kinds = {name: "double" if name in NUMBER_FIELDS else "string" for name in fields}
 
     def field(name: str) -> Column:
-        from_pieces = F.when(is_plain, _plain_field(F.col("_pieces"), name))
-        return from_pieces.otherwise(_parsed_field(F.col("_parsed"), name))
+        return (
+            F.when(layout == "plain", _plain_field(F.col("_pieces"), name))
+            .when(layout == "flat", _parsed_field(F.col("_flat"), name))
+            .otherwise(F.col("_other")[name])
+        )
 
     return (
-        messages.withColumn("_is_plain", computed_once(value.rlike(_PLAIN_TICK).eqNullSafe(True)))
-        .withColumn("_parsed", computed_once(parsed))
-        .withColumn("_pieces", computed_once(F.when(is_plain, F.split(value, '"'))))
-        .withColumn("is_object", is_plain | F.col("_parsed").isNotNull())
+        messages.withColumn("_layout", computed_once(sorting))
+        .withColumn("_other", computed_once(parse_object(F.when(layout == "other", value), kinds)))
+        .withColumn("_flat", computed_once(F.when(layout == "flat", _parse(value, fields))))
+        .withColumn("_pieces", computed_once(F.when(layout == "plain", F.split(value, '"'))))
+        .withColumn("is_object", (layout != "other") | F.col("_other").isNotNull())
         .withColumns({name: field(name) for name in fields})
         .withColumns({name: finite(name) for name in fields if name in NUMBER_FIELDS})
-        .drop("_is_plain", "_parsed", "_pieces")
+        .drop("_layout", "_other", "_flat", "_pieces")
     )
 
 
@@ -115,28 +129,10 @@ def _plain_field(pieces: Column, name: str) -> Column:
     return F.btrim(piece, F.lit(":, ")).cast("double") if name in NUMBER_FIELDS else piece
 
 
-def _is_one_object(value: Column) -> Column:
-    """Whether a value parses as the first element of an array that ends in a marker made for it.
-
-    Reading the fields cannot tell: ``from_json`` ignores text after an object, and skips over some
-    syntax errors in the fields that it is asked for.
-    """
-    marker = F.hash(value)
-    marked = F.concat(F.lit("["), value, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
-    parsed = F.from_json(marked, "array<struct<_end: int>>", _STRICT_JSON_WITH_NAN)
-
-    def is_as_marked(items: Column) -> Column:
-        ends_there = (F.size(items) == 2) & (F.get(items, 1)["_end"] == marker)
-        return ends_there.eqNullSafe(True) & F.get(items, 0).isNotNull()
-
-    # Passing the result to a lambda lets it be used three times but parsed once.
-    return F.exists(F.array(parsed), is_as_marked)
-
-
 def _parse(value: Column, fields: Sequence[str]) -> Column:
     # Declared as a string, a field would also take the text of a number or a nested object.
     kinds = [f"{name} {'double' if name in NUMBER_FIELDS else 'variant'}" for name in fields]
-    return F.from_json(value, ", ".join(kinds), _STRICT_JSON_WITH_NAN)
+    return F.from_json(value, ", ".join(kinds), {"allowNonNumericNumbers": "true"})
 
 
 def _parsed_field(parsed: Column, name: str) -> Column:

@@ -114,6 +114,9 @@ def _json_number(name: str) -> str:
     return finite(f"CASE WHEN {is_number} THEN try_cast(body ->> '$.{name}' AS DOUBLE) END")
 
 
+# DuckDB reads these tokens as numbers, but they are no JSON.
+_HAS_BARE_INFINITY = r"""regexp_replace(msg_value, '"([^"\\]|\\.)*"', '', 'g') ILIKE '%inf%'"""
+
 MESSAGES = f"""
 decoded AS (
     SELECT msg_id,
@@ -122,8 +125,8 @@ decoded AS (
            {_json_number("price")} AS price,
            {_json_number("daily_return")} AS daily_return,
            {_json_text("type")} AS type
-    FROM (SELECT msg_id, try_cast(msg_value AS JSON) AS body FROM tick_messages)
-    WHERE json_type(body) = 'OBJECT'
+    FROM (SELECT *, try_cast(msg_value AS JSON) AS body FROM tick_messages)
+    WHERE json_type(body) = 'OBJECT' AND NOT {_HAS_BARE_INFINITY}
 ),
 ticks AS (
     SELECT * FROM (SELECT * REPLACE ({tick_time("timestamp")} AS timestamp) FROM decoded)

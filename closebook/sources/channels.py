@@ -84,10 +84,15 @@ class FolderChannel:
 
 
 def try_send(channel: Channel, messages: DataFrame) -> bool:
-    """Send the messages. If the channel is unavailable, log that and return False."""
+    """Send the messages. If the channel is unavailable, log that and return False.
+
+    An error in computing the messages, such as an unreadable input file, is raised.
+    """
     try:
         channel.send(messages)
     except (PySparkException, Py4JJavaError, OSError) as error:
+        # Spark reports both kinds of error alike. Computing the messages alone tells them apart.
+        messages.write.format("noop").mode("append").save()
         logger.warning("Could not publish to %s: %s", type(channel).__name__, error)
         return False
     return True
@@ -97,8 +102,10 @@ def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Messages from the connector's rows. The id combines offset, topic and partition."""
     topic_number = F.array_position(F.lit(sorted(topics)), F.col("topic")) - 1
     place = F.col("offset") * len(topics) + topic_number
+    too_many = F.raise_error(f"Ids are unique only up to {_MAX_KAFKA_PARTITIONS} partitions.")
+    partition = F.when(F.col("partition") < _MAX_KAFKA_PARTITIONS, F.col("partition"))
     stamps = {
-        "msg_id": place * _MAX_KAFKA_PARTITIONS + F.col("partition"),
+        "msg_id": place * _MAX_KAFKA_PARTITIONS + partition.otherwise(too_many),
         "arrived_at": _in_utc(F.col("timestamp")),
     }
     return _from_wire(records.withColumns(stamps))

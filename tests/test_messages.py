@@ -3,6 +3,9 @@ import math
 import random
 from datetime import UTC, datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from closebook.operators.messages import NUMBER_FIELDS, TICK_FIELDS, decode_messages
 from closebook.sources.channels import FolderChannel, from_kafka_records
 from tests.support import values
@@ -22,6 +25,10 @@ REJECTED = [
     '{"ticker": "A"},{"ticker": "B"}',
     '{"ticker": "A"},{"_end": 1}]',
     '{"price": 01}',
+    '{"price": Infinity}',
+    '{"price": -Infinity}',
+    '{"price": +INF}',
+    '{"extra": [-INF]}',
     '{"price": [1,,2], "ticker": "A"}',
 ]
 
@@ -39,6 +46,7 @@ def test_anything_but_one_object_is_rejected(spark):
 
 
 def test_a_field_of_the_wrong_type_spoils_no_other(spark):
+    usual = {"ticker": "A", "price": 5}
     cases = {
         " {}\n": {},
         '{"ticker": " a\\u00e9", "price": 5}': {"ticker": " aé", "price": 5},
@@ -47,6 +55,11 @@ def test_a_field_of_the_wrong_type_spoils_no_other(spark):
         '{"price": NaN, "daily_return": 1e999, "type": true, "ticker": "NaN"}': {"ticker": "NaN"},
         '{"price": {"price": 1}, "ticker": ["A"], "daily_return": -1e-3}': {"daily_return": -0.001},
         '{"Ticker": "A", "extra": {"ticker": "B"}, "_end": "x", "price": null}': {},
+        '{"type":{"a":{"b":1,"b":2},"ticker":"Z"},"ticker":"A","price":5}': usual,
+        f'{{"extra": {"9" * 1500}, "ticker": "A", "price": 5}}': usual,
+        f'{{"ticker": "A", "price": 5.{"0" * 1500}}}': usual,
+        f'{{"{"k" * 60_000}": 1, "ticker": "A", "price": 5}}': usual,
+        f'{{"deep": {"[" * 1200}{"]" * 1200}, "ticker": "A", "price": 5}}': usual,
     }
     assert decode(spark, cases) == [(True, fields) for fields in cases.values()]
 
@@ -68,11 +81,13 @@ def decode_in_python(text):
 
 
 def test_decoding_agrees_with_python_on_corrupted_ticks(spark):
-    # Made up for the test: ticks in the publisher's layout, with up to two characters changed.
+    # Made up for the test: ticks, some with nested values, with up to two characters changed.
     generator, texts = random.Random(9), []
     tick = dict(zip(TICK_FIELDS, ["2025-06-27 10:00:00", "^A", 120.5, -1.5e-07, "index"]))
     for _ in range(20_000):
-        text = json.dumps(tick, separators=generator.choice([(",", ":"), (", ", ": ")]))
+        nested = {generator.choice([*TICK_FIELDS, "extra"]): [{"ticker": "Z", "a": {"b": 1}}, []]}
+        body = generator.choice([tick, tick, tick | nested])
+        text = json.dumps(body, separators=generator.choice([(",", ":"), (", ", ": ")]))
         for _ in range(generator.randrange(3)):
             place = generator.randrange(len(text) + 1)
             inserted = generator.choice(["", *'"\\{}[],: \t\n0019.eE+-é'])
@@ -103,3 +118,5 @@ def test_broker_records_get_unique_ids_that_rise_with_their_offset(spark):
     ids = [message.msg_id for message in messages]
     assert ids == sorted(set(ids))
     assert messages[0][1:] == ("a", sent_at.replace(tzinfo=None), "index|A", "é")
+    with pytest.raises(Exception, match="unique only up to"):
+        from_kafka_records(records.withColumn("partition", F.lit(10_000)), ["a", "b"]).collect()
