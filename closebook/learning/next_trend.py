@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from closebook.runtime import materialize
 PRIOR_STRENGTH = 50
 MIN_PROBABILITY = 1e-3
 
+_CONVERGED = 1e-3
 _FEATURES = ("move", "weekly_drift", "habit", "up_share", "flat_share")
 
 
@@ -42,28 +42,40 @@ def predict_next_trend(returns: Panel, cutoff: date) -> DataFrame:
     start = timestamp_literal(cutoff)
     is_past = F.col("known_at") < start
     outcomes = examples.where(is_past).groupBy("trend").agg(F.count_if("next_up"), F.count("*"))
-    log_odds, n_examples = F.lit(0.0), 0
+    log_odds = F.lit(0.0)
     for label, ups, cases in outcomes.collect():
         odds = (ups + 1) / (cases - ups + 1)
         log_odds = F.when(F.col("trend") == label, math.log(odds)).otherwise(log_odds)
-        n_examples += cases
 
-    examples = examples.withColumns(
-        {"features": array_to_vector(F.array(*_FEATURES)), "log_odds": log_odds}
-    )
+    fitted = _fitted_probability(examples.where(is_past), log_odds)
+    probability = clamp(fitted, MIN_PROBABILITY, 1 - MIN_PROBABILITY).alias("probability_up")
     upcoming = examples.where(F.col("timestamp") >= start)
-    if n_examples < PRIOR_STRENGTH:
-        predicted = upcoming.withColumn("prediction", 1 / (1 + F.exp(-log_odds)))
-    else:
-        regression = GeneralizedLinearRegression(
-            family="binomial", offsetCol="log_odds", regParam=PRIOR_STRENGTH / n_examples, tol=1e-3
-        )
-        training = examples.where(is_past).withColumn("label", F.col("next_up").cast("double"))
-        predicted = regression.fit(training).transform(upcoming)
-    probability = clamp(F.col("prediction"), MIN_PROBABILITY, 1 - MIN_PROBABILITY)
-    return predicted.select(
-        *returns.keys, "timestamp", "trend", "next_up", probability.alias("probability_up")
-    )
+    return upcoming.select(*returns.keys, "timestamp", "trend", "next_up", probability)
+
+
+def _fitted_probability(training: DataFrame, log_odds: Column) -> Column:
+    """Ridge logistic regression by passes of sums. With fewer rows it fades to ``log_odds``.
+
+    Each step assumes the greatest possible curvature, and so cannot overshoot (Böhning, 1992).
+    """
+    inputs = [F.lit(1.0), *map(F.col, _FEATURES)]
+
+    def sums(*values: Column) -> np.ndarray:
+        totals = training.agg(*(F.zeroifnull(F.sum(x * y)) for y in values for x in inputs))
+        return np.reshape(totals.first(), (len(values), -1))
+
+    def probability(weights: np.ndarray) -> Column:
+        correction = sum(weight * value for weight, value in zip(weights.tolist(), inputs))
+        return 1 / (1 + F.exp(-log_odds - correction))
+
+    curvature = sums(*inputs) / 4 + PRIOR_STRENGTH * np.eye(len(inputs))
+    weights = np.zeros(len(inputs))
+    while True:
+        slope = sums(F.col("next_up").cast("double") - probability(weights))[0]
+        step = np.linalg.solve(curvature, slope - PRIOR_STRENGTH * weights)
+        weights += step
+        if np.abs(step).max() < _CONVERGED:
+            return probability(weights)
 
 
 def _measures(series: WindowSpec) -> dict[str, Column]:
@@ -80,7 +92,7 @@ def _measures(series: WindowSpec) -> dict[str, Column]:
         "move": scaled(daily_return),
         "weekly_drift": scaled(F.avg(daily_return).over(week)),
         "habit": F.signum(daily_return) * F.zeroifnull(F.avg(went_on).over(month)),
-        "up_share": F.avg((daily_return > 0).cast("double")).over(month),
+        "up_share": F.avg((daily_return > 0).cast("double")).over(month) - 0.5,
         "flat_share": F.avg((daily_return == 0).cast("double")).over(week),
         "next_up": F.lead(daily_return > 0).over(series),
         "known_at": F.lead("timestamp").over(series),

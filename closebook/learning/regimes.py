@@ -1,89 +1,177 @@
 """Learn what calm and turbulent markets look like, and label each day as one or the other.
 
-A day's level is the log of its trailing volatility over the typical one of its series, which makes
-instruments comparable. Two regimes are fitted to a histogram of all levels, so the fit costs the
-same for any amount of history.
+A day's level is the log of the volatility around it over the typical one of its series, which makes
+instruments comparable. Frames that follow one another without overlap are the steps of a hidden
+Markov chain with two states. It is fitted to a histogram of the pairs of consecutive levels, so the
+fit costs the same for any amount of history. Two regimes count only if they last: noise has high
+and low levels too, but one says nothing about the next.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.functions.numeric import clamp
-from closebook.operators.metrics import MONTH_ROWS
-from closebook.operators.panel import Panel, last_rows
+from closebook.operators.panel import Panel
 from closebook.runtime import materialize
 
-# A volatility of fewer returns says too little to learn from or to call a day turbulent.
-MIN_RETURNS = 5
+FRAME_ROWS = 11
+# A volatility of fewer moves says too little to learn from or to call a day turbulent.
+MIN_MOVES = 5
+# So many frames before a day's own, and so many after it, add their evidence.
+CONTEXT_FRAMES = 2
+# By how much a turbulent frame must raise the probability that the next one is turbulent too.
+MIN_PERSISTENCE = 0.2
 
-# The histogram has 301 bins, for volatilities from about a quarter to four times the typical one.
-_MAX_LEVEL = 1.5
-_BIN_WIDTH = 0.01
+# Levels are logarithms, so a hundredfold range of volatilities takes fewer than a hundred bins.
+_BIN_WIDTH = 0.05
+_CONVERGED = 1e-7
 
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """The mean level of each regime, and the variance of the levels within them."""
+    """Each regime's median level, the levels' mean distance from it, and the chances to switch."""
 
     calm: float
     turbulent: float
-    variance: float
-
-    def probability_turbulent(self, level: Column) -> Column:
-        slope = (self.turbulent - self.calm) / self.variance
-        return 1 / (1 + F.exp(-slope * (level - (self.calm + self.turbulent) / 2)))
-
-
-def volatility_regimes(returns: Panel, frame: int = MONTH_ROWS) -> DataFrame:
+    spread: float
+    to_turbulent: float
+    to_calm: float
+
+    def probability_turbulent(
+        self, level: Column, earlier: Sequence[Column], later: Sequence[Column]
+    ) -> Column:
+        """Forward-backward smoothing. Neighbouring levels come nearest first, and may be null."""
+        usual = self.to_turbulent / self.to_calm
+        odds = self._odds_after(earlier) * self._odds_after(later) / usual * self._evidence(level)
+        return 1 - 1 / (1 + odds)
+
+    def _evidence(self, level: Column) -> Column:
+        return F.exp((F.abs(level - self.calm) - F.abs(level - self.turbulent)) / self.spread)
+
+    def _odds_after(self, levels: Sequence[Column]) -> Column:
+        """A chain of two states looks the same backwards, so this serves both directions."""
+        odds = F.lit(self.to_turbulent / self.to_calm)
+        for level in reversed(levels):
+            calm = 1 / (1 + odds * F.coalesce(self._evidence(level), F.lit(1.0)))
+            odds = 1 / (self.to_calm + calm * (1 - self.to_turbulent - self.to_calm)) - 1
+        return odds
+
+
+def volatility_regimes(returns: Panel, frame: int = FRAME_ROWS) -> DataFrame:
     """One row per day with its ``regime``, ``calm`` or ``turbulent``, and the evidence for it.
 
-    This describes history: both the typical volatility and the regimes are taken from all of it.
-    Days without a measurable volatility, and all days if no two regimes show, are calm.
+    This describes history: a day is judged by the days on both sides of it. Days without a
+    measurable volatility are calm and have no probability. If no lasting regimes show, every day
+    is calm.
     """
-    days = materialize(relative_volatility(returns, frame))
+    distances = [frame * step for step in range(1, CONTEXT_FRAMES + 1)]
     level = F.log("relative_volatility")
-    model = fit_regimes(days.select(level.alias("level")))
-    probability = F.zeroifnull(model.probability_turbulent(level)) if model else F.lit(0.0)
-    regime = F.when(probability > 0.5, "turbulent").otherwise("calm")
-    return days.withColumns({"probability_turbulent": probability, "regime": regime})
 
+    def neighbours(series: WindowSpec) -> dict[str, Column]:
+        sides = {"earlier": F.lag, "later": F.lead}
+        return {
+            side: F.array(*(shift(level, rows).over(series) for rows in distances))
+            for side, shift in sides.items()
+        }
+
+    measured = with_relative_volatility(returns, frame)
+    chained = measured.rolling(neighbours, preceding=distances[-1], following=distances[-1]).rows
+    shown = [*returns.keys, "timestamp", "daily_return", "volatility", "relative_volatility"]
+    days = materialize(chained.select(*shown, "earlier", "later"))
+    earlier, later = ([days[side][i] for i in range(CONTEXT_FRAMES)] for side in days.columns[-2:])
 
-def relative_volatility(returns: Panel, frame: int = MONTH_ROWS) -> DataFrame:
-    """Each day's trailing ``volatility``, also relative to its series' geometric mean of them."""
+    model = fit_regimes(days.select(level, later[0]), frame)
+    without_regimes = F.when(level.isNotNull(), 0.0)
+    probability = model.probability_turbulent(level, earlier, later) if model else without_regimes
+    regime = F.when(F.col("probability_turbulent") > 0.5, "turbulent").otherwise("calm")
+    return days.select(*shown, probability.alias("probability_turbulent"), regime.alias("regime"))
 
-    def trailing(series: WindowSpec) -> dict[str, Column]:
-        recent = last_rows(series, frame)
-        is_measurable = F.count("daily_return").over(recent) >= MIN_RETURNS
-        return {"volatility": F.when(is_measurable, F.stddev_samp("daily_return").over(recent))}
 
-    measured = returns.rolling(trailing, preceding=frame - 1)
-    days = measured.with_totals(typical_level=F.avg(F.log("volatility"))).rows
-    relative = F.try_divide("volatility", F.exp("typical_level")).alias("relative_volatility")
-    return days.select(*returns.keys, "timestamp", "daily_return", "volatility", relative)
+def with_relative_volatility(returns: Panel, frame: int = FRAME_ROWS) -> Panel:
+    """Add the ``volatility`` around each day, also relative to its series' geometric mean of them.
+
+    A return of exactly 0 is a stale price rather than a calm market, and is left out.
+    """
+    before, after = frame // 2, (frame - 1) // 2
+    move = F.nullif(F.col("daily_return"), F.lit(0.0))
+
+    def around(series: WindowSpec) -> dict[str, Column]:
+        rows = series.rowsBetween(-before, after)
+        is_measurable = F.count(move).over(rows) >= MIN_MOVES
+        return {"volatility": F.when(is_measurable, F.stddev_samp(move).over(rows))}
 
+    measured = returns.rolling(around, preceding=before, following=after)
+    typical = measured.with_totals(typical_level=F.avg(F.log("volatility")))
+    relative = F.try_divide("volatility", F.exp("typical_level"))
+    return typical.with_columns(relative_volatility=relative).drop("typical_level")
 
-def fit_regimes(levels: DataFrame) -> RegimeModel | None:
-    """The best split of ``level`` into two groups, or None if it has fewer than two values.
 
-    In one dimension, trying every threshold solves two-means exactly (Otsu, 1979).
+def fit_regimes(pairs: DataFrame, frame: int = FRAME_ROWS) -> RegimeModel | None:
+    """Fit two regimes to rows of a level and the next, or give None if one regime explains them.
+
+    Two must persist, and beat the same two without memory by the Bayesian information criterion.
     """
-    bins = F.round(clamp(F.col("level"), -_MAX_LEVEL, _MAX_LEVEL) / _BIN_WIDTH).cast("int")
-    histogram = levels.dropna().groupBy(bins).count().collect()
+    bins = [F.round(pairs[at] / _BIN_WIDTH) for at in (0, 1)]
+    histogram = np.array(sorted(pairs.dropna().groupBy(*bins).count().collect()), dtype=float)
     if len(histogram) < 2:
         return None
-    numbers, counts = np.array(sorted(histogram), dtype=float).T
-    level, share = numbers * _BIN_WIDTH, counts / counts.sum()
-    mean = share @ level
-
-    share_below = np.cumsum(share)[:-1]
-    mass_below = np.cumsum(share * level)[:-1]
-    below, above = mass_below / share_below, (mean - mass_below) / (1 - share_below)
-    between = share_below * (1 - share_below) * (above - below) ** 2
-    best = between.argmax()
-    within = max(share @ (level - mean) ** 2 - between[best], _BIN_WIDTH**2)
-    return RegimeModel(float(below[best]), float(above[best]), float(within))
+    levels, counts = histogram[:, :2] * _BIN_WIDTH, histogram[:, 2]
+    shares = counts / counts.sum()
+    medians, spread, joint = _expectation_maximisation(levels, shares)
+
+    states = joint.sum(axis=1)
+    with_memory, without = (
+        shares @ _posterior(levels, medians, spread, chain)[1]
+        for chain in (joint, np.outer(states, states))
+    )
+    # Overlapping frames repeat each other, so only one pair per frame counts as evidence.
+    n_pairs = counts.sum() / frame
+    to_turbulent, to_calm = float(joint[0, 1] / states[0]), float(joint[1, 0] / states[1])
+    is_better = n_pairs * (with_memory - without) > math.log(max(n_pairs, 2))
+    if not is_better or 1 - to_turbulent - to_calm < MIN_PERSISTENCE:
+        return None
+    return RegimeModel(*medians.tolist(), spread, to_turbulent, to_calm)
+
+
+def _expectation_maximisation(
+    levels: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """The states' medians and spread, and the joint probabilities of two consecutive states.
+
+    Levels follow a Laplace law within a state, so that a few wild ones cannot drag a state away.
+    """
+    order = np.argsort(levels, axis=None)
+
+    def quantile(weights: np.ndarray, rank: float) -> float:
+        below = weights.ravel()[order].cumsum()
+        return levels.ravel()[order[np.searchsorted(below, rank * below[-1])]]
+
+    medians = np.array([quantile(np.repeat(shares, 2), rank) for rank in (0.25, 0.9)])
+    spread, joint, fit = 0.2, np.array([[0.4, 0.1], [0.1, 0.4]]), -math.inf
+    while True:
+        posterior, log_likelihood = _posterior(levels, medians, spread, joint)
+        if shares @ log_likelihood - fit < _CONVERGED:
+            return medians, spread, joint
+        fit = shares @ log_likelihood
+        weights = posterior * shares[:, None, None]
+        joint = (weights.sum(axis=0) + weights.sum(axis=0).T) / 2 + 1e-9
+        by_state = np.stack([weights.sum(axis=2), weights.sum(axis=1)], axis=1)
+        medians = np.array([quantile(by_state[:, :, state], 0.5) for state in (0, 1)])
+        distance = float((by_state * np.abs(levels[:, :, None] - medians)).sum()) / 2
+        spread = max(distance, _BIN_WIDTH)
+
+
+def _posterior(
+    levels: np.ndarray, medians: np.ndarray, spread: float, joint: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair of levels, the probabilities of its four pairs of states and its log likelihood."""
+    emitted = -np.abs(levels[:, :, None] - medians) / spread - math.log(2 * spread)
+    scores = emitted[:, 0, :, None] + emitted[:, 1, None, :] + np.log(joint)
+    total = np.logaddexp.reduce(scores.reshape(-1, 4), axis=1)
+    return np.exp(scores - total[:, None, None]), total

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,8 +14,8 @@ from closebook.operators.panel import Panel, last_rows
 from closebook.operators.risk import over_full_frame
 from closebook.runtime import materialize
 
-# With fewer examples a fit is less trustworthy than repeating the recent volatility.
-MIN_TRAINING_ROWS = 100
+# How strongly, counted in examples, the model is pulled back to repeating the recent volatility.
+PRIOR_STRENGTH = 5
 
 _FEATURES = ("recent", "weekly_move", "monthly_move")
 
@@ -25,8 +24,8 @@ def forecast_volatility(returns: Panel, cutoff: date) -> DataFrame:
     """For each return from ``cutoff`` on with a month of returns behind it, the ``forecast``.
 
     ``recent`` is the volatility of the last 7 returns, and ``actual`` that of the next 7 where they
-    exist. One linear model serves all series. It learns only from weeks that ended before the
-    cutoff, and each forecast uses nothing after its own row.
+    exist. One linear correction of ``recent`` serves all series. It learns only from weeks that
+    ended before the cutoff, and each forecast uses nothing after its own row.
     """
     known = returns.where(F.col("daily_return").isNotNull())
     measured = known.rolling(_measures, preceding=MONTH_ROWS - 1, following=WEEK_ROWS).rows
@@ -34,18 +33,23 @@ def forecast_volatility(returns: Panel, cutoff: date) -> DataFrame:
         measured.where("has_full_month").select(
             *returns.keys, "timestamp", "actual", "known_at", *_FEATURES
         )
-    ).withColumn("features", array_to_vector(F.array(*_FEATURES)))
-
+    )
     start = timestamp_literal(cutoff)
-    training = examples.where(F.col("known_at") < start)
+    correction = _fitted_correction(examples.where(F.col("known_at") < start))
+    forecast = F.greatest(F.col("recent") + correction, F.lit(0.0)).alias("forecast")
     upcoming = examples.where(F.col("timestamp") >= start)
-    if training.count() < MIN_TRAINING_ROWS:
-        predicted = upcoming.withColumn("prediction", F.col("recent"))
-    else:
-        regression = LinearRegression(labelCol="actual", solver="normal", regParam=1e-6)
-        predicted = regression.fit(training).transform(upcoming)
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
-    return predicted.select(*returns.keys, "timestamp", "recent", "actual", forecast)
+    return upcoming.select(*returns.keys, "timestamp", "recent", "actual", forecast)
+
+
+def _fitted_correction(training: DataFrame) -> Column:
+    """Ridge regression from one pass of sums. It fades with fewer rows, to nothing without any."""
+    inputs = [F.lit(1.0), *map(F.col, _FEATURES)]
+    error = F.col("actual") - F.col("recent")
+    sums = training.agg(*(F.zeroifnull(F.sum(x * y)) for x in inputs for y in (*inputs, error)))
+    products, with_error = np.hsplit(np.reshape(sums.first(), (len(inputs), -1)), [len(inputs)])
+    mean_squares = products.diagonal() / max(products[0, 0], 1)
+    weights = np.linalg.lstsq(products + np.diag(PRIOR_STRENGTH * mean_squares), with_error)[0]
+    return sum(weight * value for weight, value in zip(weights.ravel().tolist(), inputs))
 
 
 def _measures(series: WindowSpec) -> dict[str, Column]:

@@ -70,6 +70,14 @@ def test_without_training_data_the_models_fall_back(spark):
     assert set(values(predict_next_trend(returns, day(0).date()), "probability_up")) == {0.5}
 
 
+def test_even_one_training_row_moves_the_models_a_little(spark):
+    returns = returns_from(spark, {"A": np.random.default_rng(0).normal(0, 0.01, 40)})
+    forecasts = forecast_volatility(returns, day(28).date()).collect()
+    assert all(0 < abs(row.forecast - row.recent) < 0.01 for row in forecasts)
+    chances = values(predict_next_trend(returns, day(3).date()), "probability_up")
+    assert len(set(chances)) > 3 and all(0.25 < chance < 0.75 for chance in chances)
+
+
 def test_the_models_cope_with_prices_that_never_move(spark):
     returns = returns_from(spark, {"A": np.zeros(300)})
     assert set(values(forecast_volatility(returns, day(250).date()), "forecast")) == {0.0}
@@ -107,7 +115,7 @@ def test_planted_regimes_are_recovered_whatever_a_series_typical_volatility(spar
     }
     rows = volatility_regimes(returns_from(spark, changes | {"frozen": np.zeros(600)})).collect()
     assert len(rows) == 4 * 601
-    assert {row.regime for row in rows if row.ticker == "frozen"} == {"calm"}
+    assert {row[-2:] for row in rows if row.ticker == "frozen"} == {(None, "calm")}
     verdicts = [
         (row.regime == "turbulent") == is_stormy[(row.timestamp - day(1)).days]
         for row in rows
@@ -117,16 +125,27 @@ def test_planted_regimes_are_recovered_whatever_a_series_typical_volatility(spar
 
 
 def test_one_level_makes_no_two_regimes(spark):
-    assert fit_regimes(spark.range(5).select(F.lit(0.2).alias("level"))) is None
+    assert fit_regimes(spark.range(5).selectExpr("0.2D AS level", "0.2D AS next")) is None
+
+
+@pytest.mark.parametrize("tails", [3, 100], ids=["heavy tails", "normal"])
+def test_noise_of_constant_volatility_has_no_turbulent_days(spark, tails):
+    noise = 0.005 * np.random.default_rng(3).standard_t(tails, (30, 500))
+    returns = returns_from(spark, {f"T{number}": own for number, own in enumerate(noise)})
+    assert set(values(volatility_regimes(returns), "regime")) == {"calm"}
 
 
-def test_every_day_gets_a_regime(spark, data_dir):
+def test_every_day_gets_a_regime(spark, data_dir, awkward_dir):
     rows = learned.volatility_regimes(spark, data_dir)
     days = """SELECT DISTINCT type, ticker, timestamp FROM price_history
               WHERE ticker IS NOT NULL AND timestamp IS NOT NULL"""
     assert_matches_sql(rows.select("type", "ticker", "timestamp"), data_dir, days)
     means = dict(rows.groupBy("regime").avg("relative_volatility").collect())
-    assert means["calm"] < 1 < means["turbulent"]
+    if data_dir == awkward_dir:
+        # Its random walks have a constant volatility.
+        assert list(means) == ["calm"]
+    else:
+        assert means["calm"] < 1 < means["turbulent"]
 
 
 def test_planted_bad_prints_rank_first(spark):
