@@ -40,10 +40,15 @@ def ingest_commodity_quotes(histories: DataFrame, catalog: DataFrame) -> DataFra
     return _reviewed(rows, catalog, COMMODITY, country=F.lit(None).cast("string"))
 
 
+def reviewed_quotes(downloads: DataFrame, histories: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The quotes of both asset classes, each with its ``status``."""
+    indices = ingest_index_quotes(downloads, catalog)
+    return indices.unionByName(ingest_commodity_quotes(histories, catalog))
+
+
 def accepted_quotes(downloads: DataFrame, histories: DataFrame, catalog: DataFrame) -> DataFrame:
     """The usable quotes of both asset classes, repeats included. The inputs may be streams."""
-    indices = ingest_index_quotes(downloads, catalog)
-    quotes = indices.unionByName(ingest_commodity_quotes(histories, catalog))
+    quotes = reviewed_quotes(downloads, histories, catalog)
     return quotes.where(F.col("status") == ACCEPTED).drop("status")
 
 

@@ -52,7 +52,6 @@ def load_prices(
     set. Every quote of those days is then published, stored before or not; an unavailable channel
     does not fail the load. Running it again, also after a stop, adds only what is still absent.
     """
-    warehouse.recover()
     load_id = new_load_id("load")
     end = as_of + timedelta(days=1)
 
@@ -69,8 +68,9 @@ def load_prices(
 
         def store(asset_class: str) -> None:
             winners = as_prices(first_quotes(of_class(fetched, asset_class)), load_id)
-            months = F.col("month").between(starts[asset_class].replace(day=1), as_of)
-            warehouse.prices(asset_class).insert_absent(winners, months)
+            table, start = warehouse.prices(asset_class), starts[asset_class]
+            is_due = F.col("timestamp").between(timestamp_literal(start), timestamp_literal(end))
+            table.insert_absent(winners, table.read(since=start.replace(day=1)).where(is_due))
 
         warehouse.for_each_class(store)
         was_published = channel is not None and publish_raw_prices(fetched, channel).was_sent
@@ -81,14 +81,13 @@ def apply_price_revisions(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Upsert the newest download's close for every day, and return the list of changes.
 
     An ``insert`` adds an absent day. An ``update`` changes only the price, if it differs or was not
-    finite. Only the months with changes are rewritten, and running it again changes nothing.
+    finite. Only the changed rows are written, and running it again changes nothing.
     """
-    warehouse.recover()
     winners = materialize(as_prices(newest_quotes(quotes), new_load_id("revision")))
 
     def revise(asset_class: str) -> DataFrame:
         table, offered = warehouse.prices(asset_class), of_class(winners, asset_class)
-        changes = materialize(_changes(offered, table.near(offered)))
+        changes = materialize(_changes(offered, table.matching(offered)))
         table.upsert(changes)
         return changes.select(*PRICE_KEY, "action", "old_price", "price")
 

@@ -39,7 +39,12 @@ def refresh_warehouse(warehouse: Warehouse, prices: DataFrame | None = None) ->
     ``prices`` defaults to the warehouse's own. A stage that fails stops the later ones. Checks that
     fail leave the tables in place and show in the report, which is written and returned.
     """
-    warehouse.recover()
+    build_models(warehouse, prices)
+    return check_warehouse(warehouse)
+
+
+def build_models(warehouse: Warehouse, prices: DataFrame | None = None) -> None:
+    """Rebuild the returns tables and then the metrics tables. Each stays readable meanwhile."""
     stored = warehouse.stored_prices() if prices is None else prices
 
     def build_returns(asset_class: str) -> Panel:
@@ -54,7 +59,6 @@ def refresh_warehouse(warehouse: Warehouse, prices: DataFrame | None = None) ->
     logger.info("Refreshing the warehouse at %s", warehouse.path)
     returns = warehouse.for_each_class(build_returns)
     warehouse.for_each_class(build_metrics)
-    return check_warehouse(warehouse)
 
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from closebook.operators.panel import last_rows
 from closebook.operators.quotes import first_quotes
 from closebook.operators.returns import staged_returns
 from closebook.plans.load import as_prices, new_load_id
-from closebook.runtime import materialize
+from closebook.runtime import cached, materialize
 from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse, of_class
 
@@ -21,32 +21,26 @@ def repair_metrics(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Load quotes of any date and bring the models to what a full refresh would give.
 
     An added price changes its own return and the next, and so the metrics of its own row and the
-    20 after it. Those rows are returned, with ``is_new`` on the added ones. The prices are stored
-    last: until then, a run that follows a stop finds the same rows to repair.
+    20 after it. Just those rows are written, and returned with ``is_new`` on the added ones. The
+    prices are stored last: until then, a run that follows a stop finds the same rows to repair.
 
     A metrics table that is missing is first built from the stored prices. A returns table is
     repaired only if there is one.
     """
-    warehouse.recover()
     load_id = new_load_id("repair")
 
     def repair(asset_class: str) -> DataFrame:
         prices = warehouse.prices(asset_class)
         returns, metrics = warehouse.returns(asset_class), warehouse.metrics(asset_class)
-        if not metrics.is_built():
+        if not metrics.exists():
             metrics.overwrite(rolling_metrics(staged_returns(prices.read(), keys=["ticker"])))
 
-        offered = as_prices(first_quotes(of_class(quotes, asset_class)), load_id)
-        added = materialize(prices.without(offered, prices.read()))
+        with cached(as_prices(first_quotes(of_class(quotes, asset_class)), load_id)) as offered:
+            added = materialize(prices.without(offered, prices.matching(offered)))
         repaired = materialize(_affected_rows(prices, added).withColumn("type", F.lit(asset_class)))
-
-        def replace_metrics(stored: DataFrame, new: DataFrame) -> DataFrame:
-            with_mean = new.where(F.col("rolling_avg_mo").isNotNull())
-            return metrics.without(stored, new).unionByName(with_mean)
-
-        if returns.is_built():
+        if returns.exists():
             returns.upsert(repaired)
-        metrics.merge(repaired, replace_metrics)
+        metrics.upsert(repaired, removed=F.col("rolling_avg_mo").isNull())
         prices.append(added)
         return repaired
 
@@ -68,13 +62,14 @@ def _affected_rows(prices: Table, added: DataFrame) -> DataFrame:
 def _stored_within_reach(prices: Table, added: DataFrame) -> DataFrame:
     """The stored months of each ticker that lie within 20 rows of a month with an added price.
 
-    Only row counts per ticker and month are shuffled to find them, so the windows afterwards run
-    over a few months of the touched tickers however long the history is.
+    Only the touched tickers' row counts per month are shuffled to find them, so the windows
+    afterwards run over a few months of those tickers however long the history is.
     """
     month = month_of("timestamp").alias("month")
+    touched = prices.read().join(added.select("ticker"), "ticker", "left_semi")
     rows = stack(
         [
-            prices.read().select("ticker", month, F.lit(False).alias("is_new")),
+            touched.select("ticker", month, F.lit(False).alias("is_new")),
             added.select("ticker", month, F.lit(True).alias("is_new")),
         ]
     )
@@ -95,5 +90,5 @@ def _stored_within_reach(prices: Table, added: DataFrame) -> DataFrame:
         .where(F.col("distance") <= MONTH_ROWS)
         .select("ticker", "month")
     )
-    candidates = prices.near(needed.withColumnRenamed("month", "timestamp")).select("*", month)
+    candidates = prices.read(since=needed.agg(F.min("month")).first()[0]).select("*", month)
     return lookup(candidates, needed, ["ticker", "month"], "left_semi").drop("month")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.metrics import rolling_metrics
-from closebook.operators.returns import staged_returns
 from closebook.queries.inputs import empty_warehouse, working_copy
 from closebook.runtime import scratch_dir
 from closebook.schemas import PRICE_KEY
@@ -28,13 +26,9 @@ def refresh_on_quiet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics once streamed ticks have entered the price tables and the feed is quiet."""
     data = Dataset(spark, data_dir)
     warehouse, catalog = working_copy(data), data.table("instruments")
-    n_refreshes = loading.refresh_on_quiet(data.stream("tick_messages"), catalog, warehouse)
-    if n_refreshes:
-        metrics = warehouse.stored_metrics()
-    else:
-        # An empty log causes no refresh, so the working copy has no metrics tables to read.
-        metrics = rolling_metrics(staged_returns(warehouse.stored_prices()))
-    return metrics.select(*PRICE_KEY, "daily_return", "rolling_avg_mo", "rolling_volatility_mo")
+    loading.refresh_on_quiet(data.stream("tick_messages"), catalog, warehouse)
+    figures = ("daily_return", "rolling_avg_mo", "rolling_volatility_mo")
+    return warehouse.stored_metrics().select(*PRICE_KEY, *figures)
 
 
 def quiet_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 busiest message keys."""
-    return reshape.top_values(Dataset(spark, data_dir).table("tick_messages"), "msg_key", limit=100)
+    return Dataset(spark, data_dir).top_values("tick_messages", "msg_key", limit=100)
 
 
 def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,7 @@ Result = TypeVar("Result")
 # Spark reads an input below this size in a single task, so recomputing it is cheaper than
 # storing it, and none of its keys can be too large for a task.
 SMALL_INPUT_BYTES = 4 * 1024 * 1024
+SMALL_INPUT_SETTING = "spark.closebook.smallInputBytes"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +33,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_folders: ContextVar[list[WorkFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,21 +47,38 @@ def build_session(
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new folder that every executor can reach. It is removed when the application ends."""
+    """A new folder that every executor can reach.
+
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
     folder = WorkFolder(Location(spark, _shared_root(spark)), f"closebook-{label}")
     folder.remove_at_exit()
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a block takes. DataFrames made in it must not be used after."""
+    folders: list[WorkFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closebook-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -80,7 +102,8 @@ def reads_little(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` scans is known to be small. Starts no Spark job."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
-    return sum(int(str(size)) for size in sizes) <= SMALL_INPUT_BYTES
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+    return sum(int(str(size)) for size in sizes) <= limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -112,7 +135,10 @@ def in_parallel(
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(max_workers=4) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [run.result() for run in runs]
 
 

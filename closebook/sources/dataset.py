@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from closebook.functions.temporal import timestamp_literal
 from closebook.operators.joins import stack_classes
-from closebook.operators.quotes import accepted_quotes
+from closebook.operators.quotes import accepted_quotes, reviewed_quotes
+from closebook.operators.reshape import top_values
 from closebook.schemas import ASSET_CLASSES, TABLES
 from closebook.sources.catalog import starter_catalog
 from closebook.sources.files import Location, stream_files
@@ -21,10 +23,14 @@ _SUFFIX = ".parquet"
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the known tables with their declared schemas, and any other as it is."""
+    """Reads the known tables with their declared schemas, and any other as it is.
+
+    With ``use_starter_catalog``, the built-in instruments take the place of the folder's own.
+    """
 
     spark: SparkSession
     path: str
+    use_starter_catalog: bool = False
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
@@ -37,23 +43,41 @@ class Dataset:
         return stream_files(self.spark, glob, TABLES[name], files_per_batch)
 
     def catalog(self) -> DataFrame:
-        """The ``instruments`` table, or the starter catalog if the data set has none."""
-        has_own = Location(self.spark, f"{self.path}/instruments{_SUFFIX}").exists()
-        return self.table("instruments") if has_own else starter_catalog(self.spark)
+        """The instruments. A folder that lacks them is an error, as no quote would be accepted."""
+        if self.use_starter_catalog:
+            return starter_catalog(self.spark)
+        return self.table("instruments")
 
     def landed_quotes(self, since: date | None = None) -> DataFrame:
         """The accepted quotes of all index and commodity downloads, or those from a day on."""
+        return accepted_quotes(*self._downloads(since), self.catalog())
+
+    def quote_statuses(self, since: date | None = None) -> dict[str, int]:
+        """How many quotes were accepted, and how many refused for each reason."""
+        reviewed = reviewed_quotes(*self._downloads(since), self.catalog())
+        return dict(reviewed.groupBy("status").count().collect())
+
+    def _downloads(self, since: date | None) -> tuple[DataFrame, DataFrame]:
         downloads, histories = self.table("index_quotes"), self.table("commodity_quotes")
         if since:
             downloads = downloads.where(F.col("timestamp") >= timestamp_literal(since))
             # Valid times sort as text, and only a filter on the text lets Parquet skip old data.
             histories = histories.where(F.col("quote_time") >= since.isoformat())
-        return accepted_quotes(downloads, histories, self.catalog())
+        return downloads, histories
 
     def stored_prices(self) -> DataFrame:
         """The stored daily closes of both asset classes, told apart by ``type``."""
         return stack_classes({name: self.table(f"raw_{name}_prices") for name in ASSET_CLASSES})
 
+    def top_values(
+        self, table: str, name: str, limit: int | None = None, default: Sequence | None = None
+    ) -> DataFrame:
+        """A column's most frequent values, or the ``default`` ones if its table is absent."""
+        if default is None or Location(self.spark, f"{self.path}/{table}{_SUFFIX}").exists():
+            return top_values(self.table(table), name, limit)
+        listed = self.spark.range(1).select(F.posexplode(F.lit(list(default)[:limit])))
+        return listed.selectExpr("col AS value", "0L AS n_records", "pos + 1L AS position")
+
     def tables_like(self, pattern: str, exclude: str | None = None) -> dict[str, DataFrame]:
         """The tables whose name matches ``pattern`` but not ``exclude``, by lower-case name."""
         entries = Location(self.spark, self.path).child_names()

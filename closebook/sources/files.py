@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from posixpath import splitext
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +50,24 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """Sorted names of the entries in this folder; none if it is missing."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def change_endings(self, pattern: str, ending: str) -> None:
+        """Give the files that match a glob below this folder another ending."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        for entry in self._fs.globStatus(path(self._path, pattern)):
+            old = entry.getPath()
+            if not self._fs.rename(old, path(old.getParent(), splitext(old.getName())[0] + ending)):
+                raise OSError(f"Could not rename {old.toString()}.")
+
     def read_text(self) -> str | None:
         """The content of a small file, or None if it is missing."""
         if not self.exists():
@@ -82,6 +95,7 @@ class WorkFolder(Location):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -1,59 +1,93 @@
-"""A keyed, partitioned Parquet table whose writes can be repeated after a stop.
+"""Parquet tables that stay readable while they are written, and whose writes can be repeated.
 
-Plain Parquet has no transactions, so a table must have one writer at a time.
+A write never touches the files that a table consists of. It fills a spare folder, and then records
+in one small file which folders make up the new version. So a reader sees a table wholly old or
+wholly new, and a write that fails or is stopped has not happened. A folder is written over again
+once neither the current version nor the one before needs it. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.operators.joins import stack
 from closebook.runtime import cached, no_rows
-from closebook.sources.files import Location, WorkFolder
+from closebook.sources.files import Location
+
+# A partition that has had more writes than this gets its small ones gathered.
+MAX_PIECES = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PATCH_COLUMNS = "_version bigint, _removed boolean"
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a plain table that is always rebuilt whole, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace a plain table that is always rebuilt whole, and return it as stored.
 
+    The rows form one partition, which Spark stages and swaps in only once it is complete. Until
+    then, and if the write fails, the old rows stay readable.
+    """
+    spark = rows.sparkSession
+    folder = Location(spark, f"{path}/snapshot=current")
+    before = folder.child_names()
+    writer = rows.withColumn("snapshot", F.lit("current")).write.partitionBy("snapshot")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    if folder.child_names() == before:
+        # Without rows there was no partition to swap in.
+        spark.createDataFrame([], rows.schema).limit(0).write.parquet(folder.path, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A partition column of dates or integers, and the SQL that derives it from a row's key.
+
+class Partitioning(NamedTuple):
+    """A partition column, and the SQL that derives it from the key column ``source``.
 
     A task normally writes its rows where they are, one file per partition. Partitions that are
     ``narrow`` would get many tiny files that way, so their rows are first shuffled together.
     """
 
     name: str
-    type: str
+    source: str
     expression: str
     narrow: bool = False
 
 
-BY_MONTH = Partitioning("month", "date", "trunc(cast(timestamp AS date), 'month')")
+BY_MONTH = Partitioning("month", "timestamp", "trunc(cast(timestamp AS date), 'month')")
 
 
 def by_day(name: str) -> Partitioning:
-    return Partitioning("day", "date", f"cast({name} AS date)", narrow=True)
+    return Partitioning("day", name, f"cast({name} AS date)", narrow=True)
 
 
 def by_hash(name: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", "int", f"pmod(hash({name}), {buckets})", narrow=True)
+    return Partitioning("bucket", name, f"pmod(hash({name}), {buckets})", narrow=True)
+
+
+class _Piece(NamedTuple):
+    """What one write added to one partition. A patch overrides earlier rows with its keys."""
+
+    folder: int
+    size: int
+    is_patch: bool
+
+
+class _Version(NamedTuple):
+    number: int
+    last_batch: str | None
+    partitions: dict[str, list[_Piece]]
 
 
 @dataclass(frozen=True)
 class Table:
-    """Files are sorted by ``key``, so lookups skip partitions, then row groups and pages."""
+    """Rows unique on ``key``, which also sorts the files, so that lookups skip most of them."""
 
     spark: SparkSession
     folder: str
@@ -62,6 +96,15 @@ class Table:
     key: tuple[str, ...]
     partitioning: Partitioning = BY_MONTH
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Table:
+        """The table that some job has written at ``path``."""
+        if not (records := _records(Location(spark, path))):
+            raise FileNotFoundError(f"There is no table at {path}.")
+        schema, key, partitioning = records[0]["definition"]
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return cls(spark, folder or ".", name, schema, tuple(key), Partitioning(*partitioning))
+
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
@@ -75,60 +118,79 @@ class Table:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def exists(self) -> bool:
-        return Location(self.spark, self.path).exists()
+    @property
+    def last_batch(self) -> str | None:
+        """The batch that was last passed to :meth:`upsert`, by which a repeat can be told."""
+        return self._versions()[0].last_batch
 
-    def is_built(self) -> bool:
-        """Whether a write has run to its end. An overwrite that was stopped leaves this false."""
-        return (Location(self.spark, self.path) / "_SUCCESS").exists()
+    def exists(self) -> bool:
+        return self._versions()[0].number > 0
 
     def create(self) -> None:
         """Create the table with its columns and no rows, unless it exists."""
         if not self.exists():
-            self._write_no_rows(f"{self.partitioning.name}={_NULL_PARTITION}", "append")
+            self._commit(_Version(1, None, {}))
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The rows, or those of the partitions that meet a condition. A missing table has none."""
-        if not self.exists():
+    def partitions(self) -> list[str]:
+        """The values of the partition column, as text and in order."""
+        return sorted(self._versions()[0].partitions)
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """The rows, or those of the partitions from a date on. A missing table has none."""
+        stored = self._versions()[0].partitions
+        wanted = {value: stored[value] for value in stored if not since or value >= str(since)}
+        return self._live(self._newest(wanted))
+
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that share their key, or the key columns ``on``, with one of ``rows``.
+
+        Only their partitions and range are scanned. Pass rows that are cached or written: Spark
+        then knows their size, and if they are few, no stored row is shuffled to find the matches.
+        """
+        if not (stored := self._versions()[0].partitions):
             return no_rows(self.spark, self.schema)
-        rows = self._read_files(self.path)
-        return (rows if partitions is None else rows.where(partitions)).drop(self.partitioning.name)
+        on, source = list(on or self.key), self.partitioning.source
+        value = F.expr(f"ifnull(string({self.partitioning.expression}), '{_NULL_PARTITION}')")
+        extremes = (extreme(source).cast("string") for extreme in (F.min, F.max))
+        values, *bounds = rows.agg(F.collect_set(value), *extremes).first()
+        low, high = (F.lit(bound).cast(rows.schema[source].dataType) for bound in bounds)
 
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` would fall into."""
-        return self._read_partitions(self._partitions_of(rows))
+        def narrowed(part: DataFrame) -> DataFrame:
+            return part.where(F.col(source).between(low, high)).join(rows.select(on), on, "semi")
+
+        wanted = {value: stored[value] for value in values if value in stored}
+        return self._live(self._newest(wanted, narrowed))
 
     def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """``rows`` less those whose key is among ``others``."""
         return rows.join(others, list(self.key), "left_anti")
 
     def overwrite(self, rows: DataFrame) -> None:
-        self.recover()
-        self._write(self._placed(rows), self.path, "overwrite")
+        self._write(rows.select(self.columns), staying=dict.fromkeys(self.partitions(), 0))
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self._placed(rows), self.path, "append")
+        """Add rows whose keys the table has never had."""
+        self._write(rows.select(self.columns))
+        self._tidy()
 
-    def insert_absent(self, rows: DataFrame, partitions: Column | None = None) -> None:
+    def insert_absent(self, rows: DataFrame, rivals: DataFrame | None = None) -> None:
         """Append the rows, unique on the key, whose key is not stored. Stored rows never change.
 
-        If all rows are known to lie in some ``partitions``, only those are read.
+        ``rivals`` are the only stored rows that could have such a key, if the caller knows them.
         """
-        self.recover()
-        self.append(self.without(rows, self.read(partitions)))
+        self.append(self.without(rows, self.read() if rivals is None else rivals))
 
     def offer(self, rows: DataFrame, displaces: Column) -> None:
         """As :meth:`insert_absent`, but a row also replaces a stored one that it ``displaces``.
 
-        That condition sees the stored row as ``stored``. Only where it holds is anything rewritten.
+        That condition sees the stored row as ``stored``.
         """
-        self.recover()
-        if not self.exists():
+        if not self.partitions():
             self.append(rows)
             return
         is_absent = F.col("stored").isNull()
         with cached(rows):
-            rivals = self.near(rows).select(*self.key, F.struct("*").alias("stored"))
+            rivals = self.matching(rows).select(*self.key, F.struct("*").alias("stored"))
             winning = rows.join(rivals, list(self.key), "left").where(is_absent | displaces)
             with cached(winning.select(*self.columns, is_absent.alias("is_absent"))) as winners:
                 replacements = winners.where("NOT is_absent")
@@ -137,103 +199,127 @@ class Table:
                 if n_replacements:
                     self.upsert(replacements)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store the rows, unique on the key, in place of any stored rows with their keys."""
-        self.merge(rows, lambda stored, new: self.without(stored, new).unionByName(new))
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
+    def upsert(
+        self, rows: DataFrame, removed: Column | None = None, batch: str | None = None
     ) -> None:
-        """Replace the partitions that ``rows`` fall into with ``combine(stored, rows)``.
+        """Store the rows, unique on the key, in place of any stored rows with their keys.
 
-        The result is staged in full before any partition is replaced, so that :meth:`recover` can
-        finish an interrupted merge. A repeated merge does no harm if ``combine`` is idempotent.
-        If it is not, as when it adds up counts, pass a ``batch_id``: a repeat is then skipped.
+        Where ``removed`` holds, the key is deleted instead. Only these rows are written, as a
+        patch. A stream whose upserts must not be repeated records its ``batch`` with them.
+        """
+        marks = {
+            "_version": F.lit(self._versions()[0].number + 1).cast("bigint"),
+            "_removed": F.lit(False) if removed is None else removed,
+        }
+        patch = rows.withColumns(marks).select(*self.columns, *marks)
+        self._write(patch, is_patch=True, batch=batch)
+        self._tidy()
+
+    def compact(self, partitions: Sequence[object] | None = None) -> None:
+        """Rewrite some partitions, or all, into few files without patches."""
+        chosen = self.partitions() if partitions is None else map(str, partitions)
+        self._gather({value: 0 for value in chosen if value in self.partitions()})
+
+    def _tidy(self) -> None:
+        """Gather a crowded partition's newest pieces, sparing those that outweigh all later ones.
+
+        So a row is rewritten only as often as the data behind it doubles.
         """
-        self.recover()
-        rows = rows.select(*self.columns)
-        if batch_id is None and not self.exists():
-            self.append(combine(self.read(), rows))
-        elif batch_id is None or self._last_batch.read_text() != str(batch_id):
-            with cached(rows):
-                if partitions := self._partitions_of(rows):
-                    combined = combine(self._read_partitions(partitions), rows)
-                    self._replace(partitions, combined, batch_id)
-
-    def compact(self, partitions: Column | None = None) -> None:
-        """Rewrite partitions into few files, after many small appends."""
-        self.recover()
-        rows = self.read(partitions)
-        if folders := self._partitions_of(rows):
-            gathering = replace(self, partitioning=replace(self.partitioning, narrow=True))
-            gathering._replace(folders, rows, batch_id=None)
-
-    def recover(self) -> None:
-        """Finish any merge that was stopped while it was replacing partitions."""
-        merges = self._staging / "merges"
-        for name in merges.child_names():
-            staged = merges / name
-            if (staged / "READY").exists() and not (staged / "DONE").exists():
-                self._publish(staged)
-
-    def _replace(self, partitions: list[str], rows: DataFrame, batch_id: int | None) -> None:
-        staged = WorkFolder(self._staging / "merges", "merge")
-        files = staged / "rows"
-        self._write(self._placed(rows), files.path, "append")
-        emptied = sorted(set(partitions) - set(files.child_names()))
-        (staged / "plan").write_text(json.dumps({"batch_id": batch_id, "emptied": emptied}))
-        (staged / "READY").write_text()
-        self._publish(staged)
-        staged.remove()
-
-    def _publish(self, staged: Location) -> None:
-        plan = json.loads((staged / "plan").read_text())
-        self._write(self._read_files((staged / "rows").path), self.path, "overwrite", "dynamic")
-        for folder_name in plan["emptied"]:
-            self._write_no_rows(folder_name, "overwrite")
-        if plan["batch_id"] is not None:
-            self._last_batch.write_text(str(plan["batch_id"]))
-        (staged / "DONE").write_text()
-
-    @property
-    def _staging(self) -> Location:
-        return Location(self.spark, f"{self.folder}/_staging/{self.name}")
-
-    @property
-    def _last_batch(self) -> Location:
-        return self._staging / "last_batch"
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The folders that the rows belong in: no more than the table will have."""
-        values = rows.select(F.expr(self.partitioning.expression).alias("value")).distinct()
-        texts = values.select(F.col("value").cast("string")).fillna(_NULL_PARTITION)
-        return [f"{self.partitioning.name}={text}" for (text,) in texts.collect()]
-
-    def _read_partitions(self, folders: list[str]) -> DataFrame:
-        """Read by path, which spares each micro-batch a listing of all the table's files."""
-        table = Location(self.spark, self.path)
-        paths = [f"{self.path}/{name}" for name in folders if (table / name).exists()]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        name = self.partitioning.name
-        placed = rows.select(*self.columns, F.expr(self.partitioning.expression).alias(name))
-        # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-        return placed.hint("rebalance", name) if self.partitioning.narrow else placed
 
-    def _read_files(self, path: str) -> DataFrame:
-        schema = f"{self.schema}, {self.partitioning.name} {self.partitioning.type}"
-        return self.spark.read.schema(schema).parquet(path)
+        def n_spared(pieces: list[_Piece]) -> int:
+            sizes = [piece.size for piece in pieces]
+            return next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), 0)
 
-    def _write(self, rows: DataFrame, path: str, mode: str, overwrite: str = "static") -> None:
-        ordered = rows.sortWithinPartitions(self.partitioning.name, *self.key)
-        writer = ordered.write.mode(mode).option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(self.partitioning.name).parquet(path)
+        stored = self._versions()[0].partitions
+        crowded = (value for value in stored if len(stored[value]) > MAX_PIECES)
+        self._gather({value: n_spared(stored[value]) for value in crowded})
 
-    def _write_no_rows(self, folder_name: str, mode: str) -> None:
-        no_rows(self.spark, self.schema).write.mode(mode).parquet(f"{self.path}/{folder_name}")
+    def _gather(self, staying: Mapping[str, int]) -> None:
+        if not staying:
+            return
+        stored = self._versions()[0].partitions
+        gathered = {value: stored[value][count:] for value, count in staying.items()}
+        rows = self._newest(gathered)
+        is_patch = any(piece.is_patch for pieces in gathered.values() for piece in pieces)
+        gathering = replace(self, partitioning=self.partitioning._replace(narrow=True))
+        gathering._write(rows if any(staying.values()) else self._live(rows), is_patch, staying)
+
+    def _newest(
+        self,
+        partitions: Mapping[str, Sequence[_Piece]],
+        narrowed: Callable[[DataFrame], DataFrame] = lambda part: part,
+    ) -> DataFrame:
+        """The last row written for each key in these pieces, even if it marks a removal."""
+        schema, paths = f"{self.schema}, {_PATCH_COLUMNS}", {False: [], True: []}
+        for value, pieces in partitions.items():
+            for piece in pieces:
+                folder = f"{self.path}/_data/{piece.folder}/{self.partitioning.name}={value}"
+                paths[piece.is_patch].append(folder)
+        plain, patches = (
+            narrowed(self.spark.read.schema(schema).parquet(*own))
+            if own
+            else no_rows(self.spark, schema)
+            for own in paths.values()
+        )
+        if not paths[True]:
+            return plain
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        newest = patches.withColumn("_age", age).where("_age = 1").drop("_age")
+        return stack([self.without(plain, patches), newest])
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_removed IS NOT TRUE").select(self.columns)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        is_patch: bool = False,
+        staying: Mapping[str, int] | None = None,
+        batch: str | None = None,
+    ) -> None:
+        """Commit a version with these rows. Partitions named in ``staying`` keep so many pieces."""
+        versions, name = self._versions(), self.partitioning.name
+        current, staying = versions[0], staying or {}
+        held = [pieces for version in versions for pieces in version.partitions.values()]
+        used = {piece.folder for pieces in held for piece in pieces}
+        spare = min(set(range(len(used) + 1)) - used)
+        target = Location(self.spark, f"{self.path}/_data/{spare}")
+
+        placed = rows.withColumn(name, F.expr(self.partitioning.expression))
+        if self.partitioning.narrow:
+            # Unlike a repartition, a rebalance splits a partition that is too large for one task.
+            placed = placed.hint("rebalance", name)
+        writer = placed.sortWithinPartitions(name, *self.key).write.partitionBy(name)
+        writer.option("partitionOverwriteMode", "static").parquet(target.path, mode="overwrite")
+
+        partitions = {value: own[: staying.get(value)] for value, own in current.partitions.items()}
+        for child in target.child_names():
+            if child.startswith(f"{name}="):
+                pieces = partitions.setdefault(child.partition("=")[2], [])
+                pieces.append(_Piece(spare, (target / child).size(), is_patch and bool(pieces)))
+        filled = {value: pieces for value, pieces in partitions.items() if pieces}
+        self._commit(_Version(current.number + 1, batch or current.last_batch, filled))
+
+    def _commit(self, version: _Version) -> None:
+        """Versions take turns in two files, so the last good one outlasts a half-written one."""
+        record = version._asdict() | {"definition": [self.schema, self.key, self.partitioning]}
+        file = Location(self.spark, f"{self.path}/_version-{version.number % 2}.json")
+        file.write_text(json.dumps(record) + "\n")
+
+    def _versions(self) -> list[_Version]:
+        """The current version and the one before. A missing table is at an empty version 0."""
+        found = [
+            _Version(
+                record["number"],
+                record["last_batch"],
+                {value: [*map(_Piece._make, own)] for value, own in record["partitions"].items()},
+            )
+            for record in _records(Location(self.spark, self.path))
+        ]
+        return found or [_Version(0, None, {})]
+
+
+def _records(table: Location) -> list[dict]:
+    texts = ((table / f"_version-{turn}.json").read_text() or "" for turn in (0, 1))
+    whole = [json.loads(text) for text in texts if text.endswith("\n")]
+    return sorted(whole, key=lambda record: -record["number"])

@@ -68,12 +68,6 @@ class Warehouse:
         """Create the price tables that are missing. Existing ones are left as they are."""
         self.for_each_class(lambda name: self.prices(name).create())
 
-    def recover(self) -> None:
-        """Finish the merges of any job that was stopped, so that all tables are whole."""
-        for name in ASSET_CLASSES:
-            for table in (self.prices(name), self.returns(name), self.metrics(name)):
-                table.recover()
-
     def import_prices(self, prices: DataFrame) -> None:
         """Take over prices that were stored elsewhere, keeping any that are here already."""
         imported = prices.withColumns(

@@ -43,7 +43,7 @@ class TickStore:
         """Take over the ticks that were stored before the stream began, keyed by ``row_id``."""
         self._write("raw_prices", "imported", _as_stored(ticks, "stored", "row_id"))
 
-    def store_batch(self, messages: DataFrame, batch_id: int) -> None:
+    def store_batch(self, messages: DataFrame, batch_id: str) -> None:
         is_object = F.col("is_object")
         rejected_value = F.when(~is_object, F.col("msg_value"))
         received = widened(messages).select("msg_id", "topic", "arrived_at", "msg_value")
@@ -54,7 +54,7 @@ class TickStore:
             rejects = batch.where(~is_object).drop("is_object", *TICK_FIELDS)
             self._write("rejected_messages", batch_id, rejects)
 
-    def _write(self, table: str, batch: int | str, rows: DataFrame) -> None:
+    def _write(self, table: str, batch: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{table}/batch={batch}")
 
     def _read(self, table: str, schema: str) -> DataFrame:

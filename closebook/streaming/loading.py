@@ -36,7 +36,7 @@ def load_landed_quotes(
     The earliest download wins, even if it lands after a later one.
     """
 
-    def on_batch(quotes: DataFrame, batch_id: int) -> None:
+    def on_batch(quotes: DataFrame, batch_id: str) -> None:
         _store(warehouse, as_prices(first_quotes(quotes), QUOTE_STREAM))
 
     warehouse.create()
@@ -54,8 +54,10 @@ def refresh_on_quiet(
     """Route ticks into the price tables, and refresh the warehouse whenever arrivals pause.
 
     A pause shows either in the arrival times of a batch, whose pauses then share one refresh, or
-    as silence on the clock. Returns the number of refreshes, which is 0 without new messages.
+    as silence on the clock. A first run refreshes once even if no message comes; after that, only
+    new messages cause a refresh. Returns the number of refreshes.
     """
+    warehouse.create()
     checkpoint = f"{warehouse.path}/_checkpoints/{TICK_STREAM}"
     job = _QuietRefresh(warehouse, catalog, f"{checkpoint}_progress.json", quiet_seconds)
     run_batches(
@@ -73,8 +75,8 @@ def refresh_on_quiet(
 class _Progress:
     """The last batch with messages, the last that a refresh covered, and the newest arrival."""
 
-    received_batch: int = -1
-    refreshed_batch: int = -1
+    received_batch: str = "start"
+    refreshed_batch: str | None = None
     last_arrival: str | None = None
 
 
@@ -86,12 +88,11 @@ class _QuietRefresh:
         self._catalog = catalog
         self._quiet_seconds = quiet_seconds
         self._file = Location(warehouse.spark, path)
-        # A stop can leave the file empty, but only while the batch that rewrites it is still to be
-        # repeated, or just after a refresh. Starting afresh is right in both cases.
+        # A stop can leave the file empty. Starting afresh then costs one refresh and loses none.
         self._progress = _Progress(**json.loads(self._file.read_text() or "{}"))
         self.n_refreshes = 0
 
-    def on_batch(self, messages: DataFrame, batch_id: int) -> None:
+    def on_batch(self, messages: DataFrame, batch_id: str) -> None:
         if batch_id == self._progress.refreshed_batch:
             return
         days = self._arrivals_per_day(messages)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.temporal import timestamp_literal
 from closebook.operators.bursts import QUIET_SECONDS, arrival_bursts, join_spans
-from closebook.sources.table import Table, by_hash
+from closebook.operators.joins import stack
+from closebook.runtime import cached
+from closebook.sources.table import Table, by_day
 from closebook.streaming.runner import RunMode, run_batches
 
 _BURSTS = (
@@ -24,28 +27,38 @@ def signal_quiet_periods(
 
     A burst has ended once any topic has an arrival after its quiet time, or when the whole feed
     falls silent. The table is the job's only state, so there is no watermark: a message that turns
-    up late joins its burst, or the two that it lies between.
+    up late joins its burst, or the two that it lies between. Bursts are stored under the day on
+    which they end. A batch sorts only those that it can reach, and writes only those it changes.
     """
-    # A topic has at most one burst per quiet time, so the table is small enough to merge whole.
-    key = ("topic", "first_arrival")
-    table = Table(messages.sparkSession, path, "quiet_periods", _BURSTS, key, by_hash("topic", 1))
-    quiet_at = F.col("last_arrival") + timedelta(seconds=quiet_seconds)
-
-    def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
-        spans = stored.unionByName(new)
-        bursts = join_spans(spans, ["topic"], quiet_seconds, F.max("quiet_at").alias("quiet_at"))
-        newest = spans.agg(F.max("last_arrival")).scalar()
-        has_ended = (quiet_at < newest) | (quiet_at == F.col("quiet_at"))
-        return bursts.withColumn("quiet_at", F.when(has_ended, quiet_at))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        bursts = arrival_bursts(batch, ["topic"], quiet_seconds)
-        unsignalled = bursts.withColumn("quiet_at", F.lit(None).cast("timestamp_ntz"))
-        table.merge(unsignalled, extend, batch_id)
+    key, days = ("topic", "last_arrival"), by_day("last_arrival")
+    table = Table(messages.sparkSession, path, "quiet_periods", _BURSTS, key, days)
+    quiet = timedelta(seconds=quiet_seconds)
+    quiet_at, is_lasting = F.col("last_arrival") + quiet, F.col("quiet_at").isNull()
+
+    def recent(since: date = date.max) -> DataFrame:
+        """The bursts from a day on, and all that may still last."""
+        newest_day = date.fromisoformat(max(table.partitions(), default=str(date.max)))
+        return table.read(min(since, newest_day - timedelta(days=quiet.days + 1)))
+
+    def on_batch(batch: DataFrame, batch_id: str) -> None:
+        with cached(arrival_bursts(batch, ["topic"], quiet_seconds)) as new:
+            first, last = new.agg(F.min("first_arrival"), F.max("last_arrival")).first()
+            if first is None or table.last_batch == batch_id:
+                return
+            stored = recent((first - quiet).date())
+            starts_in_time = F.col("first_arrival") <= timestamp_literal(last + quiet)
+            is_near = starts_in_time & (quiet_at >= timestamp_literal(first))
+            reached = stored.where(is_near | is_lasting)
+
+            signalled = F.max("quiet_at").alias("quiet_at")
+            bursts = join_spans(stack([reached, new]), ["topic"], quiet_seconds, signalled)
+            newest = F.greatest(stored.agg(F.max("last_arrival")).scalar(), timestamp_literal(last))
+            has_ended = (quiet_at < newest) | (quiet_at == F.col("quiet_at"))
+            bursts = bursts.withColumn("quiet_at", F.when(has_ended, quiet_at))
+            table.upsert(_differences(table, reached, bursts), F.col("is_gone"), batch_id)
 
     def on_silence() -> None:
-        lasting = table.read().where(F.col("quiet_at").isNull())
-        table.upsert(lasting.withColumn("quiet_at", quiet_at))
+        table.upsert(recent().where(is_lasting).withColumn("quiet_at", quiet_at))
 
     run_batches(
         messages,
@@ -56,3 +69,14 @@ def signal_quiet_periods(
         quiet_seconds=quiet_seconds,
     )
     return table
+
+
+def _differences(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that are new or changed, and marked ``is_gone`` those whose key has vanished."""
+    old, new = (
+        rows.select(*table.key, F.struct(*table.columns).alias(side))
+        for side, rows in (("old", before), ("new", after))
+    )
+    changed = old.join(new, list(table.key), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    is_gone = F.col("new").isNull().alias("is_gone")
+    return changed.select(F.inline(F.array(F.coalesce("new", "old"))), is_gone)

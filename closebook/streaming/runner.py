@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import time
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closebook.operators.bursts import QUIET_SECONDS
+from closebook.runtime import scratch_scope
+from closebook.sources.files import Location
 
 _POLL_SECONDS = 0.2
 _STOP_GRACE_SECONDS = 60
@@ -35,7 +38,7 @@ class RunMode:
 def run_batches(
     stream: DataFrame,
     checkpoint: str,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, str], None],
     mode: RunMode | None = None,
     *,
     on_silence: Callable[[], None] | None = None,
@@ -44,22 +47,27 @@ def run_batches(
 ) -> None:
     """Hand each micro-batch to ``on_batch``, which may get the last one again after a restart.
 
+    A batch's id names its checkpoint too, so the batches of a new checkpoint are never mistaken
+    for repeats. The scratch space that a callback takes is freed when it returns.
+
     ``on_silence`` is called once whenever no batch has come for over ``quiet_seconds``, and when
     the available messages have run out. It never runs at the same time as ``on_batch``.
     """
     mode = mode or RunMode()
-    timer = _SilenceTimer(quiet_seconds, on_silence or (lambda: None))
+    on_silence = scratch_scope()(on_silence or (lambda: None))
+    timer = _SilenceTimer(quiet_seconds, on_silence)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         # The batch has a session of its own, so this does not change the caller's.
         batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, "true")
-        with timer.busy:
-            on_batch(batch, batch_id)
+        metadata = json.loads(Location(batch.sparkSession, f"{checkpoint}/metadata").read_text())
+        with timer.busy, scratch_scope():
+            on_batch(batch, f"{metadata['id']}-{number}")
             timer.rearm()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     run_writer(writer, checkpoint, mode, while_idle=timer.fire_if_due)
-    if on_silence and not mode.follow and not mode.stop.is_set():
+    if not mode.follow and not mode.stop.is_set():
         on_silence()
 
 

@@ -1,7 +1,7 @@
 """Tables that are kept up to date from the tick stream.
 
 No job here has a watermark: a tick counts however late it comes. Where state would then grow
-without end, the table itself is the state, and a batch rewrites only the days that it touches.
+without end, the table itself is the state, and a batch writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closebook.functions.numeric import relative_change
 from closebook.operators.messages import decode_messages, priced_ticks
 from closebook.operators.metrics import return_baselines
-from closebook.runtime import materialize, widened
+from closebook.runtime import cached, materialize, widened
 from closebook.schemas import SERIES_KEY
 from closebook.sources.table import Table, by_day, by_hash
 from closebook.streaming.runner import RunMode, run_batches, run_writer
@@ -36,7 +36,7 @@ def keep_unique_ticks(messages: DataFrame, path: str, mode: RunMode | None = Non
     key, days = ("ticker", "timestamp"), by_day("timestamp")
     table = Table(messages.sparkSession, path, "unique_ticks", _UNIQUE_TICKS, key, days)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: str) -> None:
         first_ticks = (
             priced_ticks(widened(batch))
             .groupBy(*key)
@@ -69,7 +69,7 @@ def keep_latest_prices(
         .withColumn("drawdown", relative_change("price", "peak_price"))
     )
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
+    def on_batch(changed: DataFrame, batch_id: str) -> None:
         table.upsert(changed)
 
     run_batches(board, table.checkpoint, on_batch, mode, output_mode="update")
@@ -95,7 +95,9 @@ def keep_daily_bars(messages: DataFrame, path: str, mode: RunMode | None = None)
             F.max("closed_by").alias("closed_by"),
         )
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: str) -> None:
+        if table.last_batch == batch_id:
+            return
         single_ticks = priced_ticks(widened(batch)).select(
             "ticker",
             F.col("timestamp").cast("date").alias("bar_date"),
@@ -103,7 +105,8 @@ def keep_daily_bars(messages: DataFrame, path: str, mode: RunMode | None = None)
             F.lit(1).alias("n_ticks"),
             *(F.struct("timestamp", "msg_id").alias(name) for name in ("opened_by", "closed_by")),
         )
-        table.merge(merged(single_ticks), lambda old, new: merged(old.unionByName(new)), batch_id)
+        with cached(merged(single_ticks)) as new:
+            table.upsert(merged(table.matching(new).unionByName(new)), batch=batch_id)
 
     run_batches(messages, table.checkpoint, on_batch, mode)
     return table

@@ -4,6 +4,7 @@ import re
 import subprocess
 import sys
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,7 @@ from closebook.operators import kernels
 from closebook.operators.catalog import classify_assets
 from closebook.operators.joins import with_group_totals
 from closebook.sources.dataset import Dataset
+from closebook.sources.files import Location
 from tests.support import all_queries, final_plan
 
 QUERIES = all_queries()
@@ -88,10 +90,18 @@ def test_executors_need_no_copy_of_the_package(tmp_path):
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    rows = runtime.materialize(spark.range(3))
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(root.removeprefix("file:") in path for path in rows.inputFiles())
+def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
+    session = SimpleNamespace(
+        sparkContext=None, conf={"spark.checkpoint.dir": tmp_path}, _jvm=spark._jvm, _jsc=spark._jsc
+    )
+    assert Path(runtime.scratch_dir(session, "rows")).parent == tmp_path
+
+
+def test_a_scope_frees_the_scratch_space_of_all_its_threads_and_no_other(spark):
+    outside = runtime.scratch_dir(spark, "outside")
+    with runtime.scratch_scope():
+        inside = runtime.in_parallel(spark, lambda name: runtime.scratch_dir(spark, name), "ab")
+    assert [Location(spark, path).exists() for path in (outside, *inside)] == [True, False, False]
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

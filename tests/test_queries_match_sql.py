@@ -5,13 +5,19 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from closebook.operators.slicing import SLICE_ROWS_SETTING
+from closebook.runtime import SMALL_INPUT_SETTING
 from tests.support import all_queries, assert_rows, run_sql, sql_of
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
-# Makes small data take the paths of large data: series are cut, and joins are shuffled.
-AS_IF_LARGE = {SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes small data take the paths of large data: series are cut, results that are used twice are
+# written, and joins are shuffled.
+AS_IF_LARGE = {
+    SLICE_ROWS_SETTING: "2",
+    SMALL_INPUT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="module")

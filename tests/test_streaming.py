@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -38,13 +39,14 @@ class Feed:
     """A message log to which a test adds one file, and so one batch, at a time."""
 
     def __init__(self, spark, folder):
-        self.data = Dataset(spark, str(folder))
+        self.data = Dataset(spark, str(folder), use_starter_catalog=True)
         self.parts = 0
 
-    def land(self, *seconds, topic="daily.raw"):
+    def land(self, *seconds, topic="daily.raw", ticker="^GSPC", date=None):
         rows = []
         for second in seconds:
-            tick = {"type": "index", "ticker": "^GSPC", "timestamp": str(day(second)), "price": 5}
+            time_and_price = {"timestamp": str(date or day(second)), "price": 5}
+            tick = {"type": "index", "ticker": ticker.format(second), **time_and_price}
             rows.append((second, topic, 0, second, day(0, seconds=second), None, json.dumps(tick)))
         self.parts += 1
         write_part(self.data.path, "tick_messages", self.parts, rows)
@@ -101,9 +103,9 @@ def test_the_consumer_stores_or_rejects_every_message_once(data, messages, stop_
     "job, write, statement",
     [
         (tick_views.keep_unique_ticks, "append", streams_sql.STREAM_UNIQUE_TICKS),
-        (tick_views.keep_latest_prices, "merge", streams_sql.STREAM_LATEST_PRICES),
-        (tick_views.keep_daily_bars, "merge", streams_sql.STREAM_DAILY_BARS),
-        (signal_quiet_periods, "merge", streams_sql.QUIET_PERIODS),
+        (tick_views.keep_latest_prices, "upsert", streams_sql.STREAM_LATEST_PRICES),
+        (tick_views.keep_daily_bars, "upsert", streams_sql.STREAM_DAILY_BARS),
+        (signal_quiet_periods, "upsert", streams_sql.QUIET_PERIODS),
     ],
     ids=["unique ticks", "latest prices", "daily bars", "quiet periods"],
 )
@@ -113,6 +115,32 @@ def test_views_after_a_stop(data, messages, stop_once, tmp_path, job, write, sta
     assert_matches_sql(table.read().drop("opened_by", "closed_by"), data.path, statement)
 
 
+def test_a_new_checkpoint_destroys_no_stored_tick(spark, feed, tmp_path):
+    store, other_feed = TickStore(spark, f"{tmp_path}/ticks"), Feed(spark, tmp_path / "other")
+    feed.land(0)
+    consume_ticks(feed.stream(), store)
+    Path(store.path, "_checkpoints").rename(tmp_path / "old_checkpoints")
+    other_feed.land(1)
+    consume_ticks(other_feed.stream(), store)
+    assert sorted(values(store.ticks(), "source_id")) == [0, 1]
+
+
+@pytest.mark.parametrize(
+    "job", [signal_quiet_periods, tick_views.keep_latest_prices, tick_views.keep_daily_bars]
+)
+def test_a_small_batch_writes_only_the_rows_that_it_changes(feed, tmp_path, job):
+    def rows_written():
+        files = tmp_path.glob("views/*/_data/**/*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    feed.land(*range(0, 6000, 20), ticker="T{}", date=day(0))
+    job(feed.stream(), f"{tmp_path}/views")
+    before = rows_written()
+    feed.land(3010, ticker="T20", date=day(0))
+    assert job(feed.stream(), f"{tmp_path}/views").read().count() >= 299
+    assert 1 <= rows_written() - before <= 2
+
+
 def test_alerts_of_a_repeated_batch_are_not_doubled(data, messages, tmp_path):
     tick_views.raise_return_alerts(messages, data.stored_prices(), str(tmp_path))
     for commit in (tmp_path / "_checkpoints/return_alerts/commits").glob("*2*"):
@@ -125,7 +153,7 @@ def test_the_earliest_download_wins_whenever_it_lands(data, stop_once):
     warehouse = empty_warehouse(data)
     landing = ("index_quotes", "commodity_quotes")
     streams = [data.stream(name, files_per_batch=1) for name in landing]
-    stop_once(Table, "_publish")
+    stop_once(Table, "upsert")
     stopped_and_resumed(lambda: loading.load_landed_quotes(*streams, data.catalog(), warehouse))
     prices = warehouse.stored_prices().withColumnRenamed("source_id", "fetch_id")
     shown = prices.select(*PRICE_KEY, "name", "country", "price", "fetch_id")
@@ -160,10 +188,10 @@ def test_a_refresh_follows_each_pause_and_the_last_burst(feed, refreshes):
         return loading.refresh_on_quiet(feed.stream(), feed.data.catalog(), warehouse)
 
     feed.land()
-    assert run() == 0
+    assert [run(), run()] == [1, 0]
     for arrivals in ([0, 14], [29], [45], [50, 70, 90], [91]):
         feed.land(*arrivals)
-    assert run() == 3 and refreshes == [4, 7, 8]
+    assert run() == 3 and refreshes == [0, 4, 7, 8]
     assert run() == 0
     labels = warehouse.stored_prices().select("name", "country")
     assert set(labels.collect()) == {("S&P 500", "USA")}

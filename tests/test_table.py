@@ -1,15 +1,17 @@
-"""A table's writes can be repeated, and a merge that was stopped can be finished."""
+"""A table switches over whole, its writes can be repeated, and they cost what they hold."""
 
-import shutil
-from datetime import datetime
+import random
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.sources.table import Table
-from tests.support import Stopped, assert_rows, day, rows_of
+from closebook.runtime import materialize
+from closebook.sources import table as table_module
+from closebook.sources.table import Table, write_snapshot
+from tests.support import Stopped, assert_rows, day, final_plan, rows_of
 
 SCHEMA = "ticker string, timestamp timestamp_ntz, n bigint"
 JANUARY, FEBRUARY, MARCH = day(0), day(30), day(60)
@@ -33,17 +35,23 @@ def table(missing, rows):
 
 
 def files(table, month="*"):
-    return set(Path(table.path).glob(f"month={month}/*.parquet"))
+    """The files that the table now consists of."""
+    paths = (Path(uri.removeprefix("file://")) for uri in table.read().inputFiles())
+    return {path for path in paths if path.match(f"month={month}/*")}
 
 
-def add_up(stored, new):
-    return stored.unionByName(new).groupBy("ticker", "timestamp").agg(F.sum("n").alias("n"))
+def n_rows(paths):
+    return sum(pq.read_metadata(path).num_rows for path in paths)
 
 
-def test_creating_gives_typed_files_and_never_erases(missing, rows):
+def failing(rows):
+    return rows.withColumn("n", F.when(F.col("n") < 0, 0).otherwise(F.raise_error("bad row")))
+
+
+def test_creating_records_the_columns_and_never_erases(spark, missing, rows):
     assert missing.read().dtypes == rows().dtypes and missing.read().isEmpty()
     missing.create()
-    assert [pq.read_schema(path).names for path in files(missing)] == [missing.columns]
+    assert Table.at(spark, missing.path) == missing
     missing.append(rows(*STORED))
     missing.create()
     assert_rows(missing.read(), STORED)
@@ -52,12 +60,33 @@ def test_creating_gives_typed_files_and_never_erases(missing, rows):
 def test_files_are_partitioned_by_month_and_sorted_by_key(table):
     (january,) = files(table, "2025-01-01")
     assert pq.read_table(january)["ticker"].to_pylist() == ["a", "b"]
+    assert_rows(table.read(since=date(2025, 2, 1)), STORED[2:])
 
 
 def test_overwriting_drops_old_partitions_in_any_session(table, rows, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    for n in range(4):
+        table.overwrite(rows(("c", MARCH, n)))
+    assert_rows(table.read(), [("c", MARCH, 3)])
+    assert len(list(Path(table.path).glob("_data/*"))) == 3
+
+
+def test_a_reader_keeps_the_old_table_through_a_rebuild(table, rows):
+    reader = table.read()
+    with pytest.raises(Exception, match="bad row"):
+        table.overwrite(failing(rows(*STORED)))
+    assert_rows(table.read(), STORED)
     table.overwrite(rows(("c", MARCH, 1)))
-    assert_rows(table.read(), [("c", MARCH, 1)])
+    assert_rows(reader, STORED)
+
+
+def test_a_snapshot_outlasts_a_failed_rebuild_and_can_become_empty(spark, rows, tmp_path):
+    path = f"{tmp_path}/snapshot"
+    write_snapshot(rows(*STORED), path)
+    with pytest.raises(Exception, match="bad row"):
+        write_snapshot(failing(rows(*STORED)), path)
+    assert_rows(spark.read.parquet(path).drop("snapshot"), STORED)
+    assert write_snapshot(rows(), path).isEmpty() and spark.read.parquet(path).isEmpty()
 
 
 def test_inserting_leaves_stored_rows_alone(table, rows):
@@ -66,61 +95,78 @@ def test_inserting_leaves_stored_rows_alone(table, rows):
     assert_rows(table.read(), [*STORED, ("c", JANUARY, 9)])
 
 
-def test_offering_rewrites_only_where_a_row_is_displaced(table, rows):
-    january = files(table, "2025-01-01")
+def test_offering_writes_only_the_rows_that_win(table, rows):
+    before = files(table)
     offered = rows(("a", JANUARY, 9), ("c", JANUARY, 9), ("a", FEBRUARY, 0), ("d", FEBRUARY, 9))
     table.offer(offered, displaces=F.col("n") < F.col("stored.n"))
     expected = [*STORED[:2], ("c", JANUARY, 9), ("a", FEBRUARY, 0), ("d", FEBRUARY, 9)]
     assert_rows(table.read(), expected)
-    assert january < files(table)
+    assert before < files(table) and n_rows(files(table) - before) == 3
 
 
-def test_upserting_touches_only_the_partitions_of_its_rows(table, rows):
-    february = files(table, "2025-02-01")
+def test_upserting_rewrites_no_untouched_row(table, rows):
+    before = files(table)
     table.upsert(rows(("a", JANUARY, 9), ("a", MARCH, 9)))
     assert_rows(table.read(), [STORED[0], STORED[2], ("a", JANUARY, 9), ("a", MARCH, 9)])
-    assert files(table, "2025-02-01") == february
-    assert not list(Path(table.folder).glob("_staging/*/merges/*"))
+    assert before < files(table) and n_rows(files(table) - before) == 2
+
+
+def test_a_small_batch_finds_its_rows_without_shuffling_the_stored_ones(table, rows):
+    found = table.matching(materialize(rows(("a", JANUARY, 9), ("c", JANUARY, 9))))
+    assert_rows(found, [STORED[1]])
+    plan = final_plan(found)
+    assert "Exchange hashpartitioning" not in plan and "GreaterThanOrEqual(timestamp" in plan
+    assert not any("2025-02-01" in uri for uri in found.inputFiles())
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(table, rows):
     table.append(rows(("c", JANUARY, 4), ("c", FEBRUARY, 5)))
+    table.upsert(rows(("a", JANUARY, 6), ("b", JANUARY, 0)), removed=F.col("n") == 0)
     before = table.read().collect()
-    table.compact(F.col("month") == "2025-01-01")
+    table.compact([date(2025, 1, 1), date(2030, 1, 1)])
     assert_rows(table.read(), before)
     assert [len(files(table, month)) for month in ("2025-01-01", "2025-02-01")] == [1, 2]
+    assert n_rows(files(table)) == len(before)
 
 
-def test_partitions_may_lie_at_the_ends_of_the_calendar(table, rows):
-    for n in (1, 2):
-        table.upsert(rows(("a", datetime(1, 1, 2), n), ("a", datetime(9999, 12, 30), n)))
-    far_off = table.read().select(F.year("timestamp").alias("year"), "n").where("year != 2025")
-    assert_rows(far_off, [(1, 2), (9999, 2)])
-
-
-def test_a_merge_can_empty_a_partition(table, rows):
-    table.merge(rows(("a", FEBRUARY, 0)), table.without)
-    assert_rows(table.read(), STORED[:2])
+def test_many_small_writes_are_gathered_but_spare_the_bulk(missing, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PIECES", 3)
+    chance, expected = random.Random(0), {f"T{n}": n + 1 for n in range(5000)}
+    missing.append(rows(*((ticker, JANUARY, n) for ticker, n in expected.items())))
+    bulk = files(missing)
+    for step in range(5):
+        changes = {f"T{n}": chance.randrange(3) for n in chance.sample(range(8), 4)}
+        patch = rows(*((ticker, JANUARY, n) for ticker, n in changes.items()))
+        missing.upsert(patch, removed=F.col("n") == 0)
+        missing.append(rows((f"new{step}", JANUARY, 1)))
+        expected |= changes | {f"new{step}": 1}
+    assert_rows(missing.read(), [(ticker, JANUARY, n) for ticker, n in expected.items() if n])
+    assert bulk < files(missing) and len(files(missing)) <= 3
 
 
-def test_a_batch_is_merged_once(table, rows):
-    for batch_id in (0, 0, 1, 1):
-        table.merge(rows(("b", JANUARY, 10)), add_up, batch_id)
-    assert_rows(table.read(), [("b", JANUARY, 21), *STORED[1:]])
-
-
-@pytest.mark.parametrize("moment", ["staged", "partition lost", "replaced", "recorded"])
-def test_a_stopped_merge_loses_and_doubles_nothing(table, rows, stop_once, moment):
-    if moment in ("staged", "replaced"):
-        stop_once(Table, "_write", call=1 if moment == "staged" else 2, after=True)
-    else:
-        stop_once(Table, "_publish", after=moment == "recorded")
+def test_partitions_may_lie_at_the_ends_of_the_calendar(table, rows):
+    for n in (2, 1):
+        far_off = rows(("a", datetime(1, 1, 2), n), ("a", datetime(9999, 12, 30), n))
+        table.offer(far_off, displaces=F.col("n") < F.col("stored.n"))
+    years = table.read().select(F.year("timestamp").alias("year"), "n").where("year != 2025")
+    assert_rows(years, [(1, 1), (9999, 1)])
+
+
+@pytest.mark.parametrize("moment", ["written", "half recorded", "recorded"])
+def test_a_stopped_batch_loses_and_doubles_nothing(table, rows, stop_once, moment):
+    def add(n, batch):
+        if table.last_batch != batch:
+            new = rows(("b", JANUARY, n))
+            sums = table.matching(new).union(new).groupBy(*table.key).agg(F.sum("n").alias("n"))
+            table.upsert(sums, batch=batch)
+
+    stop_once(Table, "_commit", after=moment != "written")
     with pytest.raises(Stopped):
-        table.merge(rows(("b", JANUARY, 10)), add_up, batch_id=0)
-    if moment == "partition lost":
-        shutil.rmtree(f"{table.path}/month=2025-01-01")
+        add(10, "first")
+    if moment == "half recorded":
+        record = table_module.Location(table.spark, f"{table.path}/_version-0.json")
+        record.write_text(record.read_text()[:40])
 
-    table.merge(rows(("b", JANUARY, 10)), add_up, batch_id=0)
-    table.merge(rows(("b", JANUARY, 100)), add_up, batch_id=1)
-    table.recover()
+    add(10, "first")
+    add(100, "second")
     assert_rows(table.read(), [("b", JANUARY, 111), *STORED[1:]])
