@@ -30,7 +30,7 @@ RANKING_PLACES = 9
 PAIR_KEY = ("type", "ticker_a", "ticker_b")
 
 _MIN_BLOCK_SERIES = 64
-_TILE_PAIR = "type string, scope bigint, ticker_a string, ticker_b string"
+_TILE_PAIR = "type string, ticker_a string, ticker_b string"
 
 
 @dataclass(frozen=True)
@@ -46,12 +46,14 @@ class PackedSeries:
     """Returns as one row per series and ``period``, holding its ``cells`` of timestamp and value.
 
     Every series has a row in period 0, and ``is_whole`` if that is its only one. ``n_series``
-    estimates the size of the largest asset class.
+    estimates the size of the largest asset class. Periods may be ``stretch`` times the usual
+    length, and blocks are then as many times narrower.
     """
 
     rows: DataFrame
     n_series: int
     has_one_period: bool
+    stretch: int = 1
 
     def able_to_pass(self, wanted: PairFilter) -> PackedSeries:
         """Without the series that are plainly too short or too constant to be in a wanted pair."""
@@ -61,7 +63,11 @@ class PackedSeries:
 
 
 def pack_series(returns: Panel, tile: TileSize = TileSize()) -> PackedSeries:
-    """Pack the non-null returns. The most widely shared timestamps make up the first period."""
+    """Pack the non-null returns. The most widely shared timestamps make up the first period.
+
+    A tile can drop a pair only if it holds all their shared days. So for a long history, tiles are
+    made longer and narrower, as far as blocks stay worth multiplying.
+    """
     extents = returns.source.groupBy("type").agg(
         F.approx_count_distinct("ticker").alias("series"),
         F.approx_count_distinct("timestamp").alias("times"),
@@ -70,10 +76,11 @@ def pack_series(returns: Panel, tile: TileSize = TileSize()) -> PackedSeries:
     values = returns.rows.select(*PRICE_KEY, F.col("daily_return").alias("value"))
     has_value = F.col("value").isNotNull()
     cells = F.collect_list(F.when(has_value, F.struct("timestamp", "value"))).alias("cells")
-    if n_times <= tile.times:
+    stretch = max(1, min(math.ceil(n_times / tile.times), tile.series // _MIN_BLOCK_SERIES))
+    if n_times <= stretch * tile.times:
         whole = {"period": F.lit(0), "is_whole": F.lit(True)}
         rows = values.groupBy("ticker", "type").agg(cells).withColumns(whole)
-        return PackedSeries(rows, n_series, has_one_period=True)
+        return PackedSeries(rows, n_series, has_one_period=True, stretch=stretch)
 
     values = materialize(values)
     usage = materialize(values.where(has_value).groupBy("timestamp").count())
@@ -95,7 +102,7 @@ def pair_correlations(
     """
     series = (packed.able_to_pass(wanted) if wanted else packed).rows
     blocks = F.lit(_block_count(packed, tile))
-    tiles = assign_tiles(series.withColumn("scope", F.lit(0).cast("bigint")), blocks)
+    tiles = assign_tiles(series, blocks)
     return in_ticker_order(correlate_tiles(tiles, packed.has_one_period, wanted))
 
 
@@ -125,7 +132,6 @@ def cross_asset_peers(
     is_index, own, other = F.col("type") == INDEX, _block(blocks), F.col("other_block")
     tiles = series.withColumn("other_block", _each_block(blocks)).withColumns(
         {
-            "scope": F.lit(0).cast("bigint"),
             "tile": F.when(is_index, own * blocks + other).otherwise(other * blocks + own),
             "is_a": is_index,
             "is_b": ~is_index,
@@ -160,17 +166,14 @@ def assign_tiles(series: DataFrame, blocks: Column) -> DataFrame:
 
 
 def correlate_tiles(tiles: DataFrame, has_one_period: bool, wanted: PairFilter | None) -> DataFrame:
-    """Correlate the two sides of each tile of packed series.
-
-    A ``scope`` is a set of series that are compared: a whole asset class, or one hash cell of it.
-    """
+    """Correlate the two sides of each tile of packed series."""
     unneeded = MEANS if has_one_period else ()
     figures = [f"{name} double" for name in (*MOMENTS, *MEANS) if name not in unneeded]
 
     def multiply(tile: pa.Table) -> pa.Table:
         return tile_moments(tile, wanted).drop_columns(unneeded)
 
-    tile_key = ["type", "scope", "tile", "period"]
+    tile_key = ["type", "tile", "period"]
     members = tiles.select(*tile_key, "ticker", "cells", "is_whole", "is_a", "is_b")
     moments = members.groupBy(*tile_key).applyInArrow(multiply, ", ".join([_TILE_PAIR, *figures]))
     if not has_one_period:
@@ -198,7 +201,7 @@ def _pool_periods(moments: DataFrame) -> DataFrame:
 
     Means are measured from the lowest of their bases, which keeps a constant side at exactly 0.
     """
-    pair, count = Window.partitionBy(*PAIR_KEY, "scope"), F.col("n_shared")
+    pair, count = Window.partitionBy(*PAIR_KEY), F.col("n_shared")
 
     def mean(side: str) -> Column:
         base = F.when(count > 0, F.col(f"base_{side}"))
@@ -211,7 +214,7 @@ def _pool_periods(moments: DataFrame) -> DataFrame:
     a, b = F.col("mean_a"), F.col("mean_b")
     return (
         moments.withColumns({"mean_a": mean("a"), "mean_b": mean("b")})
-        .groupBy(*PAIR_KEY, "scope")
+        .groupBy(*PAIR_KEY)
         .agg(
             F.sum(count).alias("n_shared"),
             pooled("squares_a", a, a),
@@ -225,7 +228,7 @@ def _block_count(packed: PackedSeries, tile: TileSize) -> int:
     """Enough blocks to bound a tile, and more while there are fewer tiles than cores."""
     cores = packed.rows.sparkSession.sparkContext.defaultParallelism
     to_fill_cores = min(math.isqrt(2 * cores), packed.n_series // _MIN_BLOCK_SERIES)
-    return max(1, math.ceil(packed.n_series / tile.series), to_fill_cores)
+    return max(1, math.ceil(packed.n_series * packed.stretch / tile.series), to_fill_cores)
 
 
 def _block(blocks: Column) -> Column:

@@ -1,114 +1,67 @@
 """The strongest common factor of an asset class: the leading singular vector of its returns.
 
-The matrix of standardised returns is usually short on one side, days or tickers. Its Gram matrix
-over that side is then summed in one distributed pass and solved exactly. If both sides are long,
-the vector is found by power iteration, with every step a join.
+It is found by block Lanczos iteration. Each step is one pass over the packed series, which
+multiplies a narrow block of vectors. A block keeps nearly tied factors apart, and the iteration
+ends on the residual, so an unfinished vector is never returned.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import stack
-from closebook.operators.kernels import add_gram_rows, leading_eigenpair, partial_gram
 from closebook.operators.panel import Panel
-from closebook.operators.returns import standardized
-from closebook.runtime import in_parallel, materialize, no_rows
+from closebook.operators.returns_matrix import ReturnsMatrix, for_each_matrix
+from closebook.runtime import materialize
+from closebook.schemas import SERIES_KEY
 
-logger = logging.getLogger(__name__)
-
-# The longest side for a Gram matrix, which then takes 128 MB: sixteen years of trading days.
-MAX_GRAM_SIZE = 4096
+MAX_STEPS = 2000
 
 _LOADINGS = "type string, ticker string, loading double, explained_share double"
-_MAX_ITERATIONS = 200
-_CONVERGED = 1e-9
+_BLOCK = 16
+_BLOCKS_KEPT = 16
+# Along a very long calendar, blocks are narrowed so that each holds about this many numbers.
+_BLOCK_NUMBERS = 1 << 20
+_TOLERANCE = 1e-11
 
 
-def market_factor_loadings(
-    returns: Panel, min_returns: int = 20, max_gram_size: int = MAX_GRAM_SIZE
-) -> DataFrame:
+def market_factor_loadings(returns: Panel, min_returns: int = 20) -> DataFrame:
     """Each series' ``loading`` on its class's factor, and the factor's ``explained_share``.
 
-    Gaps count as 0. The loadings have length 1 and a sum that is not negative.
+    Returns are standardised and gaps count as 0. The loadings have length 1 and a sum that is not
+    negative.
     """
-    cells = materialize(standardized(returns, min_returns).drop("daily_return"))
-    totals = cells.groupBy("type").agg(F.sum(F.col("z") ** 2)).collect()
-
-    def loadings_of(total: tuple[str, float]) -> DataFrame:
-        asset_class, variance = total
-        own = cells.where(F.col("type") == asset_class).drop("type")
-        loadings, explained = _by_gram(own, max_gram_size) or _by_power_iteration(own)
-        share = F.lit(explained / variance).alias("explained_share")
-        return loadings.select(F.lit(asset_class).alias("type"), "ticker", "loading", share)
-
-    nothing = no_rows(cells.sparkSession, _LOADINGS)
-    return stack([nothing, *in_parallel(cells.sparkSession, loadings_of, totals)])
-
-
-def _by_gram(cells: DataFrame, max_size: int) -> tuple[DataFrame, float] | None:
-    """The loadings and their squared singular value, or None if neither side is short enough."""
-    spark = cells.sparkSession
-    labels = {
-        side: cells.select(side).distinct().limit(max_size + 1).toArrow()
-        for side in ("ticker", "timestamp")
-    }
-    short, long = sorted(labels, key=lambda side: len(labels[side]))
-    size = len(labels[short])
-    if size > max_size:
-        return None
-
-    def along_short_side(name: str, values: Sequence[float]) -> DataFrame:
-        return spark.createDataFrame(labels[short].append_column(name, pa.array(values)))
-
-    gram_schema = "slot bigint, products array<double>"
-    leading = (
-        cells.join(F.broadcast(along_short_side("slot", range(size))), short)
-        .groupBy(long)
-        .agg(F.collect_list(F.struct("slot", "z")).alias("entries"))
-        .mapInArrow(partial(partial_gram, size=size), gram_schema)
-        .groupBy("slot")
-        .applyInArrow(add_gram_rows, gram_schema)
-        .groupBy()
-        .applyInArrow(leading_eigenpair, "value double, vector array<double>")
-        .first()
-    )
-    weights = along_short_side("weight", leading.vector)
-    if short == "timestamp":
-        weights = materialize(_multiply(cells, F.broadcast(weights), "timestamp", "ticker"))
-    return _unit_vector(weights)[0].withColumnRenamed("weight", "loading"), leading.value
-
-
-def _by_power_iteration(cells: DataFrame) -> tuple[DataFrame, float]:
-    # Uneven positive weights lie near a market factor and are not orthogonal to any other.
-    start = 1 + F.pmod(F.xxhash64("ticker"), 1000) / 1000
-    weights = materialize(cells.select("ticker").distinct().withColumn("weight", start))
-    for _ in range(_MAX_ITERATIONS):
-        before = weights.withColumnRenamed("weight", "before")
-        scores = materialize(_multiply(cells, weights, "ticker", "timestamp"))
-        weights, growth = _unit_vector(materialize(_multiply(cells, scores, "timestamp", "ticker")))
-        change = F.sqrt(F.sum((F.col("weight") - F.col("before")) ** 2))
-        if weights.join(before, "ticker").agg(change).first()[0] < _CONVERGED:
-            break
-    else:
-        logger.warning("The two strongest factors are nearly tied; the loadings may mix them.")
-    return weights.withColumnRenamed("weight", "loading"), growth
-
-
-def _multiply(cells: DataFrame, weights: DataFrame, along: str, into: str) -> DataFrame:
-    """The matrix times a vector on its side ``along``, as a vector on its side ``into``."""
-    product = F.sum(F.col("z") * F.col("weight")).alias("weight")
-    return cells.join(weights, along).groupBy(into).agg(product)
-
-
-def _unit_vector(weights: DataFrame) -> tuple[DataFrame, float]:
-    """The vector scaled to length 1 and a sum that is not negative, and the length it had."""
-    length, total = weights.agg(F.sqrt(F.sum(F.col("weight") ** 2)), F.sum("weight")).first()
-    scale = -length if total < 0 else length
-    return weights.withColumn("weight", F.col("weight") / scale), length
+    return for_each_matrix(returns, min_returns, _loadings, _LOADINGS)
+
+
+def leading_eigenpair(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, max_steps: int = MAX_STEPS
+) -> tuple[float, np.ndarray]:
+    """The largest eigenvalue of a positive semidefinite matrix, and its vector."""
+    width = min(size, _BLOCK, max(_BLOCK_NUMBERS // size, 1))
+    block = np.random.default_rng(0).standard_normal((size, width))
+    basis = images = np.empty((size, 0))
+    for _ in range(max_steps):
+        block = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        values, mixes = np.linalg.eigh(basis.T @ images)
+        best = basis @ mixes[:, -width:]
+        block = images @ mixes[:, -width:] - best * values[-width:]
+        if np.linalg.norm(block[:, -1]) <= _TOLERANCE * values[-1]:
+            return float(values[-1]), best[:, -1]
+        if basis.shape[1] >= _BLOCKS_KEPT * width:
+            strongest = mixes[:, -_BLOCKS_KEPT // 2 * width :]
+            basis, images = basis @ strongest, images @ strongest
+    raise ArithmeticError(f"The leading factor has not settled after {max_steps} steps.")
+
+
+def _loadings(matrix: ReturnsMatrix) -> DataFrame:
+    variance, factor = leading_eigenpair(matrix.combine, matrix.n_times)
+    series, loading = materialize(matrix.project(factor[:, None])), F.col("projections")[0]
+    total, all_variance = series.agg(F.sum(loading), F.sum(F.col("n_returns") - 1)).first()
+    scale = variance**0.5 * (-1 if total < 0 else 1)
+    share = F.lit(variance / all_variance).alias("explained_share")
+    return series.select(*SERIES_KEY, (loading / scale).alias("loading"), share)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +28,32 @@ class PairFilter(NamedTuple):
     """Which pairs are wanted: never a series with itself, nor one that has no correlation.
 
     ``strongest`` lets a tile drop all but so many partners of each series on its first side.
+    ``forest_places`` lets it keep only its own maximum spanning forest, by correlations rounded to
+    so many places: an edge that closes a cycle within a tile closes one in the whole graph too.
     """
 
     min_shared: int
     min_correlation: float = -1.0
     strongest: int | None = None
+    forest_places: int | None = None
+
+
+class WindowTest(NamedTuple):
+    """Windows of ``length`` timestamps, one every ``step``, and what a pair must show in one."""
+
+    length: int
+    step: int
+    min_shared: int
+    min_cosine: float
+
+    @property
+    def depth(self) -> int:
+        """The number of windows that a timestamp lies in."""
+        return self.length // self.step
+
+    def least_shared(self, span):
+        """What a pair with ``min_shared`` timestamps within a span shares in several windows."""
+        return 0.8 * self.min_shared * self.length / (span + self.length)
 
 
 def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
@@ -51,12 +72,12 @@ def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
     if wanted:
         is_whole = tile["is_whole"].to_numpy()
         is_final = is_whole[side_a, None] | is_whole[side_b]
-        keep &= ~is_final | _qualifies(moments, is_final, wanted)
+        keep &= ~is_final | _qualifies(moments, is_final & keep, wanted, side_a, side_b)
 
     rows, cols = np.nonzero(keep)
-    first = tile.select(["type", "scope", "ticker"]).take(side_a[rows])
+    first = tile.select(["type", "ticker"]).take(side_a[rows])
     pairs = [*first.columns, tile["ticker"].take(side_b[cols]), *(each[keep] for each in moments)]
-    return pa.table(pairs, names=["type", "scope", "ticker_a", "ticker_b", *MOMENTS, *MEANS])
+    return pa.table(pairs, names=["type", "ticker_a", "ticker_b", *MOMENTS, *MEANS])
 
 
 def _masked_moments(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
@@ -97,7 +118,13 @@ def _two_pass_moments(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
     return [count, *sums, *lowest[:, 0], *offset[:, 0]]
 
 
-def _qualifies(moments: list[np.ndarray], is_final: np.ndarray, wanted: PairFilter) -> np.ndarray:
+def _qualifies(
+    moments: list[np.ndarray],
+    is_final: np.ndarray,
+    wanted: PairFilter,
+    side_a: np.ndarray,
+    side_b: np.ndarray,
+) -> np.ndarray:
     count, squares_a, squares_b, products, *_ = moments
     keep = is_final & (count >= wanted.min_shared) & (squares_a > 0) & (squares_b > 0)
     correlation = products / np.sqrt(np.where(keep, squares_a * squares_b, np.inf))
@@ -106,25 +133,57 @@ def _qualifies(moments: list[np.ndarray], is_final: np.ndarray, wanted: PairFilt
         strength = np.where(keep, np.abs(correlation), -1.0)
         bar = np.partition(strength, -wanted.strongest, axis=1)[:, [-wanted.strongest]]
         keep &= strength >= bar - _SLACK
+    if wanted.forest_places is not None and keep.any():
+        rows, cols = np.nonzero(keep)
+        ends = np.sort([side_a[rows], side_b[cols]], axis=0)
+        cost = -correlation[keep].round(wanted.forest_places)
+        names = ["type", "source", "target", "cost", "row", "col"]
+        edges = pa.table([np.zeros_like(rows), *ends, cost, rows, cols], names=names)
+        forest = local_forest(edges, ["cost", "source", "target"])
+        keep[:] = False
+        keep[forest["row"].to_numpy(), forest["col"].to_numpy()] = True
     return keep
 
 
-def hash_cells(
-    batches: Iterable[pa.RecordBatch], slots: int, tables: int, levels: int, width: int
+def hash_windows(
+    batches: Iterable[pa.RecordBatch], bits: int, tables: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each sketch's cell in every table: per level, the random direction it points along most."""
-    shape = (slots, tables * levels * width)
-    directions = np.random.default_rng(0).standard_normal(shape, dtype=np.float32)
-    for batch in batches:
-        entries = batch["sketch"].flatten()
-        used, slot = np.unique(entries.field("slot").to_numpy(), return_inverse=True)
-        sketches = np.zeros((len(batch), len(used)), dtype=np.float32)
-        owner = pc.list_parent_indices(batch["sketch"]).to_numpy()
-        np.add.at(sketches, (owner, slot), entries.field("value").to_numpy())
-        for table, own in enumerate(np.hsplit(directions[used], tables)):
-            nearest = (sketches @ own).reshape(len(batch), levels, width).argmax(axis=2)
-            cell = table * width**levels + nearest @ width ** np.arange(levels)
-            yield batch.drop_columns("sketch").append_column("scope", pa.array(cell))
+    """Add each window's ``scopes``: per hash table, the signs of so many random projections."""
+    for batch in filter(len, batches):
+        values, _ = _window_matrix(batch["places"], batch["values"])
+        directions = np.random.default_rng(0).standard_normal((values.shape[1], tables * bits))
+        signs = (values @ directions > 0).reshape(len(batch), tables, bits)
+        scopes = signs @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
+        yield batch.append_column("scopes", _as_lists(scopes))
+
+
+def agreeing_pairs(tile: pa.Table, test: WindowTest) -> pa.Table:
+    """The pairs of a tile that overlap for long enough, and agree where both are in its window."""
+    windows = (tile[name].combine_chunks() for name in ("places", "values"))
+    values, present = _window_matrix(*windows)
+    a, b = np.flatnonzero(tile["is_a"]), np.flatnonzero(tile["is_b"])
+    squares = values * values
+    lengths = np.sqrt((squares[a] @ present[b].T) * (present[a] @ squares[b].T))
+    agrees = values[a] @ values[b].T > test.min_cosine * lengths
+    rows, cols = np.nonzero(np.triu(agrees, 1) if np.array_equal(a, b) else agrees)
+    a, b, first, last = a[rows], b[cols], tile["first"].to_numpy(), tile["last"].to_numpy()
+    span = np.minimum(last[a], last[b]) - np.maximum(first[a], first[b]) + 1
+    shared = (present[a] * present[b]).sum(axis=1)
+    keep = (span >= test.min_shared) & (shared >= test.least_shared(span))
+    ends = [tile["ticker"].take(end[keep]) for end in (a, b)]
+    return pa.table([tile["type"].take(a[keep]), *ends], names=["type", "ticker_a", "ticker_b"])
+
+
+def _window_matrix(places: pa.ListArray, values: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """One row per window: its values scaled to at most 1, with 0 in gaps, and 1 outside gaps."""
+    where = pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()
+    matrix, present = np.zeros((2, len(places), where[1].max() + 1), np.float32)
+    matrix[where], present[where] = values.flatten().to_numpy(), 1
+    return matrix / np.maximum(np.abs(matrix).max(axis=1, keepdims=True), 1e-30), present
+
+
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
 def local_forest(edges: pa.Table, order: Sequence[str]) -> pa.Table:
@@ -173,25 +232,40 @@ def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def partial_gram(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The sum of the outer products of a partition's sparse vectors, as one record per row."""
-    gram = np.zeros((size, size))
-    for batch in batches:
-        entries = batch["entries"].flatten()
-        vectors = np.zeros((len(batch), size))
-        owner = pc.list_parent_indices(batch["entries"])
-        vectors[owner, entries.field("slot")] = entries.field("z")
-        gram += vectors.T @ vectors
-    yield pa.record_batch({"slot": np.arange(size), "products": pa.array(list(gram))})
+def project_rows(
+    batches: Iterable[pa.RecordBatch], vectors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Replace each sparse row of ``slots`` and ``values`` with its ``projections``."""
+    for batch in filter(len, batches):
+        owners, slots, values = _entries(batch)
+        dots = [np.bincount(owners, values * vector[slots]) for vector in vectors.T]
+        labels = batch.drop_columns(["slots", "values"])
+        yield labels.append_column("projections", _as_lists(np.column_stack(dots)))
+
+
+def weigh_rows(
+    batches: Iterable[pa.RecordBatch],
+    vectors: np.ndarray,
+    weight: Callable[[np.ndarray], np.ndarray],
+    names: Sequence[str],
+) -> Iterator[pa.RecordBatch]:
+    """Per vector, the sum of a partition's sparse rows, each times the weight of its projection."""
+    sums = np.zeros(vectors.shape[::-1])
+    for batch in filter(len, batches):
+        owners, slots, values = _entries(batch)
+        for total, vector in zip(sums, np.ascontiguousarray(vectors.T)):
+            weights = weight(np.bincount(owners, values * vector[slots]))
+            total += np.bincount(slots, values * weights[owners], len(total))
+    used = np.flatnonzero(sums.any(axis=0))
+    yield pa.record_batch([used, *sums[:, used]], names=["slot", *names])
 
 
-def add_gram_rows(parts: pa.Table) -> pa.Table:
-    """Add up the partitions' versions of one row of a Gram matrix."""
-    values = pc.list_flatten(parts["products"]).to_numpy().reshape(len(parts), -1)
-    return pa.table({"slot": parts["slot"][:1], "products": pa.array([values.sum(axis=0)])})
+def unit_risk_position(covariance: np.ndarray, shrinkage: float) -> np.ndarray:
+    """The positive y with ``y * (shrinkage * y + (1 - shrinkage) * covariance) == 1``."""
+    return np.exp(-np.arcsinh((1 - shrinkage) * covariance / (2 * shrinkage**0.5))) / shrinkage**0.5
 
 
-def leading_eigenpair(gram: pa.Table) -> pa.Table:
-    """The largest eigenvalue of a Gram matrix, given as one record per row, and its vector."""
-    values, vectors = np.linalg.eigh(np.stack(gram.sort_by("slot")["products"].to_numpy()))
-    return pa.table({"value": values[-1:], "vector": [vectors[:, -1].tolist()]})
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    slots, values = batch["slots"], batch["values"]
+    parts = (pc.list_parent_indices(slots), slots.flatten(), values.flatten())
+    return tuple(part.to_numpy() for part in parts)

@@ -1,11 +1,13 @@
-"""Returns laid out as a timestamp by ticker matrix per asset class."""
+"""Matrices per asset class, with one array element for each ticker."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from closebook.operators.joins import lookup
 from closebook.operators.panel import Panel
@@ -28,43 +30,60 @@ def series_positions(rows: DataFrame) -> DataFrame:
     return Panel.of(series, ["type"], ["ticker"]).numbered("position").rows
 
 
+def time_slots(rows: DataFrame) -> DataFrame:
+    """Number the timestamps of each asset class from 0 in order, as ``slot``."""
+    times = materialize(rows.select("type", "timestamp").distinct())
+    numbered = Panel.of(times, ["type"]).numbered("slot").rows
+    return materialize(numbered.withColumn("slot", F.col("slot") - 1))
+
+
 def returns_wide(returns: Panel, segment_width: int = SEGMENT_WIDTH) -> WideReturns:
-    """One array of ``returns`` per asset class and timestamp, with null in every gap.
+    """One array of ``returns`` per asset class and timestamp, with null in every gap."""
+    labels = materialize(series_positions(returns.source))
+    cells = lookup(returns.rows, labels, SERIES_KEY, "inner")
+    days = gather_columns(cells, labels, ["timestamp"], F.col("daily_return"), segment_width)
+    return WideReturns(days.toDF("type", "timestamp", "returns", "n_returns"), labels)
+
+
+def gather_columns(
+    cells: DataFrame,
+    labels: DataFrame,
+    row_key: Sequence[str],
+    value: Column,
+    segment_width: int = SEGMENT_WIDTH,
+) -> DataFrame:
+    """Per asset class and row, the array of ``values`` by ``position``, and how many are not null.
 
     An array holds what would be far too many columns for a pivot. It is sorted and filled in
-    bounded segments, which are only strung together at the end. A repeated key is an error.
+    bounded segments, which are only strung together at the end. A repeated cell is an error.
     """
-    labels = materialize(series_positions(returns.source))
+    key, kind = ["type", *row_key], cells.select(value).schema[0].dataType
     widths = labels.groupBy("type").agg(F.max("position").alias("width"))
-    offset = F.col("position") - 1
-    cell = F.struct(offset.alias("start"), F.array("daily_return").alias("values"))
-    segments = (
-        lookup(returns.rows, labels, SERIES_KEY, "inner")
-        .groupBy("type", "timestamp", F.floor(offset / segment_width))
-        .agg(F.sort_array(F.collect_list(cell)).alias("runs"), F.count("daily_return").alias("n"))
+    offset, runs = F.col("position") - 1, F.col("runs")
+    cell = F.struct(offset.alias("start"), F.array(value).alias("values"))
+    segments = cells.groupBy(*key, F.floor(offset / segment_width)).agg(
+        F.sort_array(F.collect_list(cell)).alias("runs"), F.count(value).alias("n")
     )
-    start = F.col("runs")[0]["start"]
-    segment = F.struct(start.alias("start"), _joined_runs(F.col("runs"), start).alias("values"))
-    days = segments.groupBy("type", "timestamp").agg(
-        F.sort_array(F.collect_list(segment)).alias("runs"), F.sum("n").alias("n_returns")
+    start = runs[0]["start"]
+    segment = F.struct(start.alias("start"), _joined_runs(runs, start, kind).alias("values"))
+    rows = segments.groupBy(*key).agg(
+        F.sort_array(F.collect_list(segment)).alias("runs"), F.sum("n").alias("n_values")
     )
-    end = F.struct(F.col("width").alias("start"), F.array().cast("array<double>").alias("values"))
-    row = _joined_runs(F.col("runs"), F.lit(0))
-    matrix = (
-        lookup(days, reusable(widths), ["type"])
+    end = F.struct(F.col("width").alias("start"), F.array().cast(ArrayType(kind)).alias("values"))
+    return (
+        lookup(rows, reusable(widths), ["type"])
         .withColumn("runs", F.array_append("runs", end))
-        .select("type", "timestamp", row.alias("returns"), "n_returns")
+        .select(*key, _joined_runs(runs, F.lit(0), kind).alias("values"), "n_values")
     )
-    return WideReturns(matrix, labels)
 
 
-def _joined_runs(runs: Column, origin: Column) -> Column:
+def _joined_runs(runs: Column, origin: Column, kind: DataType) -> Column:
     """One array from sorted runs of ``values`` that each have a ``start``, with nulls between."""
 
     def padded(run: Column, index: Column) -> Column:
         before = F.get(runs, index - 1)
         gap = run["start"] - F.coalesce(before["start"] + F.size(before["values"]), origin)
-        nulls = F.array_repeat(F.lit(None).cast("double"), gap.cast("int"))
+        nulls = F.array_repeat(F.lit(None).cast(kind), gap.cast("int"))
         repeated = F.raise_error("A series has two rows for one timestamp.")
         return F.when(gap >= 0, F.concat(nulls, run["values"])).otherwise(repeated)
 

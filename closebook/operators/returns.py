@@ -78,23 +78,6 @@ def blank_implausible(returns: Panel, limit: float = MAX_PLAUSIBLE_RETURN) -> Pa
     return returns.with_columns(daily_return=F.when(is_plausible(limit), F.col("daily_return")))
 
 
-def standardized(returns: Panel, min_returns: int) -> DataFrame:
-    """The non-null returns of series that have enough of them and move at all.
-
-    ``z`` is the return in sample deviations from its own series' mean.
-    """
-    measured = returns.where(F.col("daily_return").isNotNull()).with_totals(
-        _count=F.count("daily_return"),
-        _mean=F.avg("daily_return"),
-        _deviation=F.stddev_samp("daily_return"),
-    )
-    return (
-        measured.rows.where((F.col("_count") >= min_returns) & (F.col("_deviation") > 0))
-        .withColumn("z", F.try_divide(F.col("daily_return") - F.col("_mean"), "_deviation"))
-        .select(*returns.keys, "timestamp", "daily_return", "z")
-    )
-
-
 def _with_price_change(prices: Panel) -> Panel:
     return (
         prices.with_columns(price=finite("price"))

@@ -1,140 +1,144 @@
 """Find strongly correlated pairs without looking at all pairs.
 
-Correlation is the cosine between centred returns, so series are sent to cells by spherical
-locality-sensitive hashing (Terasawa and Tanaka, 2007; Andoni et al., 2015) and correlated exactly
-only within a cell. Repeating this with independent hash tables makes a miss unlikely.
+Two series may share only a short stretch of a long history, so it is cut into overlapping windows,
+and each series is hashed once for every window that it has returns in. Correlation is the cosine
+between centred returns, so the hash is the signs of random projections (Charikar, 2002). Series
+that meet in a cell and agree over its window are candidates, which are then verified over all
+their shared days. Series that have no window in common never meet.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import computed_once
-from closebook.operators.correlation import (
-    PAIR_KEY,
-    PackedSeries,
-    TileSize,
-    assign_tiles,
-    correlate_tiles,
-    in_ticker_order,
-    pack_series,
-    pair_correlations,
-)
-from closebook.operators.joins import with_group_totals
-from closebook.operators.kernels import PairFilter, hash_cells
+from closebook.functions.numeric import clamp
+from closebook.operators.correlation import PAIR_KEY, TileSize, assign_tiles, in_ticker_order
+from closebook.operators.joins import lookup, with_group_totals
+from closebook.operators.kernels import WindowTest, agreeing_pairs, hash_windows
+from closebook.operators.matrix import time_slots
 from closebook.operators.panel import Panel
 from closebook.runtime import materialize
-from closebook.schemas import SERIES_KEY
+from closebook.schemas import PRICE_KEY, SERIES_KEY
 
 CELL_SERIES = 256
-SKETCH_SLOTS = 2048
 
-# Hashing pays only if a series meets far fewer others through all tables than there are.
-_MIN_CELLS = 16
-_TRIALS = 20_000
-_MEMBERS_SCHEMA = "type string, ticker string, scope bigint"
-
-
-class Hashing(NamedTuple):
-    """Each of ``tables`` has ``width ** levels`` cells."""
-
-    tables: int
-    levels: int
-    width: int
+# Within one window, a pair may fall this far short of its correlation over all shared days.
+_WINDOW_SLACK = 0.05
+# A window's mean is drawn towards that of the whole series as if by so many returns.
+_PRIOR_RETURNS = 4
+_PAIRS = "type string, ticker_a string, ticker_b string"
 
 
 def approx_correlated_pairs(
     returns: Panel,
     min_correlation: float = 0.8,
     min_shared: int = 60,
-    miss_rate: float = 0.02,
+    miss_rate: float = 0.01,
     cell_series: int = CELL_SERIES,
     tile: TileSize = TileSize(),
 ) -> DataFrame:
     """Pairs of an asset class that correlate at least so much over ``min_shared`` timestamps.
 
-    Every pair returned qualifies and has its exact figures. One right at the threshold is missed
-    with about ``miss_rate``, a stronger one less often. Where hashing would save no work, because
-    the series are few or their calendars hardly overlap, the search is exact.
+    Every pair returned qualifies and has its exact figures. The hashing is sized for the hardest
+    pair: one right at both thresholds, with its shared days lying in the least favourable way, is
+    missed with about ``miss_rate``. ``cell_series`` trades larger cells for fewer hash tables.
     """
-    wanted = PairFilter(min_shared, min_correlation)
-    packed = pack_series(returns, tile)
-    cells = packed.n_series / cell_series
-    if cells < _MIN_CELLS:
-        return pair_correlations(packed, wanted, tile)
-
-    # Frozen series have no direction, and would all crowd into one cell of every table.
-    packed = replace(packed, rows=materialize(packed.able_to_pass(wanted).rows))
-    hashing = plan_hashing(cells, min_correlation * _calendar_overlap(packed), miss_rate)
-    if hashing.tables >= cells:
-        return pair_correlations(packed, wanted, tile)
-
-    hash_sketches = partial(hash_cells, slots=SKETCH_SLOTS, **hashing._asdict())
-    members = _sketches(packed).mapInArrow(hash_sketches, _MEMBERS_SCHEMA)
-    # A crowded cell is cut into several blocks, like a whole asset class in the exact search.
-    sized = with_group_totals(
-        materialize(members), ["type", "scope"], blocks=F.ceil(F.count("*") / tile.series)
+    test = window_test(min_correlation, min_shared)
+    cells = _slotted_returns(returns, min_shared)
+    candidates = candidate_pairs(_windows(cells, test), test, miss_rate, cell_series, tile)
+    return _verified(materialize(candidates), cells).where(
+        (F.col("n_shared") >= min_shared) & (F.col("correlation") >= min_correlation)
     )
-    tiles = assign_tiles(packed.rows.join(sized, list(SERIES_KEY)), F.col("blocks"))
-    found = correlate_tiles(tiles, packed.has_one_period, wanted)
-    return in_ticker_order(found).dropDuplicates(list(PAIR_KEY))
 
 
-def plan_hashing(cells: float, cosine: float, miss_rate: float, max_width: int = 256) -> Hashing:
-    """The hashing with about so many cells that rarely separates two vectors of this cosine."""
-    levels = math.ceil(math.log(cells, max_width))
-    width = math.ceil(cells ** (1 / levels))
-    first, noise = np.random.default_rng(0).standard_normal((2, _TRIALS, width), dtype=np.float32)
-    second = cosine * first + math.sqrt(1 - cosine**2) * noise
-    agreements = np.count_nonzero(first.argmax(axis=1) == second.argmax(axis=1))
-    same_cell = ((agreements + 1) / (_TRIALS + 2)) ** levels
-    return Hashing(math.ceil(math.log(miss_rate) / math.log1p(-same_cell)), levels, width)
+def window_test(min_correlation: float, min_shared: int) -> WindowTest:
+    """Windows that overlap so much that any ``min_shared`` days in a row hold a whole one."""
+    step = max(min_shared // 5, 1)
+    return WindowTest(4 * step, step, min_shared, min_correlation - _WINDOW_SLACK)
+
+
+def candidate_pairs(
+    windows: DataFrame, test: WindowTest, miss_rate: float, cell_series: int, tile: TileSize
+) -> DataFrame:
+    """The pairs that share a cell of some window's hash tables and pass the test on that window."""
+    fullest = windows.groupBy("type", "window").count().agg(F.max("count")).first()[0] or 0
+    bits = math.ceil(math.log2(2 + fullest / cell_series))
+    hashing = partial(hash_windows, bits=bits, tables=tables_needed(test, bits, miss_rate))
+    schema = windows.withColumn("scopes", F.lit(None).cast("array<bigint>")).schema
+    hashed = materialize(windows.mapInArrow(hashing, schema))
+    members = hashed.withColumn("scope", F.explode("scopes")).drop("scopes")
+
+    def compare(series: pa.Table) -> pa.Table:
+        return agreeing_pairs(series, test)
+
+    # A crowded cell is cut into blocks, so that no task holds more than one tile of it.
+    cell = ["type", "window", "scope"]
+    sized = with_group_totals(members, cell, blocks=F.ceil(F.count("*") / tile.series))
+    tiles = assign_tiles(sized, F.col("blocks")).drop("blocks", "other_block")
+    return in_ticker_order(tiles.groupBy(*cell, "tile").applyInArrow(compare, _PAIRS)).distinct()
 
 
-def _calendar_overlap(packed: PackedSeries) -> float:
-    """The share of their returns that two series of a class typically have on the same days.
+def tables_needed(test: WindowTest, bits: int, miss_rate: float) -> int:
+    """Enough hash tables for a pair with the fewest shared days, however thinly they are spread.
 
-    Gaps count as 0 in a sketch, which shrinks the cosine of a correlated pair by this factor.
+    Days that only one side has weaken the cosine in a window. But the thinner the shared days lie,
+    the more windows they reach, and each window is another chance.
     """
-    times = packed.rows.select("type", F.explode("cells.timestamp").alias("timestamp"))
-    count = F.col("count").cast("double")
-    days = times.groupBy("type", "timestamp").count()
-    shared = days.groupBy("type").agg(F.sum(count * (count - 1)).alias("shared"))
-    lengths = packed.rows.groupBy(*SERIES_KEY).agg(F.sum(F.size("cells")).alias("count"))
-    possible = lengths.groupBy("type").agg((F.sum(F.sqrt(count)) ** 2 - F.sum(count)).alias("all"))
-    overlaps = shared.join(possible, "type").where(F.col("all") >= 1)
-    lowest = overlaps.agg(F.min(F.col("shared") / F.col("all"))).first()[0]
-    return min(1.0, lowest or 0.0)
-
-
-def _sketches(packed: PackedSeries) -> DataFrame:
-    """Each series' centred returns, with timestamps hashed onto a fixed number of slots."""
-    total = F.aggregate("cells.value", F.lit(0.0), lambda so_far, value: so_far + value)
-    entries = F.transform(
-        "cells",
-        lambda cell: F.struct(
-            F.pmod(F.xxhash64(cell["timestamp"]), SKETCH_SLOTS).alias("slot"),
-            (cell["value"] - F.col("mean")).alias("value"),
-        ),
+
+    def log_miss(share: float) -> float:
+        span, total = test.min_shared / share, 0.0
+        for start in range(test.step // 2 - test.length, math.ceil(span), test.step):
+            shared = share * (min(start + test.length, span) - max(start, 0))
+            cosine = test.min_cosine * 2 * shared / (test.length + shared)
+            same_cell = (1 - math.acos(cosine) / math.pi) ** bits
+            total += math.log1p(-same_cell) if shared >= test.least_shared(span) else 0
+        return total
+
+    return math.ceil(math.log(miss_rate) / max(log_miss(0.8**power) for power in range(20)))
+
+
+def _slotted_returns(returns: Panel, min_shared: int) -> DataFrame:
+    """The returns of the series that are long enough to qualify and that move at all."""
+    value = F.col("daily_return")
+    measured = returns.where(value.isNotNull()).with_totals(
+        n_returns=F.count(value), mean=F.avg(value), deviation=F.stddev_samp(value)
     )
-    sketches = (
-        packed.rows.where(F.size("cells") > 0)
-        .withColumn("mean", computed_once(total / F.size("cells")))
-        .select(*SERIES_KEY, entries.alias("sketch"))
+    able = measured.rows.where((F.col("n_returns") >= min_shared) & (F.col("deviation") > 0))
+    values = able.select(*PRICE_KEY, value.alias("value"), "mean")
+    slotted = lookup(values, time_slots(returns.source), ["type", "timestamp"])
+    return materialize(slotted.drop("timestamp"))
+
+
+def _windows(cells: DataFrame, test: WindowTest) -> DataFrame:
+    """One row per series and window, with its centred ``values`` and their ``places`` in it."""
+    slot, newest = F.col("slot"), F.floor(F.col("slot") / test.step)
+    spans = Panel.of(cells, order=["slot"]).with_totals(first=F.min(slot), last=F.max(slot)).rows
+    entry = F.struct((slot - F.col("window") * test.step).cast("short").alias("place"), "value")
+    centre = (F.sum("value") + _PRIOR_RETURNS * F.col("mean")) / (F.count("*") + _PRIOR_RETURNS)
+    centred = F.transform("entries.value", lambda value: (value - F.col("centre")).cast("float"))
+    key = [*SERIES_KEY, "first", "last", "window"]
+    return materialize(
+        spans.withColumn("window", F.explode(F.sequence(newest - test.depth + 1, newest)))
+        .groupBy(*key, "mean")
+        .agg(F.collect_list(entry).alias("entries"), centre.alias("centre"))
+        .select(*key, F.col("entries.place").alias("places"), centred.alias("values"))
+    )
+
+
+def _verified(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+    a, b = (
+        cells.select("type", "slot", F.col("ticker").alias(f"ticker_{end}"), cells.value.alias(end))
+        for end in "ab"
     )
-    if packed.has_one_period:
-        return sketches
+    correlation = F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b"))
     return (
-        sketches.select(*SERIES_KEY, F.inline("sketch"))
-        .groupBy(*SERIES_KEY, "slot")
-        .agg(F.sum("value").alias("value"))
-        .groupBy(*SERIES_KEY)
-        .agg(F.collect_list(F.struct("slot", "value")).alias("sketch"))
+        candidates.join(a, ["type", "ticker_a"])
+        .join(b, ["type", "ticker_b", "slot"])
+        .groupBy(*PAIR_KEY)
+        .agg(F.count("*").alias("n_shared"), clamp(correlation, -1.0, 1.0).alias("correlation"))
     )

@@ -28,7 +28,8 @@ def correlation_clusters(
 
 def correlation_spanning_tree(returns: Panel, min_shared: int = MIN_SHARED_DAYS) -> DataFrame:
     """The maximum spanning forest of each asset class's correlations; ties go by the tickers."""
-    pairs = pair_correlations(pack_series(returns), PairFilter(min_shared))
+    wanted = PairFilter(min_shared, forest_places=RANKING_PLACES)
+    pairs = pair_correlations(pack_series(returns), wanted)
     cost = -F.round("correlation", RANKING_PLACES)
     edges = pairs.select(*PAIR_KEY, "correlation", cost.alias("cost"))
     return spanning_forest(edges, order=["cost", "ticker_a", "ticker_b"]).drop("cost")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import correlation, factor, matrix, similar_pairs, structure
+from closebook.operators import correlation, factor, matrix, risk_parity, similar_pairs, structure
 from closebook.plans.export import export_returns_matrix
 from closebook.queries.inputs import (
     history_returns,
@@ -56,3 +56,8 @@ def correlation_spanning_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's loading on its class's strongest common factor, and that factor's share."""
     return factor.market_factor_loadings(plausible_history_returns(Dataset(spark, data_dir)))
+
+
+def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A portfolio per asset class in which every instrument carries the same share of the risk."""
+    return risk_parity.risk_parity_weights(plausible_history_returns(Dataset(spark, data_dir)))

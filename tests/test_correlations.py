@@ -7,11 +7,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from closebook.operators import graph
-from closebook.operators.correlation import TileSize, correlation_matrix, cross_asset_peers
-from closebook.operators.factor import market_factor_loadings
+from closebook.operators import graph, similar_pairs
+from closebook.operators.correlation import (
+    TileSize,
+    correlation_matrix,
+    cross_asset_peers,
+    pack_series,
+    pair_correlations,
+)
+from closebook.operators.factor import leading_eigenpair, market_factor_loadings
+from closebook.operators.kernels import PairFilter
 from closebook.operators.panel import Panel
-from closebook.operators.similar_pairs import approx_correlated_pairs, plan_hashing
+from closebook.operators.risk_parity import risk_parity_weights
+from closebook.operators.similar_pairs import approx_correlated_pairs, tables_needed, window_test
 from closebook.queries import correlations
 from closebook.queries.correlations_sql import ALL_CORRELATED_PAIRS
 from closebook.queries.inputs_sql import HISTORY
@@ -103,7 +111,7 @@ def test_peers_are_the_same_for_any_tiling(spark, tile):
     assert_rows(cross_asset_peers(returns, tile=tile), expected)
 
 
-@pytest.mark.parametrize("tile", [TileSize(series=16), TileSize(times=64)])
+@pytest.mark.parametrize("tile", [TileSize(series=32), TileSize()])
 def test_hashing_finds_nearly_all_strong_pairs_and_nothing_else(spark, tile):
     generator = np.random.default_rng(2)
     common = np.repeat(generator.normal(size=(90, 200)), 2, axis=1)
@@ -114,8 +122,7 @@ def test_hashing_finds_nearly_all_strong_pairs_and_nothing_else(spark, tile):
     matrix = frame.corr(min_periods=60).stack()
     strong = {(a, b) for a, b in matrix[matrix >= 0.8].index if a < b}
 
-    found = approx_correlated_pairs(panel_of(spark, index=frame), cell_series=8, tile=tile)
-    assert "Deduplicate" in found._jdf.queryExecution().analyzed().toString(), "was not hashed"
+    found = approx_correlated_pairs(panel_of(spark, index=frame), cell_series=32, tile=tile)
     rows = found.collect()
     pairs = {(row.ticker_a, row.ticker_b) for row in rows}
     assert pairs <= strong and len(pairs) >= 0.95 * len(strong) > 400
@@ -130,10 +137,38 @@ def test_hashing_copes_with_a_crowd_of_frozen_series(spark, moving):
     assert_rows(found, [("index", "T0", "T1", 70, 1.0)] if moving else [])
 
 
+def test_short_and_sparse_overlaps_in_a_long_history_are_found(spark):
+    generator = np.random.default_rng(3)
+    older = generator.normal(size=(320, 150))
+    partners = 0.85 * older + 0.53 * generator.normal(size=older.shape)
+    days = np.arange(320)[:, None]
+    listed_at = generator.integers(0, 255, 100)
+    partners[:, :100][(days < listed_at) | (days >= listed_at + 65)] = np.nan
+    partners[:, 100:][generator.random((320, 50)) > 0.25] = np.nan
+    frame = pd.DataFrame(0.01 * np.hstack([older, partners])).add_prefix("T")
+    matrix = frame.corr(min_periods=60).stack()
+    strong = {(a, b) for a, b in matrix[matrix >= 0.8].index if a < b}
+    found = approx_correlated_pairs(panel_of(spark, index=frame), cell_series=16).collect()
+    pairs = {(row.ticker_a, row.ticker_b) for row in found}
+    assert pairs <= strong and len(pairs) >= 0.95 * len(strong) > 120
+
+
+def test_series_with_disjoint_calendars_are_never_candidates(spark):
+    frame = pd.DataFrame(np.full((280, 40), np.nan)).add_prefix("T")
+    calendars = [range(70), range(70, 140), range(140, 280, 2), range(141, 280, 2)]
+    for number in range(40):
+        frame.iloc[calendars[number % 4], number] = np.sin(np.arange(70))
+    test = window_test(0.8, 60)
+    cells = similar_pairs._slotted_returns(panel_of(spark, index=frame), 60)
+    windows = similar_pairs._windows(cells, test)
+    pairs = similar_pairs.candidate_pairs(windows, test, 0.01, 8, TileSize())
+    alike = [(a, b) for a, b in itertools.combinations(range(40), 2) if a % 4 == b % 4]
+    assert_rows(pairs, [("index", *sorted(f"T{n}" for n in pair)) for pair in alike])
+
+
 def test_hashing_work_grows_far_slower_than_the_number_of_pairs():
-    small, large = (plan_hashing(cells, cosine=0.75, miss_rate=0.02) for cells in (1e2, 1e5))
-    assert large.width**large.levels >= 1e5
-    assert large.tables < 20 * small.tables
+    small, thousandfold = (tables_needed(window_test(0.8, 60), bits, 0.01) for bits in (4, 14))
+    assert thousandfold < 200 * small
 
 
 def test_correlated_pairs_of_the_sample_data(spark, data_root):
@@ -162,17 +197,58 @@ def test_forest_and_components_with_and_without_distributed_steps(spark, task_ed
     assert_rows(components, [(*node, min(tree)[1], len(tree)) for node, tree in members.items()])
 
 
-@pytest.mark.parametrize(
-    "tickers, days, max_gram_size",
-    [(10, 60, 4096), (60, 30, 4096), (30, 40, 8)],
-    ids=["few tickers", "few days", "both sides long"],
-)
-def test_factor_loadings_by_each_method(spark, tickers, days, max_gram_size):
+@pytest.mark.parametrize("tickers, days", [(10, 60), (60, 30)])
+def test_factor_loadings_of_long_and_of_wide_matrices(spark, tickers, days):
     frame = ragged_returns(tickers, days).assign(constant=0.01, empty=np.nan)
-    loadings = market_factor_loadings(panel_of(spark, index=frame), max_gram_size=max_gram_size)
+    loadings = market_factor_loadings(panel_of(spark, index=frame))
     assert_rows(loadings, leading_factor("index", frame))
 
 
+def test_nearly_tied_factors_are_told_apart_or_nothing_is_returned():
+    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(600, 600)))[0]
+    matrix = rotation * [1, 0.9999, *np.linspace(0.99, 0, 598)] @ rotation.T
+    value, vector = leading_eigenpair(matrix.dot, 600)
+    assert value == pytest.approx(1)
+    assert np.abs(vector) == pytest.approx(np.abs(rotation[:, 0]), abs=1e-7)
+    with pytest.raises(ArithmeticError):
+        leading_eigenpair(matrix.dot, 600, max_steps=3)
+
+
+def assert_risk_is_shared_equally(rows, frame):
+    frame = frame.loc[:, (frame.count() >= 20) & (frame.nunique() > 1)]
+    found = pd.DataFrame(map(dict, (row.asDict() for row in rows))).set_index("ticker")
+    assert sorted(found.index) == sorted(frame)
+    found = found.loc[frame.columns]
+    scaled = ((frame - frame.mean()) / np.sqrt(frame.count() - 1)).fillna(0).to_numpy()
+    covariances = scaled.T @ scaled * (0.9 + 0.1 * np.eye(len(found)))
+    risk = found.weight * (covariances @ found.weight)
+    assert found.weight.min() > 0 and found.weight.sum() == pytest.approx(1)
+    assert list(found.risk_share) == pytest.approx(list(risk / risk.sum()), rel=1e-9)
+    assert list(found.risk_share) == pytest.approx([1 / len(found)] * len(found), rel=2e-4)
+    assert list(found.n_returns) == list(frame.count())
+    assert list(found.volatility) == pytest.approx(list(frame.std()))
+
+
+def test_risk_parity_of_hedged_series_and_of_a_single_one(spark):
+    hedged = ragged_returns(150, 40) * np.resize([1, -1, 100], 150)
+    classes = {"index": hedged.assign(constant=0.01), "commodity": ragged_returns(1, 40)}
+    rows = risk_parity_weights(panel_of(spark, **classes)).collect()
+    for name, frame in classes.items():
+        assert_risk_is_shared_equally([row for row in rows if row.type == name], frame)
+
+
+def test_risk_parity_query(spark, data_dir):
+    rows = correlations.risk_parity_weights(spark, data_dir).collect()
+    for name, frame in plausible_history(data_dir).items():
+        assert_risk_is_shared_equally([row for row in rows if row.type == name], frame)
+
+
+@pytest.mark.parametrize("tile", [TileSize(), TileSize(times=16)], ids=["short", "long history"])
+def test_a_tile_keeps_only_its_own_forest(spark, tile):
+    packed = pack_series(panel_of(spark, index=ragged_returns(30, 60)), tile)
+    assert pair_correlations(packed, PairFilter(20, forest_places=9), tile).count() == 29
+
+
 def test_spanning_tree_query(spark, data_dir):
     edges = [
         (name, a, b, *pearson(frame[a], frame[b]))
