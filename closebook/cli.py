@@ -7,26 +7,30 @@ import logging
 import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closebook.operators.messages import TICK_TOPIC
+from closebook.operators.quotes import ACCEPTED
+from closebook.plans.archive import archive_ticks
 from closebook.plans.export import (
     AnalyticsExport,
     build_daily_report,
+    export_correlation_grid,
     export_price_analytics,
     export_returns_matrix,
 )
-from closebook.plans.load import apply_price_revisions, load_prices
+from closebook.plans.load import BACKFILL_LOOKBACK_DAYS, apply_price_revisions, load_prices
 from closebook.plans.publish import publish_latest_ticks, publish_raw_prices
 from closebook.plans.refresh import bootstrap_warehouse, refresh_warehouse
 from closebook.plans.repair import repair_metrics
+from closebook.plans.restate import restate_metrics
 from closebook.plans.tick_models import rebuild_tick_models
+from closebook.plans.versions import record_versions, version_history
 from closebook.runtime import build_session
-from closebook.sources.catalog import starter_catalog
 from closebook.sources.channels import Channel, FolderChannel, KafkaChannel
+from closebook.sources.csv_grid import CsvGrid
 from closebook.sources.dataset import Dataset
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming import loading, tick_views
@@ -43,6 +47,7 @@ Job = Callable[[SparkSession, Namespace], int | None]
 
 _OPTIONS = {
     "data": {"help": "folder of input tables, each named <table>.parquet"},
+    "starter-catalog": {"help": "use the built-in instruments", "action": "store_true"},
     "warehouse": {"help": "folder of the price, returns and metrics tables"},
     "exports": {"help": "folder of the CSV exports"},
     "ticks": {"help": "folder of the stored ticks and their models"},
@@ -59,13 +64,13 @@ _OPTIONS = {
 
 def bootstrap(spark: SparkSession, args: Namespace) -> int:
     """Create the warehouse, load 90 days of quotes, build the models and check them."""
-    warehouse, fetch = Warehouse(spark, args.warehouse), Dataset(spark, args.data).landed_quotes
+    warehouse, fetch = Warehouse(spark, args.warehouse), _landed(spark, args).landed_quotes
     return _status(bootstrap_warehouse(warehouse, fetch, _as_of(args), _channel(args)))
 
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
     """Take over a data set's stored prices into a warehouse, or its ticks into a tick store."""
-    data = Dataset(spark, args.data)
+    data = _data(spark, args)
     if args.warehouse:
         Warehouse(spark, args.warehouse).import_prices(data.stored_prices())
     if args.ticks:
@@ -74,7 +79,7 @@ def import_tables(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Add the last days' closes to the price tables, and publish them."""
-    warehouse, fetch = Warehouse(spark, args.warehouse), Dataset(spark, args.data).landed_quotes
+    warehouse, fetch = Warehouse(spark, args.warehouse), _landed(spark, args).landed_quotes
     load_prices(warehouse, fetch, _as_of(args), args.backfill, _channel(args))
 
 
@@ -89,6 +94,18 @@ def revise(spark: SparkSession, args: Namespace) -> None:
     logger.info("Changes: %s", dict(changes.groupBy("action").count().collect()))
 
 
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Apply revised closes, rebuild the models, and list the published figures that changed."""
+    changes = restate_metrics(Warehouse(spark, args.warehouse), _quotes(spark, args))
+    logger.info("Restated %d rows", changes.count())
+
+
+def versions(spark: SparkSession, args: Namespace) -> None:
+    """Extend the history of every version of each downloaded close."""
+    history = version_history(spark, args.warehouse)
+    record_versions(history, _quotes(spark, args), _data(spark, args).table("fetch_log"))
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Add late prices, and recompute only the model rows that they affect."""
     repaired = repair_metrics(Warehouse(spark, args.warehouse), _quotes(spark, args))
@@ -98,7 +115,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Gather the small files that loads and streams have added to one month of the price tables."""
     warehouse, month = Warehouse(spark, args.warehouse), _as_of(args).replace(day=1)
-    warehouse.for_each_class(lambda name: warehouse.prices(name).compact(F.col("month") == month))
+    warehouse.for_each_class(lambda name: warehouse.prices(name).compact([month]))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +128,12 @@ def matrix(spark: SparkSession, args: Namespace) -> None:
     export_returns_matrix(_history(spark, args), args.out)
 
 
+def grid(spark: SparkSession, args: Namespace) -> None:
+    """Export each asset class's correlations as a square CSV with tickers on both axes."""
+    files = CsvGrid(spark, f"{args.exports}/correlation_grid")
+    export_correlation_grid(_history(spark, args), files)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Build the daily report's tables from the CSV exports."""
     build_daily_report(AnalyticsExport(spark, args.exports), _catalog(spark, args), args.out)
@@ -136,6 +159,11 @@ def tick_models(spark: SparkSession, args: Namespace) -> None:
     rebuild_tick_models(TickStore(spark, args.ticks).ticks(), args.ticks, STORED_ORDER)
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Compact the stored ticks into a typed archive by day, with a quarantine and a manifest."""
+    archive_ticks(TickStore(spark, args.ticks).ticks(), args.out, STORED_ORDER)
+
+
 def refresh_on_quiet(spark: SparkSession, args: Namespace) -> None:
     """Route streamed ticks into the price tables, refreshing whenever the feed falls silent."""
     warehouse, catalog = Warehouse(spark, args.warehouse), _catalog(spark, args)
@@ -144,7 +172,7 @@ def refresh_on_quiet(spark: SparkSession, args: Namespace) -> None:
 
 def stream_quotes(spark: SparkSession, args: Namespace) -> None:
     """Load quote downloads into the price tables as they land."""
-    data, warehouse = Dataset(spark, args.data), Warehouse(spark, args.warehouse)
+    data, warehouse = _data(spark, args), Warehouse(spark, args.warehouse)
     downloads, histories = data.stream("index_quotes"), data.stream("commodity_quotes")
     loading.load_landed_quotes(downloads, histories, data.catalog(), warehouse, _run_mode(args))
 
@@ -185,7 +213,8 @@ def build_parser() -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in (*required, *optional):
+        catalog = ["starter-catalog"] if "data" in (*required, *optional, *one_of) else []
+        for option in (*required, *optional, *catalog):
             command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
         if one_of:
             choice = command.add_mutually_exclusive_group(required=True)
@@ -196,16 +225,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(import_tables, ["data"], one_of=["warehouse", "ticks"])
     add(load, ["data", "warehouse"], ["as-of", "backfill", "channel"])
     add(refresh, ["warehouse"])
-    add(revise, ["data", "warehouse"])
-    add(repair, ["data", "warehouse"])
+    for job in (revise, restate, versions, repair):
+        add(job, ["data", "warehouse"])
     add(compact, ["warehouse"], ["as-of"])
     add(export, ["exports"], one_of=["data", "warehouse"])
+    add(grid, ["exports"], one_of=["data", "warehouse"])
     add(matrix, ["out"], one_of=["data", "warehouse"])
     add(report, ["exports", "out"], ["data"])
     add(publish_closes, ["data", "channel"])
     add(publish_ticks, ["files", "channel"], ["data", "topic"])
     add(consume, ["channel", "ticks"], ["topics", "follow"])
     add(tick_models, ["ticks"])
+    add(archive, ["ticks", "out"])
     add(refresh_on_quiet, ["channel", "warehouse"], ["data", "topics", "follow"])
     add(stream_quotes, ["data", "warehouse"], ["follow"])
     for view in (quiet_periods, unique_ticks, latest_prices, daily_bars):
@@ -226,18 +257,33 @@ def _as_of(args: Namespace) -> date:
     return args.as_of or date.today()
 
 
+def _data(spark: SparkSession, args: Namespace) -> Dataset:
+    return Dataset(spark, args.data, args.starter_catalog)
+
+
+def _landed(spark: SparkSession, args: Namespace) -> Dataset:
+    """The data set, after reporting how many of its recent quotes are refused and why."""
+    data = _data(spark, args)
+    statuses = data.quote_statuses(_as_of(args) - timedelta(days=BACKFILL_LOOKBACK_DAYS - 1))
+    level = logging.INFO if ACCEPTED in statuses else logging.WARNING
+    logger.log(level, "Quotes of the last %d days by status: %s", BACKFILL_LOOKBACK_DAYS, statuses)
+    return data
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
-    return Dataset(spark, args.data).catalog() if args.data else starter_catalog(spark)
+    if not args.data and not args.starter_catalog:
+        raise SystemExit("Name the instruments with --data, or pass --starter-catalog.")
+    return _data(spark, args).catalog()
 
 
 def _quotes(spark: SparkSession, args: Namespace) -> DataFrame:
-    return Dataset(spark, args.data).landed_quotes()
+    return _data(spark, args).landed_quotes()
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.warehouse:
         return Warehouse(spark, args.warehouse).price_history()
-    return Dataset(spark, args.data).table("price_history")
+    return _data(spark, args).table("price_history")
 
 
 def _channel(args: Namespace) -> Channel | None:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators.correlation import correlation_matrix
-from closebook.operators.matrix import WideReturns, returns_wide
+from closebook.operators.joins import lookup
+from closebook.operators.matrix import WideReturns, gather_columns, returns_wide, series_positions
 from closebook.operators.panel import Panel
 from closebook.operators.report import (
     daily_scorecard,
@@ -18,7 +20,9 @@ from closebook.operators.report import (
 from closebook.operators.returns import close_returns, history_series
 from closebook.operators.risk import price_analytics, sharpe_ratios
 from closebook.runtime import materialize, run_all
+from closebook.schemas import SERIES_KEY
 from closebook.sources.csv_files import CsvExport
+from closebook.sources.csv_grid import CsvGrid
 from closebook.sources.table import write_snapshot
 
 
@@ -79,6 +83,16 @@ def export_returns_matrix(history: DataFrame, path: str) -> WideReturns:
     )
 
 
+def export_correlation_grid(history: DataFrame, grid: CsvGrid) -> None:
+    """Replace each class's square CSV of correlations, with its tickers in order on both axes."""
+    returns = close_returns(history_series(history))
+    labels = materialize(series_positions(returns.source))
+    pairs = correlation_matrix(returns).withColumnRenamed("ticker_b", "ticker")
+    cells = lookup(pairs, labels, SERIES_KEY)
+    rows = gather_columns(cells, labels, ["ticker_a"], F.col("correlation"))
+    grid.write(rows.withColumnRenamed("ticker_a", "ticker"), labels)
+
+
 def build_daily_report(export: AnalyticsExport, catalog: DataFrame, path: str) -> DailyReport:
     """Replace the ranked scorecard and the heatmap and trend tables under ``path``."""
     # The analytics feed all three tables, so their CSV is parsed just once.

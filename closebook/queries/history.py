@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import market, risk
+from closebook.operators import backtests, market, risk
 from closebook.operators.returns import history_series
-from closebook.queries.inputs import history_returns
+from closebook.queries.inputs import history_returns, plausible_history_returns
 from closebook.schemas import PRICE_KEY, SERIES_KEY
 from closebook.sources.dataset import Dataset
 
@@ -47,3 +47,13 @@ def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A league table of month-end closes and returns within each asset class."""
     history = Dataset(spark, data_dir).table("price_history")
     return market.monthly_performance(history_series(history))
+
+
+def backtest_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 95 percent value at risk from the year before it, and whether it was breached."""
+    return backtests.value_at_risk(history_returns(Dataset(spark, data_dir)))
+
+
+def backtest_sharpe_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding each class's best fifth by last month's Sharpe ratio, against holding all of it."""
+    return backtests.sharpe_rotation(plausible_history_returns(Dataset(spark, data_dir)))

@@ -90,3 +90,51 @@ SELECT *, CASE WHEN month_return IS NOT NULL THEN
           END AS return_rank
 FROM compared
 """
+
+BACKTEST_VALUE_AT_RISK = f"""
+WITH {HISTORY},
+windowed AS (
+    SELECT *, list(daily_return) OVER ({SERIES} ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING) AS past
+    FROM changes WHERE daily_return IS NOT NULL
+),
+tails AS (SELECT *, list_sort(past)[:(len(past) + 19) // 20] AS tail FROM windowed)
+SELECT type, ticker, timestamp, daily_return, len(past) AS n_window, -tail[-1] AS value_at_risk,
+       -list_avg(tail) AS expected_shortfall, daily_return < tail[-1] AS is_breach,
+       avg(is_breach::INT) OVER ({SERIES}) AS breach_rate
+FROM tails WHERE len(past) >= 60
+"""
+
+BACKTEST_SHARPE_ROTATION = f"""
+WITH {HISTORY},
+months AS (
+    SELECT type, ticker, date_trunc('month', timestamp)::DATE AS month,
+           count(*) >= 15 AND min(daily_return) < max(daily_return) AS is_candidate,
+           round(avg(daily_return) / nullif(stddev_samp(daily_return), 0), 9) AS score,
+           product(1 + daily_return) - 1 AS earned
+    FROM changes WHERE abs(daily_return) <= 0.5 GROUP BY 1, 2, 3
+),
+candidates AS (
+    SELECT type, ticker, (month + INTERVAL 1 MONTH)::DATE AS month,
+           5 * (row_number() OVER (league ORDER BY score DESC, ticker) - 1)
+               < count(*) OVER league AS is_held
+    FROM months WHERE is_candidate
+    WINDOW league AS (PARTITION BY type, months.month)
+),
+held_before AS (
+    SELECT type, ticker, (month + INTERVAL 1 MONTH)::DATE AS month, is_held AS was_held
+    FROM candidates
+),
+results AS (
+    SELECT type, month, count(*) FILTER (is_held) AS n_held,
+           count(*) FILTER (is_held AND was_held IS NOT true) AS n_bought,
+           avg(coalesce(earned, 0)) FILTER (is_held) AS portfolio_return,
+           avg(coalesce(earned, 0)) AS benchmark_return
+    FROM candidates
+    JOIN (SELECT type, max(month) AS last_month FROM months GROUP BY type) USING (type)
+    LEFT JOIN months USING (type, ticker, month)
+    LEFT JOIN held_before USING (type, ticker, month)
+    WHERE month <= last_month GROUP BY type, month
+)
+SELECT *, product(1 + portfolio_return) OVER (PARTITION BY type ORDER BY month) AS wealth
+FROM results
+"""

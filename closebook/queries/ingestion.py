@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators import quotes
-from closebook.plans import load, publish
+from closebook.plans import archive, load, publish, versions
 from closebook.queries.inputs import AS_OF_DATE, working_copy
 from closebook.runtime import scratch_dir, widened
 from closebook.schemas import PRICE_KEY
@@ -51,6 +51,20 @@ def apply_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.apply_price_revisions(working_copy(data), data.landed_quotes())
 
 
+def snapshot_quote_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each downloaded close, with the time for which it was the newest known."""
+    data = Dataset(spark, data_dir)
+    history = versions.version_history(spark, scratch_dir(spark, "versions"))
+    versions.record_versions(history, data.landed_quotes(), data.table("fetch_log"))
+    return history.read().drop("last_fetch_id")
+
+
+def archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many stored ticks are archived, superseded by a later one, or quarantined."""
+    ticks = Dataset(spark, data_dir).table("raw_prices")
+    return archive.archive_ticks(ticks, scratch_dir(spark, "archive")).manifest
+
+
 def publish_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages sent for all accepted quotes, stored before or not, with their fields."""
     fetched = Dataset(spark, data_dir).landed_quotes()

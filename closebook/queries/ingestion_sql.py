@@ -91,3 +91,46 @@ SELECT 'daily.raw' AS topic, coalesce(type, 'unknown') || '|' || ticker AS msg_k
 FROM marks LEFT JOIN instruments USING (ticker)
 WHERE marks.timestamp = (SELECT max(timestamp) FROM marks)
 """
+
+SNAPSHOT_QUOTE_VERSIONS = f"""
+WITH {QUOTES},
+downloads AS (
+    SELECT type, ticker, timestamp, fetch_id, min(price) AS price FROM quotes GROUP BY ALL
+),
+marked AS (
+    SELECT *, price IS DISTINCT FROM lag(price) OVER close AS is_change FROM downloads
+    WINDOW close AS (PARTITION BY type, ticker, timestamp ORDER BY fetch_id)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (is_change) OVER close AS version FROM marked
+    WINDOW close AS (PARTITION BY type, ticker, timestamp ORDER BY fetch_id)
+),
+versions AS (
+    SELECT type, ticker, timestamp, version, price, min(fetch_id) AS fetch_id,
+           count(*) AS n_downloads
+    FROM numbered GROUP BY ALL
+)
+SELECT versions.*, started_at AS valid_from, lead(started_at) OVER close AS valid_to,
+       lead(version) OVER close IS NULL AS is_current
+FROM versions LEFT JOIN fetch_log USING (fetch_id)
+WINDOW close AS (PARTITION BY type, ticker, timestamp ORDER BY version)
+"""
+
+ARCHIVE_TICKS = f"""
+WITH timed AS (
+    SELECT row_id, ticker, {tick_time("timestamp")} AS tick_time,
+           coalesce(tick_time IS NOT NULL AND ticker <> '' AND isfinite(price), false) AS is_usable
+    FROM raw_prices
+),
+sorted AS (
+    SELECT *, is_usable AND row_id = max(row_id) OVER rivals AS is_archived FROM timed
+    WINDOW rivals AS (PARTITION BY is_usable, ticker, tick_time)
+)
+SELECT tick_time::DATE AS tick_date, count(*) FILTER (is_archived) AS n_archived,
+       count(*) FILTER (is_usable AND NOT is_archived) AS n_superseded,
+       count(*) FILTER (NOT is_usable) AS n_quarantined,
+       count(DISTINCT ticker) FILTER (is_archived) AS n_tickers,
+       min(tick_time) FILTER (is_archived) AS first_tick,
+       max(tick_time) FILTER (is_archived) AS last_tick
+FROM sorted GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators import metrics, returns
-from closebook.plans import refresh
+from closebook.plans import refresh, restate
 from closebook.plans.repair import repair_metrics
 from closebook.plans.tick_models import TICK_RETURN_COLUMNS, rebuild_tick_models
 from closebook.queries.inputs import AS_OF_DATE, empty_warehouse, working_copy
@@ -72,3 +72,9 @@ def repair_metrics_after_late_prices(spark: SparkSession, data_dir: str) -> Data
     return repair_metrics(working_copy(data), data.landed_quotes()).select(
         *PRICE_KEY, "is_new", "daily_return", "rolling_avg_mo", "rolling_volatility_mo"
     )
+
+
+def restate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published returns and volatilities that change when the newest closes are applied."""
+    data = Dataset(spark, data_dir)
+    return restate.restate_metrics(working_copy(data), data.landed_quotes())

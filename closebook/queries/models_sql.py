@@ -91,3 +91,27 @@ SELECT type, ticker, timestamp, is_new, daily_return, rolling_avg_mo, rolling_vo
 FROM metrics
 QUALIFY bool_or(is_new) OVER ({SERIES} ROWS 20 PRECEDING)
 """
+
+RESTATE_METRICS = f"""
+WITH {STORED}, {QUOTES},
+winners AS (
+    SELECT type, ticker, timestamp, first(price ORDER BY fetch_id DESC, price) AS price
+    FROM quotes GROUP BY ALL
+),
+revised AS (
+    SELECT * FROM winners
+    UNION ALL
+    SELECT type, ticker, timestamp, price
+    FROM stored ANTI JOIN winners USING (type, ticker, timestamp)
+),
+earlier AS (WITH {models_of("stored")} SELECT * FROM metrics),
+later AS (WITH {models_of("revised")} SELECT * FROM metrics)
+SELECT type, ticker, timestamp,
+       earlier.daily_return AS old_return, later.daily_return AS new_return,
+       earlier.rolling_volatility_mo AS old_volatility,
+       later.rolling_volatility_mo AS new_volatility
+FROM earlier JOIN later USING (type, ticker, timestamp)
+WHERE (old_return IS NULL) <> (new_return IS NULL) OR abs(new_return - old_return) > 1e-6
+   OR (old_volatility IS NULL) <> (new_volatility IS NULL)
+   OR abs(new_volatility - old_volatility) > 1e-6
+"""

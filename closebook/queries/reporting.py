@@ -11,6 +11,7 @@ from closebook.plans import export
 from closebook.queries.inputs import history_returns
 from closebook.runtime import scratch_dir
 from closebook.schemas import PRICE_KEY
+from closebook.sources.csv_grid import CsvGrid
 from closebook.sources.dataset import Dataset
 
 
@@ -19,6 +20,13 @@ def export_price_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(Dataset(spark, data_dir)).analytics.read()
 
 
+def export_correlation_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each class's square correlation CSV, as read back from the files."""
+    grid = CsvGrid(spark, scratch_dir(spark, "grid"))
+    export.export_correlation_grid(Dataset(spark, data_dir).table("price_history"), grid)
+    return grid.read().withColumnRenamed("values", "correlations")
+
+
 def build_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked scorecard of the newest day, built with the chart tables from the CSV exports."""
     data = Dataset(spark, data_dir)

@@ -59,3 +59,10 @@ LATEST_SNAPSHOT = f"""
 WITH {STORED}
 SELECT * FROM stored QUALIFY timestamp = max(timestamp) OVER (PARTITION BY type)
 """
+
+EXPORT_CORRELATION_GRID = f"""
+SELECT type, ticker_a AS ticker,
+       row_number() OVER (PARTITION BY type ORDER BY ticker_a) AS position,
+       list(correlation ORDER BY ticker_b) AS correlations
+FROM ({CORRELATION_MATRIX}) GROUP BY type, ticker_a
+"""

@@ -13,8 +13,11 @@ from closebook.operators.metrics import rolling_metrics
 from closebook.operators.quotes import as_index_download, ingest_index_quotes
 from closebook.operators.returns import staged_returns
 from closebook.plans import export, load, publish, refresh, repair
+from closebook.plans.archive import archive_ticks
 from closebook.plans.checks import store_outcome
+from closebook.plans.restate import restate_metrics
 from closebook.plans.tick_models import rebuild_tick_models
+from closebook.plans.versions import record_versions, version_history
 from closebook.queries import (
     correlations_sql,
     history_sql,
@@ -25,10 +28,12 @@ from closebook.queries import (
 )
 from closebook.queries.inputs import AS_OF_DATE, empty_warehouse, working_copy
 from closebook.sources.catalog import starter_catalog
-from closebook.sources.channels import FolderChannel
+from closebook.sources.channels import FolderChannel, try_send
+from closebook.sources.csv_grid import CsvGrid
 from closebook.sources.dataset import Dataset
 from closebook.sources.table import Table
 from tests.support import Stopped, assert_matches_sql, assert_rows, day, rows_of, run_sql, values
+from tests.support import history as history_of
 
 QUOTES = (
     "type string, ticker string, timestamp timestamp_ntz, name string, country string, "
@@ -99,6 +104,26 @@ def test_a_load_finishes_without_its_channel(spark, data, tmp_path, caplog):
     assert warehouse.stored_prices().count() == 1
 
 
+def test_unreadable_input_is_not_taken_for_an_unavailable_channel(spark, tmp_path):
+    (tmp_path / "quotes").write_text("deliberately no Parquet")
+    schema = "topic string, msg_key string, msg_value string"
+    messages = spark.read.schema(schema).parquet(f"{tmp_path}/quotes")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        try_send(FolderChannel(f"{tmp_path}/messages"), messages)
+
+
+def test_a_missing_catalog_is_an_error_unless_the_starter_one_is_asked_for(spark, data, tmp_path):
+    with pytest.raises(Exception, match="instruments"):
+        Dataset(spark, str(tmp_path)).catalog()
+    assert Dataset(spark, str(tmp_path), use_starter_catalog=True).catalog().count() == 22
+    assert set(data.quote_statuses()) == {"accepted", "unlisted", "no_close", "bad_time"}
+
+
+def test_top_values_of_an_absent_table_are_the_default(data):
+    assert_rows(data.top_values("later", "size", default=["S", "M"]), [("S", 0, 1), ("M", 0, 2)])
+    assert data.top_values("instruments", "type", default=["S"]).first().n_records > 0
+
+
 def test_a_stopped_bootstrap_ends_in_the_same_tables(data, stop_once):
     fetch, whole, stopped = data.landed_quotes, empty_warehouse(data), empty_warehouse(data)
     report = refresh.bootstrap_warehouse(whole, fetch, AS_OF_DATE)
@@ -130,7 +155,7 @@ def test_revisions_change_only_prices_and_survive_a_stop(spark, data, stop_once)
     warehouse = empty_warehouse(data)
     warehouse.import_prices(quotes_on(spark, [0, 1], name="Stored", price=1.0))
     quotes = quotes_on(spark, [1, 2], name="Listed", price=2.0)
-    stop_once(Table, "_publish")
+    stop_once(Table, "_commit")
     with pytest.raises(Stopped):
         load.apply_price_revisions(warehouse, quotes)
 
@@ -144,7 +169,7 @@ def test_revisions_change_only_prices_and_survive_a_stop(spark, data, stop_once)
 def test_a_stopped_repair_ends_as_a_full_rebuild_would(data, stop_once):
     warehouse = working_copy(data)
     refresh.refresh_warehouse(warehouse)
-    stop_once(Table, "_publish", call=3)
+    stop_once(Table, "_commit", call=3)
     with pytest.raises(Stopped):
         repair.repair_metrics(warehouse, data.landed_quotes())
     repair.repair_metrics(warehouse, data.landed_quotes())
@@ -156,13 +181,70 @@ def test_a_repair_reaches_twenty_rows_across_sparse_months_and_no_further(spark,
     warehouse = empty_warehouse(data)
     warehouse.import_prices(quotes_on(spark, range(0, 560, 7)).coalesce(1))
     refresh.refresh_warehouse(warehouse)
-    first_month = set(Path(warehouse.path).glob("stg_index_*/month=2025-01-01/*"))
+    metrics = warehouse.metrics("index")
+    before = set(metrics.read().inputFiles())
 
     repaired = repair.repair_metrics(warehouse, quotes_on(spark, [267]))
     later_days = [day(273) + timedelta(weeks=n) for n in range(20)]
     assert sorted(values(repaired, "timestamp")) == [day(267), *later_days]
     assert_models_are_current(warehouse)
-    assert all(path.exists() for path in first_month)
+    after = set(metrics.read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 21
+
+
+def test_a_stopped_restatement_leaves_the_old_metrics_and_ends_in_the_new(data, stop_once):
+    warehouse = working_copy(data)
+    refresh.build_models(warehouse)
+    stop_once(Table, "overwrite", call=2)
+    with pytest.raises(Stopped):
+        restate_metrics(warehouse, data.landed_quotes())
+    assert_matches_sql(warehouse.stored_metrics(), data.path, models_sql.ROLLING_METRICS)
+    restate_metrics(warehouse, data.landed_quotes())
+    assert_models_are_current(warehouse)
+
+
+def test_versions_recorded_in_several_runs_equal_those_of_one(spark, data, stop_once, tmp_path):
+    history, quotes = version_history(spark, str(tmp_path)), data.landed_quotes()
+    middle = quotes.approxQuantile("fetch_id", [0.5], 0)[0]
+    record_versions(history, quotes.where(F.col("fetch_id") <= middle), data.table("fetch_log"))
+    stop_once(Table, "_commit")
+    with pytest.raises(Stopped):
+        record_versions(history, quotes, data.table("fetch_log"))
+    for landed in (quotes.where(F.col("fetch_id") > middle), quotes):
+        record_versions(history, landed, data.table("fetch_log"))
+    versions = history.read().drop("last_fetch_id")
+    assert_matches_sql(versions, data.path, ingestion_sql.SNAPSHOT_QUOTE_VERSIONS)
+
+
+def test_the_archive_has_a_file_per_day_and_its_quarantine_the_rest(data, stop_once, tmp_path):
+    ticks = data.table("raw_prices")
+    stop_once(Table, "_commit")
+    with pytest.raises(Stopped):
+        archive_ticks(ticks, str(tmp_path))
+    archive = archive_ticks(ticks.repartition(20), str(tmp_path))
+    assert_matches_sql(archive.manifest, data.path, ingestion_sql.ARCHIVE_TICKS)
+    assert len(archive.ticks.read().inputFiles()) == len(archive.ticks.partitions())
+    assert set(values(archive.quarantine, "reason")) == {"bad_time", "no_ticker", "no_price"}
+    written = archive.ticks.read().drop("tick_time").union(archive.quarantine.drop("reason"))
+    assert written.exceptAll(ticks).isEmpty()
+
+
+def test_the_grid_is_a_csv_whose_labels_survive_and_that_a_rerun_replaces(spark, tmp_path):
+    tickers = ["", " A", "#1", 'say "B", or\r\nnot', "ticker", "é\\"]
+    closes = {ticker: [100, 101 + n, 99, 103 - n] for n, ticker in enumerate(tickers)} | {"#1": [1]}
+    pieces, whole = (CsvGrid(spark, str(tmp_path), cells) for cells in (12, 100))
+    export.export_correlation_grid(history_of(spark, closes), pieces)
+    rows = sorted(pieces.read().collect(), key=lambda row: row.position)
+    assert len(list(tmp_path.glob("*/*/*.csv"))) == 3
+
+    export.export_correlation_grid(history_of(spark, closes), whole)
+    (file,) = tmp_path.glob("*/*/*.csv")
+    with file.open(newline="", encoding="utf-8") as lines:
+        header, *records = csv.reader(lines)
+    assert header == ["ticker", *tickers]
+    parsed = [(name, [float(cell) if cell else None for cell in cells]) for name, *cells in records]
+    assert parsed == [(ticker, row["values"]) for ticker, row in zip(tickers, rows)]
+    assert_rows(whole.read(), rows)
 
 
 def test_the_tick_models_are_written_and_checked(data, tmp_path):
@@ -190,7 +272,7 @@ def test_exports_and_report_tables_replace_earlier_ones(spark, data, tmp_path):
         with path.open(newline="", encoding="utf-8") as lines:
             keys += [(row["ticker"], row["timestamp"]) for row in csv.DictReader(lines)]
     assert len(keys) > 1000 and keys == sorted(keys)
-    parts = sorted(tmp_path.glob("report/scorecard/*.parquet"))
+    parts = sorted(tmp_path.glob("report/scorecard/*/*.parquet"))
     places = [(row["type"], row["position"]) for row in pq.read_table(parts).to_pylist()]
     assert places == sorted(places)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from closebook.cli import main
+from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 from tests.support import assert_rows, values
 
@@ -16,9 +17,9 @@ def test_from_price_files_through_the_stream_to_metrics(spark, tmp_path):
     for date, price in (("2025-06-25", 100), ("2025-06-26", 110), ("2025-06-27", 99)):
         marks = tmp_path / f"{date}.csv"
         marks.write_text(f"ticker,timestamp,price,daily_return\nGC=F,{date},{price},0.9\n")
-        assert run(f"publish-ticks --files {marks} {channel}") == 0
+        assert run(f"publish-ticks --files {marks} {channel} --starter-catalog") == 0
 
-    assert run(f"refresh-on-quiet {channel} {warehouse}") == 0
+    assert run(f"refresh-on-quiet {channel} {warehouse} --starter-catalog") == 0
     stored = Warehouse(spark, f"{tmp_path}/warehouse")
     assert set(values(stored.prices("commodity").read(), "name")) == {"Gold"}
     assert values(stored.stored_metrics().orderBy("timestamp"), "trend") == ["flat", "up", "down"]
@@ -31,9 +32,15 @@ def test_from_price_files_through_the_stream_to_metrics(spark, tmp_path):
     views = ["quiet-periods", "unique-ticks", "latest-prices", "daily-bars", f"alerts {warehouse}"]
     for job in views:
         assert run(f"{job} {channel} --out {tmp_path}/views") == 0
-    sizes = {"unique_ticks": 3, "latest_prices": 1, "daily_bars": 3, "return_alerts": 3}
-    assert {name: spark.read.parquet(f"{tmp_path}/views/{name}").count() for name in sizes} == sizes
-    assert sum(values(spark.read.parquet(f"{tmp_path}/views/quiet_periods"), "n_messages")) == 3
+    assert run(f"archive --ticks {tmp_path}/ticks --out {tmp_path}/views") == 0
+    sizes = {"unique_ticks": 3, "latest_prices": 1, "daily_bars": 3, "tick_archive": 3}
+
+    def view(name):
+        return Table.at(spark, f"{tmp_path}/views/{name}").read()
+
+    assert {name: view(name).count() for name in sizes} == sizes
+    assert sum(values(view("quiet_periods"), "n_messages")) == 3
+    assert spark.read.parquet(f"{tmp_path}/views/return_alerts").count() == 3
 
 
 def test_from_landed_quotes_to_the_report(spark, awkward_dir, tmp_path, caplog):
@@ -50,7 +57,10 @@ def test_from_landed_quotes_to_the_report(spark, awkward_dir, tmp_path, caplog):
     assert run(f"refresh {warehouse}") == 1
     assert "stg_index_returns: accepted_range on daily_return has" in caplog.text
 
-    assert run(f"export {warehouse} --exports {tmp_path}/csv") == 0
+    for job in ("restate", "versions"):
+        assert run(f"{job} {data} {warehouse}") == 0
+    for job in ("export", "grid"):
+        assert run(f"{job} {warehouse} --exports {tmp_path}/csv") == 0
     assert run(f"report {data} --exports {tmp_path}/csv --out {tmp_path}/report") == 0
     assert run(f"matrix {data} --out {tmp_path}/report") == 0
     for name in ("scorecard", "returns_matrix", "returns_matrix_labels"):
