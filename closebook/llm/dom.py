@@ -5,6 +5,8 @@ from __future__ import annotations
 import pickle
 import re
 import zlib
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -14,6 +16,9 @@ ship_with_tasks(__name__)
 
 MAX_DEPTH = 100
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LAYOUT = frozenset("article center div main section table td tr".split())
+# Up to so many unnamed layout elements side by side are parts of the page, and more are a list.
+MOST_PARTS = 12
 
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -52,6 +57,41 @@ class Entry(NamedTuple):
     link_chars: int = 0
 
 
+class Tree:
+    """A page's entries, addressed by their position. That of the body is 0."""
+
+    def __init__(self, entries: list[Entry]):
+        self.entries = entries
+        self.blocks = [at for at, entry in enumerate(entries) if entry.text]
+        self.children = defaultdict(list)
+        self._ends = list(range(1, len(entries) + 1))
+        for at, entry in enumerate(entries):
+            self.children[entry.parent].append(at)
+        for at in range(len(entries) - 1, 0, -1):
+            parent = entries[at].parent
+            self._ends[parent] = max(self._ends[parent], self._ends[at])
+
+    def tag(self, at: int) -> str:
+        return self.entries[at].tag
+
+    def span(self, at: int) -> range:
+        """An entry and all within it."""
+        return range(at, self._ends[at])
+
+    def ancestors(self, at: int) -> Iterator[int]:
+        while at > 0:
+            at = self.entries[at].parent
+            yield at
+
+    def is_container(self, at: int) -> bool:
+        """Whether an entry is a layout element that holds anything but a single block of text."""
+        return self.tag(at) in LAYOUT and (len(self.span(at)) != 2 or self.tag(at + 1) != "")
+
+    def holder(self, block: int) -> int:
+        """The container of which a block is one of the paragraphs."""
+        return next(filter(self.is_container, self.ancestors(block)), 0)
+
+
 def parse(html: str) -> list[Entry]:
     """Never fails: stray end tags are ignored, and text nested too deeply moves up."""
     parser = _Parser()
@@ -128,7 +168,7 @@ class _Parser(HTMLParser):
             self.entries.append(Entry(self.open[-1], tag, _names(attrs)))
             self.open.append(len(self.entries) - 1)
 
-    def _close(self, tags, shields=()) -> None:
+    def _close(self, tags: Collection[str], shields: Collection[str] = ()) -> None:
         """End the innermost open element with one of the tags, and all that is open within it."""
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.entries[self.open[depth]].tag

@@ -8,44 +8,27 @@ Those that vary are the content, if they lie in the region that holds most of th
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from closebook.llm.dom import HEADINGS, Entry
+from closebook.llm.dom import HEADINGS, MOST_PARTS, Entry, Tree
+from closebook.llm.regions import article_body, furniture, headline
 from closebook.llm.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Adverts, comments and menus vary as an article does, so alignment alone cannot set them apart.
-# These are the elements, the words in class, id and role, and the headings that announce them.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_NAMES = frozenset(
-    """#hidden ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus footer
-    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply respond search share sharing sidebar signup skip social
-    sponsor sponsored subscribe toolbar widget""".split()
-)
-FURNITURE_TITLE = re.compile(
-    r"\W*(\d+ |reader |user )?(comments?|replies|responses|leave a (comment|reply)|advertisement"
-    r"|sponsored( content| links)?|related (articles|posts|stories)|most (read|popular))[\W\d]*",
-    re.IGNORECASE,
-)
-
 _PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-_LAYOUT = frozenset("article center div main section table td tr".split())
 
-# Up to so many unnamed layout elements side by side are parts of the page, and more are a list.
-_MOST_PARTS = 12
 # Among more kinds of siblings than this, the names are taken to be generated and are ignored.
 _MOST_KINDS = 48
+# A text is constant if it fills its slot on this share of the pages, and on three at least.
 _CONSTANT_SHARE = 0.9
+# A slot rotates through a stock of texts, as slogans do, if this share of its text recurs.
 _ROTATING_SHARE = 0.6
+# What recurring text still weighs, so that a site with nothing but copies has a region too.
 _RECURRING_WEIGHT = 0.02
-_SIBLING_SHARE = 0.4
 
 
 @dataclass(eq=False)
@@ -85,7 +68,7 @@ class _Branch(NamedTuple):
 
 def main_texts(trees: list[list[Entry]]) -> list[str]:
     """The main text of each page: its content blocks in page order, parted by empty lines."""
-    pages = [_Page(entries) for entries in trees]
+    pages = [_Page(Tree(entries)) for entries in trees]
     wrapper = _Slot("body", ())
     for page in pages:
         page.align(wrapper)
@@ -124,6 +107,23 @@ def _match(slot: _Slot, branch: _Branch) -> tuple[int, tuple]:
     return (1 + size) * (2 if slot.names and slot.names == branch.names else 1), pairs
 
 
+def _fold(tree: Tree, members: list[int]) -> _Branch:
+    children = [child for member in members for child in tree.children[member]]
+    labels = {at: (tree.tag(at), tree.entries[at].names) for at in children}
+    kinds = Counter(labels.values())
+    groups = defaultdict(list)
+    for at, (tag, names) in labels.items():
+        is_part = len(members) == 1 and not names and tree.is_container(at)
+        if len(kinds) > _MOST_KINDS:
+            groups[tag].append(at)
+        elif is_part and kinds[tag, names] <= MOST_PARTS:
+            groups[at].append(at)
+        else:
+            groups[tag, names].append(at)
+    first = tree.entries[members[0]]
+    return _Branch(first.tag, first.names, members, [_fold(tree, own) for own in groups.values()])
+
+
 def _count_texts(pages: list[_Page], counted: list[_Page]) -> None:
     """Start the slots of all pages afresh, and fill them from the ``counted`` ones."""
     for slot in {slot for page in pages for slot, _ in page.fillings()}:
@@ -144,57 +144,58 @@ def _different_stories(pages: list[_Page]) -> Iterator[_Page]:
 
 
 class _Page:
-    def __init__(self, entries: list[Entry]):
-        self.entries = entries
-        self.children = defaultdict(list)
-        self.ends = list(range(1, len(entries) + 1))
-        for at in range(len(entries) - 1, 0, -1):
-            parent = entries[at].parent
-            self.ends[parent] = max(self.ends[parent], self.ends[at])
-        for at, entry in enumerate(entries):
-            self.children[entry.parent].append(at)
-        self.blocks = [at for at, entry in enumerate(entries) if entry.text]
-        self.holders = {at: self._holder(at) for at in self.blocks}
-        self.furniture = self._furniture()
+    def __init__(self, tree: Tree):
+        self.tree = tree
+        self.holders = {at: tree.holder(at) for at in tree.blocks}
         self.slots: dict[int, _Slot] = {}
         self.region: list[int] = []
         self.story_slot: _Slot | None = None
 
     def fillings(self) -> Iterator[tuple[_Slot, str]]:
-        return ((self.slots[at], self.entries[at].text) for at in self.blocks)
+        return ((self.slots[at], self.tree.entries[at].text) for at in self.tree.blocks)
 
     def align(self, wrapper: _Slot) -> None:
-        root = self._fold([0])
+        root = _fold(self.tree, [0])
         self._absorb(wrapper, root, _match(wrapper, root)[1])
-        for at in self.blocks:
-            self.slots[at].chars += len(self.entries[at].text)
-            self.slots[at].link_chars += self.entries[at].link_chars
+        for at in self.tree.blocks:
+            self.slots[at].chars += len(self.tree.entries[at].text)
+            self.slots[at].link_chars += self.tree.entries[at].link_chars
         for slot, _ in {(self.slots[at], holder) for at, holder in self.holders.items()}:
             slot.n_places += 1
 
     def find_region(self, weights: dict[_Slot, float]) -> None:
         """Choose the element whose own paragraphs weigh most, and widen that to the article."""
-        own = defaultdict(set)
-        for at in self.blocks:
-            if at not in self.furniture:
+        tree, excluded, own = self.tree, furniture(self.tree), defaultdict(set)
+        for at in tree.blocks:
+            if at not in excluded:
                 own[self.holders[at]].add(self.slots[at])
         if not own:
             return
         load = {at: math.fsum(map(weights.get, slots)) for at, slots in own.items()}
         best = max(load, key=load.get)
-        parts = self._parts(best, load)
-        inside = [at for part in parts for at in range(part, self.ends[part])]
-        headline = self._headline(inside)
-        chosen = {*range(headline, inside[0]), *inside} - self.furniture
-        self.region = [at for at in self.blocks if at in chosen]
+        body = article_body(tree, best, load)
+
+        def varies(block: int) -> bool:
+            """A lone page's text is taken to vary, unless it is furniture such as a header."""
+            slot = self.slots[block]
+            n_places = slot.n_places if block in excluded else slot.n_places + 1
+            return 2 * slot.texts[tree.entries[block].text] <= n_places
+
+        chosen = set(body) - excluded
+        if (title := headline(tree, body, varies)) is not None:
+            # With it come the lead below it, and the other paragraphs of the element it heads.
+            home = self.holders[title]
+            others = [at for at in tree.blocks if at > title and self.holders[at] == home != 0]
+            chosen |= {title} | ({*range(title, body.start), *others} - excluded)
+        self.region = [at for at in tree.blocks if at in chosen]
         in_order = (self.slots[at] for at in self.region if self.slots[at] in own[best])
         self.story_slot = max(in_order, key=weights.get)
 
     def content(self, rotating: set[_Slot], constant_from: float) -> Iterator[str]:
-        """The region less its template. An article's own prose goes only if every page has it."""
+        """The region less its template. An article's own prose goes only if it is constant."""
         for at in self.region:
-            block, slot = self.entries[at], self.slots[at]
-            element = self.entries[block.parent]
+            block, slot = self.tree.entries[at], self.slots[at]
+            element = self.tree.entries[block.parent]
             is_story = slot is self.story_slot or element.tag == "h1"
             is_prose = is_story or (element.tag in _PROSE and not element.names)
             is_constant = slot.texts[block.text] >= constant_from
@@ -203,22 +204,6 @@ class _Page:
             if not is_template and not is_menu:
                 yield block.text
 
-    def _fold(self, members: list[int]) -> _Branch:
-        children = [child for member in members for child in self.children[member]]
-        labels = {at: (self.entries[at].tag, self.entries[at].names) for at in children}
-        kinds = Counter(labels.values())
-        groups = defaultdict(list)
-        for at, (tag, names) in labels.items():
-            is_part = len(members) == 1 and tag in _LAYOUT and not names and not self._is_leaf(at)
-            if len(kinds) > _MOST_KINDS:
-                groups[tag].append(at)
-            elif is_part and kinds[tag, names] <= _MOST_PARTS:
-                groups[at].append(at)
-            else:
-                groups[tag, names].append(at)
-        first = self.entries[members[0]]
-        return _Branch(first.tag, first.names, members, [self._fold(g) for g in groups.values()])
-
     def _absorb(self, slot: _Slot, branch: _Branch, pairs: tuple) -> None:
         """Record the alignment, adding to the wrapper what it did not have."""
         self.slots.update(dict.fromkeys(branch.members, slot))
@@ -230,77 +215,3 @@ class _Page:
                 slot.children.insert(position, own)
             position = slot.children.index(own) + 1
             self._absorb(own, child, below)
-
-    def _is_leaf(self, element: int) -> bool:
-        return self.ends[element] == element + 2 and not self.entries[element + 1].tag
-
-    def _ancestors(self, at: int) -> Iterator[int]:
-        while at > 0:
-            at = self.entries[at].parent
-            yield at
-
-    def _holder(self, block: int) -> int:
-        """The layout element of which a block is one of the paragraphs."""
-        holders = (at for at in self._ancestors(block) if self.entries[at].tag in _LAYOUT)
-        return next((at for at in holders if not self._is_leaf(at)), 0)
-
-    def _parts(self, best: int, load: dict[int, float]) -> list[int]:
-        """The enclosing article, or else the element with the siblings that continue it."""
-        line = [best, *self._ancestors(best)]
-        article = next((at for at in line if self.entries[at].tag == "article"), None)
-        if article is not None:
-            return [article]
-        while self.entries[best].tag in ("section", "tr", "table"):
-            best = self.entries[best].parent
-            if best in load:
-                break
-        label = self.entries[best][1:3]
-        least = 0 if self.entries[best].names else _SIBLING_SHARE * load.get(best, 0)
-        siblings = self.children[self.entries[best].parent]
-        alike = (at for at in siblings if self.entries[at][1:3] == label)
-        return [at for at in alike if at == best or load.get(at, 0) > least]
-
-    def _headline(self, inside: list[int]) -> int:
-        """Where the story starts: at the last headline before a region that has none."""
-        if any(self.entries[at].tag == "h1" for at in inside):
-            return inside[0]
-        before = (at for at in range(inside[0] - 1, 0, -1) if at not in self.furniture)
-        headlines = (at for at in before if self.entries[at].tag == "h1")
-        return next((at for at in headlines if self._is_unique(at + 1)), inside[0])
-
-    def _is_unique(self, block: int) -> bool:
-        slot = self.slots[block]
-        return 0 < 2 * slot.texts[self.entries[block].text] <= slot.n_places + 1
-
-    def _furniture(self) -> set[int]:
-        """The entries within the elements that the markup or their heading marks as no article."""
-        chars = [0]
-        for entry in self.entries:
-            chars.append(chars[-1] + len(entry.text))
-        found, at = set(), 1
-        while at < len(self.entries):
-            inside = range(at, self.ends[at])
-            # A form or a "with-sidebar" layout may wrap the whole page, the article included.
-            is_wrapping = 2 * (chars[inside.stop] - chars[at]) > chars[-1]
-            if self._is_marked(at) and not (is_wrapping and self._has_story(inside)):
-                found.update(inside)
-                at = inside.stop
-            else:
-                at += 1
-        return found
-
-    def _has_story(self, inside: range) -> bool:
-        tags = {self.entries[at].tag for at in inside}
-        return self.entries[inside.start].tag != "header" and bool(tags & {"h1", "main"})
-
-    def _is_marked(self, at: int) -> bool:
-        tag, names = self.entries[at].tag, self.entries[at].names
-        if tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names):
-            return True
-        if tag == "header" or names in (("header",), ("header", "site")):
-            around = {self.entries[up].tag for up in self._ancestors(at)}
-            return around.isdisjoint({"article", "main"})
-        if tag not in ("div", "section"):
-            return False
-        texts = (self.entries[inner].text for inner in range(at, min(self.ends[at], at + 4)))
-        return bool(FURNITURE_TITLE.fullmatch(next(filter(None, texts), "")[:80]))

@@ -26,6 +26,11 @@ LAYOUTS = {
         <div class="u">{comments}</div>""",
     "no names": """<div>{menu}</div><div><p>{legal}</p></div><div><h1>{title}</h1></div>
         <div>{body}</div><div><h3>3 Comments</h3>{comments}</div><div><p>{slogan}</p></div>""",
+    "nested": """<div class="post"><header><h1>{title}</h1><p>{slogan}</p></header>
+        <div class="text">{body}</div><div class="share">{slogan}</div></div>
+        <section><h2>Related stories</h2><p>{teaser}</p></section>""",
+    "tagged": """<div><p>{legal}</p></div><article class="tag-social"><h1>{title}</h1>
+        <section>{body}</section></article><article><p>{teaser}</p></article>""",
     "table": """<form class="with-sidebar"><table><tr><td>{legal}<tr><td>{menu}
         <td><h1>{title}</h1>{body}<td><a href="/next">{teaser}</a></table></form>""",
 }
