@@ -52,6 +52,7 @@ SIGNALS = (
     Signal("capitals", "n_capitals", "word_chars", 0.08),
     Signal("non_letters", "n_non_letters", "word_chars", 0.12),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.17),
+    Signal("echoes", "n_echoes", "n_words", 0.08),
 )
 
 
@@ -152,10 +153,12 @@ def text_counts(text: Column) -> Column:
     """A struct of counts over the words of a text, which ASCII white space parts.
 
     ``n_lines`` counts the lines with a word and ``n_dup_lines`` those equal to an earlier one.
-    ``n_repeat_words`` counts the words within runs of eight that occur twice or more.
+    ``n_repeat_words`` counts the words within runs of eight that occur twice or more, and
+    ``n_echoes`` those equal to the word before them.
     """
 
     def counts(words: Column, lines: Column) -> Column:
+        echoes = F.filter(words, lambda word, i: word == F.get(words, i - 1))
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -165,6 +168,7 @@ def text_counts(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": _surplus(lines),
             "n_repeat_words": _repeated_words(words),
+            "n_echoes": F.size(echoes),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 

@@ -50,14 +50,16 @@ counted AS (
     FROM split LEFT JOIN repeats USING (doc_id)
 ),
 signals AS (
-    SELECT doc_id, lang, source, hash(body) AS body_hash, base_failed, unnest(range(5)) AS number,
-           unnest(['word_length', 'symbols', 'capitals', 'non_letters', 'duplicate_lines'])
-               AS signal,
-           unnest([0.75, 0.04, 0.08, 0.12, 0.17])::DOUBLE AS least_spread,
+    SELECT doc_id, lang, source, hash(body) AS body_hash, base_failed, unnest(range(6)) AS number,
+           unnest(['word_length', 'symbols', 'capitals', 'non_letters', 'duplicate_lines',
+                   'echoes']) AS signal,
+           unnest([0.75, 0.04, 0.08, 0.12, 0.17, 0.08])::DOUBLE AS least_spread,
            unnest([word_chars / n_words, n_symbols / n_words,
                    len(regexp_extract_all(body, '\p{Lu}')) / word_chars,
                    len(regexp_extract_all(body, '[^\p{L}\p{M}\x20\x09-\x0D]')) / word_chars,
-                   n_dup_lines / len(lines)]) AS value
+                   n_dup_lines / len(lines),
+                   len([1 FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) / n_words
+           ]) AS value
     FROM counted WHERE n_words > 0
 ),
 bucketed AS (

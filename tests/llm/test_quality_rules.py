@@ -41,13 +41,14 @@ def test_thresholds_follow_the_group_and_reject_only_junk(spark):
     def table(seed):
         return prose(seed).replace(" ", " | ")
 
+    stuffed = " ".join(word for word in prose(0).split() for _ in range(4))
     clean = [
         *document_rows(map(prose, range(1200))),
         *document_rows(map(table, range(300)), 2000, source="tables"),
         *document_rows([prose(-1)], 3000, lang=None, source=None),
     ]
     junk = [
-        *document_rows([table(0), prose(0).upper(), prose(0).replace(" ", "")[:9] * 9], 4000),
+        *document_rows([table(0), prose(0).upper(), stuffed], 4000),
         *document_rows([table(1)] * 2000, 5000),
         *document_rows([table(2), prose(2).upper()], 8000, lang="xx", source="tiny"),
     ]
