@@ -37,7 +37,7 @@ class RandomIndex:
 
     @property
     def n_features(self) -> int:
-        return 2 * self.dimensions + 1
+        return 3 * self.dimensions
 
     def word_rows(self, text: Column) -> Column:
         """The table row of each word of a text."""
@@ -91,22 +91,19 @@ class RandomIndex:
 
 
 def pool(vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The mean and deviation of a text's word vectors, and how alike neighbouring ones are.
+    """The mean of a text's word vectors, their deviation, and that from one word to the next.
 
     A text without words gives zeros.
     """
-    total, squares = np.zeros((2, vectors.shape[1]))
-    likeness = 0.0
+    sums = total, squares, steps = np.zeros((3, vectors.shape[1]))
     for first in range(0, len(words), _WORDS_AT_ONCE):
         with_next = vectors.take(words[first : first + _WORDS_AT_ONCE + 1], axis=0)
-        own = with_next[:_WORDS_AT_ONCE]
+        own, step = with_next[:_WORDS_AT_ONCE], with_next[1:] - with_next[:-1]
         total += own.sum(axis=0)
         squares += np.einsum("ij,ij->j", own, own)
-        likeness += float(np.einsum("ij,ij->", with_next[1:], with_next[:-1]))
-    count = max(len(words), 1)
-    mean = total / count
-    deviation = np.sqrt(np.maximum(squares / count - mean**2, 0))
-    return np.concatenate([mean, deviation, [likeness / count]])
+        steps += np.einsum("ij,ij->j", step, step)
+    mean, mean_square, mean_step = sums / max(len(words), 1)
+    return np.concatenate([mean, np.sqrt(np.maximum(mean_square - mean**2, 0)), np.sqrt(mean_step)])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
