@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from closebook.operators.joins import lookup
 from closebook.operators.matrix import gather_columns
-from closebook.runtime import materialize
+from closebook.runtime import materialize, no_rows
 from closebook.sources.files import Location
 
+_ROWS = "type string, ticker string, position bigint, values array<double>"
 _RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
 _LABEL = r'^(?:"[^"]*+")++|^[^,]*+'
 
@@ -58,7 +59,9 @@ class CsvGrid:
 
     def read(self) -> DataFrame:
         """Each record's ``type``, ``ticker``, ``position`` and ``values``, null where empty."""
-        reader = self.spark.read.schema("value string, type string, first_row string")
+        if Location(self.spark, self.path).child_names() == ["_SUCCESS"]:
+            return no_rows(self.spark, _ROWS)
+        reader = self.spark.read.schema("value string, type string, first_row bigint")
         lines = F.regexp_extract_all("value", F.lit(_RECORD), 0)
         label = F.regexp_extract("line", _LABEL, 0)
         cells = F.split(F.substr("line", F.length(label) + 2), ",")
@@ -69,7 +72,7 @@ class CsvGrid:
             .select(
                 F.ifnull("type", F.lit("")).alias("type"),
                 _unquoted(label).alias("ticker"),
-                (F.col("first_row").cast("bigint") + F.col("line_no") - 1).alias("position"),
+                (F.col("first_row") + F.col("line_no") - 1).alias("position"),
                 cells.try_cast("array<double>").alias("values"),
             )
         )
