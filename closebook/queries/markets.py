@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import audit, market
+from closebook.operators import audit, intraday, market
 from closebook.operators.returns import staged_returns
 from closebook.queries.inputs import plausible_stored_returns
 from closebook.sources.dataset import Dataset
@@ -38,3 +38,13 @@ def reconcile_tick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick with the last close before its day, flagged if its reported return disagrees."""
     data = Dataset(spark, data_dir)
     return audit.reconcile_tick_returns(data.table("raw_prices"), data.stored_prices())
+
+
+def screen_vendor_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick of the vendor's feed, marked as fine, a bad print, resent or unusable."""
+    return intraday.screen_ticks(Dataset(spark, data_dir).table("vendor_ticks"))
+
+
+def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's volatility and share of jumps within each day, from the screened feed."""
+    return intraday.realized_volatility(Dataset(spark, data_dir).table("vendor_ticks"))

@@ -71,3 +71,53 @@ FROM dated ASOF LEFT JOIN closes
   ON dated.type = closes.type AND dated.ticker = closes.ticker AND midnight > closes.timestamp
 WHERE midnight IS NOT NULL
 """
+
+_FEED = "PARTITION BY ticker ORDER BY timestamp, price, row_id"
+
+SCREEN_VENDOR_TICKS = f"""
+WITH stepped AS (
+    SELECT *, row_id > min(row_id) OVER (PARTITION BY ticker, timestamp, price) AS is_resent,
+           abs(ln(price / lag(price) OVER ({_FEED}))) AS move
+    FROM vendor_ticks
+    WHERE ticker <> '' AND timestamp IS NOT NULL AND isfinite(price) AND price > 0
+),
+framed AS (
+    SELECT *,
+           exp(avg(ln(move + 1e-4)) FILTER (NOT is_resent) OVER (PARTITION BY ticker)) AS noise,
+           [list(price) FILTER (NOT is_resent) OVER earlier,
+            list(price) FILTER (NOT is_resent) OVER later] AS sides
+    FROM stepped
+    WINDOW earlier AS ({_FEED} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+           later AS ({_FEED} ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)
+),
+centred AS (SELECT *, [list_sort(side)[len(side) // 2 + 1] FOR side IN sides] AS mids FROM framed),
+scored AS (
+    SELECT row_id, is_resent,
+           list_min([greatest(abs(price - mid) - 0.01, 0) / least(price, mid)
+                     FOR mid IN mids IF mid IS NOT NULL]) / noise AS score
+    FROM centred
+)
+SELECT row_id, ticker, timestamp, price, score,
+       CASE WHEN is_resent IS NULL THEN 'unusable' WHEN is_resent THEN 'resent'
+            WHEN score > 10 THEN 'bad_print' ELSE 'ok' END AS verdict
+FROM vendor_ticks LEFT JOIN scored USING (row_id)
+"""
+
+REALIZED_VOLATILITY = f"""
+WITH changes AS (
+    SELECT ticker, timestamp::DATE AS day, ln(price / lag(price) OVER ticks) AS change,
+           ln(lag(price) OVER ticks / lag(price, 2) OVER ticks) AS change_before
+    FROM ({SCREEN_VENDOR_TICKS}) WHERE verdict = 'ok'
+    WINDOW ticks AS (PARTITION BY ticker, timestamp::DATE ORDER BY timestamp, price, row_id)
+),
+days AS (
+    SELECT ticker, day, count(*) AS n_ticks, sum(change * change) AS variance,
+           variance + 2 * sum(change * change_before) AS denoised,
+           1 - pi() / 2 * sum(abs(change * change_before)) / nullif(variance, 0) AS jumps
+    FROM changes GROUP BY ticker, day
+)
+SELECT ticker, day, n_ticks, sqrt(variance) AS realized_volatility,
+       sqrt(if(denoised < 0, 0, denoised)) AS denoised_volatility,
+       if(jumps < 0, 0, jumps) AS jump_share
+FROM days
+"""

@@ -43,4 +43,7 @@ TABLES = {
         "row_id bigint, timestamp string, ticker string, price double, daily_return double, "
         "type string"
     ),
+    "vendor_ticks": (
+        "row_id bigint, timestamp timestamp_ntz, ticker string, price double, daily_return double"
+    ),
 }

@@ -44,6 +44,7 @@ def write_awkward_dataset(folder):
         "raw_prices": [(row_id, *_tick(generator).values()) for row_id in range(600)],
         **_stored(generator, prices),
         **_downloads(generator, prices),
+        "vendor_ticks": _vendor_ticks(prices),
     }
     write_dataset(folder, tables)
 
@@ -166,6 +167,12 @@ def _downloads(generator, prices):
     return {"index_quotes": wide, "commodity_quotes": commodities}
 
 
+def _vendor_ticks(prices):
+    ticks = [(moment, ticker, price, None) for _, ticker, moment, price in prices]
+    ticks += [*ticks[::50], (None, HOT, 1.0, None), (LAST_DAY, None, 1.0, NAN)]
+    return [(row_id, *tick) for row_id, tick in enumerate(ticks)]
+
+
 def _tick(generator):
     kind, ticker = generator.choice(SERIES + [("index", HOT)] * 9)
     age = timedelta(days=generator.choice([0, 0, 1, 40]), hours=generator.randrange(4))
