@@ -27,6 +27,7 @@ IS_COPY = "_is_copy"
 SLICE_ROWS_SETTING = "spark.closebook.sliceRows"
 SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 50_000
+MAX_SLICES = 200_000
 LANDMARKS_PER_SLICE = 400
 
 
@@ -61,7 +62,8 @@ class SeriesLengths:
 
         Cutting starts when a series outgrows an average shuffle partition, and a slice is a
         quarter of one. The number of cuts thus follows the number of partitions, not the data.
-        ``spark.closebook.sliceRows`` sets the size directly.
+        ``spark.closebook.sliceRows`` sets the size directly. Cuts are broadcast, so neither setting
+        can lead to more than ``MAX_SLICES`` of them.
         """
         conf = self.rows.sparkSession.conf
         configured = int(conf.get(SLICE_ROWS_SETTING, "0"))
@@ -72,6 +74,7 @@ class SeriesLengths:
         total, longest = (count / fraction for count in sampled)
         slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
         size = configured or max(MIN_SLICE_ROWS, int(total / slices))
+        size = max(size, int(total / MAX_SLICES))
         if longest <= SLICES_PER_PARTITION * size:
             return None
         return SliceSize(size, math.ceil(longest / size))

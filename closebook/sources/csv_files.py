@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.columns import computed_once
 from closebook.functions.temporal import parse_tick_time
 from closebook.functions.text import csv_fields, parse_number, unquote
-from closebook.operators.panel import Panel
+from closebook.operators.joins import lookup
 from closebook.runtime import reusable
 
 PRICE_FIELDS = ("timestamp", "ticker", "price", "daily_return")
@@ -65,8 +65,14 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
     )
-    files = Panel.of(reusable(lines), ["file_name"], ["block", "read_order"])
-    return files.numbered("line_no").rows.select("file_name", "line_no", "line")
+    # A block's lines are read in order, so they need no sort: just the sizes of the blocks before.
+    lines, block = reusable(lines), ["file_name", "block"]
+    size, first = F.count("*").alias("size"), F.min("read_order").alias("first")
+    before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
+    shift = (before + 1 - F.col("first")).alias("shift")
+    shifts = lines.groupBy(*block).agg(size, first).select(*block, shift)
+    line_no = (F.col("read_order") + F.col("shift")).alias("line_no")
+    return lookup(lines, reusable(shifts), block).select("file_name", line_no, "line")
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:

@@ -91,9 +91,8 @@ def test_executors_need_no_copy_of_the_package(tmp_path):
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
-    session = SimpleNamespace(
-        sparkContext=None, conf={"spark.checkpoint.dir": tmp_path}, _jvm=spark._jvm, _jsc=spark._jsc
-    )
+    conf = {"spark.checkpoint.dir": str(tmp_path)}
+    session = SimpleNamespace(sparkContext=None, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc)
     assert Path(runtime.scratch_dir(session, "rows")).parent == tmp_path
 
 
