@@ -112,8 +112,9 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         benchmark.select("item_id", whole_text().alias("text"))
         .select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"), "text")
         .select("item", windows.alias("windows"))
-        .select("item", F.array_max("windows.end").alias("n_words"), F.inline("windows"))
+        .withColumn("n_words", F.array_max("windows.end"))
         .withColumn("needed", rule.words_needed(F.col("n_words")))
+        .select("item", "n_words", "needed", F.inline("windows"))
     )
 
 
