@@ -7,7 +7,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterator
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 from closebook.llm.tasks import ship_with_tasks
@@ -39,6 +39,19 @@ _ENDS = {
     "td": ({"td", "th"}, {"table"}),
     "th": ({"td", "th"}, {"table"}),
 }
+
+# A comment, declaration or tag. One that is never closed runs to the end, so no text is read twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:--!?>|\Z) | <[!?][^>]*+>?
+    | <(/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+" | '[^']*+')?+)*+) >?""",
+    re.DOTALL | re.VERBOSE,
+)
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -94,12 +107,21 @@ class Tree:
 
 def parse(html: str) -> list[Entry]:
     """Never fails: stray end tags are ignored, and text nested too deeply moves up."""
-    parser = _Parser()
-    # Browsers read a marked section such as <![if IE]> as a comment; the parser would refuse some.
-    parser.feed(html.removeprefix("\ufeff").replace("<![", "<!"))
-    parser.close()
-    parser.end_block()
-    return parser.entries
+    builder, at = _TreeBuilder(), 1 if html.startswith("\ufeff") else 0
+    while markup := _MARKUP.search(html, at):
+        builder.add_text(html[at : markup.start()])
+        is_end, tag, attributes = markup.groups("")
+        tag, at, is_empty = tag.lower(), markup.end(), attributes.endswith("/")
+        if is_end:
+            builder.end_tag(tag)
+        elif tag in _RAW_TEXT_ENDS and not is_empty:
+            at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+        elif tag and not (is_empty and tag in _UNSEEN):
+            pairs = _ATTRIBUTE.findall(attributes)
+            builder.start_tag(tag, {name.lower(): value for name, value in pairs})
+    builder.add_text(html[at:])
+    builder.end_block()
+    return builder.entries
 
 
 def pack(page: list[Entry]) -> bytes:
@@ -110,9 +132,8 @@ def unpack(packed: bytes) -> list[Entry]:
     return [Entry(*entry) for entry in pickle.loads(zlib.decompress(packed))]
 
 
-class _Parser(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.entries = [Entry(-1, "body")]
         self.open = [0]
         self.pieces: list[str] = []
@@ -121,23 +142,23 @@ class _Parser(HTMLParser):
         self.after_break = False
         self.unseen: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attrs: dict[str, str]) -> None:
         if self.unseen:
             if tag not in _VOID and len(self.unseen) < MAX_DEPTH:
                 self.unseen.append(tag)
         elif tag in _BLOCKS:
-            self._open_block(tag, dict(attrs))
+            self._open_block(tag, attrs)
         elif tag == "hr" or (tag == "br" and self.after_break):
             self.end_block()
         elif tag == "br":
             self.pieces.append(" ")
             self.after_break = True
-        elif tag in _UNSEEN or (tag in ("span", "a") and _is_hidden(dict(attrs))):
+        elif tag in _UNSEEN or (tag in ("span", "a") and _is_hidden(attrs)):
             self.unseen.append(tag)
         elif tag == "a":
-            self.in_link = "href" in dict(attrs)
+            self.in_link = "href" in attrs
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in self.unseen:
             while self.unseen.pop() != tag:
                 pass
@@ -146,8 +167,9 @@ class _Parser(HTMLParser):
         elif tag == "a":
             self.in_link = False
 
-    def handle_data(self, data: str) -> None:
-        if not self.unseen:
+    def add_text(self, source: str) -> None:
+        if source and not self.unseen:
+            data = unescape(_LONG_NUMBER.sub(r"&#\1", source)) if "&" in source else source
             self.pieces.append(data)
             self.link_chars += len(data.strip()) if self.in_link else 0
             self.after_break = self.after_break and data.isspace()
@@ -157,7 +179,7 @@ class _Parser(HTMLParser):
             self.entries.append(Entry(self.open[-1], "", (), text, min(self.link_chars, len(text))))
         self.pieces, self.link_chars, self.after_break = [], 0, False
 
-    def _open_block(self, tag: str, attrs: dict[str, str | None]) -> None:
+    def _open_block(self, tag: str, attrs: dict[str, str]) -> None:
         self.end_block()
         current = self.entries[self.open[-1]].tag
         if current == "p" or (current in HEADINGS and tag != "div"):
@@ -181,13 +203,13 @@ class _Parser(HTMLParser):
                 return
 
 
-def _is_hidden(attrs: dict[str, str | None]) -> bool:
-    return "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+def _is_hidden(attrs: dict[str, str]) -> bool:
+    return "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
 
 
-def _names(attrs: dict[str, str | None]) -> tuple[str, ...]:
+def _names(attrs: dict[str, str]) -> tuple[str, ...]:
     if not attrs:
         return ()
-    values = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+    values = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_PART.findall(values)}
     return tuple(sorted(words | {"#hidden"} if _is_hidden(attrs) else words))

@@ -46,6 +46,15 @@ def furniture(tree: Tree) -> set[int]:
     return found
 
 
+def announced_content(tree: Tree, excluded: set[int]) -> range:
+    """The only article with an h1 if there is one, else the only main element, else the page."""
+    shown = [at for at in tree.span(0) if at not in excluded]
+    articles = (at for at in shown if tree.tag(at) == "article")
+    titled = [at for at in articles if "h1" in map(tree.tag, tree.span(at))]
+    mains = [at for at in shown if tree.tag(at) == "main"]
+    return tree.span(next((found[0] for found in (titled, mains) if len(found) == 1), 0))
+
+
 def article_body(tree: Tree, best: int, load: Mapping[int, float]) -> range:
     """The article around the heaviest element, or else it and the siblings that continue it."""
     for at in (best, *tree.ancestors(best)):

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from closebook.llm.dom import HEADINGS, MOST_PARTS, Entry, Tree
-from closebook.llm.regions import article_body, furniture, headline
+from closebook.llm.regions import announced_content, article_body, furniture, headline
 from closebook.llm.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,7 +23,7 @@ _PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td t
 
 # Among more kinds of siblings than this, the names are taken to be generated and are ignored.
 _MOST_KINDS = 48
-# A text is constant if it fills its slot on this share of the pages, and on three at least.
+# A text is constant if it fills its slot on this share of the like pages, and on three at least.
 _CONSTANT_SHARE = 0.9
 # A slot rotates through a stock of texts, as slogans do, if this share of its text recurs.
 _ROTATING_SHARE = 0.6
@@ -40,7 +40,7 @@ class _Slot:
     """
 
     tag: str
-    names: tuple[str, ...]
+    names: frozenset[str]
     children: list[_Slot] = field(default_factory=list)
     texts: Counter = field(default_factory=Counter)
     n_places: int = 0
@@ -61,7 +61,7 @@ class _Branch(NamedTuple):
     """Like siblings of a page folded into one node, so that their number does not matter."""
 
     tag: str
-    names: tuple[str, ...]
+    names: frozenset[str]
     members: list[int]
     children: list[_Branch]
 
@@ -69,9 +69,11 @@ class _Branch(NamedTuple):
 def main_texts(trees: list[list[Entry]]) -> list[str]:
     """The main text of each page: its content blocks in page order, parted by empty lines."""
     pages = [_Page(Tree(entries)) for entries in trees]
-    wrapper = _Slot("body", ())
+    usage = Counter(name for tree in trees for name in {n for entry in tree for n in entry.names})
+    shared_names = frozenset(name for name, n_pages in usage.items() if n_pages > 1)
+    wrapper = _Slot("body", frozenset())
     for page in pages:
-        page.align(wrapper)
+        page.align(wrapper, shared_names)
     _count_texts(pages, pages)
     weights = {slot: slot.weight() for slot in {s for page in pages for s, _ in page.fillings()}}
     for page in pages:
@@ -81,17 +83,18 @@ def main_texts(trees: list[list[Entry]]) -> list[str]:
     witnesses = list(_different_stories(pages))
     _count_texts(pages, witnesses)
     rotating = {slot for slot in weights if slot.recurring_share() >= _ROTATING_SHARE}
-    constant_from = max(3, _CONSTANT_SHARE * len(witnesses))
-    return ["\n\n".join(page.content(rotating, constant_from)) for page in pages]
+    peers = Counter(page.story_slot for page in witnesses)
+    return ["\n\n".join(page.content(rotating, peers[page.story_slot])) for page in pages]
 
 
 def _match(slot: _Slot, branch: _Branch) -> tuple[int, tuple]:
     """Simple tree matching: the size of the best alignment, and its pairs of children in order.
 
-    Nodes match if their tags do, and count double if they also have the same names. Each pair is
-    the position of the branch's child, the slot's child, and the pairs below them.
+    Nodes match if their tags do and they share a name or have none, and count double if all their
+    names agree. Each pair is the position of the branch's child, the slot's child, and the pairs
+    below them.
     """
-    if slot.tag != branch.tag:
+    if slot.tag != branch.tag or not (slot.names == branch.names or slot.names & branch.names):
         return 0, ()
     above = [(0, ())] * (len(branch.children) + 1)
     for own in slot.children:
@@ -107,7 +110,8 @@ def _match(slot: _Slot, branch: _Branch) -> tuple[int, tuple]:
     return (1 + size) * (2 if slot.names and slot.names == branch.names else 1), pairs
 
 
-def _fold(tree: Tree, members: list[int]) -> _Branch:
+def _fold(tree: Tree, members: list[int], shared_names: frozenset[str]) -> _Branch:
+    """Names that no other page has, such as generated ones, are left out for the matching."""
     children = [child for member in members for child in tree.children[member]]
     labels = {at: (tree.tag(at), tree.entries[at].names) for at in children}
     kinds = Counter(labels.values())
@@ -121,7 +125,8 @@ def _fold(tree: Tree, members: list[int]) -> _Branch:
         else:
             groups[tag, names].append(at)
     first = tree.entries[members[0]]
-    return _Branch(first.tag, first.names, members, [_fold(tree, own) for own in groups.values()])
+    branches = [_fold(tree, own, shared_names) for own in groups.values()]
+    return _Branch(first.tag, shared_names.intersection(first.names), members, branches)
 
 
 def _count_texts(pages: list[_Page], counted: list[_Page]) -> None:
@@ -154,8 +159,8 @@ class _Page:
     def fillings(self) -> Iterator[tuple[_Slot, str]]:
         return ((self.slots[at], self.tree.entries[at].text) for at in self.tree.blocks)
 
-    def align(self, wrapper: _Slot) -> None:
-        root = _fold(self.tree, [0])
+    def align(self, wrapper: _Slot, shared_names: frozenset[str]) -> None:
+        root = _fold(self.tree, [0], shared_names)
         self._absorb(wrapper, root, _match(wrapper, root)[1])
         for at in self.tree.blocks:
             self.slots[at].chars += len(self.tree.entries[at].text)
@@ -166,8 +171,9 @@ class _Page:
     def find_region(self, weights: dict[_Slot, float]) -> None:
         """Choose the element whose own paragraphs weigh most, and widen that to the article."""
         tree, excluded, own = self.tree, furniture(self.tree), defaultdict(set)
+        scope = announced_content(tree, excluded)
         for at in tree.blocks:
-            if at not in excluded:
+            if at in scope and at not in excluded:
                 own[self.holders[at]].add(self.slots[at])
         if not own:
             return
@@ -191,14 +197,14 @@ class _Page:
         in_order = (self.slots[at] for at in self.region if self.slots[at] in own[best])
         self.story_slot = max(in_order, key=weights.get)
 
-    def content(self, rotating: set[_Slot], constant_from: float) -> Iterator[str]:
+    def content(self, rotating: set[_Slot], n_peers: int) -> Iterator[str]:
         """The region less its template. An article's own prose goes only if it is constant."""
         for at in self.region:
             block, slot = self.tree.entries[at], self.slots[at]
             element = self.tree.entries[block.parent]
             is_story = slot is self.story_slot or element.tag == "h1"
             is_prose = is_story or (element.tag in _PROSE and not element.names)
-            is_constant = slot.texts[block.text] >= constant_from
+            is_constant = slot.texts[block.text] >= max(3, _CONSTANT_SHARE * n_peers)
             is_template = is_constant or (slot in rotating and not is_prose)
             is_menu = 2 * slot.link_chars > slot.chars and element.tag not in HEADINGS
             if not is_template and not is_menu:

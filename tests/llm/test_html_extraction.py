@@ -1,5 +1,7 @@
 """The sites and reader comments here are made up for the tests."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +70,19 @@ def test_the_varying_article_is_told_from_the_template(layout):
     assert found == ["\n\n".join(story(number)) for number in range(12)]
 
 
+def test_a_host_may_mix_layouts():
+    found = extracted(page(layout, number) for number, layout in enumerate([*LAYOUTS] * 7))
+    assert found == ["\n\n".join(story(number)) for number in range(7 * len(LAYOUTS))]
+
+
+def test_names_that_are_generated_for_each_page_do_not_hinder_the_alignment():
+    def renamed(number):
+        html = page("opaque names", number)
+        return re.sub(r'class="(\w+)"', lambda own: f'class="{chr(97 + number) * 3}{own[1]}"', html)
+
+    assert not any(LEGAL in text or not text for text in extracted(map(renamed, range(12))))
+
+
 def test_a_template_without_telling_names_shows_only_by_alignment():
     assert LEGAL in extracted([page("opaque names", 0)])[0]
     assert LEGAL not in extracted([page("opaque names", 0), page("opaque names", 1)])[0]
@@ -97,6 +112,11 @@ def test_very_deep_and_very_wide_pages_keep_all_their_text():
     assert extracted([wide, wide, deep]) == [*["\n\n".join(names)] * 2, "bottom"]
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<!--", "<a b='", "<script>", "&#99999", "9"])
+def test_markup_that_never_ends_is_read_in_one_pass(piece):
+    assert extracted([f"<p>start &#{piece * 200_000}"])[0].startswith("start")
+
+
 TAGS = "div p li td tr table h1 a svg section article nav header main br span script".split()
 SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<![x", "<!--", "&#", *"<a "]
 
