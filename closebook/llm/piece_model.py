@@ -32,7 +32,7 @@ _BPE = 2
 
 _NO_PIECE = -1
 _LONGEST_REMEMBERED = 64
-_MOST_REMEMBERED = 500_000
+_MOST_REMEMBERED = 300_000
 
 
 class Piece(NamedTuple):
@@ -107,8 +107,12 @@ class PieceModel:
 
     def _remember(self, word: str, packed_ids: bytes) -> bytes:
         if len(self.words) >= _MOST_REMEMBERED:
-            for known in (self.words, *self.may_follow):
-                known.clear()
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            for newer in list(self.words)[_MOST_REMEMBERED // 2 :]:
+                del self.words[newer]
+            if sum(map(len, self.may_follow)) >= _MOST_REMEMBERED:
+                for known in self.may_follow:
+                    known.clear()
         if len(word) <= _LONGEST_REMEMBERED:
             self.words[word] = packed_ids
         return packed_ids

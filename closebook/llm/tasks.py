@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -55,6 +55,18 @@ def map_texts(texts: Column, start: Callable[[], Callable[[str], Any]], returns:
     return map_values(texts.cast("binary"), start_decoding, returns)
 
 
+def once_per_worker(spark: SparkSession, make: Callable, data: Any) -> Callable[[], Any]:
+    """Broadcast ``data``. The result gives ``make(data)``, which a worker keeps between tasks."""
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def get() -> Any:
+        if "made" not in shared.value:
+            shared.value["made"] = make(shared.value["data"])
+        return shared.value["made"]
+
+    return get
+
+
 def decode_utf8(data: bytes) -> str:
     """Text in which every byte that is not part of valid UTF-8 has become U+FFFD."""
     try:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.expressions import whole_text
 from closebook.llm.piece_model import PieceModel
-from closebook.llm.tasks import map_texts, map_values
+from closebook.llm.tasks import map_texts, map_values, once_per_worker
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -27,20 +27,20 @@ class Tokenizer:
             raise ValueError("Pass the path of a model file, or set TOKENIZER_DIR.")
         model_file = Path(model_path or Path(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
         self.vocabulary_size = len(PieceModel(model_file).pieces)
-        self._model_file = spark.sparkContext.broadcast(model_file)
+        self._get_model = once_per_worker(spark, PieceModel, model_file)
 
     def encode(self, text: Column) -> Column:
         """A text's ids, without begin or end ids. A null or empty text has none."""
-        shared = self._model_file
+        get_model = self._get_model
         filled = F.coalesce(text, F.lit(""))
-        return map_texts(filled, lambda: PieceModel(shared.value).encode, "array<int>")
+        return map_texts(filled, lambda: get_model().encode, "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The text of ids. Nulls give nothing, and an id outside the vocabulary fails the job."""
-        shared = self._model_file
+        get_model = self._get_model
 
         def start():
-            model = PieceModel(shared.value)
+            model = get_model()
 
             def decode(row: pa.ListScalar) -> str:
                 return model.decode(row.values.drop_null().to_numpy()) if row.is_valid else ""
