@@ -35,7 +35,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the pages in scratch space, make the archives seekable, and report what they hold."""
     folder = scratch_dir(spark, "archives")
-    warc.write_pages(Dataset(spark, sf_dir).table("pages"), f"{folder}/streams")
+    warc.write_pages(Dataset(spark, sf_dir).table("pages"), f"{folder}/streams", quickly=True)
     index = warc.normalise_archives(spark, f"{folder}/streams", f"{folder}/members")
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     return warc.read_pages(index).select(*columns)

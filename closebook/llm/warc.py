@@ -30,13 +30,16 @@ INDEX = "offset bigint, length bigint, record_id string, record_type string, url
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def write_pages(pages: DataFrame, folder: str, captured_at: datetime = UNKNOWN_DATE) -> None:
+def write_pages(
+    pages: DataFrame, folder: str, captured_at: datetime = UNKNOWN_DATE, quickly: bool = False
+) -> None:
     """Write one record per row (``page_id``, ``url``, ``html``), as one gzip stream per task.
 
     The payload is the html in UTF-8, or empty for null. Of the pages with the same payload, that
     with the least id is a response and the others are revisits of it. Null ids come last, the URL
     breaks ties, and a row that repeats the response's in full is a response too. A null URL is
-    written as ``about:blank``. The folder must not exist yet.
+    written as ``about:blank``. The folder must not exist yet. ``quickly`` compresses lightly, which
+    suits archives that are normalised next.
     """
     url = _one_line(F.coalesce(F.col("url").cast("string"), F.lit("about:blank")))
     page_id = F.col("page_id")
@@ -52,7 +55,9 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime = UNKNOWN_D
         .where(F.col("copies") > 1)
     )
     records = lookup(captures, firsts, ["sha1"]).select(_record(captured_at))
-    records.write.text(folder, compression="gzip", lineSep=RECORD_END.decode())
+    level = "BEST_SPEED" if quickly else "DEFAULT_COMPRESSION"
+    writer = records.write.option("zlib.compress.level", level)
+    writer.text(folder, compression="gzip", lineSep=RECORD_END.decode())
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
