@@ -15,11 +15,12 @@ from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.operators.joins import stack
+from closebook.operators.reshape import deduplicate
 from closebook.runtime import cached, no_rows
 from closebook.sources.files import Location
 
@@ -250,22 +251,23 @@ class Table:
         narrowed: Callable[[DataFrame], DataFrame] = lambda part: part,
     ) -> DataFrame:
         """The last row written for each key in these pieces, even if it marks a removal."""
-        schema, paths = f"{self.schema}, {_PATCH_COLUMNS}", {False: [], True: []}
+        schema, settled, patched, patches = f"{self.schema}, {_PATCH_COLUMNS}", [], [], []
         for value, pieces in partitions.items():
+            plain = patched if any(piece.is_patch for piece in pieces) else settled
             for piece in pieces:
-                folder = f"{self.path}/_data/{piece.folder}/{self.partitioning.name}={value}"
-                paths[piece.is_patch].append(folder)
-        plain, patches = (
-            narrowed(self.spark.read.schema(schema).parquet(*own))
-            if own
-            else no_rows(self.spark, schema)
-            for own in paths.values()
-        )
-        if not paths[True]:
-            return plain
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        newest = patches.withColumn("_age", age).where("_age = 1").drop("_age")
-        return stack([self.without(plain, patches), newest])
+                path = f"{self.path}/_data/{piece.folder}/{self.partitioning.name}={value}"
+                (patches if piece.is_patch else plain).append(path)
+
+        def read(paths: list[str]) -> DataFrame:
+            if not paths:
+                return no_rows(self.spark, schema)
+            return narrowed(self.spark.read.schema(schema).parquet(*paths))
+
+        if not patches:
+            return read(settled)
+        changes = read(patches)
+        newest = deduplicate(changes, self.key, [F.desc("_version")])
+        return stack([read(settled), self.without(read(patched), changes), newest])
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where("_removed IS NOT TRUE").select(self.columns)
