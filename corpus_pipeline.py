@@ -18,8 +18,9 @@ from closebook.llm.quality_rules import drop_low_quality
 from closebook.llm.secret_scan import mask_secrets
 from closebook.llm.simhash import drop_near_duplicates
 from closebook.llm.tokenizer import Tokenizer, encode_documents
-from closebook.runtime import build_session, materialize
+from closebook.runtime import build_session, scratch_dir, scratch_scope
 from closebook.sources.dataset import Dataset
+from closebook.sources.files import Location
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,20 +57,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's result.
+
+    Each result is written as Parquet under ``out``, by default in scratch space, and read again.
+    A stage that is already complete there is skipped, so a stopped run resumes where it was.
+    """
+    folder = Location(spark, out or scratch_dir(spark, "corpus"))
     docs = Dataset(spark, sf_dir).table("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = folder / name
+        if not (result / "_SUCCESS").exists():
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(result.path, mode="overwrite")
+        docs = spark.read.parquet(result.path)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("out", help="new folder for the tokens")
+    parser.add_argument("out", help="folder for each stage's result; the tokens are the last")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.out)
+    run(build_session(), arguments.data, arguments.out)
 
 
 if __name__ == "__main__":
