@@ -4,16 +4,26 @@ import hashlib
 import html
 import os
 import re
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from closebook.llm import queries, queries_sql
+from closebook.llm.dom import parse
+from closebook.llm.network import Network
+from closebook.llm.piece_model import PieceModel
+from closebook.llm.templates import Windower
 from closebook.llm.tokenizer import MODEL_FILE
+from closebook.llm.warc_files import normalise_file
+from closebook.llm.word_vectors import RandomIndex
+from closebook.llm.wrappers import main_texts
 from closebook.runtime import materialize
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, PAGES, document_rows, prose, run_corpus_sql
 from tests.support import assert_rows, final_plan, to_arrow
@@ -175,3 +185,19 @@ def test_a_stage_hands_on_the_columns_of_odd_rows(spark, folders, name, stage):
     kept = materialize(stage(spark, docs, folders["odd"]))
     assert kept.dtypes == docs.dtypes and kept.count() > len(CLEAN)
     assert kept.exceptAll(docs).count() == (1 if name == "secret_scan" else 0)
+
+
+def test_a_stopped_pipeline_resumes_after_its_last_complete_stage(spark, folders, tmp_path):
+    docs = spark.read.parquet(f"{folders['odd']}/documents.parquet").where("doc_id = 5")
+    for name, _ in corpus_pipeline.STAGES:
+        docs.write.parquet(f"{tmp_path}/{name}")
+    (tmp_path / "tokenization" / "_SUCCESS").unlink()
+    tokens = corpus_pipeline.run(spark, folders["odd"], str(tmp_path)).collect()
+    assert [(row.doc_id, row.n_tokens > 0) for row in tokens] == [(5, True)]
+
+
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    load = "import pickle, sys; sys.modules['closebook'] = None; pickle.load(sys.stdin.buffer)"
+    helpers = [Network, PieceModel, RandomIndex, Windower, main_texts, normalise_file, parse]
+    command = [sys.executable, "-c", load]
+    subprocess.run(command, input=cloudpickle.dumps(helpers), cwd=tmp_path, check=True)
