@@ -91,14 +91,15 @@ class RandomIndex:
 
 
 def pool(vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The mean of a text's word vectors, their deviation, and that from one word to the next.
+    """The mean of a text's word vectors, their deviation, and that between words two apart.
 
-    A text without words gives zeros.
+    The last is small where a word is stuffed, with or without marks between its repeats. A text
+    without words gives zeros.
     """
     sums = total, squares, steps = np.zeros((3, vectors.shape[1]))
     for first in range(0, len(words), _WORDS_AT_ONCE):
-        with_next = vectors.take(words[first : first + _WORDS_AT_ONCE + 1], axis=0)
-        own, step = with_next[:_WORDS_AT_ONCE], with_next[1:] - with_next[:-1]
+        with_next = vectors.take(words[first : first + _WORDS_AT_ONCE + 2], axis=0)
+        own, step = with_next[:_WORDS_AT_ONCE], with_next[2:] - with_next[:-2]
         total += own.sum(axis=0)
         squares += np.einsum("ij,ij->j", own, own)
         steps += np.einsum("ij,ij->j", step, step)

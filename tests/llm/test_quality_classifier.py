@@ -53,7 +53,7 @@ def test_a_long_text_is_pooled_whole():
     chance = np.random.default_rng(0)
     vectors, words = chance.normal(size=(50, 4)), np.sort(chance.integers(50, size=20_000))
     each = vectors[words]
-    steps = np.sqrt((np.diff(each, axis=0) ** 2).sum(axis=0) / len(words))
+    steps = np.sqrt(((each[2:] - each[:-2]) ** 2).sum(axis=0) / len(words))
     assert pool(vectors, words) == pytest.approx([*each.mean(axis=0), *each.std(axis=0), *steps])
 
 
