@@ -21,6 +21,7 @@ ship_with_tasks(__name__)
 BLOCK_WORDS = 8
 BLOCK_BYTES = 8 * BLOCK_WORDS
 MAX_BYTES = 64 * 1024 * 1024
+SIEVE_BITS_PER_KEY = 16
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,19 @@ class BloomFilter:
         return array
 
 
+def sieve(
+    rows: DataFrame, members: DataFrame, name: str, max_bytes: int = MAX_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column ``name`` may occur among the ``members``, and all the others.
+
+    Only the first need to be shuffled for an exact join. Both tables are read twice.
+    """
+    key = F.xxhash64(name).alias("key")
+    bloom = BloomFilter.of(members.select(key), SIEVE_BITS_PER_KEY, max_bytes)
+    probed = bloom.probe(rows.select("*", key))
+    return tuple(probed.where(side).select(rows.columns) for side in ("possible", "NOT possible"))
+
+
 def possible_keys(array: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The positions of the keys that may be in a filter. Most fail on the first word."""
     blocks = keys % len(array)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.llm.bloom import BloomFilter
+from closebook.llm.bloom import BloomFilter, sieve
 from closebook.llm.expressions import whole_row, whole_text
 from closebook.llm.tasks import map_texts
 from closebook.llm.templates import WINDOWS, Kind, Windower
@@ -76,7 +76,8 @@ def drop_contaminated(
     """The rows of ``docs`` in which :func:`find_leaks` finds nothing."""
     _, leaks = _search(docs, benchmark, rule)
     leaked = materialize(leaks.select("digest").distinct())
-    return docs.select(whole_row(), _digest()).join(leaked, "digest", "left_anti").select("row.*")
+    suspects, others = sieve(docs.select(whole_row(), _digest()), leaked, "digest")
+    return others.unionByName(suspects.join(leaked, "digest", "left_anti")).select("row.*")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:

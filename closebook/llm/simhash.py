@@ -15,14 +15,16 @@ from itertools import islice, repeat
 from operator import and_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from closebook.llm.bloom import sieve
 from closebook.llm.components import component_roots
 from closebook.llm.expressions import whole_row, whole_text
 from closebook.llm.tasks import map_values, ship_with_tasks
-from closebook.operators.joins import lookup, stack
+from closebook.operators.joins import lookup, stack, with_group_totals
+from closebook.operators.reshape import deduplicate
 from closebook.runtime import materialize
 
 ship_with_tasks(__name__)
@@ -58,25 +60,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of :func:`near_duplicates`: that with the least id.
 
-    Null ids come last, and rows with the same id are told apart by a hash of their content.
+    Null ids come last, and rows with the same id are told apart by a hash of their content. Only
+    the rows that a Bloom filter takes for members of a larger component are shuffled.
     """
-    doc_id = F.col("doc_id")
-    identity = F.struct(
-        doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64(whole_text()).alias("content")
-    ).alias("identity")
+    identity = _identity(docs)
     prints = materialize(docs.select(identity, fingerprint(whole_text(), shingle_words)))
     rooted = _with_roots(prints, max_distance)
-    firsts = rooted.groupBy("root").agg(F.min("identity").alias("identity"))
-    # Spark applies this limit before the shuffle too, so a much repeated row makes no hot task.
-    repeats = Window.partitionBy("identity").orderBy("tie_break")
-    return (
-        docs.select(whole_row(), identity)
-        .withColumn("tie_break", F.xxhash64(F.col("row").dropFields("text").cast("string")))
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where(F.col("repeat") == 1)
-        .join(firsts, "identity", "left_semi")
-        .select("row.*")
-    )
+    groups = with_group_totals(rooted, ["root"], first=F.min("identity"), size=F.count("*"))
+    contested = materialize(groups.where("size > 1").select("identity", "first").distinct())
+    losers = contested.where("identity != first")
+    suspects, others = sieve(docs.select(whole_row(), identity), contested, "identity")
+    survivors = _once_each(suspects).join(losers, "identity", "left_anti")
+    return others.unionByName(survivors).select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -128,6 +123,19 @@ def chain_is_viable(difference: Column, start: Column, max_distance: int) -> Col
     return reduce(and_, (differing_bits(n) <= n * max_distance // SEGMENTS for n in lengths))
 
 
+def _identity(docs: DataFrame) -> Column:
+    """Tells rows apart and ranks them. Typed as Parquet returns it, so a join needs no cast."""
+    doc_id, id_type = F.col("doc_id"), docs.schema["doc_id"].dataType.simpleString()
+    fields = F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text()))
+    return fields.cast(f"struct<unnamed: boolean, id: {id_type}, text: bigint>").alias("identity")
+
+
+def _once_each(rows: DataFrame) -> DataFrame:
+    """Spark applies this limit before the shuffle too, so a much repeated row makes no hot task."""
+    labels = F.col("row").dropFields("text").cast("string")
+    return deduplicate(rows, ["identity"], [F.xxhash64(labels)])
+
+
 def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
     roots = component_roots(close_pairs(prints, max_distance))
     found = lookup(prints, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"])

@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import computed_once
-from closebook.llm.bloom import MAX_BYTES, BloomFilter
+from closebook.llm.bloom import MAX_BYTES, sieve
 from closebook.llm.expressions import bind, lower_ascii, running, whole_row, whole_text
 from closebook.runtime import materialize
 
-BITS_PER_URL = 16
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _URL_PARTS = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that say where a visitor came from, not which page is meant.
@@ -108,12 +106,9 @@ def _judged(
 
 
 def _with_listed(rows: DataFrame, listed: DataFrame, max_filter_bytes: int) -> DataFrame:
-    key = F.xxhash64("canonical").alias("key")
-    bloom = BloomFilter.of(listed.select(key), BITS_PER_URL, max_filter_bytes)
-    probed = bloom.probe(rows.select("*", key))
+    possible_hits, misses = sieve(rows, listed, "canonical", max_filter_bytes)
     entries = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = probed.where("possible").join(entries, "canonical", "left")
-    misses = probed.where(~F.col("possible"))
+    checked = possible_hits.join(entries, "canonical", "left")
     return checked.unionByName(misses, allowMissingColumns=True).fillna({"listed": False})
 
 
