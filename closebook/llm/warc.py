@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.llm.bloom import sieve
 from closebook.llm.expressions import bind, whole_text
 from closebook.llm.tasks import map_values
 from closebook.llm.warc_files import INDEX_SUFFIX, RECORD_END, fetch_members, normalise_file
-from closebook.operators.joins import lookup
+from closebook.operators.joins import lookup, stack
 from closebook.runtime import materialize
 from closebook.sources.files import Location
 
@@ -48,13 +49,14 @@ def write_pages(
         whole_text("html").alias("payload"),
         F.sha1(whole_text("html")).alias("sha1"),
     )
-    # Only repeated payloads need a partner, so this is small enough to broadcast when few are.
+    # Only pages whose payload is repeated need a partner, and so at most those are shuffled.
     firsts = materialize(
         captures.groupBy("sha1")
         .agg(F.min("page").alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    records = lookup(captures, firsts, ["sha1"]).select(_record(captured_at))
+    suspects, others = sieve(captures, firsts, "sha1")
+    records = stack([others, lookup(suspects, firsts, ["sha1"])]).select(_record(captured_at))
     level = "BEST_SPEED" if quickly else "DEFAULT_COMPRESSION"
     writer = records.write.option("zlib.compress.level", level)
     writer.text(folder, compression="gzip", lineSep=RECORD_END.decode())
