@@ -22,14 +22,16 @@ from closebook.llm.simhash import near_duplicates
 from closebook.llm.tokenizer import Tokenizer, encode_documents
 from closebook.runtime import scratch_dir
 from closebook.sources.dataset import Dataset
+from closebook.sources.files import Location
 
 BASE_SECRETS = ("assign", "access", "hex")
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents hold benchmark items, literally or with other numbers, names or units."""
-    data = Dataset(spark, sf_dir)
-    return find_leaks(data.table("documents"), data.table("benchmark"))
+    return find_leaks(_documents(spark, sf_dir), Dataset(spark, sf_dir).table("benchmark"))
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's licences. The base columns cover only the three pinned phrases."""
     base = F.filter("detections", lambda detection: detection["pinned"])
-    return scan_licenses(Dataset(spark, sf_dir).table("documents")).select(
+    return scan_licenses(_documents(spark, sf_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -59,7 +61,7 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's main counts, and whether the rules of its language and source keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(Dataset(spark, sf_dir).table("documents")).select(
+    return judge_quality(_documents(spark, sf_dir)).select(
         "doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers")
     )
 
@@ -72,10 +74,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's learned quality. The labels of one fifth are held out, to judge it by."""
-    data = Dataset(spark, sf_dir)
-    docs = data.table("documents")
+    docs, labels = _documents(spark, sf_dir), Dataset(spark, sf_dir).table("labels")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
-    model = fit_quality_model(docs, data.table("labels").where(~held_out))
+    model = fit_quality_model(docs, labels.where(~held_out))
     scores = score_quality(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -98,7 +99,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def spans(findings: Column) -> Column:
         return F.array_join(F.transform(findings, span), ",")
 
-    return scan_secrets(Dataset(spark, sf_dir).table("documents")).select(
+    return scan_secrets(_documents(spark, sf_dir)).select(
         "doc_id",
         *(count("kind", kind) for kind in BASE_SECRETS),
         F.sha2(spans(having("kind", *BASE_SECRETS)), 256).alias("base_sha256"),
@@ -112,7 +113,7 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     tokenizer = Tokenizer(spark)
     ids = F.col("ids")
-    return encode_documents(Dataset(spark, sf_dir).table("documents"), tokenizer).select(
+    return encode_documents(_documents(spark, sf_dir), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -122,5 +123,14 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its near duplicates."""
-    groups = near_duplicates(Dataset(spark, sf_dir).table("documents"))
+    groups = near_duplicates(_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A lone small file may be one row group, which one task would have to work through alone."""
+    docs = Dataset(spark, sf_dir).table("documents")
+    is_lone = len(docs.inputFiles()) == 1
+    if is_lone and Location(spark, f"{sf_dir}/documents.parquet").size() <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
