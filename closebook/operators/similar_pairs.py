@@ -110,12 +110,16 @@ def _slotted_returns(returns: Panel, min_shared: int) -> DataFrame:
     )
     able = measured.rows.where((F.col("n_returns") >= min_shared) & (F.col("deviation") > 0))
     values = able.select(*PRICE_KEY, value.alias("value"), "mean")
-    slotted = lookup(values, time_slots(returns.source), ["type", "timestamp"])
-    return materialize(slotted.drop("timestamp"))
+    slots = with_group_totals(time_slots(returns.source), ["type"], n_slots=F.count("*"))
+    return materialize(lookup(values, slots, ["type", "timestamp"]).drop("timestamp"))
 
 
 def _windows(cells: DataFrame, test: WindowTest) -> DataFrame:
-    """One row per series and window, with its centred ``values`` and their ``places`` in it."""
+    """One row per series and window, with its centred ``values`` and their ``places`` in it.
+
+    Windows wrap around the ends of the calendar. Cut short there, they would hold so few days that
+    many unrelated series agree by chance.
+    """
     slot, newest = F.col("slot"), F.floor(F.col("slot") / test.step)
     spans = Panel.of(cells, order=["slot"]).with_totals(first=F.min(slot), last=F.max(slot)).rows
     entry = F.struct((slot - F.col("window") * test.step).cast("short").alias("place"), "value")
@@ -124,8 +128,10 @@ def _windows(cells: DataFrame, test: WindowTest) -> DataFrame:
     key = [*SERIES_KEY, "first", "last", "window"]
     return materialize(
         spans.withColumn("window", F.explode(F.sequence(newest - test.depth + 1, newest)))
+        .withColumn("entry", entry)
+        .withColumn("window", F.pmod("window", F.ceil(F.col("n_slots") / test.step)))
         .groupBy(*key, "mean")
-        .agg(F.collect_list(entry).alias("entries"), centre.alias("centre"))
+        .agg(F.collect_list("entry").alias("entries"), centre.alias("centre"))
         .select(*key, F.col("entries.place").alias("places"), centred.alias("values"))
     )
 
