@@ -10,6 +10,8 @@ from collections.abc import Iterator
 from enum import IntEnum
 from typing import NamedTuple
 
+from closebook.llm.license_phrases import NAMES, QUOTATIONS
+
 
 class Priority(IntEnum):
     """How strong a kind of evidence is. Of two overlapping detections the stronger stays."""
@@ -98,7 +100,7 @@ _WORDINGS = (
 )
 
 # Label, keywords and pattern of names without a version, and of reservations of rights.
-_NAMES = (
+_COMMON_NAMES = (
     ("mit", f"{_LICENSE_WORD} mit|expat", f"(?:mit|expat) {_LICENSE}|{_LICENSE} mit"),
     ("mit", "licensed|licenced mit", f"mit {_LICENSE}d|{_LICENSE}d under (?:the )?mit"),
     ("mit", "lizenz|licencia mit", "der mit lizenz|licencia mit"),
@@ -261,9 +263,9 @@ SIGNATURES = (
     *PINNED,
     *(Signature(None, Priority.DENIAL, *denial) for denial in _DENIALS),
     *map(_plain_tag, _PLAIN_TAGS),
-    *(Signature(label, Priority.EXACT, *rule) for label, *rule in _WORDINGS),
+    *(Signature(label, Priority.EXACT, *rule) for label, *rule in _WORDINGS + QUOTATIONS),
     *(signature for family in _FAMILIES for signature in _family_signatures(family)),
     *(signature for kind in _CC_KINDS for signature in _creative_commons(kind)),
-    *(Signature(label, Priority.NAME, *rule) for label, *rule in _NAMES),
+    *(Signature(label, Priority.NAME, *rule) for label, *rule in _COMMON_NAMES + NAMES),
     *(Signature(label, Priority.HINT, *rule) for label, *rule in _HINTS),
 )

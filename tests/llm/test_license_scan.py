@@ -23,6 +23,15 @@ NOTICES = {
     "// SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
     "SPDX-License-Identifier: MIT-0": ["mit-0"],
     "MPL 2.0 or the ISC licence. Tous droits réservés.": ["all-rights-reserved", "isc", "mpl-2"],
+    "Licensed under the Llama 3.1 Community License": ["llama"],
+    "CreativeML Open RAIL-M License": ["creativeml-openrail-m"],
+    "Open Government Licence - Canada": ["ogl-canada"],
+    "Datenlizenz Deutschland – Namensnennung": ["dl-de-by"],
+    "Apache License v2.0 with LLVM Exceptions": ["apache-2", "llvm-exception"],
+    "In place of a legal notice, here is a blessing:": ["blessing"],
+    "This site may not be used to train generative AI.": ["no-ai-training"],
+    "Все права защищены. Data mining is prohibited.": ["all-rights-reserved", "no-data-mining"],
+    "A llama, a falcon and an oak: training data for the Norwegian parliament.": [],
     "Licensed under the Frobnication Terms": ["unknown"],
     "This is not in the public domain, and is GPL-compatible.": [],
     "Apache 2.0 serves the site, mit freundlichen Grüßen.": [],
@@ -75,8 +84,12 @@ def test_a_text_full_of_notices_is_scanned_to_its_end(spark):
     assert [one.start for one in found.detections] == list(range(0, 90_000, 3))
 
 
-@settings(max_examples=1500, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.sampled_from(SIGNATURES), st.data())
-def test_every_match_has_the_keywords_of_its_signature(signature, data):
-    words = set(data.draw(st.from_regex(signature.pattern, fullmatch=True)).split(" "))
-    assert all(words & set(choice.split("|")) for choice in signature.keywords.split())
+def test_every_match_has_the_keywords_of_its_signature():
+    @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+    @given(data=st.data())
+    def check(signature, data):
+        words = set(data.draw(st.from_regex(signature.pattern, fullmatch=True)).split(" "))
+        assert all(words & set(choice.split("|")) for choice in signature.keywords.split())
+
+    for signature in SIGNATURES:
+        check(signature)
