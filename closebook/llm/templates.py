@@ -24,9 +24,16 @@ _LETTER_PLACES = 64
 NUMBER_WORDS = frozenset(
     """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen half twice thrice double triple""".split()
+    hundred thousand million billion dozen half twice thrice double triple
+    first third fourth fifth sixth seventh eighth ninth tenth quarter""".split()
 )
 
+# After digits, these are part of the number.
+ORDINAL_ENDINGS = "st nd rd th"
+
+# Pronouns change with the name that they stand for, so each is read as its counterpart.
+PRONOUNS = {"she": "he", "her": "his", "hers": "his", "him": "his", "herself": "himself"}
+
 # Units of money, time, length, mass, volume and the like. Each also counts with a plural s.
 UNITS = frozenset(
     """$ € £ ¥ % ° dollar cent euro yen rupee peso franc usd eur gbp percent
@@ -80,16 +87,26 @@ class _Lexicon:
         self.place_weights = _random_odd(_LETTER_PLACES, seed=2)
 
         plurals = {f"{unit}s" for unit in UNITS if unit.isalpha()}
-        listed = {Kind.WORD: OPENERS, Kind.UNIT: UNITS | plurals, Kind.NUMBER: NUMBER_WORDS}
+        plain = OPENERS | PRONOUNS.keys()
+        listed = {Kind.WORD: plain, Kind.UNIT: UNITS | plurals, Kind.NUMBER: NUMBER_WORDS}
         kinds = {key: kind for kind in listed for key in self._words(" ".join(listed[kind]))[0]}
         self.listed_keys = np.array(sorted(kinds))
         self.listed_kinds = np.array([kinds[key] for key in self.listed_keys], np.int8)
+        read_as = dict(self._words(" ".join(pair))[0] for pair in PRONOUNS.items())
+        self.listed_readings = np.array([read_as.get(key, key) for key in self.listed_keys])
+        self.endings = self._words(ORDINAL_ENDINGS)[0]
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's hash, which ignores case, and its kind."""
+        """Each word's hash, which ignores case and the gender of pronouns, and its kind."""
         keys, kinds = self._words(text)
+        if len(after_digits := 1 + np.flatnonzero(kinds[:-1] == Kind.NUMBER.value)):
+            is_ending = (keys[after_digits, None] == self.endings).any(axis=1)
+            kinds[after_digits[is_ending]] = Kind.NUMBER.value
         nearest = np.searchsorted(self.listed_keys[:-1], keys)
-        return keys, np.where(self.listed_keys[nearest] == keys, self.listed_kinds[nearest], kinds)
+        is_listed = self.listed_keys[nearest] == keys
+        found = nearest[is_listed]
+        keys[is_listed], kinds[is_listed] = self.listed_readings[found], self.listed_kinds[found]
+        return keys, kinds
 
     def _words(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The hashes, and the kinds as far as the spelling tells them."""

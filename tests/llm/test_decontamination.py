@@ -41,6 +41,19 @@ def test_other_parameters_are_caught_if_they_fill_the_slots_consistently(spark):
     assert rows[0].coverage == rows[4].coverage == 1.0
 
 
+def test_pronouns_and_ordinal_endings_may_change_with_their_slots(spark):
+    savings = (
+        "{0} keeps 30 dollars in {2} drawer. {1} lends some to {2} cousin, who pays {3} back with "
+        "interest. How much can {1} now spend on {2} holiday?"
+    )
+    race = "Ann ran the {0} lap slowly, the {1} lap quickly and the {2} lap not at all. Who won?"
+    items = [savings.format("Tom", "he", "his", "him"), race.format("1st", "2nd", "3rd")]
+    leaks = [savings.format("Eve", "she", "her", "her"), race.format("4th", "fifth", "21st")]
+    docs = documents(spark, map(amid, [*leaks, "She lends her cousin her 2nd drawer."]))
+    found = in_id_order(find_leaks(docs, benchmark(spark, items)))
+    assert [(row.item_ids, row.n_reparameterised) for row in found] == [([0], 1), ([1], 1), ([], 0)]
+
+
 def test_literal_leaks_equal_those_of_comparing_every_pair(spark):
     def words(seed, count):
         return prose(seed, count).lower().replace(".", "").split()
