@@ -8,10 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from closebook.operators.messages import TICK_TOPIC, encode_closes, encode_ticks
-from closebook.operators.report import latest_snapshot
 from closebook.runtime import materialize
 from closebook.sources.channels import Channel, try_send
-from closebook.sources.csv_files import parse_price_lines, read_lines
+from closebook.sources.csv_files import newest_records, read_lines
 
 
 class Publication(NamedTuple):
@@ -33,7 +32,6 @@ def publish_latest_ticks(
     ``files`` are paths, folders or globs, or else a table of the files' numbered lines.
     """
     lines = files if isinstance(files, DataFrame) else read_lines(catalog.sparkSession, files)
-    newest = latest_snapshot(parse_price_lines(lines).where("is_record"))
-    messages = materialize(encode_ticks(newest, catalog, topic))
+    messages = materialize(encode_ticks(newest_records(lines), catalog, topic))
     channel.send(messages)
     return messages

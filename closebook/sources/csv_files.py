@@ -75,6 +75,17 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lookup(lines, reusable(shifts), block).select("file_name", line_no, "line")
 
 
+def newest_records(lines: DataFrame) -> DataFrame:
+    """The records of :func:`parse_price_lines` at the newest timestamp of all files.
+
+    A record spells out its date, so once that is known, only the lines that hold it are parsed.
+    """
+    newest = F.lit(parse_price_lines(lines).agg(F.max("timestamp").cast("string")).first()[0])
+    may_matter = (F.col("line_no") == 1) | F.col("line").contains(F.substring_index(newest, " ", 1))
+    records = parse_price_lines(lines.where(may_matter))
+    return records.where(F.col("timestamp") == newest.cast("timestamp_ntz"))
+
+
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Read every non-empty line below a header by that file's own column order.
 
