@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import audit, intraday, market
-from closebook.operators.returns import staged_returns
-from closebook.queries.inputs import plausible_stored_returns
+from closebook.operators import audit, behaviour, intraday, market
+from closebook.operators.close_screen import screen_closes
+from closebook.operators.returns import blank_implausible, price_returns, staged_returns
+from closebook.queries.inputs import plausible_history_returns, plausible_stored_returns
 from closebook.sources.dataset import Dataset
 
 
@@ -48,3 +49,24 @@ def screen_vendor_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's volatility and share of jumps within each day, from the screened feed."""
     return intraday.realized_volatility(Dataset(spark, data_dir).table("vendor_ticks"))
+
+
+def screen_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored close, marked as fine, missing, zero, stale or a slip of the decimal point."""
+    return screen_closes(Dataset(spark, data_dir).stored_prices())
+
+
+def country_composites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One equally weighted composite of each country's indices, from 100, with its drawdown."""
+    indices = Dataset(spark, data_dir).table("raw_index_prices")
+    return behaviour.composite_levels(blank_implausible(price_returns(indices, ["ticker"])).rows)
+
+
+def tail_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each instrument lost on the worst 5 percent of its asset class's days."""
+    return behaviour.tail_exposure(plausible_history_returns(Dataset(spark, data_dir)).rows)
+
+
+def variance_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each instrument's moves carry on or reverse within a week, over its whole history."""
+    return behaviour.variance_ratios(plausible_history_returns(Dataset(spark, data_dir)))

@@ -1,6 +1,6 @@
 """The daily market views and audits in DuckDB SQL."""
 
-from closebook.queries.inputs_sql import SERIES, STORED, STORED_MODELS, finite, tick_time
+from closebook.queries.inputs_sql import HISTORY, SERIES, STORED, STORED_MODELS, finite, tick_time
 
 DAILY_TOP_MOVERS = f"""
 WITH {STORED_MODELS}
@@ -121,3 +121,94 @@ SELECT ticker, day, n_ticks, sqrt(variance) AS realized_volatility,
        if(jumps < 0, 0, jumps) AS jump_share
 FROM days
 """
+
+SCREEN_DAILY_CLOSES = f"""
+WITH {STORED},
+usable AS (SELECT *, log10(abs(price)) AS digits FROM stored WHERE isfinite(price) AND price <> 0),
+framed AS (
+    SELECT *, price IS DISTINCT FROM lag(price) OVER ({SERIES}) AS is_new,
+           count(*) OVER earlier = 3 OR count(*) OVER later = 3 AS has_full_side,
+           [if(count(*) OVER earlier = 3, median(digits) OVER earlier, lag(digits) OVER ({SERIES})),
+            if(count(*) OVER later = 3, median(digits) OVER later, lead(digits) OVER ({SERIES}))]
+               AS sides
+    FROM usable
+    WINDOW earlier AS ({SERIES} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+           later AS ({SERIES} ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING)
+),
+runs AS (
+    SELECT *, sum(is_new::INT) OVER ({SERIES}) AS run,
+           [if(abs(digits - side - round(digits - side)) <= 0.1, round(digits - side), 0)
+            FOR side IN sides IF side IS NOT NULL] AS shifts
+    FROM framed
+),
+judged AS (
+    SELECT type, ticker, timestamp,
+           if(has_full_side AND list_min(shifts) = list_max(shifts), shifts[1], 0) AS slip,
+           NOT is_new AND count(*) OVER (PARTITION BY type, ticker, run) >= 5 AS is_stale
+    FROM runs
+)
+SELECT type, ticker, timestamp, price,
+       CASE WHEN price = 0 THEN 'zero' WHEN slip IS NULL THEN 'missing'
+            WHEN slip <> 0 THEN 'decimal_slip' WHEN is_stale THEN 'stale' ELSE 'ok' END AS verdict,
+       if(verdict <> 'stale', price / pow(10, slip), NULL) AS clean_price
+FROM stored LEFT JOIN judged USING (type, ticker, timestamp)
+"""
+
+COUNTRY_COMPOSITES = f"""
+WITH {STORED_MODELS},
+days AS (
+    SELECT country, timestamp, count(*) AS n_members, avg(daily_return) AS mean_return
+    FROM plausible JOIN stored USING (type, ticker, timestamp)
+    WHERE type = 'index' GROUP BY country, timestamp
+),
+levels AS (
+    SELECT *, 100 * product(1 + mean_return) OVER (PARTITION BY country ORDER BY timestamp) AS level
+    FROM days
+)
+SELECT *, level / greatest(100, max(level) OVER so_far) - 1 AS drawdown
+FROM levels WINDOW so_far AS (PARTITION BY country ORDER BY timestamp)
+"""
+
+TAIL_EXPOSURE = f"""
+WITH {HISTORY},
+known AS (SELECT * FROM changes WHERE abs(daily_return) <= 0.5),
+days AS (SELECT type, timestamp, avg(daily_return) AS class_return FROM known GROUP BY ALL),
+worst AS (
+    SELECT * FROM days
+    QUALIFY row_number() OVER (PARTITION BY type ORDER BY class_return, timestamp)
+            <= ceil(count(*) OVER (PARTITION BY type) / 20)
+)
+SELECT type, ticker, count(*) AS n_returns, count(class_return) AS n_stress_days,
+       avg(daily_return) FILTER (class_return IS NOT NULL) AS stress_return,
+       stress_return / nullif(avg(class_return), 0) AS downside_capture
+FROM known LEFT JOIN worst USING (type, timestamp) GROUP BY type, ticker
+"""
+
+VARIANCE_RATIOS = f"""
+WITH {HISTORY},
+logs AS (SELECT *, ln(1 + if(abs(daily_return) <= 0.5, daily_return, NULL)) AS move FROM changes),
+centred AS (
+    SELECT type, ticker, row_number() OVER ({SERIES}) AS place,
+           move - avg(move) OVER (PARTITION BY type, ticker) AS excess
+    FROM logs
+),
+pairs AS (
+    SELECT type, ticker, a.place - b.place AS apart,
+           2 * (1 - apart / 5) * a.excess * b.excess AS term
+    FROM centred a JOIN centred b USING (type, ticker) WHERE a.place - b.place BETWEEN 1 AND 4
+),
+sums AS (
+    SELECT type, ticker, sum(term) AS surplus, sqrt(sum(term * term)) AS spread
+    FROM pairs WHERE term IS NOT NULL GROUP BY type, ticker HAVING count(DISTINCT apart) = 4
+),
+own AS (
+    SELECT type, ticker, count(excess) AS n_returns,
+           if(avg(excess * excess) > 1e-18, sum(excess * excess), NULL) AS squares
+    FROM centred GROUP BY type, ticker
+)
+SELECT type, ticker, n_returns, 1 + surplus / squares AS variance_ratio,
+       if(squares > 0, surplus / nullif(spread, 0), NULL) AS z_score,
+       CASE WHEN z_score > 1.96 THEN 'trending' WHEN z_score < -1.96 THEN 'reverting'
+            WHEN z_score IS NOT NULL THEN 'random_walk' END AS behaviour
+FROM own LEFT JOIN sums USING (type, ticker)
+"""
