@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from closebook.llm import warc
 from closebook.llm.decontamination import find_leaks
-from closebook.llm.expressions import joined_set
+from closebook.llm.expressions import joined_set, whole_text
 from closebook.llm.html_extraction import extract_main_text
 from closebook.llm.license_scan import scan_licenses
 from closebook.llm.quality_classifier import fit_quality_model, score_quality
 from closebook.llm.quality_rules import judge_quality
 from closebook.llm.secret_scan import scan_secrets
 from closebook.llm.simhash import near_duplicates
-from closebook.llm.tokenizer import Tokenizer, encode_documents
+from closebook.llm.tokenizer import Tokenizer
 from closebook.runtime import scratch_dir
 from closebook.sources.dataset import Dataset
 
@@ -110,13 +110,14 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    tokenizer = Tokenizer(spark)
-    ids = F.col("ids")
-    return encode_documents(Dataset(spark, sf_dir).table("documents"), tokenizer).select(
+    docs = Dataset(spark, sf_dir).table("documents")
+    trips = docs.select("doc_id", Tokenizer(spark).round_trip(whole_text()).alias("trip"))
+    ids = F.col("trip.ids")
+    return trips.select(
         "doc_id",
-        "n_tokens",
+        F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

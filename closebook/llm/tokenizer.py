@@ -49,6 +49,25 @@ class Tokenizer:
 
         return map_values(ids, start, "string")
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and of what they give when they are ``decoded`` again.
+
+        Unlike :meth:`encode` and :meth:`decode` in turn, this takes one Python worker per task.
+        """
+        get_model = self._get_model
+
+        def start():
+            model = get_model()
+
+            def there_and_back(value: str) -> dict:
+                ids = model.encode(value)
+                return {"ids": ids, "decoded": model.decode(ids)}
+
+            return there_and_back
+
+        filled = F.coalesce(text, F.lit(""))
+        return map_texts(filled, start, "struct<ids: array<int>, decoded: string>")
+
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each document's ``doc_id``, ``ids`` and ``n_tokens``."""

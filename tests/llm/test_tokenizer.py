@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from closebook.llm.piece_model import PieceModel
 from closebook.llm.tokenizer import MODEL_FILE, Tokenizer, encode_documents
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose
-from tests.support import rows_of, values
+from tests.support import final_plan, rows_of, values
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,16 @@ def test_documents_make_the_round_trip_of_the_library(spark, library):
     assert [row[1:] for row in found] == [(own, len(own), library.decode(own)) for own in ids]
 
 
+def test_a_round_trip_takes_one_pass_through_python(spark, library):
+    texts = [*ODD_TEXTS, *map(prose, range(300))]
+    trip = Tokenizer(spark).round_trip(F.col("text")).alias("trip")
+    trips = documents(spark, texts).coalesce(1).select("doc_id", trip).select("doc_id", "trip.*")
+    ids = library.encode([text or "" for text in texts])
+    assert [row[1:] for row in in_id_order(trips)] == [(own, library.decode(own)) for own in ids]
+    plan = final_plan(trips)
+    assert plan.count("ArrowEvalPython") == 1 and "pythonUDF1" not in plan
+
+
 def test_broken_bytes_and_null_ids_have_a_result(spark, library):
     # Text that is deliberately not valid UTF-8.
     broken = b"a\xe2\x96 b\xff"
