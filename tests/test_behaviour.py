@@ -14,7 +14,8 @@ def returns_of(spark, **closes):
 def test_a_composite_does_not_jump_when_a_member_joins(spark):
     returns = returns_of(spark, old=[10, 9, 9.9, 9.9], late=[None, None, 5000, 6000])
     levels = composite_levels(returns.rows, by="type").drop("type", "mean_return")
-    assert_rows(levels, [(day(1), 1, 90.0, -0.1), (day(2), 1, 99.0, -0.01), (day(3), 2, 108.9, 0.0)])
+    expected = [(day(1), 1, 90.0, -0.1), (day(2), 1, 99.0, -0.01), (day(3), 2, 108.9, 0.0)]
+    assert_rows(levels, expected)
 
 
 def test_a_hedge_gains_on_the_worst_days(spark):
