@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import pickle
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
@@ -124,14 +122,6 @@ def parse(html: str) -> list[Entry]:
     return builder.entries
 
 
-def pack(page: list[Entry]) -> bytes:
-    return zlib.compress(pickle.dumps([tuple(entry) for entry in page]), 1)
-
-
-def unpack(packed: bytes) -> list[Entry]:
-    return [Entry(*entry) for entry in pickle.loads(zlib.decompress(packed))]
-
-
 class _TreeBuilder:
     def __init__(self):
         self.entries = [Entry(-1, "body")]

@@ -1,32 +1,51 @@
-"""The main text of web pages, by inducing each site's wrapper from its own pages.
+"""The main text of web pages, by inducing each site's wrapper from all of its own pages.
 
-Pages are parsed where they are read, and only their compressed block trees are shuffled. A host's
-pages are dealt into cohorts of bounded size, each of which induces a wrapper from all its pages.
-So every page takes part, and a host with a third of the crawl spreads over the whole cluster.
+Pages are reduced to outlines where they are read. A host's distinct layouts are aligned in cohorts
+of bounded size, which only gives each block the path of its slot. What is template follows from
+counts by host, slot and text over all pages. No task holds a whole host, and the words themselves
+are read again only at the end, to pick out the blocks that were chosen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+import json
+from collections import Counter
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.llm.dom import pack, parse, unpack
+from closebook.llm.dom import parse
 from closebook.llm.expressions import whole_text
 from closebook.llm.tasks import map_texts, ship_with_tasks
-from closebook.llm.wrappers import main_texts
+from closebook.llm.wrappers import (
+    Outline,
+    Region,
+    Totals,
+    align,
+    block_texts,
+    find_region,
+    is_constant,
+    is_rotating,
+    outline,
+)
 from closebook.operators.joins import lookup
 from closebook.runtime import materialize
 
 ship_with_tasks(__name__)
 
 COHORT_PAGES = 64
-COHORT_BYTES = 16 * 1024 * 1024
+# Every cohort's wrapper starts from so many of its host's commonest layouts, so that paths agree.
+FOUNDING_LAYOUTS = 16
 
 _HOST = r"://(?:[^/?#@]*@)?([^/?#]*)"
+_LAYOUT = "array<struct<parent: int, tag: string, names: array<string>>>"
+_OUTLINE = """struct<layout: string, skeleton: string,
+    blocks: array<struct<branch: int, text: bigint, chars: int, link_chars: int,
+        is_new_text: boolean, is_new_place: boolean>>,
+    sentences: array<struct<branch: int, text: bigint, chars: int>>>"""
+_REGION = "struct<story: int, blocks: array<struct<number: int, is_prose: boolean>>>"
+_SUMS = ("n_places", "chars", "link_chars", "size", "recurring")
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -36,44 +55,201 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     character references are decoded and white space becomes one space. Null html, and a page with
     nothing but template and furniture, give an empty text. A page that is alone on its host has no
     template, so only its markup and the weight of its prose decide. Pages without a host are
-    aligned with each other. Copies of a page each get the full text.
+    aligned with each other. Copies of a page count once, and each get the full text.
+
+    One page stands for all with its layout in the alignment, and about ``cohort_pages`` of these
+    are aligned together. ``pages`` is read twice.
     """
-    host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
-    n_cohorts = F.ceil(F.count("*") / cohort_pages).alias("n_cohorts")
-    large_hosts = materialize(pages.groupBy(host).agg(n_cohorts).where(F.col("n_cohorts") > 1))
-    tree = map_texts(whole_text("html"), lambda: _packed_tree, "binary")
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_cohorts", F.lit(1)))
-    trees = pages.select("page_id", F.col("url").cast("string"), host, tree.alias("tree"))
-    result = trees.select("page_id", "url", F.col("url").alias("text")).schema
-    return (
-        lookup(trees, large_hosts, ["host"])
-        .select(*trees.columns, cohort.alias("cohort"))
-        .repartition("host", "cohort")
-        .sortWithinPartitions("host", "cohort", "page_id", "url", "tree")
-        .mapInArrow(lambda batches: _extract(batches, 4 * cohort_pages), result.toNullable())
+    host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
+    html = whole_text("html")
+    page = _digest(host, html).alias("page")
+    outlines = materialize(
+        pages.select(
+            page, host.alias("host"), map_texts(html, lambda: _outline, _OUTLINE).alias("outline")
+        )
+        .select("page", "host", "outline.*")
+        .withColumn("signature", _digest(F.col("host"), F.col("layout")))
+    )
+    blocks = map_texts(html, lambda: _block_texts, "array<string>")
+    parsed = pages.select("page_id", F.col("url").cast("string"), page, blocks.alias("blocks"))
+    text = F.concat_ws("\n\n", F.transform("kept", lambda number: F.col("blocks")[number]))
+    chosen = lookup(parsed, _content(outlines, cohort_pages), ["page"])
+    return chosen.select("page_id", "url", text.alias("text"))
+
+
+def _content(outlines: DataFrame, cohort_pages: int) -> DataFrame:
+    """The numbers of the blocks that are ``kept`` of each page: its region less its template."""
+    slots = _slots(outlines, cohort_pages)
+    pages = lookup(outlines.dropDuplicates(["page"]), slots, ["signature"])
+    regions = _regions(pages, slots, _text_counts(pages))
+
+    # Copies of one article would make it look constant, so only different stories bear witness.
+    retold = _retold_stories(outlines, regions)
+    counts = _text_counts(pages.join(retold, "page", "left_anti"))
+    peers = regions.join(retold, "page", "left_anti").groupBy("story_slot")
+    rotates = is_rotating(F.sum("recurring"), F.sum("size")).alias("rotates")
+    recurring = counts.where(F.col("text").isNotNull()).select("slot", "text", "n_pages")
+
+    blocks = regions.select("page", "story_slot", F.inline("blocks"))
+    blocks = lookup(blocks, materialize(peers.agg(F.count("*").alias("n_peers"))), ["story_slot"])
+    blocks = lookup(blocks, counts.groupBy("slot").agg(rotates), ["slot"])
+    blocks = lookup(blocks, recurring, ["slot", "text"])
+    is_stock = F.col("rotates") & ~F.col("is_prose")
+    is_template = is_constant(F.col("n_pages"), F.col("n_peers")) | is_stock
+    kept = blocks.where(~is_template.eqNullSafe(True)).groupBy("page")
+    return materialize(kept.agg(F.sort_array(F.collect_list("number")).alias("kept")))
+
+
+def _slots(outlines: DataFrame, cohort_pages: int) -> DataFrame:
+    """For each layout's ``signature``, the ``slots`` of its branches as hashes of host and path."""
+    signatures = _layouts(outlines)
+    layouts = signatures.groupBy("host", "layout").agg((-F.sum("n_pages")).alias("rarity"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("rarity", "layout")))["layout"]
+    rank = F.row_number().over(Window.partitionBy("host").orderBy("rarity", "layout"))
+    founders = layouts.withColumn("rank", rank).where(F.col("rank") <= FOUNDING_LAYOUTS)
+    sizes = layouts.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
+    cohorts = (
+        lookup(layouts, sizes, ["host"])
+        .groupBy("host", F.pmod(F.xxhash64("layout"), "n_cohorts").alias("cohort"))
+        .agg(commonest_first.alias("layout"))
+    )
+    paths = _map_fields(_align, "array<array<bigint>>", "founders", "layout")
+    aligned = (
+        lookup(cohorts, founders.groupBy("host").agg(commonest_first.alias("founders")), ["host"])
+        .repartition(outlines.sparkSession.sparkContext.defaultParallelism, "host", "cohort")
+        .withColumn("paths", paths)
+        .select("host", F.inline(F.arrays_zip("layout", "paths")))
+    )
+    slots = F.transform("paths", lambda path: F.xxhash64("host", path)).alias("slots")
+    return materialize(lookup(signatures, aligned, ["host", "layout"]).select("signature", slots))
+
+
+def _layouts(outlines: DataFrame) -> DataFrame:
+    """Names that no other page of the host has, such as generated ones, are left out of these."""
+    layouts = materialize(
+        outlines.groupBy("host", "signature", "layout")
+        .agg(F.count_distinct("page").alias("n_pages"))
+        .withColumn("layout", F.from_json("layout", _LAYOUT))
+    )
+    names = F.explode(F.array_distinct(F.flatten("layout.names"))).alias("name")
+    unshared = (
+        layouts.select("host", "signature", "n_pages", names)
+        .groupBy("host", "name")
+        .agg(F.sum("n_pages").alias("n_pages"), F.min("signature").alias("signature"))
+        .where(F.col("n_pages") == 1)
+        .groupBy("signature")
+        .agg(F.collect_list("name").alias("unshared"))
+    )
+
+    def shared(node: Column) -> Column:
+        own = F.coalesce("unshared", F.array())
+        return node.withField("names", F.array_except(node["names"], own))
+
+    layout = F.to_json(F.transform("layout", shared)).alias("layout")
+    named = lookup(layouts, unshared, ["signature"])
+    return materialize(named.select("host", "signature", "n_pages", layout))
+
+
+def _text_counts(pages: DataFrame) -> DataFrame:
+    """The pages and sums of each slot and text. A slot's unique texts share one row, under null."""
+    is_new = F.col("is_new_text")
+    recurs = F.col("n_pages") > 1
+    return materialize(
+        pages.select("slots", F.inline("blocks"))
+        .groupBy(F.col("slots")[F.col("branch")].alias("slot"), "text")
+        .agg(
+            F.count_if(is_new).alias("n_pages"),
+            F.count_if("is_new_place").alias("n_places"),
+            F.sum("chars").alias("chars"),
+            F.sum("link_chars").alias("link_chars"),
+            F.sum(F.when(is_new, F.col("chars"))).alias("size"),
+        )
+        .withColumn("recurring", F.when(recurs, F.col("size")).otherwise(0))
+        .groupBy("slot", F.when(recurs, F.col("text")).alias("text"), "n_pages")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+    )
+
+
+def _regions(pages: DataFrame, slots: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each page's ``story`` branch with its slot, and the ``blocks`` of its article."""
+    totals = counts.groupBy("slot").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    recurring = counts.where(F.col("text").isNotNull()).select("slot", "text", "n_pages")
+    prevailing = (
+        lookup(recurring, totals, ["slot"])
+        .where(2 * F.col("n_pages") > F.col("n_places"))
+        .groupBy("slot")
+        .agg(F.collect_list(F.array("text", "n_pages")).alias("texts"))
     )
+    branches = slots.select("signature", F.posexplode("slots").alias("branch", "slot"))
+    by_layout = materialize(
+        lookup(branches, lookup(totals, prevailing, ["slot"]), ["slot"], "inner")
+        .groupBy("signature")
+        .agg(F.collect_list(F.struct("branch", *_SUMS, "texts")).alias("totals"))
+    )
+
+    def described(own: Column) -> Column:
+        block = F.col("blocks")[own["number"]]
+        slot = F.col("slots")[block["branch"]]
+        return own.withField("slot", slot).withField("text", block["text"])
+
+    fields = F.col("blocks.branch").alias("branches"), F.col("blocks.text").alias("texts")
+    story = F.col("region.story")
+    return materialize(
+        lookup(pages, by_layout, ["signature"], "inner")
+        .withColumn("region", _map_fields(_region, _REGION, "skeleton", "totals", *fields))
+        .select(
+            "page",
+            story.alias("story"),
+            F.col("slots")[story].alias("story_slot"),
+            F.transform("region.blocks", described).alias("blocks"),
+        )
+    )
+
+
+def _retold_stories(outlines: DataFrame, regions: DataFrame) -> DataFrame:
+    """The pages whose story is mostly told by pages of the host that sort before them."""
+    story = F.filter("sentences", lambda sentence: sentence["branch"] == F.col("story"))
+    stories = lookup(outlines, regions.select("page", "story"), ["page"], "inner")
+    stories = stories.select("host", "page", story.alias("sentences"))
+    first_told = (
+        stories.select("host", "page", F.inline("sentences"))
+        .groupBy(F.xxhash64("host", "text"), "chars")
+        .agg(F.min("page").alias("page"))
+        .groupBy("page")
+        .agg(F.sum("chars").alias("fresh"))
+    )
+    chars = F.aggregate("sentences.chars", F.lit(0), lambda total, more: total + more)
+    sized = lookup(stories.select("page", chars.alias("chars")).distinct(), first_told, ["page"])
+    return materialize(sized.where(2 * F.zeroifnull("fresh") < F.col("chars")).select("page"))
+
+
+def _digest(host: Column, text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(F.concat_ws("/", host, text), 256), 1, 32))
+
+
+def _map_fields(function: Callable, returns: str, *fields: Column | str) -> Column:
+    """Call a function with the fields by name. Python reads nested values fastest from JSON."""
+    record = F.to_json(F.struct(*fields))
+    return map_texts(record, lambda: lambda text: function(**json.loads(text)), returns)
+
+
+def _outline(html: str) -> Outline:
+    return outline(parse(html))
 
 
-def _packed_tree(html: str) -> bytes:
-    return pack(parse(html))
+def _block_texts(html: str) -> list[str]:
+    return block_texts(parse(html))
 
 
-def _extract(batches: Iterator[pa.RecordBatch], most_pages: int) -> Iterator[pa.RecordBatch]:
-    for cohort in _cohorts(batches, most_pages):
-        texts = main_texts([unpack(tree.as_py()) for tree in cohort["tree"]])
-        yield cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+def _align(founders: list[str], layout: list[str]) -> list[list[int]]:
+    in_order = dict.fromkeys(founders + layout)
+    paths = dict(zip(in_order, align(map(json.loads, in_order))))
+    return [paths[own] for own in layout]
 
 
-def _cohorts(batches: Iterator[pa.RecordBatch], most_pages: int) -> Iterator[pa.RecordBatch]:
-    """The sorted rows by cohort. One swollen by repeated rows or huge pages comes in parts."""
-    rows = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
-    for _, members in groupby(rows, lambda row: (row["host"][0], row["cohort"][0])):
-        part, size = [], 0
-        for row in members:
-            part.append(row)
-            size += row["tree"].total_values_length
-            if len(part) >= most_pages or size >= COHORT_BYTES:
-                yield pa.concat_batches(part)
-                part, size = [], 0
-        if part:
-            yield pa.concat_batches(part)
+def _region(skeleton: str, totals: list[dict], branches: list[int], texts: list[int]) -> Region:
+    slots = {
+        own["branch"]: Totals(*map(own.get, _SUMS), Counter(dict(own.get("texts", ()))))
+        for own in totals
+    }
+    return find_region(skeleton, list(zip(branches, texts)), slots)

@@ -1,18 +1,21 @@
-"""Wrapper induction over a bounded group of pages from one site.
+"""Wrapper induction over the pages of one site.
 
-Each page's tree is aligned with a growing wrapper by simple tree matching (Yang, 1991), which puts
+Each layout is aligned with a growing wrapper by simple tree matching (Yang, 1991), which puts
 every block of text in a slot. Slots whose text stays the same from page to page are the template.
 Those that vary are the content, if they lie in the region that holds most of the varying prose.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 from closebook.llm.dom import HEADINGS, MOST_PARTS, Entry, Tree
 from closebook.llm.regions import announced_content, article_body, furniture, headline
 from closebook.llm.tasks import ship_with_tasks
@@ -31,60 +34,204 @@ _ROTATING_SHARE = 0.6
 _RECURRING_WEIGHT = 0.02
 
 
-@dataclass(eq=False)
-class _Slot:
-    """A node of the wrapper.
+class Block(NamedTuple):
+    """A text's hash and size, and whether its text and its place are new to its branch."""
+
+    branch: int
+    text: int
+    chars: int
+    link_chars: int
+    is_new_text: bool
+    is_new_place: bool
+
 
-    ``texts`` counts the pages on which each text fills it, and ``n_places`` the layout elements
-    that hold it. So a slot in a list of records, such as comments, weighs as one record.
+class Outline(NamedTuple):
+    """A page without its words.
+
+    ``layout`` is its folded tree and ``skeleton`` its whole tree with the furniture, both as JSON.
+    Each of the ``sentences`` is a branch of the layout, a hash and a length.
+    """
+
+    layout: str
+    skeleton: str
+    blocks: list[Block]
+    sentences: list[tuple[int, int, int]]
+
+
+@dataclass
+class Totals:
+    """What the pages of a site put in one slot.
+
+    ``n_places`` counts the layout elements that hold it. So a slot in a list of records, such as
+    comments, weighs as one record. ``size`` sums the lengths of its texts once per page, and
+    ``recurring`` those of the texts on several pages. ``texts`` counts the pages of each text, and
+    needs to hold only those that fill more than half of the places.
     """
 
-    tag: str
-    names: frozenset[str]
-    children: list[_Slot] = field(default_factory=list)
-    texts: Counter = field(default_factory=Counter)
     n_places: int = 0
     chars: int = 0
     link_chars: int = 0
-
-    def recurring_share(self) -> float:
-        sizes = [(len(text) * pages, pages) for text, pages in self.texts.items()]
-        return sum(size for size, pages in sizes if pages > 1) / max(sum(s for s, _ in sizes), 1)
+    size: int = 0
+    recurring: int = 0
+    texts: Counter = field(default_factory=Counter)
 
     def weight(self) -> float:
         """How much prose it brings to a place, with little credit for links and recurring text."""
-        varying = max(1 - self.recurring_share(), _RECURRING_WEIGHT)
+        varying = max(1 - self.recurring / self.size, _RECURRING_WEIGHT)
         return varying * (self.chars - self.link_chars) / self.n_places
 
 
+class Region(NamedTuple):
+    """The branch with a page's story, and for each block of its article (number, is prose)."""
+
+    story: int | None
+    blocks: list[tuple[int, bool]]
+
+
+@dataclass(eq=False)
+class _Slot:
+    """A node of the wrapper. Its ``path`` is a hash of the way to it from the root."""
+
+    tag: str
+    names: frozenset[str]
+    path: int = 0
+    children: list[_Slot] = field(default_factory=list)
+
+
 class _Branch(NamedTuple):
     """Like siblings of a page folded into one node, so that their number does not matter."""
 
     tag: str
     names: frozenset[str]
-    members: list[int]
     children: list[_Branch]
 
 
 def main_texts(trees: list[list[Entry]]) -> list[str]:
-    """The main text of each page: its content blocks in page order, parted by empty lines."""
-    pages = [_Page(Tree(entries)) for entries in trees]
-    usage = Counter(name for tree in trees for name in {n for entry in tree for n in entry.names})
-    shared_names = frozenset(name for name, n_pages in usage.items() if n_pages > 1)
-    wrapper = _Slot("body", frozenset())
-    for page in pages:
-        page.align(wrapper, shared_names)
-    _count_texts(pages, pages)
-    weights = {slot: slot.weight() for slot in {s for page in pages for s, _ in page.fillings()}}
-    for page in pages:
-        page.find_region(weights)
+    """The main text of each page of a site held in memory, its blocks parted by empty lines."""
+    pages = [outline(entries) for entries in trees]
+    layouts = [json.loads(page.layout) for page in pages]
+    usage = Counter(name for own in layouts for name in {n for node in own for n in node["names"]})
+    for node in (node for own in layouts for node in own):
+        node["names"] = [name for name in node["names"] if usage[name] > 1]
+    paths = align(layouts)
+    totals = _totals(zip(pages, paths))
+    regions = [
+        find_region(
+            page.skeleton,
+            [(block.branch, block.text) for block in page.blocks],
+            {block.branch: totals[slots[block.branch]] for block in page.blocks},
+        )
+        for page, slots in zip(pages, paths)
+    ]
 
     # Copies of one article would make it look constant, so only different stories bear witness.
-    witnesses = list(_different_stories(pages))
-    _count_texts(pages, witnesses)
-    rotating = {slot for slot in weights if slot.recurring_share() >= _ROTATING_SHARE}
-    peers = Counter(page.story_slot for page in witnesses)
-    return ["\n\n".join(page.content(rotating, peers[page.story_slot])) for page in pages]
+    witnesses = list(_different_stories(pages, regions))
+    witnessed = _totals((pages[at], paths[at]) for at in witnesses)
+    stories = [region.story and slots[region.story] for region, slots in zip(regions, paths)]
+    peers = Counter(stories[at] for at in witnesses)
+
+    def content(at: int) -> Iterator[str]:
+        texts, n_peers = block_texts(trees[at]), peers[stories[at]]
+        for number, is_prose in regions[at].blocks:
+            block = pages[at].blocks[number]
+            slot = witnessed[paths[at][block.branch]]
+            is_stock = not is_prose and is_rotating(slot.recurring, slot.size)
+            if not is_stock and not is_constant(slot.texts[block.text], n_peers):
+                yield texts[number]
+
+    return ["\n\n".join(content(at)) for at in range(len(pages))]
+
+
+def is_constant(n_pages, n_peers):
+    """Whether a text on so many of the like pages is template. Takes numbers or columns."""
+    return (n_pages >= 3) & (n_pages >= _CONSTANT_SHARE * n_peers)
+
+
+def is_rotating(recurring, size):
+    """Whether a slot draws on a stock of texts. Takes numbers or columns."""
+    return (recurring > 0) & (recurring >= _ROTATING_SHARE * size)
+
+
+def block_texts(entries: list[Entry]) -> list[str]:
+    return [entry.text for entry in entries if entry.text]
+
+
+def outline(entries: list[Entry]) -> Outline:
+    tree, layout, branches = Tree(entries), [], {}
+    for members in _fold(tree, [0]):
+        parent, tag, names = entries[members[0]][:3]
+        branches.update(dict.fromkeys(members, len(layout)))
+        layout.append({"parent": branches.get(parent), "tag": tag, "names": names})
+    blocks, texts, places, sentences = [], {}, {}, {}
+    for at in tree.blocks:
+        branch, text = branches[at], entries[at].text
+        is_new_text = texts.setdefault((branch, text), at) == at
+        is_new_place = places.setdefault((branch, tree.holder(at)), at) == at
+        sizes = len(text), entries[at].link_chars
+        blocks.append(Block(branch, _hash(text), *sizes, is_new_text, is_new_place))
+        sentences.update({(branch, _hash(own), len(own)): None for own in text.split(". ")})
+    skeleton = [[entry[:3] for entry in entries], sorted(furniture(tree))]
+    return Outline(json.dumps(layout), json.dumps(skeleton), blocks, list(sentences))
+
+
+def align(layouts: Iterable[list[dict]]) -> list[list[int]]:
+    """Grow one wrapper from the layouts, and give the slot path of each of their branches."""
+    wrapper, paths = _Slot("body", frozenset()), []
+    for layout in layouts:
+        branches = [_Branch(node["tag"], frozenset(node["names"]), []) for node in layout]
+        for node, branch in zip(layout[1:], branches[1:]):
+            branches[node["parent"]].children.append(branch)
+        paths.append(list(_absorb(wrapper, branches[0], _match(wrapper, branches[0])[1])))
+    return paths
+
+
+def find_region(
+    skeleton: str, blocks: Sequence[tuple[int, int]], totals: Mapping[int, Totals]
+) -> Region:
+    """Choose the element whose own paragraphs weigh most, and widen that to the article.
+
+    ``blocks`` has the branch and hash of each text, and ``totals`` the slot of each such branch.
+    Slots that are mostly links are menus, and left out.
+    """
+    nodes, marked = json.loads(skeleton)
+    tree = Tree([Entry(up, tag, tuple(names), "" if tag else "text") for up, tag, names in nodes])
+    branches = {at: branch for at, (branch, _) in zip(tree.blocks, blocks)}
+    texts = {at: text for at, (_, text) in zip(tree.blocks, blocks)}
+    holders = {at: tree.holder(at) for at in tree.blocks}
+    weights = {branch: slot.weight() for branch, slot in totals.items()}
+    excluded, own = set(marked), defaultdict(set)
+    scope = announced_content(tree, excluded)
+    for at in tree.blocks:
+        if at in scope and at not in excluded:
+            own[holders[at]].add(branches[at])
+    if not own:
+        return Region(None, [])
+    load = {at: math.fsum(map(weights.get, slots)) for at, slots in own.items()}
+    best = max(load, key=load.get)
+    body = article_body(tree, best, load)
+
+    def varies(block: int) -> bool:
+        """A lone page's text is taken to vary, unless it is furniture such as a header."""
+        slot = totals[branches[block]]
+        n_places = slot.n_places if block in excluded else slot.n_places + 1
+        return 2 * slot.texts.get(texts[block], 1) <= n_places
+
+    chosen = set(body) - excluded
+    if (title := headline(tree, body, varies)) is not None:
+        # With it come the lead below it, and the other paragraphs of the element it heads.
+        home = holders[title]
+        others = [at for at in tree.blocks if at > title and holders[at] == home != 0]
+        chosen |= {title} | ({*range(title, body.start), *others} - excluded)
+    in_order = (branches[at] for at in tree.blocks if at in chosen and branches[at] in own[best])
+    region = Region(max(in_order, key=weights.get), [])
+    for number, at in enumerate(tree.blocks):
+        slot, element = totals[branches[at]], tree.entries[tree.entries[at].parent]
+        is_story = branches[at] == region.story or element.tag == "h1"
+        is_prose = is_story or (element.tag in _PROSE and not element.names)
+        is_menu = 2 * slot.link_chars > slot.chars and element.tag not in HEADINGS
+        if at in chosen and not is_menu:
+            region.blocks.append((number, is_prose))
+    return region
 
 
 def _match(slot: _Slot, branch: _Branch) -> tuple[int, tuple]:
@@ -110,9 +257,27 @@ def _match(slot: _Slot, branch: _Branch) -> tuple[int, tuple]:
     return (1 + size) * (2 if slot.names and slot.names == branch.names else 1), pairs
 
 
-def _fold(tree: Tree, members: list[int], shared_names: frozenset[str]) -> _Branch:
-    """Names that no other page has, such as generated ones, are left out for the matching."""
+def _absorb(slot: _Slot, branch: _Branch, pairs: tuple) -> Iterator[int]:
+    """The paths of the aligned slots, parents first, adding to the wrapper what it did not have."""
+    yield slot.path
+    partners = {at: (own, below) for at, own, below in pairs}
+    position = 0
+    for at, child in enumerate(branch.children):
+        own, below = partners.get(at) or (_Slot(child.tag, child.names), ())
+        if at not in partners:
+            twins = sum((other.tag, other.names) == (own.tag, own.names) for other in slot.children)
+            own.path = _hash(json.dumps([slot.path, own.tag, sorted(own.names), twins]))
+            slot.children.insert(position, own)
+        position = slot.children.index(own) + 1
+        yield from _absorb(own, child, below)
+
+
+def _fold(tree: Tree, members: list[int]) -> Iterator[list[int]]:
+    """The entries that make up each branch, parents first."""
+    yield members
     children = [child for member in members for child in tree.children[member]]
+    if not children:
+        return
     labels = {at: (tree.tag(at), tree.entries[at].names) for at in children}
     kinds = Counter(labels.values())
     groups = defaultdict(list)
@@ -124,100 +289,33 @@ def _fold(tree: Tree, members: list[int], shared_names: frozenset[str]) -> _Bran
             groups[at].append(at)
         else:
             groups[tag, names].append(at)
-    first = tree.entries[members[0]]
-    branches = [_fold(tree, own, shared_names) for own in groups.values()]
-    return _Branch(first.tag, shared_names.intersection(first.names), members, branches)
-
-
-def _count_texts(pages: list[_Page], counted: list[_Page]) -> None:
-    """Start the slots of all pages afresh, and fill them from the ``counted`` ones."""
-    for slot in {slot for page in pages for slot, _ in page.fillings()}:
-        slot.texts.clear()
-    for page in counted:
-        for slot, text in set(page.fillings()):
-            slot.texts[text] += 1
+    for own in groups.values():
+        yield from _fold(tree, own)
+
+
+def _totals(pages: Iterable[tuple[Outline, list[int]]]) -> dict[int, Totals]:
+    totals = defaultdict(Totals)
+    fillings = [(totals[slots[own.branch]], own) for page, slots in pages for own in page.blocks]
+    for slot, block in fillings:
+        slot.n_places += block.is_new_place
+        slot.chars += block.chars
+        slot.link_chars += block.link_chars
+        slot.texts[block.text] += block.is_new_text
+    for slot, block in fillings:
+        if block.is_new_text:
+            slot.size += block.chars
+            slot.recurring += block.chars if slot.texts[block.text] > 1 else 0
+    return totals
+
+
+def _different_stories(pages: list[Outline], regions: list[Region]) -> Iterator[int]:
+    seen = set()
+    for at, (page, region) in enumerate(zip(pages, regions)):
+        story = {text: chars for branch, text, chars in page.sentences if branch == region.story}
+        if 2 * sum(story[text] for text in story if text in seen) <= sum(story.values()):
+            yield at
+        seen.update(story)
 
 
-def _different_stories(pages: list[_Page]) -> Iterator[_Page]:
-    seen = set()
-    for page in pages:
-        story = (text for slot, text in page.fillings() if slot is page.story_slot)
-        sentences = {sentence for text in story for sentence in text.split(". ")}
-        if 2 * sum(map(len, sentences & seen)) <= sum(map(len, sentences)):
-            yield page
-        seen |= sentences
-
-
-class _Page:
-    def __init__(self, tree: Tree):
-        self.tree = tree
-        self.holders = {at: tree.holder(at) for at in tree.blocks}
-        self.slots: dict[int, _Slot] = {}
-        self.region: list[int] = []
-        self.story_slot: _Slot | None = None
-
-    def fillings(self) -> Iterator[tuple[_Slot, str]]:
-        return ((self.slots[at], self.tree.entries[at].text) for at in self.tree.blocks)
-
-    def align(self, wrapper: _Slot, shared_names: frozenset[str]) -> None:
-        root = _fold(self.tree, [0], shared_names)
-        self._absorb(wrapper, root, _match(wrapper, root)[1])
-        for at in self.tree.blocks:
-            self.slots[at].chars += len(self.tree.entries[at].text)
-            self.slots[at].link_chars += self.tree.entries[at].link_chars
-        for slot, _ in {(self.slots[at], holder) for at, holder in self.holders.items()}:
-            slot.n_places += 1
-
-    def find_region(self, weights: dict[_Slot, float]) -> None:
-        """Choose the element whose own paragraphs weigh most, and widen that to the article."""
-        tree, excluded, own = self.tree, furniture(self.tree), defaultdict(set)
-        scope = announced_content(tree, excluded)
-        for at in tree.blocks:
-            if at in scope and at not in excluded:
-                own[self.holders[at]].add(self.slots[at])
-        if not own:
-            return
-        load = {at: math.fsum(map(weights.get, slots)) for at, slots in own.items()}
-        best = max(load, key=load.get)
-        body = article_body(tree, best, load)
-
-        def varies(block: int) -> bool:
-            """A lone page's text is taken to vary, unless it is furniture such as a header."""
-            slot = self.slots[block]
-            n_places = slot.n_places if block in excluded else slot.n_places + 1
-            return 2 * slot.texts[tree.entries[block].text] <= n_places
-
-        chosen = set(body) - excluded
-        if (title := headline(tree, body, varies)) is not None:
-            # With it come the lead below it, and the other paragraphs of the element it heads.
-            home = self.holders[title]
-            others = [at for at in tree.blocks if at > title and self.holders[at] == home != 0]
-            chosen |= {title} | ({*range(title, body.start), *others} - excluded)
-        self.region = [at for at in tree.blocks if at in chosen]
-        in_order = (self.slots[at] for at in self.region if self.slots[at] in own[best])
-        self.story_slot = max(in_order, key=weights.get)
-
-    def content(self, rotating: set[_Slot], n_peers: int) -> Iterator[str]:
-        """The region less its template. An article's own prose goes only if it is constant."""
-        for at in self.region:
-            block, slot = self.tree.entries[at], self.slots[at]
-            element = self.tree.entries[block.parent]
-            is_story = slot is self.story_slot or element.tag == "h1"
-            is_prose = is_story or (element.tag in _PROSE and not element.names)
-            is_constant = slot.texts[block.text] >= max(3, _CONSTANT_SHARE * n_peers)
-            is_template = is_constant or (slot in rotating and not is_prose)
-            is_menu = 2 * slot.link_chars > slot.chars and element.tag not in HEADINGS
-            if not is_template and not is_menu:
-                yield block.text
-
-    def _absorb(self, slot: _Slot, branch: _Branch, pairs: tuple) -> None:
-        """Record the alignment, adding to the wrapper what it did not have."""
-        self.slots.update(dict.fromkeys(branch.members, slot))
-        partners = {at: (own, below) for at, own, below in pairs}
-        position = 0
-        for at, child in enumerate(branch.children):
-            own, below = partners.get(at) or (_Slot(child.tag, child.names), ())
-            if at not in partners:
-                slot.children.insert(position, own)
-            position = slot.children.index(own) + 1
-            self._absorb(own, child, below)
+def _hash(text: str) -> int:
+    return xxh3_64_intdigest(text.encode(errors="surrogatepass")) - 2**63

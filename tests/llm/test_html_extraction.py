@@ -139,3 +139,37 @@ def test_a_large_host_is_split_and_every_row_gets_its_text(spark):
     pages = rows_of(spark, [(i, url, html) for i, (url, html, _) in rows], PAGES)
     found = extract_main_text(pages, cohort_pages=30)
     assert_rows(found, [(i, url, text) for i, (url, _, text) in rows])
+
+
+def site_rows(spark, sites):
+    rows = [
+        (number, f"http://{host}.example.org/", html)
+        for host, htmls in enumerate(sites)
+        for number, html in enumerate(htmls)
+    ]
+    return rows_of(spark, rows, PAGES)
+
+
+@pytest.mark.parametrize("cohort_pages", [1, 64])
+def test_a_rare_layout_on_a_large_host_is_judged_by_all_its_pages(spark, cohort_pages):
+    htmls = [page("semantic" if number % 100 else "opaque names", number) for number in range(600)]
+    found = extract_main_text(site_rows(spark, [htmls]), cohort_pages).select("page_id", "text")
+    assert_rows(found, [(number, "\n\n".join(story(number))) for number in range(600)])
+
+
+def test_hosts_spread_over_tasks_give_the_texts_of_hosts_held_whole(spark):
+    near_copies = [[*story(0), f"Update {number}."] for number in range(20)]
+    common_line = [[*story(number), *["A common line."] * (number % 3)] for number in range(1, 60)]
+    sites = [
+        *([page(layout, number) for number in range(12)] for layout in LAYOUTS),
+        [page(layout, number) for number, layout in enumerate([*LAYOUTS] * 7)],
+        [page("semantic", i, blocks) for i, blocks in enumerate(near_copies)],
+        [page("semantic", i, blocks) for i, blocks in enumerate(near_copies * 4 + common_line)],
+        [page("opaque names", i).replace('ss="', f'ss="{chr(97 + i) * 3}') for i in range(12)],
+    ]
+    whole = [
+        (number, f"http://{host}.example.org/", text)
+        for host, htmls in enumerate(sites)
+        for number, text in enumerate(extracted(htmls))
+    ]
+    assert_rows(extract_main_text(site_rows(spark, sites), cohort_pages=3), whole)
