@@ -11,6 +11,7 @@ copies of a text are examined once, and no text is shuffled to find the leaks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ class LeakRule:
     Its windows of ``window`` tokens must cover ``share`` of the item's words, but at least
     ``least_words`` (or all of a shorter item) and at most ``most_words``. Windows belong to one
     passage while no more than ``drift`` words are put in or left out between them. Unless enough
-    words match literally, at least ``consistency`` of the slot fillings must be free of conflict.
+    words match literally, at least ``consistency`` of the slot fillings must be free of conflict,
+    and ``least_fixed`` words must be no slots, since slots alone match any table of figures.
     """
 
     window: int = 8
@@ -41,6 +43,7 @@ class LeakRule:
     most_words: int = 50
     drift: int = 8
     consistency: float = 0.8
+    least_fixed: int = 3
 
     def words_needed(self, n_words: Column) -> Column:
         by_share = F.greatest(F.ceil(self.share * n_words), F.lit(self.least_words))
@@ -52,8 +55,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     ``item_ids`` are the leaked items, sorted, and ``coverage`` is the largest share of one item's
     words that a passage covers. ``n_reparameterised`` counts the items that leaked with other
-    numbers, names or units. Texts and items with fewer words than a window, null ones among them,
-    cannot be told from chance and match nothing. Items that share an id are each looked for.
+    numbers, names or units. Items with fewer words than a window, null ones among them, cannot be
+    told from chance and match nothing. Items that share an id are each looked for.
     """
     scanned, leaks = _search(docs, benchmark, rule)
     item_id = F.struct(F.col("item.item_id"))
@@ -86,7 +89,9 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
     items = _item_windows(benchmark, rule)
     bloom = BloomFilter.of(items.select("key"), BITS_PER_WINDOW).to_array()
     shared = docs.sparkSession.sparkContext.broadcast(bloom)
-    windows = map_texts(whole_text(), lambda: Windower(size, shared.value), WINDOWS)
+    sizes = items.agg(F.collect_set(F.size("kinds"))).first()[0]
+    short_sizes = sorted(set(sizes) - {size})
+    windows = map_texts(whole_text(), lambda: Windower(size, shared.value, short_sizes), WINDOWS)
     scanned = materialize(docs.select("doc_id", _digest(), windows.alias("windows")))
 
     copies = Window.partitionBy("digest").orderBy("doc_id")
@@ -95,7 +100,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
         .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") == 1)
         .select("digest", F.inline("windows"))
-        .select("digest", "key", F.col("start").alias("found_at"), F.col("fills").alias("found"))
+        .withColumnsRenamed({"place": "found_place", "start": "found_at", "fills": "found"})
+        .select("digest", "key", "found_place", "found_at", "found")
     )
     candidates = hits.join(materialize(_seeds(items)), "key").select("digest", "item").distinct()
     matches = candidates.join(items, "item").join(hits, ["digest", "key"])
@@ -107,8 +113,10 @@ def _digest() -> Column:
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    size = rule.window
-    windows = map_texts(F.col("text"), lambda: Windower(size), WINDOWS)
+    size, least_fixed = rule.window, rule.least_fixed
+    windows = map_texts(
+        F.col("text"), lambda: partial(Windower(size).of_item, least_fixed=least_fixed), WINDOWS
+    )
     return materialize(
         benchmark.select("item_id", whole_text().alias("text"))
         .select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"), "text")
@@ -146,12 +154,23 @@ def _passages(matches: DataFrame, drift: int) -> DataFrame:
     """Group matching windows by their offset between document and item, and sum each group up.
 
     What is gathered for a passage is bounded by its item: words, and the fillings of its slots.
+    Like clauses also match each other's windows, which would look like conflicting fillings. So a
+    window fills slots only at the shift that most windows of the passage share.
     """
     offset = F.col("found_at") - F.col("start")
     along = Window.partitionBy("digest", "item").orderBy("offset")
     is_break = F.col("offset") - F.lag("offset").over(along) > drift
     words = F.sequence("start", F.col("end") - 1)
     tokens = F.arrays_zip("kinds", "fills", "found")
+    slots = F.filter(tokens, lambda token: token["kinds"] != Kind.WORD.value)
+    fixed = F.transform("kinds", lambda own, i: F.when(own == Kind.WORD.value, F.col("place") + i))
+    passage = ("digest", "item", "passage")
+    in_step = Window.partitionBy(*passage, "shift", F.array_max("kinds") == Kind.WORD.value)
+    is_literal, is_aligned = F.col("fills") == F.col("found"), F.col("is_aligned")
+
+    def is_best_for(place: str) -> Column:
+        rivals = Window.partitionBy(*passage, "key", place).orderBy(F.desc("support"), "shift")
+        return F.rank().over(rivals) == 1
 
     def union(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
@@ -160,11 +179,15 @@ def _passages(matches: DataFrame, drift: int) -> DataFrame:
         matches.withColumn("offset", offset)
         .withColumn("is_break", is_break)
         .withColumn("passage", F.count_if("is_break").over(along))
-        .groupBy("digest", "item", "passage", "n_words", "needed")
+        .withColumn("shift", F.col("found_place") - F.col("place"))
+        .withColumn("support", F.count("*").over(in_step))
+        .withColumn("is_aligned", is_best_for("place") & is_best_for("found_place"))
+        .groupBy(*passage, "n_words", "needed")
         .agg(
-            F.size(union(words)).alias("covered"),
-            F.size(union(F.when(F.col("fills") == F.col("found"), words))).alias("literal"),
-            union(F.filter(tokens, lambda token: token["kinds"] != Kind.WORD.value)).alias("slots"),
+            F.size(union(F.when(is_aligned | is_literal, words))).alias("covered"),
+            F.size(union(F.when(is_literal, words))).alias("literal"),
+            F.size(union(F.when(is_aligned, F.array_compact(fixed)))).alias("fixed"),
+            union(F.when(is_aligned, slots)).alias("slots"),
         )
     )
 
@@ -179,7 +202,8 @@ def _leaks(passages: DataFrame, rule: LeakRule) -> DataFrame:
     names = F.filter(slots, lambda slot: slot["kinds"] == Kind.NAME.value)
     conflicts = surplus(slots["fills"]) + surplus(names["found"])
     is_consistent = F.size(slots) - conflicts >= rule.consistency * F.size(slots)
-    is_leak = (F.col("literal") >= needed) | (is_consistent & (F.col("covered") >= needed))
+    is_covered = (F.col("covered") >= needed) & (F.col("fixed") >= rule.least_fixed)
+    is_leak = (F.col("literal") >= needed) | (is_consistent & is_covered)
     return passages.where(is_leak).select(
         "digest",
         "item",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from closebook.llm.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 WINDOWS = """array<struct<
-    key: bigint, start: int, end: int, kinds: array<tinyint>, fills: array<bigint>>>"""
+    key: bigint, place: int, start: int, end: int, kinds: array<tinyint>, fills: array<bigint>>>"""
 
 # Classes of characters. A word is a run of letters or of digits, or one sign or ideograph.
 _GAP, _LETTER, _DIGIT, _SINGLE = range(4)
@@ -132,38 +133,53 @@ class Windower:
 
     Each text is read twice. Read literally, every word is a token, which finds copies whose
     capitals were changed. Read as a template, each run of numbers, of names or of units is one
-    placeholder. Template windows that are mostly placeholders would match any table of figures,
-    and are left out. With a Bloom filter, so are the windows that miss it.
+    placeholder. Templates are also cut into the ``short_sizes``, those of the items that have
+    fewer tokens than a window. With a Bloom filter, the windows that miss it are left out.
     """
 
-    def __init__(self, size: int, bloom: np.ndarray | None = None):
+    def __init__(self, size: int, bloom: np.ndarray | None = None, short_sizes: Sequence[int] = ()):
         self.size = size
         self.bloom = bloom
+        self.short_sizes = short_sizes
         self.weights = _random_odd(size, seed=3)
         self.lexicon = _Lexicon()
 
     def __call__(self, text: str) -> list[tuple]:
+        literal, template = self._readings(text)
+        windows = self._windows(literal, self.size, least_slots=0)
+        for size in (self.size, *self.short_sizes):
+            windows += self._windows(template, size, least_slots=1)
+        return windows
+
+    def of_item(self, text: str, least_fixed: int) -> list[tuple]:
+        """An item's windows. A template shorter than a window is one window as a whole.
+
+        One with fewer than ``least_fixed`` words between its slots can only leak literally.
+        """
+        literal, template = self._readings(text)
+        windows = self._windows(literal, self.size, least_slots=0)
+        if windows and np.count_nonzero(template.kinds == Kind.WORD.value) >= least_fixed:
+            windows += self._windows(template, min(self.size, len(template.kinds)), least_slots=1)
+        return windows
+
+    def _readings(self, text: str) -> tuple[_Tokens, _Tokens]:
         fills, kinds = self.lexicon.read(text)
-        if len(fills) < self.size:
-            return []
         literal = _Tokens(np.zeros_like(kinds), fills, np.arange(len(fills) + 1))
-        template = _template(kinds, fills)
-        return self._windows(literal, least_slots=0) + self._windows(template, least_slots=1)
+        return literal, _template(kinds, fills) if len(fills) else literal
 
-    def _windows(self, tokens: _Tokens, least_slots: int) -> list[tuple]:
+    def _windows(self, tokens: _Tokens, size: int, least_slots: int) -> list[tuple]:
         kinds, fills, bounds = tokens
-        if len(kinds) < self.size:
+        if len(kinds) < size:
             return []
         symbols = np.where(kinds, kinds, fills)
-        keys = np.correlate(symbols ^ symbols >> 32, self.weights)
+        keys = np.correlate(symbols ^ symbols >> 32, self.weights[:size])
         firsts = np.arange(len(keys)) if self.bloom is None else possible_keys(self.bloom, keys)
         if not len(firsts):
             return []
-        spans = firsts[:, None] + np.arange(self.size)
-        slots = np.count_nonzero(kinds[spans], axis=1)
-        spans = spans[(slots >= least_slots) & (2 * slots <= self.size)]
-        firsts, lasts = spans[:, 0], spans[:, -1]
-        fields = (keys[firsts], bounds[firsts], bounds[lasts + 1], kinds[spans], fills[spans])
+        spans = firsts[:, None] + np.arange(size)
+        spans = spans[np.count_nonzero(kinds[spans], axis=1) >= least_slots]
+        firsts, ends = spans[:, 0], spans[:, -1] + 1
+        fields = (keys[firsts], firsts, bounds[firsts], bounds[ends], kinds[spans], fills[spans])
         return list(zip(*(field.tolist() for field in fields)))
 
 

@@ -54,6 +54,27 @@ def test_pronouns_and_ordinal_endings_may_change_with_their_slots(spark):
     assert [(row.item_ids, row.n_reparameterised) for row in found] == [([0], 1), ([1], 1), ([], 0)]
 
 
+def test_items_that_are_mostly_slots_are_caught_with_other_parameters(spark):
+    items = [
+        "Tom buys 3 kg for $5, Ann buys 2 kg for $4 and Bob buys 6 kg for $9. Who pays most?",
+        "Mary Lou Smith sold twenty five thousand ripe melons.",
+        "Tom ran 1 km, Ann ran 2 km, Bob ran 3 km, Joe ran 4 km, Liz ran 5 km. Who won?",
+        "Which is heaviest of 1 kg, 2 kg, 3 kg, 4 kg, 5 kg, 6 kg, 7 kg, 8 kg?",
+    ]
+    cases = {
+        "Eve buys 7 lb for €8, Sam buys 1 lb for €2 and Kim buys 4 lb for €6. Who pays most?": [0],
+        "Eve buys 7 lb for €8, Eve buys 1 oz for £2 and Eve buys 4 mg for ¥6. Who pays most?": [],
+        "so Li sold 12 ripe melons.": [1],
+        "so Li sold 12 ripe pears.": [],
+        "Eve ran 6 ft, Jo Lee ran 7.5 ft, Kim ran 8 ft, Al ran 9 ft, Di ran 2 ft. Who won?": [2],
+        "11 lb, 12 lb, 13 lb, 14 lb, 15 lb, 16 lb, 17 lb, 18 lb": [],
+    }
+    docs = documents(spark, [*map(amid, cases), "Li sold 12 ripe melons."])
+    found = in_id_order(find_leaks(docs, benchmark(spark, items)))
+    assert [row.item_ids for row in found] == [*cases.values(), [1]]
+    assert all(row.coverage == row.n_reparameterised == 1 for row in found if row.contaminated)
+
+
 def test_literal_leaks_equal_those_of_comparing_every_pair(spark):
     def words(seed, count):
         return prose(seed, count).lower().replace(".", "").split()
