@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closebook.functions.numeric import relative_change
 from closebook.operators.messages import decode_messages, priced_ticks
 from closebook.operators.metrics import return_baselines
-from closebook.runtime import cached, materialize, widened
+from closebook.runtime import cached, materialize, reads_little, widened
 from closebook.schemas import SERIES_KEY
 from closebook.sources.table import Table, by_day, by_hash
 from closebook.streaming.runner import RunMode, run_batches, run_writer
@@ -125,6 +125,8 @@ def raise_return_alerts(
     file sink commits each batch's alerts exactly once.
     """
     baselines = materialize(return_baselines(prices))
+    # Spark takes decoded messages to be tiny, and left to choose would broadcast a whole batch.
+    baselines = baselines.hint("broadcast" if reads_little(baselines) else "shuffle_hash")
     z_score = F.try_divide(F.col("daily_return") - F.col("mean"), "deviation")
     alerts = (
         decode_messages(messages, ["type", "ticker", "daily_return"])

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from closebook.queries import streams_sql
 from closebook.queries.inputs import empty_warehouse, working_copy
+from closebook.runtime import SMALL_INPUT_BYTES, SMALL_INPUT_SETTING
 from closebook.schemas import PRICE_KEY
 from closebook.sources.dataset import Dataset
 from closebook.sources.table import Table
@@ -149,6 +150,28 @@ def test_alerts_of_a_repeated_batch_are_not_doubled(data, messages, tmp_path):
     assert_matches_sql(alerts, data.path, streams_sql.STREAM_RETURN_ALERTS)
 
 
+@pytest.mark.parametrize(
+    "small_bytes, join", [(SMALL_INPUT_BYTES, "BroadcastHashJoin"), (0, "ShuffledHashJoin")]
+)
+def test_alerts_never_broadcast_the_messages(
+    spark, feed, configure, monkeypatch, capsys, tmp_path, small_bytes, join
+):
+    def run_and_explain(writer, checkpoint, mode):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+        query.awaitTermination()
+        query.explain()
+
+    monkeypatch.setattr(tick_views, "run_writer", run_and_explain)
+    configure({SMALL_INPUT_SETTING: small_bytes})
+    prices = spark.range(3000).selectExpr(
+        "'index' type", "string(id % 999) ticker", "timestamp(id) timestamp", "id + 1d price"
+    )
+    feed.land(1, 2)
+    tick_views.raise_return_alerts(feed.stream(), prices, str(tmp_path / "alerts"))
+    plan = capsys.readouterr().out
+    assert join in plan and "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_the_earliest_download_wins_whenever_it_lands(data, stop_once):
     warehouse = empty_warehouse(data)
     landing = ("index_quotes", "commodity_quotes")
