@@ -19,7 +19,7 @@ from closebook.functions.numeric import clamp
 from closebook.operators.joins import lookup, stack, with_group_totals
 from closebook.operators.kernels import MEANS, MOMENTS, PairFilter, tile_moments
 from closebook.operators.panel import Panel
-from closebook.runtime import materialize
+from closebook.runtime import materialize, reusable
 from closebook.schemas import COMMODITY, INDEX, PRICE_KEY, SERIES_KEY
 
 MIN_SHARED_DAYS = 20
@@ -43,7 +43,10 @@ class TileSize:
 
 @dataclass(frozen=True)
 class PackedSeries:
-    """Returns as one row per series and ``period``, holding its ``cells`` of timestamp and value.
+    """Returns as one row per series and ``period``, holding its ``cells`` of slot and value.
+
+    ``values`` has the same returns with NaN in every other slot of the period, so that the rows of
+    a tile reach a task as a matrix that needs no copying.
 
     Every series has a row in period 0, and ``is_whole`` if that is its only one. ``n_series``
     estimates the size of the largest asset class. Periods may be ``stretch`` times the usual
@@ -68,28 +71,30 @@ def pack_series(returns: Panel, tile: TileSize = TileSize()) -> PackedSeries:
     A tile can drop a pair only if it holds all their shared days. So for a long history, tiles are
     made longer and narrower, as far as blocks stay worth multiplying.
     """
-    extents = returns.source.groupBy("type").agg(
-        F.approx_count_distinct("ticker").alias("series"),
-        F.approx_count_distinct("timestamp").alias("times"),
-    )
-    n_series, n_times = extents.agg(F.max("series"), F.max("times")).fillna(0).first()
-    values = returns.rows.select(*PRICE_KEY, F.col("daily_return").alias("value"))
+    extents = returns.source.groupBy("type").agg(F.approx_count_distinct("ticker").alias("series"))
+    times = reusable(returns.source.select("timestamp").distinct())
+    n_series, n_times = extents.agg(F.max("series")).first()[0] or 0, times.count()
+    values = returns.rows.select(*PRICE_KEY, F.col("daily_return").cast("double").alias("value"))
     has_value = F.col("value").isNotNull()
-    cells = F.collect_list(F.when(has_value, F.struct("timestamp", "value"))).alias("cells")
+    cells = F.sort_array(F.collect_list(F.when(has_value, F.struct("slot", "value"))))
     stretch = max(1, min(math.ceil(n_times / tile.times), tile.series // _MIN_BLOCK_SERIES))
     if n_times <= stretch * tile.times:
-        whole = {"period": F.lit(0), "is_whole": F.lit(True)}
-        rows = values.groupBy("ticker", "type").agg(cells).withColumns(whole)
+        slots = Panel.of(times, []).numbered("slot").rows
+        slotted = lookup(values, slots, ["timestamp"], bounded=True)
+        whole = {"period": F.lit(0), "is_whole": F.lit(True), "values": _with_gaps(n_times)}
+        rows = slotted.groupBy("ticker", "type").agg(cells.alias("cells")).withColumns(whole)
         return PackedSeries(rows, n_series, has_one_period=True, stretch=stretch)
 
     values = materialize(values)
     usage = materialize(values.where(has_value).groupBy("timestamp").count())
     ranked = Panel.of(usage, [], [-F.col("count"), "timestamp"]).numbered("rank").rows
-    periods = ranked.select("timestamp", F.floor((F.col("rank") - 1) / tile.times).alias("period"))
+    period, slot = F.floor((F.col("rank") - 1) / tile.times), (F.col("rank") - 1) % tile.times + 1
+    periods = ranked.select("timestamp", period.alias("period"), slot.alias("slot"))
     placeholders = values.select(*SERIES_KEY, F.lit(0).alias("period")).distinct()
     dated = stack([lookup(values.where(has_value), periods, ["timestamp"]), placeholders])
-    parts = materialize(dated.groupBy("ticker", "type", "period").agg(cells))
+    parts = materialize(dated.groupBy("ticker", "type", "period").agg(cells.alias("cells")))
     rows = with_group_totals(parts, SERIES_KEY, is_whole=F.count("*") == 1)
+    rows = rows.withColumn("values", _with_gaps(tile.times))
     return PackedSeries(rows, n_series, has_one_period=False)
 
 
@@ -174,7 +179,7 @@ def correlate_tiles(tiles: DataFrame, has_one_period: bool, wanted: PairFilter |
         return tile_moments(tile, wanted).drop_columns(unneeded)
 
     tile_key = ["type", "tile", "period"]
-    members = tiles.select(*tile_key, "ticker", "cells", "is_whole", "is_a", "is_b")
+    members = tiles.select(*tile_key, "ticker", "values", "is_whole", "is_a", "is_b")
     moments = members.groupBy(*tile_key).applyInArrow(multiply, ", ".join([_TILE_PAIR, *figures]))
     if not has_one_period:
         moments = _pool_periods(moments)
@@ -196,6 +201,20 @@ def in_ticker_order(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"ticker_a": F.least(*ends), "ticker_b": F.greatest(*ends)})
 
 
+def _with_gaps(n_slots: int) -> Column:
+    """The values of the sorted ``cells`` at their slots, counted from 1, and NaN at all others."""
+
+    def gap(after: Column, until: Column | int) -> Column:
+        return F.array_repeat(F.lit(math.nan), (until - F.zeroifnull(after)).cast("int"))
+
+    def step(cell: Column, at: Column) -> Column:
+        before = F.get("cells", at - 1)["slot"]
+        filled = F.array_append(gap(before, cell["slot"] - 1), cell["value"])
+        return F.when(before == cell["slot"], F.array()).otherwise(filled)
+
+    return F.concat(F.flatten(F.transform("cells", step)), gap(F.array_max("cells.slot"), n_slots))
+
+
 def _pool_periods(moments: DataFrame) -> DataFrame:
     """Combine a pair's moments from all periods, adding the spread between the periods' means.
 

@@ -22,6 +22,8 @@ MEANS = ("base_a", "base_b", "offset_a", "offset_b")
 _CANCELLATION = 1e-4
 # Pruning keeps pairs this close to a threshold; Spark then makes the exact comparison.
 _SLACK = 1e-8
+# A tile is worked through in strips of about so many cells, so that it is never copied whole.
+_STRIP_CELLS = 1 << 17
 
 
 class PairFilter(NamedTuple):
@@ -58,14 +60,13 @@ class WindowTest(NamedTuple):
 
 def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
     """The ``MOMENTS`` and ``MEANS``, over shared timestamps, of a tile's pairs of series."""
-    tile = tile.sort_by("ticker")
-    cells = tile["cells"].combine_chunks()
-    times = cells.flatten().field("timestamp").dictionary_encode()
-    matrix = np.full((max(len(times.dictionary), 1), len(tile)), np.nan, order="F")
-    matrix[times.indices, pc.list_parent_indices(cells)] = cells.flatten().field("value")
+    values = tile.combine_chunks()["values"].chunk(0)
+    matrix = values.flatten().to_numpy().reshape(len(tile), -1).T
+    order = pc.sort_indices(tile["ticker"]).to_numpy()
+    tile = tile.drop_columns("values").take(order)
 
     side_a, side_b = np.flatnonzero(tile["is_a"]), np.flatnonzero(tile["is_b"])
-    moments = _masked_moments(matrix[:, side_a], matrix[:, side_b])
+    moments = _masked_moments(matrix, order[side_a], order[side_b])
     keep = (moments[0] > 0) | (tile["period"][0].as_py() == 0)
     if np.array_equal(side_a, side_b):
         keep = np.triu(keep, 1 if wanted else 0)
@@ -80,30 +81,43 @@ def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
     return pa.table(pairs, names=["type", "ticker_a", "ticker_b", *MOMENTS, *MEANS])
 
 
-def _masked_moments(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
-    """The figures of every column of ``a`` with every column of ``b``, by six matrix products."""
-    (has_a, base_a, x), (has_b, base_b, y) = _shifted(a), _shifted(b)
-    count = has_a.T @ has_b
-    sum_a, raw_a = x.T @ has_b, (x * x).T @ has_b
-    sum_b, raw_b = has_a.T @ y, has_a.T @ (y * y)
+def _masked_moments(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
+    """The figures of every column in ``a`` with every column in ``b``, by six matrix products."""
+    base = np.nan_to_num([_nearest_zero(column) for column in matrix.T])
+    count, sum_a, raw_a, sum_b, raw_b, raw_products = sums = np.zeros((6, len(a), len(b)))
+    for strip in _strips(matrix, _STRIP_CELLS // len(base)):
+        (has_a, x), (has_b, y) = (_shifted(strip[:, side], base[side]) for side in (a, b))
+        factors = (has_a, has_b), (x, has_b), (x * x, has_b), (has_a, y), (has_a, y * y), (x, y)
+        for total, (left, right) in zip(sums, factors):
+            total += left.T @ right
     offset_a, offset_b = sum_a / np.maximum(count, 1), sum_b / np.maximum(count, 1)
     squares_a, squares_b = raw_a - sum_a * offset_a, raw_b - sum_b * offset_b
-    products, bases = x.T @ y - sum_a * offset_b, np.meshgrid(base_a, base_b, indexing="ij")
+    products, bases = raw_products - sum_a * offset_b, np.meshgrid(base[a], base[b], indexing="ij")
     moments = [count, squares_a, squares_b, products, *bases, offset_a, offset_b]
 
     cancelled = (squares_a < _CANCELLATION * raw_a) | (squares_b < _CANCELLATION * raw_b)
     for row in np.flatnonzero(cancelled.any(axis=1)):
-        for moment, exact in zip(moments, _two_pass_moments(a[:, [row]], b[:, cancelled[row]])):
-            moment[row, cancelled[row]] = exact
+        for cols in _strips(np.flatnonzero(cancelled[row]), _STRIP_CELLS // len(matrix)):
+            figures = _two_pass_moments(matrix[:, [a[row]]], matrix[:, b[cols]])
+            for moment, exact in zip(moments, figures):
+                moment[row, cols] = exact
     return moments
 
 
-def _shifted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Presence as 1 or 0, each column's value nearest 0, and the columns less it with 0 in gaps."""
+def _strips(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    size = max(size, 1)
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
+
+
+def _nearest_zero(values: np.ndarray) -> float:
+    present = values[~np.isnan(values)]
+    return present[np.abs(present).argmin()] if len(present) else 0.0
+
+
+def _shifted(values: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Presence as 1 or 0, and the columns less their base with 0 in gaps."""
     present = ~np.isnan(values)
-    nearest = np.where(present, np.abs(values), np.inf).argmin(axis=0)
-    shift = np.nan_to_num(values[nearest, np.arange(values.shape[1])])
-    return present.astype(float), shift, np.where(present, values - shift, 0.0)
+    return present.astype(float), np.where(present, values - base, 0.0)
 
 
 def _two_pass_moments(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:

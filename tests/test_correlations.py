@@ -2,9 +2,11 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from closebook.operators import graph, similar_pairs
@@ -16,7 +18,7 @@ from closebook.operators.correlation import (
     pair_correlations,
 )
 from closebook.operators.factor import leading_eigenpair, market_factor_loadings
-from closebook.operators.kernels import PairFilter
+from closebook.operators.kernels import PairFilter, tile_moments
 from closebook.operators.panel import Panel
 from closebook.operators.risk_parity import risk_parity_weights
 from closebook.operators.similar_pairs import approx_correlated_pairs, tables_needed, window_test
@@ -77,6 +79,30 @@ def leading_factor(asset_class, frame):
     return [(asset_class, name, float(value), share) for name, value in zip(frame, loadings)]
 
 
+def full_tile():
+    """Two blocks at the default size. One series is constant wherever it meets the other block."""
+    series, times = 2 * TileSize().series, TileSize().times
+    returns = np.random.default_rng(5).normal(size=(series, times))
+    is_a = np.arange(series) < series // 2
+    returns[0], returns[0, 0], returns[~is_a, 0] = 1, 0, np.nan
+    columns = {
+        "type": ["index"] * series,
+        "period": [0] * series,
+        "ticker": [f"T{number}" for number in range(series)],
+        "values": pa.ListArray.from_arrays(np.arange(series + 1) * times, returns.ravel()),
+        "is_whole": [True] * series,
+    }
+    return pa.table({**columns, "is_a": is_a, "is_b": ~is_a})
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def plausible_history(data_dir):
     statement = f"""WITH {HISTORY}
         SELECT type, ticker, timestamp, daily_return FROM changes WHERE abs(daily_return) <= 0.5"""
@@ -97,6 +123,13 @@ def test_the_matrix_is_the_same_for_any_tiling(spark, tile):
     assert_rows(correlation_matrix(panel_of(spark, index=frame), tile), expected)
 
 
+def test_a_tile_is_multiplied_without_copies_of_it():
+    tile = full_tile()
+    pairs, peak = with_peak_bytes(lambda: tile_moments(tile, None))
+    assert len(pairs) == TileSize().series ** 2
+    assert peak < tile.nbytes + pairs.nbytes
+
+
 @pytest.mark.parametrize("tile", TILINGS)
 def test_peers_are_the_same_for_any_tiling(spark, tile):
     frame = ragged_returns(16, 60)
