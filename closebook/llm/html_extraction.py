@@ -30,7 +30,7 @@ from closebook.llm.wrappers import (
     outline,
 )
 from closebook.operators.joins import lookup
-from closebook.runtime import materialize
+from closebook.runtime import materialize, materialize_steps
 
 ship_with_tasks(__name__)
 
@@ -63,18 +63,19 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     html = whole_text("html")
     page = _digest(host, html).alias("page")
-    outlines = materialize(
+    outlines = (
         pages.select(
             page, host.alias("host"), map_texts(html, lambda: _outline, _OUTLINE).alias("outline")
         )
         .select("page", "host", "outline.*")
         .withColumn("signature", _digest(F.col("host"), F.col("layout")))
     )
+    spark = pages.sparkSession
+    content = materialize_steps(spark, lambda: _content(materialize(outlines), cohort_pages))
     blocks = map_texts(html, lambda: _block_texts, "array<string>")
     parsed = pages.select("page_id", F.col("url").cast("string"), page, blocks.alias("blocks"))
     text = F.concat_ws("\n\n", F.transform("kept", lambda number: F.col("blocks")[number]))
-    chosen = lookup(parsed, _content(outlines, cohort_pages), ["page"])
-    return chosen.select("page_id", "url", text.alias("text"))
+    return lookup(parsed, content, ["page"]).select("page_id", "url", text.alias("text"))
 
 
 def _content(outlines: DataFrame, cohort_pages: int) -> DataFrame:
@@ -208,8 +209,11 @@ def _regions(pages: DataFrame, slots: DataFrame, counts: DataFrame) -> DataFrame
 
 def _retold_stories(outlines: DataFrame, regions: DataFrame) -> DataFrame:
     """The pages whose story is mostly told by pages of the host that sort before them."""
-    story = F.filter("sentences", lambda sentence: sentence["branch"] == F.col("story"))
-    stories = lookup(outlines, regions.select("page", "story"), ["page"], "inner")
+    # An array per field takes less room in a shuffle than an array of structs.
+    fields = ("branch", "text", "chars")
+    sentences = outlines.select("host", "page", *(f"sentences.{name}" for name in fields))
+    story = F.filter(F.arrays_zip(*fields), lambda sentence: sentence["branch"] == F.col("story"))
+    stories = lookup(sentences, regions.select("page", "story"), ["page"], "inner")
     stories = stories.select("host", "page", story.alias("sentences"))
     first_told = (
         stories.select("host", "page", F.inline("sentences"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ _CANCELLATION = 1e-4
 _SLACK = 1e-8
 # A tile is worked through in strips of about so many cells, so that it is never copied whole.
 _STRIP_CELLS = 1 << 17
+# Candidate pairs leave a task in batches of about this size, however many a bucket holds.
+_BATCH_PAIRS = 10_000
 
 
 class PairFilter(NamedTuple):
@@ -41,12 +44,21 @@ class PairFilter(NamedTuple):
 
 
 class WindowTest(NamedTuple):
-    """Windows of ``length`` timestamps, one every ``step``, and what a pair must show in one."""
+    """Windows of ``length`` timestamps, one every ``step``, and what a pair must show in one.
+
+    Over the window with its surroundings, the pair must also correlate by ``min_around``.
+    """
 
     length: int
     step: int
     min_shared: int
     min_cosine: float
+    min_around: float
+
+    @property
+    def reach(self) -> int:
+        """The timestamps of a window with its surroundings, which are as long on either side."""
+        return 3 * self.length
 
     @property
     def depth(self) -> int:
@@ -58,6 +70,22 @@ class WindowTest(NamedTuple):
         return 0.8 * self.min_shared * self.length / (span + self.length)
 
 
+class Hashing(NamedTuple):
+    """So many hash tables, each keyed by the signs of so many random projections."""
+
+    bits: int = 0
+    tables: int = 1
+
+    def keys(self, values: np.ndarray, seed: int) -> np.ndarray:
+        """Each row's key in each table."""
+        shape = values.shape[1], self.tables, self.bits
+        directions = np.random.default_rng(seed).standard_normal(shape).astype(np.float32)
+        keys = np.empty((len(values), self.tables), np.int32)
+        for table in range(self.tables):
+            keys[:, table] = (values @ directions[:, table] > 0) @ (1 << np.arange(self.bits))
+        return keys
+
+
 def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
     """The ``MOMENTS`` and ``MEANS``, over shared timestamps, of a tile's pairs of series."""
     values = tile.combine_chunks()["values"].chunk(0)
@@ -160,40 +188,84 @@ def _qualifies(
 
 
 def hash_windows(
-    batches: Iterable[pa.RecordBatch], bits: int, tables: int
+    batches: Iterable[pa.RecordBatch], test: WindowTest, hashing: Hashing
 ) -> Iterator[pa.RecordBatch]:
-    """Add each window's ``scopes``: per hash table, the signs of so many random projections."""
+    """Add each window's ``scopes``, its bucket per hash table, and pack its values as ``shape``.
+
+    A shape holds a half-precision number per place, scaled to at most 1, with NaN in gaps.
+    """
     for batch in filter(len, batches):
-        values, _ = _window_matrix(batch["places"], batch["values"])
-        directions = np.random.default_rng(0).standard_normal((values.shape[1], tables * bits))
-        signs = (values @ directions > 0).reshape(len(batch), tables, bits)
-        scopes = signs @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
-        yield batch.append_column("scopes", _as_lists(scopes))
-
-
-def agreeing_pairs(tile: pa.Table, test: WindowTest) -> pa.Table:
-    """The pairs of a tile that overlap for long enough, and agree where both are in its window."""
-    windows = (tile[name].combine_chunks() for name in ("places", "values"))
-    values, present = _window_matrix(*windows)
-    a, b = np.flatnonzero(tile["is_a"]), np.flatnonzero(tile["is_b"])
-    squares = values * values
-    lengths = np.sqrt((squares[a] @ present[b].T) * (present[a] @ squares[b].T))
-    agrees = values[a] @ values[b].T > test.min_cosine * lengths
-    rows, cols = np.nonzero(np.triu(agrees, 1) if np.array_equal(a, b) else agrees)
-    a, b, first, last = a[rows], b[cols], tile["first"].to_numpy(), tile["last"].to_numpy()
-    span = np.minimum(last[a], last[b]) - np.maximum(first[a], first[b]) + 1
-    shared = (present[a] * present[b]).sum(axis=1)
-    keep = (span >= test.min_shared) & (shared >= test.least_shared(span))
-    ends = [tile["ticker"].take(end[keep]) for end in (a, b)]
-    return pa.table([tile["type"].take(a[keep]), *ends], names=["type", "ticker_a", "ticker_b"])
-
-
-def _window_matrix(places: pa.ListArray, values: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """One row per window: its values scaled to at most 1, with 0 in gaps, and 1 outside gaps."""
-    where = pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()
-    matrix, present = np.zeros((2, len(places), where[1].max() + 1), np.float32)
-    matrix[where], present[where] = values.flatten().to_numpy(), 1
-    return matrix / np.maximum(np.abs(matrix).max(axis=1, keepdims=True), 1e-30), present
+        places, values = batch["places"], batch["values"]
+        shapes = np.full((len(batch), test.reach), np.nan, np.float32)
+        shapes[pc.list_parent_indices(places), places.flatten()] = values.flatten()
+        shapes /= np.maximum(np.nanmax(np.abs(shapes), axis=1, keepdims=True), 1e-30)
+        keys = hashing.keys(np.nan_to_num(shapes[:, : test.length]), seed=0)
+        scopes = _as_lists(keys + (np.arange(hashing.tables) << hashing.bits))
+        packed = pa.array([shape.tobytes() for shape in shapes.astype(np.float16)])
+        labels = batch.drop_columns(["places", "values"])
+        yield labels.append_column("scopes", scopes).append_column("shape", packed)
+
+
+def agreeing_pairs(
+    tile: pa.Table, test: WindowTest, hashing: Hashing, width: int
+) -> Iterator[pa.RecordBatch]:
+    """The pairs of a tile that share a cell, overlap for long enough, and pass its window's test.
+
+    The tile is hashed into cells here, and a cell is compared ``width`` series at a time.
+    """
+    tile = tile.combine_chunks()
+    packed = tile["shape"].chunk(0).cast(pa.binary(2 * test.reach)).buffers()[1]
+    shapes = np.frombuffer(packed, np.float16, len(tile) * test.reach).reshape(len(tile), -1)
+    present = ~np.isnan(shapes[:, : test.length])
+    values = np.nan_to_num(shapes[:, : test.length].astype(np.float32), copy=False)
+    keys = hashing.keys(values, seed=1 + tile["scope"][0].as_py())
+    first, last, is_a, is_b = (tile[name].to_numpy() for name in ("first", "last", "is_a", "is_b"))
+
+    def passing(table: int, a: np.ndarray, b: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows, cols = np.nonzero(_agree(values[a], present[a], values[b], present[b], test))
+        is_wanted = ~is_b[a[rows]] | (a[rows] < b[cols])
+        for pairs in _strips(np.column_stack([a[rows], b[cols]])[is_wanted], width):
+            a, b = pairs.T
+            span = np.minimum(last[a], last[b]) - np.maximum(first[a], first[b]) + 1
+            shared = (present[a] & present[b]).sum(axis=1)
+            keep = (span >= test.min_shared) & (shared >= test.least_shared(np.maximum(span, 0)))
+            keep &= (keys[a, :table] != keys[b, :table]).all(axis=1)
+            keep[keep] = _correlate(shapes[a[keep]], shapes[b[keep]], test.min_around)
+            if keep.any():
+                ends = [tile["ticker"].take(end[keep]) for end in (a, b)]
+                names = ["type", "ticker_a", "ticker_b"]
+                yield from pa.table([tile["type"].take(a[keep]), *ends], names=names).to_batches()
+
+    found = (batch for own in _cell_sides(keys, is_a, is_b, width) for batch in passing(*own))
+    for chunk in _chunks(found, _BATCH_PAIRS):
+        yield from chunk.combine_chunks().to_batches()
+
+
+def _cell_sides(
+    keys: np.ndarray, is_a: np.ndarray, is_b: np.ndarray, width: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per table and cell, each strip of one side with each of the other; one way if both match."""
+    for table, own in enumerate(keys.T):
+        order = own.argsort(kind="stable")
+        for cell in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
+            sides = product(_strips(cell[is_a[cell]], width), _strips(cell[is_b[cell]], width))
+            yield from ((table, a, b) for a, b in sides if not is_b[a[0]] or a[0] < b[-1])
+
+
+def _agree(
+    x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray, test: WindowTest
+) -> np.ndarray:
+    """Whether each row of ``x`` has the cosine asked for with each of ``y``, where both are."""
+    lengths = ((x * x) @ has_y.astype(x.dtype).T) * (has_x.astype(y.dtype) @ (y * y).T)
+    return x @ y.T > test.min_cosine * np.sqrt(lengths, out=lengths)
+
+
+def _correlate(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
+    """Whether each row of ``x`` correlates so much with the same row of ``y``, where both are."""
+    shared = ~np.isnan(x) & ~np.isnan(y)
+    sides = np.where(shared, [x, y], 0).astype(np.float32)
+    x, y = shared * (sides - sides.sum(axis=2, keepdims=True) / shared.sum(axis=1, keepdims=True))
+    return (x * y).sum(axis=1) > least * np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
 
 def _as_lists(rows: np.ndarray) -> pa.ListArray:
@@ -236,12 +308,13 @@ def thin_edges(
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    pending: list[pa.RecordBatch] = []
+    pending, n_pending = [], 0
     for batch in filter(len, batches):
         pending.append(batch)
-        if sum(map(len, pending)) >= rows:
+        n_pending += len(batch)
+        if n_pending >= rows:
             yield pa.Table.from_batches(pending)
-            pending = []
+            pending, n_pending = [], 0
     if pending:
         yield pa.Table.from_batches(pending)
 

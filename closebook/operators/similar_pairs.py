@@ -3,30 +3,39 @@
 Two series may share only a short stretch of a long history, so it is cut into overlapping windows,
 and each series is hashed once for every window that it has returns in. Correlation is the cosine
 between centred returns, so the hash is the signs of random projections (Charikar, 2002). Series
-that meet in a cell and agree over its window are candidates, which are then verified over all
-their shared days. Series that have no window in common never meet.
+that meet in a cell and agree over its window and the days around it are candidates, which are then
+verified over all their shared days. Series that have no window in common never meet.
+
+More series need longer hashes and more tables. So that this does not multiply what is shuffled,
+Spark deals windows into buckets by a few short hashes, and a task hashes its bucket on into cells.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clamp
 from closebook.operators.correlation import PAIR_KEY, TileSize, assign_tiles, in_ticker_order
 from closebook.operators.joins import lookup, with_group_totals
-from closebook.operators.kernels import WindowTest, agreeing_pairs, hash_windows
+from closebook.operators.kernels import Hashing, WindowTest, agreeing_pairs, hash_windows
 from closebook.operators.matrix import time_slots
 from closebook.operators.panel import Panel
 from closebook.runtime import materialize
 from closebook.schemas import PRICE_KEY, SERIES_KEY
 
 CELL_SERIES = 256
+# The most windows in one block of a bucket. At the usual length they take 38 MB.
+BUCKET_SERIES = 131_072
 
+# Spark deals windows by this many bits of a hash, and by more only if buckets would outgrow tasks.
+_BUCKET_BITS = 4
 # Within one window, a pair may fall this far short of its correlation over all shared days.
 _WINDOW_SLACK = 0.05
 # A window's mean is drawn towards that of the whole series as if by so many returns.
@@ -58,36 +67,62 @@ def approx_correlated_pairs(
 
 def window_test(min_correlation: float, min_shared: int) -> WindowTest:
     """Windows that overlap so much that any ``min_shared`` days in a row hold a whole one."""
-    step = max(min_shared // 5, 1)
-    return WindowTest(4 * step, step, min_shared, min_correlation - _WINDOW_SLACK)
+    step, min_cosine = max(min_shared // 5, 1), min_correlation - _WINDOW_SLACK
+    return WindowTest(4 * step, step, min_shared, min_cosine, min_cosine - _WINDOW_SLACK)
 
 
 def candidate_pairs(
-    windows: DataFrame, test: WindowTest, miss_rate: float, cell_series: int, tile: TileSize
+    windows: DataFrame,
+    test: WindowTest,
+    miss_rate: float,
+    cell_series: int,
+    tile: TileSize,
+    bucket_series: int = BUCKET_SERIES,
 ) -> DataFrame:
     """The pairs that share a cell of some window's hash tables and pass the test on that window."""
     fullest = windows.groupBy("type", "window").count().agg(F.max("count")).first()[0] or 0
-    bits = math.ceil(math.log2(2 + fullest / cell_series))
-    hashing = partial(hash_windows, bits=bits, tables=tables_needed(test, bits, miss_rate))
-    schema = windows.withColumn("scopes", F.lit(None).cast("array<bigint>")).schema
+    outer, inner = hashing_levels(test, fullest, miss_rate, cell_series, bucket_series)
+    added = {"scopes": F.lit(None).cast("array<bigint>"), "shape": F.lit(None).cast("binary")}
+    schema = windows.drop("places", "values").withColumns(added).schema
+    hashing = partial(hash_windows, test=test, hashing=outer)
     hashed = materialize(windows.mapInArrow(hashing, schema))
     members = hashed.withColumn("scope", F.explode("scopes")).drop("scopes")
 
-    def compare(series: pa.Table) -> pa.Table:
-        return agreeing_pairs(series, test)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return agreeing_pairs(pa.Table.from_batches(batches), test, inner, width)
 
-    # A crowded cell is cut into blocks, so that no task holds more than one tile of it.
-    cell = ["type", "window", "scope"]
-    sized = with_group_totals(members, cell, blocks=F.ceil(F.count("*") / tile.series))
+    # A crowded bucket is cut into blocks, so that no task holds more than one tile of it.
+    bucket, width = ["type", "window", "scope"], tile.series
+    sized = with_group_totals(members, bucket, blocks=F.ceil(F.count("*") / bucket_series))
     tiles = assign_tiles(sized, F.col("blocks")).drop("blocks", "other_block")
-    return in_ticker_order(tiles.groupBy(*cell, "tile").applyInArrow(compare, _PAIRS)).distinct()
+    return in_ticker_order(tiles.groupBy(*bucket, "tile").applyInArrow(compare, _PAIRS)).distinct()
 
 
-def tables_needed(test: WindowTest, bits: int, miss_rate: float) -> int:
+def hashing_levels(
+    test: WindowTest,
+    n_series: int,
+    miss_rate: float,
+    cell_series: int = CELL_SERIES,
+    bucket_series: int = BUCKET_SERIES,
+) -> tuple[Hashing, Hashing]:
+    """How to hash a window's series into buckets, and each bucket into cells, for one miss rate."""
+    bits = math.ceil(math.log2(2 + n_series / cell_series))
+    outer = max(_BUCKET_BITS, math.ceil(math.log2(1 + 2 * n_series / bucket_series)))
+    if bits <= outer:
+        return Hashing(bits, tables_needed(test, bits, miss_rate)), Hashing()
+    # The spare table makes up for the pairs that share a bucket but none of its cells.
+    tables = tables_needed(test, outer, miss_rate) + 1
+    choices = (Hashing(bits - outer, number) for number in count(1))
+    inner = next(own for own in choices if tables_needed(test, outer, miss_rate, own) <= tables)
+    return Hashing(outer, tables), inner
+
+
+def tables_needed(test: WindowTest, bits: int, miss_rate: float, inner: Hashing = Hashing()) -> int:
     """Enough hash tables for a pair with the fewest shared days, however thinly they are spread.
 
     Days that only one side has weaken the cosine in a window. But the thinner the shared days lie,
-    the more windows they reach, and each window is another chance.
+    the more windows they reach, and each window is another chance. A pair that meets in a table
+    must meet in one of that table's ``inner`` ones too.
     """
 
     def log_miss(share: float) -> float:
@@ -95,7 +130,8 @@ def tables_needed(test: WindowTest, bits: int, miss_rate: float) -> int:
         for start in range(test.step // 2 - test.length, math.ceil(span), test.step):
             shared = share * (min(start + test.length, span) - max(start, 0))
             cosine = test.min_cosine * 2 * shared / (test.length + shared)
-            same_cell = (1 - math.acos(cosine) / math.pi) ** bits
+            same_sign = 1 - math.acos(cosine) / math.pi
+            same_cell = same_sign**bits * (1 - (1 - same_sign**inner.bits) ** inner.tables)
             total += math.log1p(-same_cell) if shared >= test.least_shared(span) else 0
         return total
 
@@ -118,21 +154,40 @@ def _windows(cells: DataFrame, test: WindowTest) -> DataFrame:
     """One row per series and window, with its centred ``values`` and their ``places`` in it.
 
     Windows wrap around the ends of the calendar. Cut short there, they would hold so few days that
-    many unrelated series agree by chance.
+    many unrelated series agree by chance. Some still do, and they grow with the square of the
+    series. To tell them, a window's own places are followed by those after it and those before it.
     """
-    slot, newest = F.col("slot"), F.floor(F.col("slot") / test.step)
+    slot, n_steps = F.col("slot"), F.ceil(F.col("n_slots") / test.step).cast("int")
     spans = Panel.of(cells, order=["slot"]).with_totals(first=F.min(slot), last=F.max(slot)).rows
-    entry = F.struct((slot - F.col("window") * test.step).cast("short").alias("place"), "value")
-    centre = (F.sum("value") + _PRIOR_RETURNS * F.col("mean")) / (F.count("*") + _PRIOR_RETURNS)
-    centred = F.transform("entries.value", lambda value: (value - F.col("centre")).cast("float"))
-    key = [*SERIES_KEY, "first", "last", "window"]
+    series = [*SERIES_KEY, "first", "last"]
+    steps = spans.groupBy(*series, "mean", "n_slots", F.floor(slot / test.step).alias("step")).agg(
+        F.collect_list(F.struct((slot % test.step).alias("place"), "value")).alias("entries"),
+        F.sum("value").alias("total"),
+    )
+    reach = F.greatest(F.least(n_steps, F.lit(test.reach // test.step)), F.lit(test.depth))
+    part = F.col("part")
+    lead = F.when(part < 2 * test.depth, part).otherwise(part - reach)
+
+    def own(value: Column) -> Column:
+        return F.sum(F.when(part < test.depth, value))
+
+    def placed(piece: Column) -> Column:
+        start = piece["part"] * test.step
+        return F.transform(piece["place"], lambda place: (start + place).cast("short"))
+
+    prior = _PRIOR_RETURNS * F.col("mean")
+    centre = (own(F.col("total")) + prior) / (own(F.size("value")) + _PRIOR_RETURNS)
+    pieces = F.collect_list(F.struct(part, "place", "value"))
+    places = F.flatten(F.transform("pieces", placed))
+    centred = F.transform(F.flatten("pieces.value"), lambda value: value - F.col("centre"))
     return materialize(
-        spans.withColumn("window", F.explode(F.sequence(newest - test.depth + 1, newest)))
-        .withColumn("entry", entry)
-        .withColumn("window", F.pmod("window", F.ceil(F.col("n_slots") / test.step)))
-        .groupBy(*key, "mean")
-        .agg(F.collect_list("entry").alias("entries"), centre.alias("centre"))
-        .select(*key, F.col("entries.place").alias("places"), centred.alias("values"))
+        steps.select("*", "entries.place", "entries.value")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), reach - 1)))
+        .groupBy(*series, "mean", F.pmod(F.col("step") - lead, n_steps).alias("window"))
+        .agg(pieces.alias("pieces"), centre.alias("centre"))
+        .where(F.col("centre").isNotNull())
+        .withColumns({"places": places, "values": centred.cast("array<float>")})
+        .select(*series, "window", "places", "values")
     )
 
 

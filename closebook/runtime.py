@@ -33,6 +33,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# With this, Spark drops a query's shuffle files when it ends, not at some later garbage collection.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_folders: ContextVar[list[WorkFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -92,10 +95,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells Spark their true
     size, so a later join broadcasts them only if they are below the broadcast threshold.
     """
-    spark = rows.sparkSession
-    path = scratch_dir(spark, "rows")
+    return _stored(rows, scratch_dir(rows.sparkSession, "rows"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """As :func:`materialize` for the result of several steps, which is all that stays on disk.
+
+    Each step's shuffle files go when it ends, and their scratch tables when the result is written.
+    """
+    path, before = scratch_dir(spark, "rows"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            return _stored(steps(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def reads_little(rows: DataFrame) -> bool:

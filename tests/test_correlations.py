@@ -204,6 +204,25 @@ def test_hashing_work_grows_far_slower_than_the_number_of_pairs():
     assert thousandfold < 200 * small
 
 
+def test_a_window_is_shuffled_no_more_often_until_buckets_outgrow_a_task():
+    test = window_test(0.8, 60)
+    few, many = (similar_pairs.hashing_levels(test, size, 0.01) for size in (5_000, 900_000))
+    assert few[0] == many[0]
+    assert tables_needed(test, many[0].bits, 0.01, many[1]) <= many[0].tables
+
+
+@pytest.mark.parametrize("bucket_series", [16, similar_pairs.BUCKET_SERIES])
+def test_series_that_agree_in_just_one_window_are_no_candidates(spark, bucket_series):
+    returns = np.random.default_rng(6).normal(size=(144, 60))
+    returns[:48, :30], returns[:, 30:] = returns[:48, [0]], returns[:, [30]]
+    panel = panel_of(spark, index=pd.DataFrame(0.01 * returns).add_prefix("T"))
+    test = window_test(0.8, 60)
+    windows = similar_pairs._windows(similar_pairs._slotted_returns(panel, 60), test)
+    pairs = similar_pairs.candidate_pairs(windows, test, 0.01, 1, TileSize(series=7), bucket_series)
+    copies = itertools.combinations(range(30, 60), 2)
+    assert_rows(pairs, [("index", f"T{a}", f"T{b}") for a, b in copies])
+
+
 def test_correlated_pairs_of_the_sample_data(spark, data_root):
     expected = run_sql(f"{data_root}/sf0.01", ALL_CORRELATED_PAIRS)[1]
     assert expected
