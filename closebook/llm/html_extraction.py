@@ -214,7 +214,8 @@ def _retold_stories(outlines: DataFrame, regions: DataFrame) -> DataFrame:
     sentences = outlines.select("host", "page", *(f"sentences.{name}" for name in fields))
     story = F.filter(F.arrays_zip(*fields), lambda sentence: sentence["branch"] == F.col("story"))
     stories = lookup(sentences, regions.select("page", "story"), ["page"], "inner")
-    stories = stories.select("host", "page", story.alias("sentences"))
+    # Stories are read twice below, and each reading would shuffle all sentences again.
+    stories = materialize(stories.select("host", "page", story.alias("sentences")))
     first_told = (
         stories.select("host", "page", F.inline("sentences"))
         .groupBy(F.xxhash64("host", "text"), "chars")

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from closebook import runtime
 from closebook.llm.dom import parse
 from closebook.llm.html_extraction import extract_main_text
 from closebook.llm.wrappers import main_texts
@@ -173,3 +174,14 @@ def test_hosts_spread_over_tasks_give_the_texts_of_hosts_held_whole(spark):
         for number, text in enumerate(extracted(htmls))
     ]
     assert_rows(extract_main_text(site_rows(spark, sites), cohort_pages=3), whole)
+
+
+def test_only_the_chosen_blocks_stay_in_scratch_space(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(runtime, "_shared_root", lambda spark: str(tmp_path))
+    cleanup = spark.conf.get(runtime._SHUFFLE_CLEANUP)
+    htmls = [page("semantic", number) for number in range(4)]
+    found = extract_main_text(site_rows(spark, [htmls])).select("page_id", "text")
+    tables = [spark.read.parquet(str(folder)).columns for folder in tmp_path.iterdir()]
+    assert tables == [["page", "kept"]]
+    assert spark.conf.get(runtime._SHUFFLE_CLEANUP) == cleanup
+    assert_rows(found, [(number, "\n\n".join(story(number))) for number in range(4)])
