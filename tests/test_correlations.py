@@ -22,7 +22,7 @@ from closebook.operators.kernels import PairFilter, tile_moments
 from closebook.operators.panel import Panel
 from closebook.operators.risk_parity import risk_parity_weights
 from closebook.operators.similar_pairs import approx_correlated_pairs, tables_needed, window_test
-from closebook.queries import correlations
+from closebook.queries import correlations, reporting
 from closebook.queries.correlations_sql import ALL_CORRELATED_PAIRS
 from closebook.queries.inputs_sql import HISTORY
 from tests.support import assert_rows, day, rows_of, run_sql
@@ -130,6 +130,26 @@ def test_a_tile_is_multiplied_without_copies_of_it():
     assert peak < tile.nbytes + pairs.nbytes
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reporting.correlation_heatmap_cells,
+    ],
+)
+def test_tiles_reach_python_as_plain_matrices(spark, awkward_dir, monkeypatch, query):
+    tiles, matrices = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counting(tile, wanted):
+        cells = [field.type.value_type for field in tile.schema if pa.types.is_list(field.type)]
+        tiles.add(1)
+        matrices.add(cells == [pa.float64()])
+        return tile_moments(tile, wanted)
+
+    monkeypatch.setattr("closebook.operators.correlation.tile_moments", counting)
+    query(spark, awkward_dir).collect()
+    assert matrices.value == tiles.value > 0
+
+
 @pytest.mark.parametrize("tile", TILINGS)
 def test_peers_are_the_same_for_any_tiling(spark, tile):
     frame = ragged_returns(16, 60)
