@@ -134,6 +134,7 @@ def test_a_tile_is_multiplied_without_copies_of_it():
     "query",
     [
         reporting.correlation_heatmap_cells,
+        reporting.export_price_analytics,
     ],
 )
 def test_tiles_reach_python_as_plain_matrices(spark, awkward_dir, monkeypatch, query):
