@@ -136,6 +136,7 @@ def test_a_tile_is_multiplied_without_copies_of_it():
         reporting.correlation_heatmap_cells,
         reporting.export_price_analytics,
         reporting.build_daily_report,
+        correlations.correlation_spanning_tree,
     ],
 )
 def test_tiles_reach_python_as_plain_matrices(spark, awkward_dir, monkeypatch, query):
