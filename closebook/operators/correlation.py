@@ -81,7 +81,7 @@ def pack_series(returns: Panel, tile: TileSize = TileSize()) -> PackedSeries:
     if n_times <= stretch * tile.times:
         slots = Panel.of(times, []).numbered("slot").rows
         slotted = lookup(values, slots, ["timestamp"], bounded=True)
-        whole = {"period": F.lit(0), "is_whole": F.lit(True), "values": _with_gaps(n_times)}
+        whole = {"period": F.lit(0), "is_whole": F.lit(True), "values": with_gaps(n_times)}
         rows = slotted.groupBy("ticker", "type").agg(cells.alias("cells")).withColumns(whole)
         return PackedSeries(rows, n_series, has_one_period=True, stretch=stretch)
 
@@ -94,7 +94,7 @@ def pack_series(returns: Panel, tile: TileSize = TileSize()) -> PackedSeries:
     dated = stack([lookup(values.where(has_value), periods, ["timestamp"]), placeholders])
     parts = materialize(dated.groupBy("ticker", "type", "period").agg(cells.alias("cells")))
     rows = with_group_totals(parts, SERIES_KEY, is_whole=F.count("*") == 1)
-    rows = rows.withColumn("values", _with_gaps(tile.times))
+    rows = rows.withColumn("values", with_gaps(tile.times))
     return PackedSeries(rows, n_series, has_one_period=False)
 
 
@@ -201,7 +201,7 @@ def in_ticker_order(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"ticker_a": F.least(*ends), "ticker_b": F.greatest(*ends)})
 
 
-def _with_gaps(n_slots: int) -> Column:
+def with_gaps(n_slots: Column | int) -> Column:
     """The values of the sorted ``cells`` at their slots, counted from 1, and NaN at all others."""
 
     def gap(after: Column, until: Column | int) -> Column:

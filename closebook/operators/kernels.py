@@ -27,6 +27,8 @@ _SLACK = 1e-8
 _STRIP_CELLS = 1 << 17
 # Candidate pairs leave a task in batches of about this size, however many a bucket holds.
 _BATCH_PAIRS = 10_000
+# A window's mean is drawn towards that of the whole series as if by so many returns.
+_PRIOR_RETURNS = 4
 
 
 class PairFilter(NamedTuple):
@@ -46,7 +48,8 @@ class PairFilter(NamedTuple):
 class WindowTest(NamedTuple):
     """Windows of ``length`` timestamps, one every ``step``, and what a pair must show in one.
 
-    Over the window with its surroundings, the pair must also correlate by ``min_around``.
+    Over the window with its surroundings, the pair must also correlate by ``min_around``. If those
+    hold the whole of either series, nothing else can add to that, and it must reach ``min_whole``.
     """
 
     length: int
@@ -54,6 +57,7 @@ class WindowTest(NamedTuple):
     min_shared: int
     min_cosine: float
     min_around: float
+    min_whole: float
 
     @property
     def reach(self) -> int:
@@ -192,17 +196,23 @@ def hash_windows(
 ) -> Iterator[pa.RecordBatch]:
     """Add each window's ``scopes``, its bucket per hash table, and pack its values as ``shape``.
 
-    A shape holds a half-precision number per place, scaled to at most 1, with NaN in gaps.
+    A shape holds a half-precision number per place, centred and scaled to at most 1, with NaN in
+    gaps. It ``is_whole`` if its series has no other returns.
     """
     for batch in filter(len, batches):
-        places, values = batch["places"], batch["values"]
-        shapes = np.full((len(batch), test.reach), np.nan, np.float32)
-        shapes[pc.list_parent_indices(places), places.flatten()] = values.flatten()
+        values = batch["values"].flatten().to_numpy().reshape(len(batch), test.reach)
+        present = ~np.isnan(values)
+        prior = _PRIOR_RETURNS * batch["mean"].to_numpy()
+        weight = present[:, : test.length].sum(axis=1) + _PRIOR_RETURNS
+        centre = (np.nansum(values[:, : test.length], axis=1) + prior) / weight
+        shapes = (values - centre[:, None]).astype(np.float32)
         shapes /= np.maximum(np.nanmax(np.abs(shapes), axis=1, keepdims=True), 1e-30)
         keys = hashing.keys(np.nan_to_num(shapes[:, : test.length]), seed=0)
         scopes = _as_lists(keys + (np.arange(hashing.tables) << hashing.bits))
         packed = pa.array([shape.tobytes() for shape in shapes.astype(np.float16)])
-        labels = batch.drop_columns(["places", "values"])
+        is_whole = pa.array(present.sum(axis=1) == batch["n_returns"].to_numpy())
+        labels = batch.drop_columns(["n_returns", "mean", "values"])
+        labels = labels.append_column("is_whole", is_whole)
         yield labels.append_column("scopes", scopes).append_column("shape", packed)
 
 
@@ -220,6 +230,7 @@ def agreeing_pairs(
     values = np.nan_to_num(shapes[:, : test.length].astype(np.float32), copy=False)
     keys = hashing.keys(values, seed=1 + tile["scope"][0].as_py())
     first, last, is_a, is_b = (tile[name].to_numpy() for name in ("first", "last", "is_a", "is_b"))
+    least = np.where(tile["is_whole"].to_numpy(), test.min_whole, test.min_around)
 
     def passing(table: int, a: np.ndarray, b: np.ndarray) -> Iterator[pa.RecordBatch]:
         rows, cols = np.nonzero(_agree(values[a], present[a], values[b], present[b], test))
@@ -230,7 +241,8 @@ def agreeing_pairs(
             shared = (present[a] & present[b]).sum(axis=1)
             keep = (span >= test.min_shared) & (shared >= test.least_shared(np.maximum(span, 0)))
             keep &= (keys[a, :table] != keys[b, :table]).all(axis=1)
-            keep[keep] = _correlate(shapes[a[keep]], shapes[b[keep]], test.min_around)
+            bar = np.maximum(least[a], least[b])
+            keep[keep] = _correlate(shapes[a[keep]], shapes[b[keep]], bar[keep])
             if keep.any():
                 ends = [tile["ticker"].take(end[keep]) for end in (a, b)]
                 names = ["type", "ticker_a", "ticker_b"]
@@ -260,7 +272,7 @@ def _agree(
     return x @ y.T > test.min_cosine * np.sqrt(lengths, out=lengths)
 
 
-def _correlate(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
+def _correlate(x: np.ndarray, y: np.ndarray, least: np.ndarray) -> np.ndarray:
     """Whether each row of ``x`` correlates so much with the same row of ``y``, where both are."""
     shared = ~np.isnan(x) & ~np.isnan(y)
     sides = np.where(shared, [x, y], 0).astype(np.float32)

@@ -22,13 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clamp
-from closebook.operators.correlation import PAIR_KEY, TileSize, assign_tiles, in_ticker_order
+from closebook.operators.correlation import (
+    PAIR_KEY,
+    TileSize,
+    assign_tiles,
+    in_ticker_order,
+    with_gaps,
+)
 from closebook.operators.joins import lookup, with_group_totals
 from closebook.operators.kernels import Hashing, WindowTest, agreeing_pairs, hash_windows
 from closebook.operators.matrix import time_slots
 from closebook.operators.panel import Panel
 from closebook.runtime import materialize
-from closebook.schemas import PRICE_KEY, SERIES_KEY
+from closebook.schemas import SERIES_KEY
 
 CELL_SERIES = 256
 # The most windows in one block of a bucket. At the usual length they take 38 MB.
@@ -38,8 +44,10 @@ BUCKET_SERIES = 131_072
 _BUCKET_BITS = 4
 # Within one window, a pair may fall this far short of its correlation over all shared days.
 _WINDOW_SLACK = 0.05
-# A window's mean is drawn towards that of the whole series as if by so many returns.
-_PRIOR_RETURNS = 4
+# In half precision, a pair's correlation may come out this much too low.
+_ROUNDING_SLACK = 0.02
+# A series is packed in periods of so many steps, which bounds a row however long its history is.
+_PERIOD_STEPS = 32
 _PAIRS = "type string, ticker_a string, ticker_b string"
 
 
@@ -58,17 +66,18 @@ def approx_correlated_pairs(
     missed with about ``miss_rate``. ``cell_series`` trades larger cells for fewer hash tables.
     """
     test = window_test(min_correlation, min_shared)
-    cells = _slotted_returns(returns, min_shared)
-    candidates = candidate_pairs(_windows(cells, test), test, miss_rate, cell_series, tile)
-    return _verified(materialize(candidates), cells).where(
+    periods = _slotted_returns(returns, min_shared)
+    candidates = candidate_pairs(_windows(periods, test), test, miss_rate, cell_series, tile)
+    return _verified(materialize(candidates), periods).where(
         (F.col("n_shared") >= min_shared) & (F.col("correlation") >= min_correlation)
     )
 
 
 def window_test(min_correlation: float, min_shared: int) -> WindowTest:
     """Windows that overlap so much that any ``min_shared`` days in a row hold a whole one."""
-    step, min_cosine = max(min_shared // 5, 1), min_correlation - _WINDOW_SLACK
-    return WindowTest(4 * step, step, min_shared, min_cosine, min_cosine - _WINDOW_SLACK)
+    step, min_cosine = _step(min_shared), min_correlation - _WINDOW_SLACK
+    min_around, min_whole = min_cosine - _WINDOW_SLACK, min_correlation - _ROUNDING_SLACK
+    return WindowTest(4 * step, step, min_shared, min_cosine, min_around, min_whole)
 
 
 def candidate_pairs(
@@ -82,8 +91,9 @@ def candidate_pairs(
     """The pairs that share a cell of some window's hash tables and pass the test on that window."""
     fullest = windows.groupBy("type", "window").count().agg(F.max("count")).first()[0] or 0
     outer, inner = hashing_levels(test, fullest, miss_rate, cell_series, bucket_series)
-    added = {"scopes": F.lit(None).cast("array<bigint>"), "shape": F.lit(None).cast("binary")}
-    schema = windows.drop("places", "values").withColumns(added).schema
+    kinds = {"is_whole": "boolean", "scopes": "array<bigint>", "shape": "binary"}
+    added = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
+    schema = windows.drop("n_returns", "mean", "values").withColumns(added).schema
     hashing = partial(hash_windows, test=test, hashing=outer)
     hashed = materialize(windows.mapInArrow(hashing, schema))
     members = hashed.withColumn("scope", F.explode("scopes")).drop("scopes")
@@ -138,68 +148,94 @@ def tables_needed(test: WindowTest, bits: int, miss_rate: float, inner: Hashing
     return math.ceil(math.log(miss_rate) / max(log_miss(0.8**power) for power in range(20)))
 
 
+def _step(min_shared: int) -> int:
+    return max(min_shared // 5, 1)
+
+
 def _slotted_returns(returns: Panel, min_shared: int) -> DataFrame:
-    """The returns of the series that are long enough to qualify and that move at all."""
-    value = F.col("daily_return")
-    measured = returns.where(value.isNotNull()).with_totals(
-        n_returns=F.count(value), mean=F.avg(value), deviation=F.stddev_samp(value)
-    )
-    able = measured.rows.where((F.col("n_returns") >= min_shared) & (F.col("deviation") > 0))
-    values = able.select(*PRICE_KEY, value.alias("value"), "mean")
+    """The series that are long enough to qualify and that move at all, in a row per ``period``.
+
+    Its ``values`` are the returns by slot, in whole steps and with NaN in gaps.
+    """
+    value, slot, step = F.col("daily_return"), F.col("slot"), _step(min_shared)
     slots = with_group_totals(time_slots(returns.source), ["type"], n_slots=F.count("*"))
-    return materialize(lookup(values, slots, ["type", "timestamp"]).drop("timestamp"))
+    present = returns.where(value.isNotNull())
+    slotted = present.with_lookup(materialize(slots), ["type", "timestamp"])
+    totals = dict(n_returns=F.count(value), mean=F.avg(value), first=F.min(slot), last=F.max(slot))
+    measured = slotted.with_totals(**totals, deviation=F.stddev_samp(value))
+    able = measured.rows.where((F.col("n_returns") >= min_shared) & (F.col("deviation") > 0))
+
+    length = _PERIOD_STEPS * step
+    n_steps, period = F.ceil(F.col("n_slots") / step), F.floor(slot / length)
+    cell = F.struct((slot % length + 1).alias("slot"), value.cast("double").alias("value"))
+    periods = able.groupBy("ticker", "type", period.alias("period")).agg(
+        *(F.first(name).alias(name) for name in totals),
+        F.first(n_steps).alias("n_steps"),
+        F.sort_array(F.collect_list(cell)).alias("cells"),
+    )
+    width = F.least(F.lit(length), F.col("n_steps") * step - F.col("period") * length)
+    return materialize(periods.withColumn("values", with_gaps(width)).drop("cells"))
 
 
-def _windows(cells: DataFrame, test: WindowTest) -> DataFrame:
-    """One row per series and window, with its centred ``values`` and their ``places`` in it.
+def _windows(periods: DataFrame, test: WindowTest) -> DataFrame:
+    """One row per series and window that it has returns in, with its ``values`` and NaN in gaps.
 
     Windows wrap around the ends of the calendar. Cut short there, they would hold so few days that
     many unrelated series agree by chance. Some still do, and they grow with the square of the
     series. To tell them, a window's own places are followed by those after it and those before it.
+
+    The steps that a period's windows reach are gathered once, and the windows are cut from them
+    only afterwards, so that their overlap is never shuffled or sorted.
     """
-    slot, n_steps = F.col("slot"), F.ceil(F.col("n_slots") / test.step).cast("int")
-    spans = Panel.of(cells, order=["slot"]).with_totals(first=F.min(slot), last=F.max(slot)).rows
-    series = [*SERIES_KEY, "first", "last"]
-    steps = spans.groupBy(*series, "mean", "n_slots", F.floor(slot / test.step).alias("step")).agg(
-        F.collect_list(F.struct((slot % test.step).alias("place"), "value")).alias("entries"),
-        F.sum("value").alias("total"),
-    )
-    reach = F.greatest(F.least(n_steps, F.lit(test.reach // test.step)), F.lit(test.depth))
-    part = F.col("part")
-    lead = F.when(part < 2 * test.depth, part).otherwise(part - reach)
-
-    def own(value: Column) -> Column:
-        return F.sum(F.when(part < test.depth, value))
-
-    def placed(piece: Column) -> Column:
-        start = piece["part"] * test.step
-        return F.transform(piece["place"], lambda place: (start + place).cast("short"))
-
-    prior = _PRIOR_RETURNS * F.col("mean")
-    centre = (own(F.col("total")) + prior) / (own(F.size("value")) + _PRIOR_RETURNS)
-    pieces = F.collect_list(F.struct(part, "place", "value"))
-    places = F.flatten(F.transform("pieces", placed))
-    centred = F.transform(F.flatten("pieces.value"), lambda value: value - F.col("centre"))
-    return materialize(
-        steps.select("*", "entries.place", "entries.value")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), reach - 1)))
-        .groupBy(*series, "mean", F.pmod(F.col("step") - lead, n_steps).alias("window"))
-        .agg(pieces.alias("pieces"), centre.alias("centre"))
-        .where(F.col("centre").isNotNull())
-        .withColumns({"places": places, "values": centred.cast("array<float>")})
-        .select(*series, "window", "places", "values")
+    step, window, n_steps = F.col("step"), F.col("window"), F.col("n_steps")
+    series = [*SERIES_KEY, "first", "last", "n_returns", "mean"]
+    starts = F.sequence(F.lit(1), F.size("values"), F.lit(test.step))
+    steps = (
+        periods.select("*", F.posexplode(starts).alias("number", "start"))
+        .withColumn("step", F.col("period") * _PERIOD_STEPS + F.col("number"))
+        .withColumn("piece", F.slice("values", "start", test.step))
+        .where(~F.isnan(F.array_min("piece")))
     )
 
+    def windows_at(leads: range) -> list[Column]:
+        return [F.pmod(step - lead, n_steps) for lead in leads]
+
+    def period_of(window: Column) -> Column:
+        return F.floor(window / _PERIOD_STEPS)
 
-def _verified(candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    a, b = (
-        cells.select("type", "slot", F.col("ticker").alias(f"ticker_{end}"), cells.value.alias(end))
-        for end in "ab"
+    def piece(part: int) -> Column:
+        reach = F.greatest(F.least(n_steps, F.lit(n_parts)), F.lit(test.depth))
+        lead = part if part < 2 * test.depth else part - reach
+        found = F.when(reach > part, F.try_element_at("pieces", F.pmod(window + lead, n_steps)))
+        return F.coalesce(found, F.array_repeat(F.lit(math.nan), test.step))
+
+    n_parts = test.reach // test.step
+    reaching = map(period_of, windows_at(range(-test.depth, 2 * test.depth)))
+    holding = F.collect_list(F.array(*windows_at(range(test.depth))))
+    return (
+        steps.withColumn("period", F.explode(F.array_distinct(F.array(*reaching))))
+        .groupBy(*series, "n_steps", "period")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(step, "piece"))).alias("pieces"),
+            F.array_distinct(F.flatten(holding)).alias("windows"),
+        )
+        .withColumn("window", F.explode("windows"))
+        .where(period_of(window) == F.col("period"))
+        .select(*series, window, F.concat(*map(piece, range(n_parts))).alias("values"))
     )
+
+
+def _verified(candidates: DataFrame, periods: DataFrame) -> DataFrame:
+    """The candidates' exact figures. They are joined by period, and unpacked into days in place."""
+    # Gaps take no room on disk, so the stored size could mislead Spark into a broadcast.
+    packed = periods.select("type", "period", "ticker", "values").hint("merge")
+    a, b = (packed.toDF("type", "period", f"ticker_{end}", end) for end in "ab")
     correlation = F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b"))
     return (
         candidates.join(a, ["type", "ticker_a"])
-        .join(b, ["type", "ticker_b", "slot"])
+        .join(b, ["type", "ticker_b", "period"])
+        .select(*PAIR_KEY, F.inline(F.arrays_zip("a", "b")))
+        .where(~F.isnan("a") & ~F.isnan("b"))
         .groupBy(*PAIR_KEY)
         .agg(F.count("*").alias("n_shared"), clamp(correlation, -1.0, 1.0).alias("correlation"))
     )

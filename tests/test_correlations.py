@@ -246,6 +246,35 @@ def test_series_that_agree_in_just_one_window_are_no_candidates(spark, bucket_se
     assert_rows(pairs, [("index", f"T{a}", f"T{b}") for a, b in copies])
 
 
+def test_a_pair_seen_whole_is_no_candidate_if_it_falls_short(spark):
+    noise = np.random.default_rng(9).normal(size=(96, 2))
+    common, own = np.linalg.qr(noise - noise.mean(axis=0))[0].T
+    short = 0.77 * common + np.sqrt(1 - 0.77**2) * own
+    frame = 0.1 * pd.DataFrame({"A": common, "B": common, "C": short})
+    test = window_test(0.8, 60)
+    periods = similar_pairs._slotted_returns(panel_of(spark, index=frame), 60)
+    windows = similar_pairs._windows(periods, test)
+    pairs = similar_pairs.candidate_pairs(windows, test, 0.01, 8, TileSize())
+    assert_rows(pairs, [("index", "A", "B")])
+
+
+def test_series_travel_by_period_and_windows_reach_across_periods(spark):
+    frame = ragged_returns(2, 780)
+    frame.iloc[100:300, 1] = np.nan
+    test = window_test(0.8, 60)
+    periods = similar_pairs._slotted_returns(panel_of(spark, index=frame), 60)
+    assert periods.count() == 2 * 3
+
+    places = np.r_[: 2 * test.length, -test.length : 0]
+    cuts = {
+        (ticker, window): frame[ticker].to_numpy().take(window * test.step + places, mode="wrap")
+        for ticker, window in itertools.product(frame, range(len(frame) // test.step))
+    }
+    expected = [(*key, cut) for key, cut in cuts.items() if np.isfinite(cut[: test.length]).any()]
+    windows = similar_pairs._windows(periods, test).select("ticker", "window", "values")
+    np.testing.assert_equal(sorted(map(tuple, windows.collect())), expected)
+
+
 def test_correlated_pairs_of_the_sample_data(spark, data_root):
     expected = run_sql(f"{data_root}/sf0.01", ALL_CORRELATED_PAIRS)[1]
     assert expected
