@@ -3,12 +3,13 @@
 Joining returns on their timestamp would shuffle a row per pair and day. Instead this is a blocked
 matrix product: series are hashed into blocks, timestamps are grouped into periods, and a task
 multiplies one tile of two blocks over one period. A tile's size does not depend on the data's, and
-pairs that the caller does not want never leave it.
+pairs that the caller does not want never leave it. The others leave it strip by strip.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clamp
 from closebook.operators.joins import lookup, stack, with_group_totals
-from closebook.operators.kernels import MEANS, MOMENTS, PairFilter, tile_moments
+from closebook.operators.kernels import MEANS, MOMENTS, PairFilter, tile_moments, tile_strips
 from closebook.operators.panel import Panel
 from closebook.runtime import materialize, reusable
 from closebook.schemas import COMMODITY, INDEX, PRICE_KEY, SERIES_KEY
@@ -175,8 +176,9 @@ def correlate_tiles(tiles: DataFrame, has_one_period: bool, wanted: PairFilter |
     unneeded = MEANS if has_one_period else ()
     figures = [f"{name} double" for name in (*MOMENTS, *MEANS) if name not in unneeded]
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        return tile_moments(tile, wanted).drop_columns(unneeded)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strip in tile_strips(batches):
+            yield from tile_moments(strip, wanted).drop_columns(unneeded).to_batches()
 
     tile_key = ["type", "tile", "period"]
     members = tiles.select(*tile_key, "ticker", "values", "is_whole", "is_a", "is_b")

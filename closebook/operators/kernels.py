@@ -25,6 +25,8 @@ _CANCELLATION = 1e-4
 _SLACK = 1e-8
 # A tile is worked through in strips of about so many cells, so that it is never copied whole.
 _STRIP_CELLS = 1 << 17
+# A task holds the figures of at most so many pairs at a time.
+_STRIP_PAIRS = 1 << 16
 # Candidate pairs leave a task in batches of about this size, however many a bucket holds.
 _BATCH_PAIRS = 10_000
 # A window's mean is drawn towards that of the whole series as if by so many returns.
@@ -90,6 +92,15 @@ class Hashing(NamedTuple):
         return keys
 
 
+def tile_strips(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A tile as several that share its values, each with one strip of its first side."""
+    tile = pa.Table.from_batches(batches).combine_chunks()
+    width = _STRIP_PAIRS // max(np.count_nonzero(tile["is_b"]), 1)
+    for members in _strips(np.flatnonzero(tile["is_a"]), width):
+        is_a = pa.array(np.isin(np.arange(len(tile)), members))
+        yield tile.drop_columns("is_a").append_column("is_a", is_a)
+
+
 def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
     """The ``MOMENTS`` and ``MEANS``, over shared timestamps, of a tile's pairs of series."""
     values = tile.combine_chunks()["values"].chunk(0)
@@ -100,8 +111,8 @@ def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
     side_a, side_b = np.flatnonzero(tile["is_a"]), np.flatnonzero(tile["is_b"])
     moments = _masked_moments(matrix, order[side_a], order[side_b])
     keep = (moments[0] > 0) | (tile["period"][0].as_py() == 0)
-    if np.array_equal(side_a, side_b):
-        keep = np.triu(keep, 1 if wanted else 0)
+    if np.isin(side_a, side_b).all():
+        keep &= side_b - side_a[:, None] >= (1 if wanted else 0)
     if wanted:
         is_whole = tile["is_whole"].to_numpy()
         is_final = is_whole[side_a, None] | is_whole[side_b]
@@ -115,7 +126,8 @@ def tile_moments(tile: pa.Table, wanted: PairFilter | None) -> pa.Table:
 
 def _masked_moments(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
     """The figures of every column in ``a`` with every column in ``b``, by six matrix products."""
-    base = np.nan_to_num([_nearest_zero(column) for column in matrix.T])
+    base, used = np.zeros(matrix.shape[1]), np.union1d(a, b)
+    base[used] = np.nan_to_num([_nearest_zero(matrix[:, column]) for column in used])
     count, sum_a, raw_a, sum_b, raw_b, raw_products = sums = np.zeros((6, len(a), len(b)))
     for strip in _strips(matrix, _STRIP_CELLS // len(base)):
         (has_a, x), (has_b, y) = (_shifted(strip[:, side], base[side]) for side in (a, b))

@@ -130,6 +130,53 @@ def test_a_tile_is_multiplied_without_copies_of_it():
     assert peak < tile.nbytes + pairs.nbytes
 
 
+@pytest.fixture(scope="module")
+def wide_dir(spark, awkward_dir, tmp_path_factory):
+    """A week of closes for as many series as fill one block."""
+    folder = tmp_path_factory.mktemp("wide")
+    closes = 100 + np.random.default_rng(7).normal(size=(TileSize().series, 7))
+    rows = [
+        (row_id, "index", day(number), f"T{series}", float(close))
+        for row_id, ((series, number), close) in enumerate(np.ndenumerate(closes))
+    ]
+    schema = "row_id bigint, type string, timestamp timestamp_ntz, ticker string, close double"
+    rows_of(spark, rows, schema).write.parquet(f"{folder}/price_history.parquet")
+    catalog = spark.read.parquet(f"{awkward_dir}/instruments.parquet")
+    catalog.write.parquet(f"{folder}/instruments.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reporting.correlation_heatmap_cells,
+    ],
+)
+def test_the_pairs_of_a_full_tile_are_never_held_at_once(spark, wide_dir, monkeypatch, query):
+    series = TileSize().series
+    n_pairs, oversized = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counting(tile, wanted):
+        pairs = tile_moments(tile, wanted)
+        n_pairs.add(len(pairs))
+        oversized.add(len(pairs) > series**2 // 4)
+        return pairs
+
+    monkeypatch.setattr("closebook.operators.correlation.tile_moments", counting)
+    monkeypatch.setattr("closebook.operators.correlation._block_count", lambda *_: 1)
+    query(spark, wide_dir).write.format("noop").mode("overwrite").save()
+    assert (n_pairs.value, oversized.value) == (series * (series + 1) // 2, 0)
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_the_strips_of_tiles_make_up_the_whole_matrix(spark, monkeypatch, blocks):
+    monkeypatch.setattr("closebook.operators.correlation._block_count", lambda *_: blocks)
+    frame = ragged_returns(300 * blocks, 16)
+    cells = correlation_matrix(panel_of(spark, index=frame)).toArrow().to_pandas()
+    matrix = cells.pivot(index="ticker_a", columns="ticker_b", values="correlation")
+    np.testing.assert_allclose(matrix.loc[frame.columns, frame.columns], frame.corr(), atol=1e-12)
+
+
 @pytest.mark.parametrize(
     "query",
     [
