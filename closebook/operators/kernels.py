@@ -326,9 +326,18 @@ def local_forest(edges: pa.Table, order: Sequence[str]) -> pa.Table:
 def thin_edges(
     batches: Iterable[pa.RecordBatch], order: Sequence[str], chunk_edges: int
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce each chunk of a stream of edges to its own minimum spanning forest."""
-    for chunk in _chunks(batches, chunk_edges):
-        yield from local_forest(chunk, order).drop_columns("root").to_batches()
+    """Reduce a stream of edges to its minimum spanning forest, holding only that and one strip.
+
+    A forest that reaches ``chunk_edges`` is handed back, and a new one is begun.
+    """
+    kept = []
+    for strip in _chunks(batches, min(chunk_edges, _STRIP_PAIRS)):
+        edges = pa.Table.from_batches([*kept, *strip.to_batches()])
+        kept = local_forest(edges, order).drop_columns("root").to_batches()
+        if sum(map(len, kept)) >= chunk_edges:
+            yield from kept
+            kept = []
+    yield from kept
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -15,6 +15,7 @@ from closebook.operators.correlation import (
 from closebook.operators.graph import connected_components, spanning_forest
 from closebook.operators.kernels import PairFilter
 from closebook.operators.panel import Panel
+from closebook.runtime import materialize
 from closebook.schemas import SERIES_KEY
 
 
@@ -29,7 +30,11 @@ def correlation_clusters(
 def correlation_spanning_tree(returns: Panel, min_shared: int = MIN_SHARED_DAYS) -> DataFrame:
     """The maximum spanning forest of each asset class's correlations; ties go by the tickers."""
     wanted = PairFilter(min_shared, forest_places=RANKING_PLACES)
-    pairs = pair_correlations(pack_series(returns), wanted)
+    packed = pack_series(returns)
+    pairs = pair_correlations(packed, wanted)
+    if packed.has_one_period:
+        # The tiles leave few edges. Thinning them in the same task would double its Python workers.
+        pairs = materialize(pairs)
     cost = -F.round("correlation", RANKING_PLACES)
     edges = pairs.select(*PAIR_KEY, "correlation", cost.alias("cost"))
     return spanning_forest(edges, order=["cost", "ticker_a", "ticker_b"]).drop("cost")

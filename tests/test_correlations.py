@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from closebook.operators import graph, similar_pairs
+from closebook.operators import graph, similar_pairs, structure
 from closebook.operators.correlation import (
     TileSize,
     correlation_matrix,
@@ -18,7 +18,7 @@ from closebook.operators.correlation import (
     pair_correlations,
 )
 from closebook.operators.factor import leading_eigenpair, market_factor_loadings
-from closebook.operators.kernels import PairFilter, tile_moments
+from closebook.operators.kernels import PairFilter, thin_edges, tile_moments
 from closebook.operators.panel import Panel
 from closebook.operators.risk_parity import risk_parity_weights
 from closebook.operators.similar_pairs import approx_correlated_pairs, tables_needed, window_test
@@ -402,6 +402,26 @@ def test_a_tile_keeps_only_its_own_forest(spark, tile):
     assert pair_correlations(packed, PairFilter(20, forest_places=9), tile).count() == 29
 
 
+def test_edges_are_thinned_as_they_arrive():
+    generator = np.random.default_rng(8)
+    ends, costs = generator.integers(0, 200, (2, 450_000)), generator.permutation(450_000)
+    names = ["type", "source", "target", "cost"]
+    edges = pa.table([np.zeros_like(costs), *ends, costs], names=names)
+    thinned = thin_edges(edges.to_batches(10_000), ["cost"], graph.TASK_EDGES)
+    batches, peak = with_peak_bytes(lambda: list(thinned))
+    forest, _ = kruskal(zip(*edges.sort_by("cost").to_pydict().values()))
+    assert list(zip(*pa.Table.from_batches(batches).to_pydict().values())) == forest
+    assert peak < edges.nbytes
+
+
+def test_tiles_and_thinning_do_not_share_a_task(spark, monkeypatch, capsys):
+    monkeypatch.setattr(structure, "spanning_forest", lambda edges, order: edges)
+    edges = structure.correlation_spanning_tree(panel_of(spark, index=ragged_returns(5, 60)))
+    edges.explain()
+    assert "InArrow" not in capsys.readouterr().out
+    assert edges.count() == 4
+
+
 def test_spanning_tree_query(spark, data_dir):
     edges = [
         (name, a, b, *pearson(frame[a], frame[b]))
